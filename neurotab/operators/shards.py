@@ -1,0 +1,146 @@
+"""The data path of iterative fits: rows are shuffled once into cached matrices, and each pass returns only sums."""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from neurotab.functions.arrays import to_matrix
+from neurotab.functions.columns import all_finite, named, quoted
+from neurotab.session import cached
+from neurotab.sources.tables import task_count
+
+MIN_SHARDS = 4
+MAX_SHARD_ROWS = 1 << 16
+MAX_TASK_BYTES = 64 << 20
+MERGE_FAN_IN = 64
+
+
+def add(left: Any, right: Any) -> Any:
+    """Add numbers or arrays that are nested alike in lists, tuples and dictionaries."""
+    if isinstance(left, dict):
+        return left | right | {key: add(left[key], right[key]) for key in left.keys() & right.keys()}
+    if isinstance(left, list | tuple):
+        return [add(a, b) for a, b in zip(left, right, strict=True)]
+    return left + right
+
+
+def fold(
+    rows: DataFrame,
+    summarize: Callable[[Iterator[pa.RecordBatch]], Iterable],
+    merge: Callable = add,
+    tasks: int | None = None,
+) -> Any:
+    """Merge the model-sized summaries that `summarize` yields for each task's batches; None if there are none.
+
+    Summaries meet in a tree of fixed shape. No process gets more than `MERGE_FAN_IN` of them, and the rounding does
+    not depend on which task finishes first.
+    """
+
+    def packed(task: int, summary: Any) -> pa.RecordBatch:
+        return pa.record_batch({"task": [task], "parent": [task // fan_in], "summary": [pickle.dumps(summary)]})
+
+    def merged(summaries: Iterable[bytes]) -> Any:
+        return reduce(merge, map(pickle.loads, summaries))
+
+    def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = iter(summarize(batch for batch in batches if batch.num_rows))
+        if (first := next(summaries, None)) is not None:
+            yield packed(TaskContext.get().partitionId(), reduce(merge, summaries, first))
+
+    def merge_siblings(siblings: pa.Table) -> pa.Table:
+        summary = merged(siblings.sort_by("task")["summary"].to_pylist())
+        return pa.Table.from_batches([packed(siblings["parent"][0].as_py(), summary)])
+
+    fan_in, schema = MERGE_FAN_IN, "task long, parent long, summary binary"
+    level, width = rows.mapInArrow(summarize_task, schema), tasks or task_count(rows)
+    while width > fan_in:
+        level, width = level.groupBy("parent").applyInArrow(merge_siblings, schema), math.ceil(width / fan_in)
+    top = sorted(level.collect())
+    return merged(row.summary for row in top) if top else None
+
+
+@dataclass(frozen=True)
+class Shards:
+    """A table as cached matrices, each a random sample of bounded size with its rows in id order."""
+
+    blocks: DataFrame
+    width: int
+    n_rows: int
+    n_shards: int
+    slices: int
+    tasks: int
+    checksum: int
+    last_column_sum: float
+
+    def fold(self, summarize: Callable[[dict[int, np.ndarray]], Iterable], only_slice: int | None = None) -> Any:
+        """Add up what `summarize` yields for each task's matrices, which it gets by shard number."""
+        width = self.width
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterable:
+            matrices = {
+                shard.as_py(): np.frombuffer(values.as_buffer()).reshape(-1, width)
+                for batch in batches
+                for shard, values in zip(batch["shard"], batch["values"], strict=True)
+            }
+            return summarize(matrices) if matrices else ()
+
+        blocks = self.blocks if only_slice is None else self.blocks.where(f"shard % {self.slices} = {only_slice}")
+        return fold(blocks, unpack, tasks=self.tasks)
+
+
+def shard_count(n_rows: int, width: int) -> int:
+    """How many shards a table gets. It depends on the table alone, so a fit gives the same model on any cluster.
+
+    Both the number and the size of the shards grow with the root of the row count until the size meets its bound.
+    """
+    most_rows = min(MAX_SHARD_ROWS, max(1, MAX_TASK_BYTES // (8 * width)))
+    count = max(math.sqrt(n_rows) / 48, n_rows / most_rows, 1)
+    return MIN_SHARDS * math.ceil(count / MIN_SHARDS)
+
+
+@contextmanager
+def sharded(
+    rows: DataFrame, row_id: str, columns: Sequence[str], slices: int = 1, min_slice_rows: int = 1
+) -> Iterator[Shards]:
+    """Cache the finite `columns` as shards for the duration of a fit.
+
+    Shards go by a hash of the unique id, so no value of any column can make one large. They form up to `slices`
+    random parts of the table, as many as there are `min_slice_rows` for, and each part is spread over all tasks.
+    """
+    values = [f"double({quoted(name)}) AS value_{place}" for place, name in enumerate(columns)]
+    content = F.expr(f"xxhash64({', '.join(map(quoted, [row_id, *columns]))})")
+    n_rows, n_finite, checksum, last_sum = rows.agg(
+        F.count("*"), F.count_if(all_finite(columns)), F.bit_xor(content), F.sum(named(columns[-1]).cast("double"))
+    ).first()
+    if n_finite < n_rows:
+        raise ValueError(f"{n_rows - n_finite} rows hold a null, NaN or infinite value in {list(columns)}.")
+
+    slices = max(1, min(slices, n_rows // min_slice_rows))
+    per_slice = shard_count(math.ceil(n_rows / slices), len(columns))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(per_slice, cores * max(1, math.ceil(n_rows * len(columns) * 8 / MAX_TASK_BYTES / cores)))
+
+    def pack(shard: pa.Table) -> pa.Table:
+        ordered = shard.sort_by("id").drop_columns(["task", "shard", "id"])
+        return pa.table({"shard": shard["shard"][:1], "values": [to_matrix(ordered.columns).tobytes()]})
+
+    blocks = (
+        rows.select(named(row_id).alias("id"), *map(F.expr, values))
+        .withColumn("shard", F.expr(f"pmod(xxhash64('shard', id), {per_slice * slices})"))
+        .withColumn("task", F.expr(f"int(shard DIV {slices} % {tasks})"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "shard")
+        .applyInArrow(pack, "shard long, values binary")
+    )
+    with cached(blocks):
+        yield Shards(blocks, len(columns), n_rows, per_slice * slices, slices, tasks, checksum or 0, last_sum or 0.0)
