@@ -22,7 +22,9 @@ def prepare_files(spark: SparkSession, raw_dir: str, output_dir: str, drop_full_
         return write_csv(snapshot_files.kept_lines(checked, drop_full_health=drop_full_health), output_dir, PROCESSED)
 
 
-def prepare_table(archive: DataFrame, output_dir: str, drop_full_health: bool = True, as_csv: bool = False) -> DataFrame:
+def prepare_table(
+    archive: DataFrame, output_dir: str, drop_full_health: bool = True, as_csv: bool = False
+) -> DataFrame:
     """Encode, project and filter archived snapshots, and return the rows as written.
 
     `processed.parquet` keeps each row's id; `processed.csv` has the features and the label only.

@@ -1,6 +1,6 @@
 """One restartable command from raw CSV files to the network, component and map reports."""
 
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,10 +54,14 @@ def run_all(
     """
     processed = f"{output_dir}/prepare/{PROCESSED}.csv"
     examples = cache(lambda: read_examples(spark, processed))
-    once(spark, output_dir, "prepare", lambda: prepare_files(spark, raw_dir, f"{output_dir}/prepare"))
-    once(spark, output_dir, "network", lambda: networks.train_and_test(examples(), f"{output_dir}/network", settings))
-    once(spark, output_dir, "components", lambda: components.reduce_and_classify(examples(), f"{output_dir}/components"))
-    once(spark, output_dir, "map", lambda: maps.train_and_profile(examples(), f"{output_dir}/map"))
+    stages = {
+        "prepare": lambda folder: prepare_files(spark, raw_dir, folder),
+        "network": lambda folder: networks.train_and_test(examples(), folder, settings),
+        "components": lambda folder: components.reduce_and_classify(examples(), folder),
+        "map": lambda folder: maps.train_and_profile(examples(), folder),
+    }
+    for stage, work in stages.items():
+        once(spark, output_dir, stage, partial(work, f"{output_dir}/{stage}"))
 
     parts = [_figures("prepare", read_csv(spark, processed, CSV_SCHEMA), {"processed_rows": "count(*)"})]
     parts += [_figures(stage, read_table(spark, f"{output_dir}/{stage}", table), own) for stage, table, own in _FIGURES]

@@ -158,9 +158,10 @@ def class_number(label: str, classes: Sequence) -> Column:
 
 def fit_multiclass(rows: DataFrame, columns: Sequence[str], label: str, classes: Sequence) -> MulticlassModel:
     """Fit a multinomial model to rows whose labels are all among two or more `classes`."""
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
     examples = rows.select(
         array_to_vector(F.array(*doubles(columns))).alias("_vector"),
-        class_number(label, classes).alias("_class", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}}),
+        class_number(label, classes).alias("_class", metadata=nominal),
     )
     # MLlib penalizes the mean loss, so the penalty on the summed loss is divided by the row count.
     estimator = LogisticRegression(

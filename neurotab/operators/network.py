@@ -67,7 +67,7 @@ class Network:
 def probabilities(networks: Sequence[Network], inputs: Sequence[Column]) -> Column:
     """An array of each network's output, with null elements for a row that has a non-finite input."""
 
-    @F.arrow_udf("array<double>", F.ArrowUDFType.SCALAR)
+    @F.arrow_udf("array<double>")
     def network_outputs(*columns: pa.Array) -> pa.Array:
         values = to_matrix(columns)
         incomplete = blank_incomplete(values)

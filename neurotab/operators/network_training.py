@@ -28,7 +28,7 @@ GRADIENT_CHUNK_ROWS = 1024
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """A network's shape and update rule: v = momentum * v + gradient + weight_decay * w, then w -= learning_rate * v."""
+    """A network's shape and update rule: v = momentum * v + gradient + weight_decay * w; w -= learning_rate * v."""
 
     hidden_sizes: tuple[int, ...] = (64,)
     weight_decay: float = 1e-5

@@ -135,7 +135,7 @@ def linear_map(rows: DataFrame, inputs: Sequence[Column], matrix: np.ndarray, na
         sums = {name: weighted_sum(list(held), weights) for name, weights in zip(names, matrix, strict=True)}
         return rows.withColumns(held).withColumns(sums).drop(*held)
 
-    @F.arrow_udf("array<double>", F.ArrowUDFType.SCALAR)
+    @F.arrow_udf("array<double>")
     def products(*columns: pa.Array) -> pa.Array:
         values = to_matrix(columns)
         incomplete = blank_incomplete(values)

@@ -15,7 +15,9 @@ DISTINCT_SKETCH_BITS = 14
 _CONSTANT = "min(value) = max(value)"
 
 
-def per_feature(rows: DataFrame, columns: Sequence[str], aggregates: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def per_feature(
+    rows: DataFrame, columns: Sequence[str], aggregates: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Apply SQL `aggregates` to each column, which they see as `value` with non-finite values null.
 
     The result has a row per `feature` and group. Batches and streams both work.

@@ -132,7 +132,7 @@ def _lowest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 def assign(rows: DataFrame, codebook: Codebook, inputs: Sequence[Column]) -> DataFrame:
     """Add the nearest `unit`, its `grid_x` and `grid_y`, and the Euclidean `distance`; null for a non-finite input."""
 
-    @F.arrow_udf("unit int, distance double", F.ArrowUDFType.SCALAR)
+    @F.arrow_udf("unit int, distance double")
     def nearest_unit(*columns: pa.Array) -> pa.Array:
         points = to_matrix(columns)
         incomplete = blank_incomplete(points)
@@ -146,7 +146,7 @@ def assign(rows: DataFrame, codebook: Codebook, inputs: Sequence[Column]) -> Dat
 def assign_two(rows: DataFrame, codebook: Codebook, inputs: Sequence[Column]) -> DataFrame:
     """Add the unit, cell and distance of the `best_` and `second_` match, and whether their cells share an edge."""
 
-    @F.arrow_udf("best_unit int, best_distance double, second_unit int, second_distance double", F.ArrowUDFType.SCALAR)
+    @F.arrow_udf("best_unit int, best_distance double, second_unit int, second_distance double")
     def two_nearest_units(*columns: pa.Array) -> pa.Array:
         points = to_matrix(columns)
         incomplete = blank_incomplete(points)
@@ -168,13 +168,13 @@ def assign_nearly(rows: DataFrame, codebook: Codebook, inputs: Sequence[Column],
     the triangle inequality cannot rule out a much nearer unit elsewhere, the row gets the full search.
     """
     weights = codebook.weights
-    pivots = weights[np.linspace(0, codebook.n_units - 1, min(codebook.n_units, 2 * math.isqrt(codebook.n_units)), dtype=int)]
+    pivots = weights[np.linspace(0, len(weights) - 1, 2 * math.isqrt(len(weights)), dtype=int)]
     spans = np.sqrt(np.vstack([squared_distances(pivot[None], weights) for pivot in pivots]))
     by_span = np.argsort(spans, axis=1, kind="stable")
     shortlists = np.sort(by_span[:, : 3 * len(pivots)], axis=1)
     reach = np.take_along_axis(spans, by_span[:, 3 * len(pivots) :], axis=1).min(axis=1, initial=np.inf)
 
-    @F.arrow_udf("unit int, distance double", F.ArrowUDFType.SCALAR)
+    @F.arrow_udf("unit int, distance double")
     def nearly_nearest_unit(*columns: pa.Array) -> pa.Array:
         points = to_matrix(columns)
         incomplete = blank_incomplete(points)
@@ -194,7 +194,7 @@ def assign_nearly(rows: DataFrame, codebook: Codebook, inputs: Sequence[Column],
 def unit_distances(rows: DataFrame, codebook: Codebook, inputs: Sequence[Column]) -> DataFrame:
     """Repeat each row for every `unit` of a small map, with its cell, `squared_distance` and `distance`."""
 
-    @F.arrow_udf("array<double>", F.ArrowUDFType.SCALAR)
+    @F.arrow_udf("array<double>")
     def squared_unit_distances(*columns: pa.Array) -> pa.Array:
         points = to_matrix(columns)
         incomplete = blank_incomplete(points)

@@ -1,4 +1,4 @@
-"""Diagnostic maps. Rows are reduced to one per unit before anything is joined, so a crowded unit costs nothing extra."""
+"""Diagnostic maps. Rows are reduced to one per unit before anything is joined, so a crowded unit does no harm."""
 
 from collections.abc import Sequence
 
@@ -120,7 +120,7 @@ def cell_profiles(assigned: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def drift(assigned: DataFrame, period: str) -> DataFrame:
-    """Each period's quantization error, and `hit_shift`: the total variation between its hit map and the overall one."""
+    """Each period's quantization error, and `hit_shift`: the total variation of its hit map from the overall one."""
     cells = assigned.groupBy(period, "unit").agg(F.count("*").alias("hits"), F.sum("distance").alias("distance"))
     own_share = f"hits / sum(hits) OVER (PARTITION BY {quoted(period)})"
     overall_share = "sum(hits) OVER (PARTITION BY unit) / sum(hits) OVER ()"

@@ -221,7 +221,8 @@ def _tally(codebook: Codebook, points: np.ndarray) -> tuple:
     best, square = np.ascontiguousarray(units[:, 0]), squares[:, 0]
     grid_steps = sum(np.abs(axis[:, 0] - axis[:, 1]) for axis in np.divmod(units, codebook.width))
     sums = np.column_stack([np.bincount(best, column, codebook.n_units) for column in points.T])
-    return np.bincount(best, minlength=codebook.n_units), sums, np.sqrt(square).sum(), square.sum(), np.sum(grid_steps > 1)
+    hits = np.bincount(best, minlength=codebook.n_units)
+    return hits, sums, np.sqrt(square).sum(), square.sum(), np.sum(grid_steps > 1)
 
 
 def _completed(codebooks: Sequence[Codebook], sums: Sequence[Sequence] | None) -> list[Tally]:

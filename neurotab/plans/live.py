@@ -1,4 +1,7 @@
-"""The streaming jobs run over everything that has arrived so far. Each returns its stored table at that point."""
+"""The streaming jobs on the snapshot tables. Each takes in what has arrived and returns its stored table.
+
+Given an `output`, a job carries on from the state that it left there, and keeps running if that has an interval.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,67 +12,71 @@ from neurotab.session import run_folder
 from neurotab.sources.models import load_codebook, load_network, load_scaler, load_settings
 from neurotab.streaming import prepare, scoring, statistics, training
 from neurotab.streaming.feeds import file_deliveries, round_results, snapshot_feed
+from neurotab.streaming.sinks import Output
 
 
-def stream_prepare_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prepare_files(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
     """The usable lines of all delivered files, appended exactly once as they arrive."""
-    return prepare.prepare_deliveries(file_deliveries(spark, data_dir), run_folder(spark, "live-files")).result()
+    return prepare.prepare_deliveries(file_deliveries(spark, data_dir), output or _fresh(spark)).result()
 
 
-def stream_prepare_with_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prepare_with_results(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
     """The processed table of live snapshots, labelled by each round's latest ruling."""
     feeds = snapshot_feed(spark, data_dir), round_results(spark, data_dir)
-    return prepare.prepare_with_results(*feeds, run_folder(spark, "live-rows")).result()
+    return prepare.prepare_with_results(*feeds, output or _fresh(spark)).result()
 
 
-def stream_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_win_probability(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
     """Each live snapshot's score."""
-    feed, folder = snapshot_feed(spark, data_dir), run_folder(spark, "live-scores")
-    return scoring.score_messages(feed, *_main_network(spark, data_dir), folder).result()
+    model = _main_network(spark, data_dir)
+    return scoring.score_messages(snapshot_feed(spark, data_dir), *model, output or _fresh(spark)).result()
 
 
-def stream_round_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_round_forecast_upsert(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
     """The current forecast of each live round, which a late snapshot never overwrites."""
-    feed, folder = snapshot_feed(spark, data_dir), run_folder(spark, "live-forecasts")
-    return scoring.forecast_rounds(feed, *_main_network(spark, data_dir), folder).result()
+    model = _main_network(spark, data_dir)
+    return scoring.forecast_rounds(snapshot_feed(spark, data_dir), *model, output or _fresh(spark)).result()
 
 
-def stream_accuracy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_accuracy_by_day(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
     """The main network's accuracy per day of live play, as results come in."""
     feeds = snapshot_feed(spark, data_dir), round_results(spark, data_dir)
-    return scoring.daily_accuracy(*feeds, *_main_network(spark, data_dir), run_folder(spark, "live-accuracy")).result()
+    return scoring.daily_accuracy(*feeds, *_main_network(spark, data_dir), output or _fresh(spark)).result()
 
 
-def stream_som_hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_som_hourly_hits(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
     """An hourly hit map of live play on the 5 by 5 map."""
     model = load_scaler(spark, data_dir), load_codebook(spark, data_dir, "grid_5x5")
-    return scoring.hourly_hits(snapshot_feed(spark, data_dir), *model, run_folder(spark, "live-hits")).result()
+    return scoring.hourly_hits(snapshot_feed(spark, data_dir), *model, output or _fresh(spark)).result()
 
 
-def stream_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_stats(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
     """Running statistics of the live features, and how far they have moved from the stored scaling."""
-    feed, folder = snapshot_feed(spark, data_dir), run_folder(spark, "live-stats")
-    return statistics.track_feature_stats(feed, load_scaler(spark, data_dir), folder).result()
+    scaler = load_scaler(spark, data_dir)
+    return statistics.track_feature_stats(snapshot_feed(spark, data_dir), scaler, output or _fresh(spark)).result()
 
 
-def stream_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pca_variance(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
     """The variance spectrum of all live snapshots so far."""
-    return statistics.track_spectrum(snapshot_feed(spark, data_dir), run_folder(spark, "live-spectrum")).result()
+    return statistics.track_spectrum(snapshot_feed(spark, data_dir), output or _fresh(spark)).result()
 
 
-def stream_som_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_som_training(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
     """The 20 by 20 map after it has followed the live snapshots."""
     model = load_scaler(spark, data_dir), load_codebook(spark, data_dir, "grid_20x20")
-    return training.keep_training_map(snapshot_feed(spark, data_dir), *model, run_folder(spark, "live-map")).result()
+    return training.keep_training_map(snapshot_feed(spark, data_dir), *model, output or _fresh(spark)).result()
 
 
-def stream_mlp_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mlp_training(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
     """The main network after it has learned from the live snapshots whose rounds are ruled."""
     feeds = snapshot_feed(spark, data_dir), round_results(spark, data_dir)
-    settings = load_settings(spark, data_dir, [DEFAULT_NETWORK])[DEFAULT_NETWORK]
-    folder = run_folder(spark, "live-network")
-    return training.keep_training_network(*feeds, *_main_network(spark, data_dir), settings, folder).result()
+    model = *_main_network(spark, data_dir), load_settings(spark, data_dir, [DEFAULT_NETWORK])[DEFAULT_NETWORK]
+    return training.keep_training_network(*feeds, *model, output or _fresh(spark)).result()
 
 
 def _main_network(spark: SparkSession, data_dir: str) -> tuple[Scaler, Network]:
     return load_scaler(spark, data_dir), load_network(spark, data_dir, DEFAULT_NETWORK)
+
+
+def _fresh(spark: SparkSession) -> Output:
+    return Output(run_folder(spark, "stream"))

@@ -17,17 +17,14 @@ from neurotab.operators.metrics import accuracy, for_every_model, log_loss, mean
 from neurotab.operators.network import probabilities
 from neurotab.operators.network_training import train_networks
 from neurotab.operators.pca import fit_components, score_names
-from neurotab.operators.prepare import unpack_vectors
 from neurotab.operators.scaling import fit_scaler
 from neurotab.operators.splits import SPLIT, split_exact, split_stratified
-from neurotab.plans.preparation import stored_examples
+from neurotab.plans.inputs import embedding_rows, stored_examples
 from neurotab.session import run_folder
 from neurotab.snapshots import FEATURES, ROW_ID, labelled, read_archive
 from neurotab.sources.models import coefficient_table, load_logistic, load_scaler, load_settings, store_logistic
 from neurotab.sources.tables import read_table, small_table
 
-EMBEDDING_WIDTH = 64
-
 
 def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the logistic baseline in standardized units; none without both winners."""
@@ -97,8 +94,8 @@ def pca_component_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_logreg_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce and classify a table of vectors with many classes: each row's own and highest class probability."""
-    vectors = read_table(spark, data_dir, "embeddings").where("label IS NOT NULL")
-    rows, columns = unpack_vectors(vectors, "embedding", EMBEDDING_WIDTH)
+    vectors, columns = embedding_rows(spark, data_dir)
+    rows = vectors.where("label IS NOT NULL")
     components, classes = fit_components(rows, columns), distinct_classes(rows, "label")
     count = components.needed_for()
     if not count or len(classes) < 2:
@@ -126,9 +123,9 @@ def model_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = (components.scaler.apply(components.project(split.part(name), count)) for name in ("train", "test"))
 
     constant = F.lit(train.agg(F.avg("label")).first()[0]).cast("double")
-    linear = [model.probability() for model in fit_logistic_subsets(train, ROW_ID, [FEATURES, score_names(count)], "label")]
+    linear = fit_logistic_subsets(train, ROW_ID, [FEATURES, score_names(count)], "label")
     # With a single label the logistic fits have no optimum but tend to that label, which is the constant.
-    plain, reduced = linear or [constant, constant]
+    plain, reduced = [model.probability() for model in linear] or [constant, constant]
     settings = load_settings(spark, data_dir, [DEFAULT_NETWORK])
     network = train_networks(train, ROW_ID, FEATURES, "label", settings)[DEFAULT_NETWORK][-1].network
     outputs = {

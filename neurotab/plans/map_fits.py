@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 from neurotab.functions.columns import doubles
 from neurotab.jobs import maps
-from neurotab.operators.prepare import unpack_vectors
 from neurotab.operators.scaling import fit_scaler
 from neurotab.operators.som import assign, random_codebooks, random_units
 from neurotab.operators.som_maps import component_planes, hit_map
 from neurotab.operators.som_training import MINI_BATCH, ONLINE, WHOLE_TABLE, MapSchedule, train_maps, train_one_epoch
-from neurotab.plans.logistic import EMBEDDING_WIDTH
-from neurotab.plans.preparation import stored_examples
+from neurotab.plans.inputs import embedding_rows, stored_examples
 from neurotab.session import run_folder
 from neurotab.snapshots import ROW_ID, complete, read_archive
 from neurotab.sources.models import CODEBOOKS, load_codebook, load_scaler, read_model_table, scaler_table
-from neurotab.sources.tables import read_table
 
 
 def som_init(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +72,7 @@ def som_fit_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def som_fit_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 5 by 5 map of a table of vectors, with each unit's hits."""
-    rows, columns = unpack_vectors(read_table(spark, data_dir, "embeddings"), "embedding", EMBEDDING_WIDTH)
+    rows, columns = embedding_rows(spark, data_dir)
     scaled = fit_scaler(rows, columns).apply(rows)
     starts = random_codebooks(spark, {"vectors": (5, 5)}, len(columns))
     history = train_maps(scaled, "vec_id", columns, starts, MINI_BATCH, every_epoch=False)["vectors"]

@@ -1,18 +1,15 @@
 """Placing snapshots on stored maps, and reading the game from where they land. A unit is a kind of game situation."""
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from neurotab.jobs.scoring import place, with_prediction
 from neurotab.operators import metrics, som, som_maps
 from neurotab.operators.ordering import consecutive, top_per_group
 from neurotab.operators.profiling import distinct_estimate, quantile_estimates
-from neurotab.operators.som import Codebook
 from neurotab.operators.som_training import ERRORS_SCHEMA, MINI_BATCH, map_errors
-from neurotab.plans.network_reports import with_prediction
 from neurotab.snapshots import ROUND, ROW_ID, complete, labelled, measures, read_archive
-from neurotab.sources.models import CODEBOOKS, SCALES, load_codebook, load_codebooks, load_scaler, read_model_table
+from neurotab.sources.models import CODEBOOKS, SCALES, load_codebooks, load_scaler, read_model_table
 from neurotab.sources.tables import small_table
 
 TINY, SMALL, MAIN, LARGE = "grid_3x2", "grid_5x5", "grid_20x20", "grid_40x30"
@@ -21,17 +18,6 @@ OUTLIERS_PER_TOURNAMENT = 10
 HOLDOUT_FROM = "2025-07-01 00:00:00"
 
 
-def place(
-    rows: DataFrame,
-    model_dir: str,
-    name: str,
-    search: Callable[[DataFrame, Codebook, Sequence[Column]], DataFrame] = som.assign,
-) -> tuple[DataFrame, Codebook]:
-    """Match rows with the units of a stored map under its scaling. The rows keep their unscaled values."""
-    codebook = load_codebook(rows.sparkSession, model_dir, name)
-    return search(rows, codebook, load_scaler(rows.sparkSession, model_dir).scaled()), codebook
-
-
 def som_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived snapshot's best matching unit; null where a feature is not finite."""
     placed, _ = place(read_archive(spark, data_dir), data_dir, MAIN)

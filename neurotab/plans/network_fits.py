@@ -11,7 +11,7 @@ from neurotab.operators.network import predict
 from neurotab.operators.network_training import train_full_batch, train_networks
 from neurotab.operators.scaling import fit_scaler
 from neurotab.operators.splits import SPLIT, split_exact
-from neurotab.plans.preparation import stored_examples
+from neurotab.plans.inputs import stored_examples
 from neurotab.session import run_folder
 from neurotab.snapshots import ROW_ID, labelled, measures, read_archive
 from neurotab.sources.models import load_networks, load_scaler, load_settings, network_table

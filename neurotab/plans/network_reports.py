@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from neurotab.functions.columns import all_finite
 from neurotab.jobs.networks import DEFAULT_NETWORK
+from neurotab.jobs.scoring import with_prediction
 from neurotab.operators import metrics
-from neurotab.operators.network import feature_importance, losses, predict, predict_each
+from neurotab.operators.network import feature_importance, losses, predict_each
 from neurotab.operators.ordering import consecutive, top_per_group
 from neurotab.snapshots import BOMB, FEATURES, ROUND, ROW_ID, labelled, read_archive
 from neurotab.sources.models import load_network, load_networks, load_scaler
@@ -17,12 +18,6 @@ from neurotab.sources.tables import small_table
 SWINGS_PER_TOURNAMENT = 10
 
 
-def with_prediction(rows: DataFrame, model_dir: str, name: str = DEFAULT_NETWORK) -> DataFrame:
-    """Add the `probability` that CT wins, and the `predicted` label, by a stored network and its scaling."""
-    spark = rows.sparkSession
-    return predict(rows, load_network(spark, model_dir, name), load_scaler(spark, model_dir).scaled())
-
-
 def mlp_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived snapshot's score; null where a feature is not finite."""
     return with_prediction(read_archive(spark, data_dir), data_dir).select(ROW_ID, "probability", "predicted")
@@ -90,7 +85,8 @@ def network_accuracy_by_situation(spark: SparkSession, data_dir: str) -> DataFra
 def win_probability_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tournament's ten turning points: the largest changes of the forecast between a round's snapshots."""
     rows = read_archive(spark, data_dir).where(all_finite(FEATURES)).dropna(subset=["tournament_id", "captured_at"])
-    steps = consecutive(with_prediction(rows, data_dir), ["tournament_id", *ROUND], "captured_at", ROW_ID, "probability")
+    scored = with_prediction(rows, data_dir)
+    steps = consecutive(scored, ["tournament_id", *ROUND], "captured_at", ROW_ID, "probability")
     swings = steps.withColumn("swing", F.expr("probability - previous"))
     order = [F.abs("swing").desc(), F.col(ROW_ID)]
     return top_per_group(swings, "tournament_id", order, SWINGS_PER_TOURNAMENT, "swing_rank").select(

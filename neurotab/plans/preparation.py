@@ -5,22 +5,13 @@ from pyspark.sql import functions as F
 
 from neurotab.functions.columns import finite_or_null
 from neurotab.jobs import resent_files
-from neurotab.jobs.prepare import PROCESSED, load_typed, prepare_table
+from neurotab.jobs.prepare import load_typed, prepare_table
 from neurotab.operators.csv_lines import infer_types
 from neurotab.operators.prepare import assemble, numeric_features, preview
 from neurotab.session import run_folder
 from neurotab.snapshot_files import MEASURES, NEEDED_COLUMNS, check_lines, file_report, read_deliveries
 from neurotab.snapshots import BOMB, FEATURES, IDENTIFIERS, PROCESSED_LABEL, ROW_ID, WINNER, processed, read_archive
-from neurotab.sources.processed import Examples, read_examples
 from neurotab.sources.raw_csv import delivered_lines
-from neurotab.sources.tables import table_path
-
-
-def stored_examples(spark: SparkSession, data_dir: str) -> Examples:
-    """Prepare the archive into a stored table, and open that as the model jobs do."""
-    folder = run_folder(spark, "processed")
-    prepare_table(read_archive(spark, data_dir), folder)
-    return read_examples(spark, table_path(folder, PROCESSED), PROCESSED_LABEL)
 
 
 def prepare_snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:

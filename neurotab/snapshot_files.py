@@ -12,7 +12,20 @@ from neurotab.sources.tables import read_table
 
 # The team totals and the equipment that an export counts for each side.
 TEAM_TOTALS = ("health", "armor", "money", "helmets")
-WEAPONS = ("wren", "finch", "shrike", "marten", "stoat", "badger", "lynx", "osprey", "jackal", "heron", "condor", "walrus")
+WEAPONS = (
+    "wren",
+    "finch",
+    "shrike",
+    "marten",
+    "stoat",
+    "badger",
+    "lynx",
+    "osprey",
+    "jackal",
+    "heron",
+    "condor",
+    "walrus",
+)
 GRENADES = ("blast", "dazzle", "fog", "ember")
 
 

@@ -37,6 +37,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return spark.read.csv(path, schema, header=True, inferSchema=schema is None, mode="FAILFAST")
 
 
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV from a path that ends in `.csv`, and Parquet from any other."""
+    folders.require(spark, path, "the processed data")
+    return read_csv(spark, path) if path.rstrip("/").endswith(".csv") else spark.read.parquet(path)
+
+
 @dataclass(frozen=True)
 class Examples:
     """Stored rows with the roles of their columns."""
@@ -57,13 +63,12 @@ class Examples:
 
 
 def read_examples(spark: SparkSession, path: str, label: str | None = None, row_id: str | None = None) -> Examples:
-    """Read a path that ends in `.csv`, or else Parquet. All numeric columns but the id and the label are features.
+    """Read stored CSV or Parquet rows. All numeric columns but the id and the label are features.
 
     The label is the last column unless it is named. Without a unique integer `row_id`, or a `snapshot_id`, ids are
     derived from the rows' content, so that seeded splits and shuffles are still repeatable.
     """
-    folders.require(spark, path, "the processed data")
-    rows = read_csv(spark, path) if path.rstrip("/").endswith(".csv") else spark.read.parquet(path)
+    rows = read_rows(spark, path)
     label = label or rows.columns[-1]
     row_id = row_id or next((name for name in (ROW_ID, DERIVED_ID) if name in rows.columns), None)
     features = numeric_features(rows, label, [row_id])

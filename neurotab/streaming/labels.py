@@ -18,7 +18,8 @@ class LabelledFeed:
 
     def __init__(self, messages: DataFrame, results: DataFrame, output_dir: str):
         spark = messages.sparkSession
-        rulings = results.select(*ROUND, F.struct("decided_at", "result_id", winner_label().alias("label")).alias("ruling"))
+        ruling = F.struct("decided_at", "result_id", winner_label().alias("label"))
+        rulings = results.select(*ROUND, ruling.alias("ruling"))
         stored = StructType([*messages.schema, *StructType.fromDDL("label int, previous_label int, is_new boolean")])
         self._message_columns = messages.columns
         self.arrivals = first_deliveries(messages).unionByName(rulings, allowMissingColumns=True)
@@ -45,10 +46,11 @@ class LabelledFeed:
         candidates = stored(self.rulings, batch_id - 1, ruled.select(*ROUND)).unionByName(ruled)
         self.rulings.write(candidates.groupBy(*ROUND).agg(F.max("ruling").alias("ruling")), batch_id)
 
-        new = batch.where("ruling IS NULL").selectExpr(*self._message_columns, "int(NULL) previous_label", "true is_new")
+        new = batch.where("ruling IS NULL")
         earlier = stored(self.messages, batch_id - 1, ruled.select(*ROUND))
         changed = (
-            new.union(earlier.selectExpr(*self._message_columns, "label", "false"))
+            new.selectExpr(*self._message_columns, "int(NULL) AS previous_label", "true AS is_new")
+            .union(earlier.selectExpr(*self._message_columns, "label", "false"))
             .join(stored(self.rulings, batch_id, batch.select(*ROUND)), list(ROUND), "left")
             .withColumn("label", F.col("ruling.label"))
             .where("is_new OR label IS DISTINCT FROM previous_label")

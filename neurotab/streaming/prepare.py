@@ -9,10 +9,10 @@ from neurotab.snapshot_files import NEEDED_COLUMNS, check_lines, kept_lines
 from neurotab.snapshots import BOMB, FEATURES, PROCESSED_LABEL, ROUND, contested
 from neurotab.sources.raw_csv import delivered_lines
 from neurotab.streaming.labels import LabelledFeed
-from neurotab.streaming.sinks import LiveTable, append, for_each_batch
+from neurotab.streaming.sinks import LiveTable, Output, append, for_each_batch
 
 
-def prepare_deliveries(deliveries: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
+def prepare_deliveries(deliveries: DataFrame, output: Output) -> LiveTable:
     """Validate files as they are delivered.
 
     Usable lines land in the partition `outcome=kept`, and rejected files and lines, with their reason, in
@@ -24,15 +24,15 @@ def prepare_deliveries(deliveries: DataFrame, output_dir: str, interval: str | N
         .where("outcome = 'kept' OR reason IS NOT NULL")
         .withColumn("outcome", F.expr("IF(reason IS NULL, 'kept', 'rejected')"))
     )
-    stored = append(settled.drop("status"), output_dir, interval, partition_by=["outcome"])
+    stored = append(settled.drop("status"), output, partition_by=["outcome"])
     return replace(stored, read=lambda: kept_lines(stored.read(), ["file_id", "line_no"]))
 
 
-def prepare_with_results(feed: DataFrame, results: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
+def prepare_with_results(feed: DataFrame, results: DataFrame, output: Output) -> LiveTable:
     """Store each contested live snapshot at once, and fill in or correct its label as rulings arrive."""
     messages = contested(feed).withColumn(BOMB, F.col(BOMB).cast("int")).select("message_id", *ROUND, *FEATURES)
-    labelled = LabelledFeed(messages, results, output_dir)
+    labelled = LabelledFeed(messages, results, output.folder)
     return LiveTable(
-        for_each_batch(labelled.arrivals, labelled.apply, output_dir, interval),
+        for_each_batch(labelled.arrivals, labelled.apply, output),
         lambda: labelled.messages.read().select("message_id", *FEATURES, F.col("label").alias(PROCESSED_LABEL)),
     )

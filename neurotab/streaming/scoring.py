@@ -11,7 +11,7 @@ from neurotab.snapshots import ROUND, complete
 from neurotab.sources.upsert import UpsertTable
 from neurotab.streaming.feeds import first_deliveries
 from neurotab.streaming.labels import LabelledFeed
-from neurotab.streaming.sinks import LiveTable, append, for_each_batch, upsert
+from neurotab.streaming.sinks import LiveTable, Output, append, for_each_batch, upsert
 
 LATE_SECONDS = 60
 DAILY_SCHEMA = (
@@ -19,17 +19,13 @@ DAILY_SCHEMA = (
 )
 
 
-def score_messages(
-    feed: DataFrame, scaler: Scaler, network: Network, output_dir: str, interval: str | None = None
-) -> LiveTable:
+def score_messages(feed: DataFrame, scaler: Scaler, network: Network, output: Output) -> LiveTable:
     """Append each message's win probability and predicted winner to a table."""
     messages = first_deliveries(feed.select("message_id", *ROUND, *scaler.columns))
-    return append(predict(messages, network, scaler.scaled()).drop(*scaler.columns), output_dir, interval)
+    return append(predict(messages, network, scaler.scaled()).drop(*scaler.columns), output)
 
 
-def forecast_rounds(
-    feed: DataFrame, scaler: Scaler, network: Network, output_dir: str, interval: str | None = None
-) -> LiveTable:
+def forecast_rounds(feed: DataFrame, scaler: Scaler, network: Network, output: Output) -> LiveTable:
     """Keep one row per round with the forecast of its latest snapshot, by capture time and not by arrival."""
     usable = feed.where(all_finite(scaler.columns)).where("captured_at IS NOT NULL")
     scored = predict(usable, network, scaler.scaled()).select("message_id", *ROUND, "captured_at", "probability")
@@ -51,12 +47,10 @@ def forecast_rounds(
             "max_probability",
         )
     )
-    return upsert(forecasts, ROUND, output_dir, interval)
+    return upsert(forecasts, ROUND, output)
 
 
-def hourly_hits(
-    feed: DataFrame, scaler: Scaler, codebook: Codebook, output_dir: str, interval: str | None = None
-) -> LiveTable:
+def hourly_hits(feed: DataFrame, scaler: Scaler, codebook: Codebook, output: Output) -> LiveTable:
     """Keep a hit map for each hour of play. A late snapshot is counted in the hour in which it was captured."""
     usable = complete(feed, scaler.columns).where("captured_at IS NOT NULL")
     placed = assign(usable, codebook, scaler.scaled()).selectExpr(
@@ -71,12 +65,10 @@ def hourly_hits(
     hits = first_deliveries(placed).groupBy(*keys).agg(
         F.count("*").alias("hits"), F.count_if("late").alias("late_hits"), F.avg("distance").alias("mean_distance")
     )
-    return upsert(hits, keys, output_dir, interval)
+    return upsert(hits, keys, output)
 
 
-def daily_accuracy(
-    feed: DataFrame, results: DataFrame, scaler: Scaler, network: Network, output_dir: str, interval: str | None = None
-) -> LiveTable:
+def daily_accuracy(feed: DataFrame, results: DataFrame, scaler: Scaler, network: Network, output: Output) -> LiveTable:
     """Keep a network's accuracy and squared error per day of play.
 
     When a ruling changes a message's label, its old contribution is taken back and the new one added, so no day is
@@ -86,20 +78,17 @@ def daily_accuracy(
     scored = predict(usable, network, scaler.scaled()).selectExpr(
         "message_id", *ROUND, "date(captured_at) AS play_date", "probability", "predicted"
     )
-    labelled = LabelledFeed(scored, results, output_dir)
-    days = UpsertTable(feed.sparkSession, f"{output_dir}/table", DAILY_SCHEMA, ["play_date"])
+    labelled = LabelledFeed(scored, results, output.folder)
+    days = UpsertTable(feed.sparkSession, f"{output.folder}/table", DAILY_SCHEMA, ["play_date"])
     contributions = {
         "n_labelled": "int({} IS NOT NULL)",
         "n_correct": "int(predicted <=> {})",
         "squared_error": "coalesce(pow(probability - {}, 2), 0)",
     }
+    corrections = [f"{sql.format('label')} - {sql.format('previous_label')} AS {n}" for n, sql in contributions.items()]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changes = labelled.apply(batch, batch_id).selectExpr(
-            "play_date",
-            "int(is_new) AS n_scored",
-            *(f"{sql.format('label')} - {sql.format('previous_label')} AS {name}" for name, sql in contributions.items()),
-        )
+        changes = labelled.apply(batch, batch_id).selectExpr("play_date", "int(is_new) AS n_scored", *corrections)
         touched = days.read(batch_id - 1).join(changes.select("play_date").distinct(), "play_date", "semi")
         totals = (
             changes.union(touched.select(*changes.columns))
@@ -109,5 +98,5 @@ def daily_accuracy(
         )
         days.write(totals, batch_id)
 
-    query = for_each_batch(labelled.arrivals, update, output_dir, interval)
+    query = for_each_batch(labelled.arrivals, update, output)
     return LiveTable(query, lambda: days.read().drop("n_correct", "squared_error"))

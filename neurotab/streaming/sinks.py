@@ -1,8 +1,4 @@
-"""Starting streams whose output survives a stop without lost or repeated rows.
-
-Without an `interval` a stream takes in what has arrived and ends. With one, such as "30 seconds", it keeps running.
-Either way, starting it again on the same output folder carries on where it stopped.
-"""
+"""Starting streams whose output survives a stop without lost or repeated rows."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -24,6 +20,17 @@ STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Output:
+    """The `folder` for a stream's tables and checkpoint. Started again on it, the stream carries on where it stopped.
+
+    Without an `interval` the stream takes in what has arrived and ends. With one, such as "30 seconds", it keeps going.
+    """
+
+    folder: str
+    interval: str | None = None
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A started stream, and a way to `read` what it has stored so far."""
@@ -37,25 +44,21 @@ class LiveTable:
         return self.read()
 
 
-def append(rows: DataFrame, output_dir: str, interval: str | None, partition_by: Sequence[str] = ()) -> LiveTable:
+def append(rows: DataFrame, output: Output, partition_by: Sequence[str] = ()) -> LiveTable:
     """Append a stream exactly once to the Parquet folder `table`."""
-    spark, folder = rows.sparkSession, f"{output_dir}/table"
+    spark, folder = rows.sparkSession, f"{output.folder}/table"
     writer = rows.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
-    return LiveTable(_start(spark, writer, output_dir, interval), lambda: spark.read.schema(rows.schema).parquet(folder))
+    return LiveTable(_start(spark, writer, output), lambda: spark.read.schema(rows.schema).parquet(folder))
 
 
-def upsert(aggregated: DataFrame, keys: Sequence[str], output_dir: str, interval: str | None) -> LiveTable:
+def upsert(aggregated: DataFrame, keys: Sequence[str], output: Output) -> LiveTable:
     """Keep the `UpsertTable` in the folder `table` equal to a streaming aggregate, writing only the changed keys."""
-    table = UpsertTable(aggregated.sparkSession, f"{output_dir}/table", aggregated.schema, keys)
-    return LiveTable(for_each_batch(aggregated, table.write, output_dir, interval, "update"), table.read)
+    table = UpsertTable(aggregated.sparkSession, f"{output.folder}/table", aggregated.schema, keys)
+    return LiveTable(for_each_batch(aggregated, table.write, output, "update"), table.read)
 
 
 def for_each_batch(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, int], object],
-    output_dir: str,
-    interval: str | None,
-    mode: str = "append",
+    rows: DataFrame, handle: Callable[[DataFrame, int], object], output: Output, mode: str = "append"
 ) -> StreamingQuery:
     """Call `handle` with each batch and its number. After a stop it may get the last batch again."""
     spark = rows.sparkSession
@@ -67,18 +70,18 @@ def for_each_batch(
             arrived.write.mode("append").format("noop").save()
             handle(arrived, batch_id)
 
-    return _start(spark, rows.writeStream.outputMode(mode).foreachBatch(run), output_dir, interval)
+    return _start(spark, rows.writeStream.outputMode(mode).foreachBatch(run), output)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, output: Output) -> StreamingQuery:
     """Start a stream with defaults for the state settings that the session leaves open. The session keeps its own."""
     defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    trigger = {"processingTime": output.interval} if output.interval else {"availableNow": True}
     try:
         for key, value in unset.items():
             spark.conf.set(key, value)
-        return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
+        return writer.option("checkpointLocation", f"{output.folder}/checkpoint").trigger(**trigger).start()
     finally:
         for key in unset:
             spark.conf.unset(key)

@@ -14,10 +14,10 @@ from neurotab.snapshots import FEATURES, complete, contested
 from neurotab.sources.progress import ProgressLog
 from neurotab.sources.tables import small_table
 from neurotab.streaming.feeds import first_deliveries
-from neurotab.streaming.sinks import LiveTable, for_each_batch, upsert
+from neurotab.streaming.sinks import LiveTable, Output, for_each_batch, upsert
 
 
-def track_feature_stats(feed: DataFrame, scaler: Scaler, output_dir: str, interval: str | None = None) -> LiveTable:
+def track_feature_stats(feed: DataFrame, scaler: Scaler, output: Output) -> LiveTable:
     """Keep each feature's count, mean and deviation, and its `shift` from the stored center in units of the spread."""
     messages = first_deliveries(contested(feed).select("message_id", *scaler.columns))
     center, spread = (
@@ -27,14 +27,14 @@ def track_feature_stats(feed: DataFrame, scaler: Scaler, output_dir: str, interv
     stats = running_stats(messages, scaler.columns).select(
         "feature", "n_values", "mean", "std_sample", ((F.col("mean") - center) / spread).alias("shift")
     )
-    stored = upsert(stats, ["feature"], output_dir, interval)
+    stored = upsert(stats, ["feature"], output)
     return replace(stored, read=lambda: for_every_feature(stored.read(), scaler.columns, ["n_values"]))
 
 
-def track_spectrum(feed: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
+def track_spectrum(feed: DataFrame, output: Output) -> LiveTable:
     """Keep the variance shares of the principal components. Each batch's moments are merged into the stored ones."""
     spark = feed.sparkSession
-    log = ProgressLog(spark, f"{output_dir}/spectra", {"features": FEATURES})
+    log = ProgressLog(spark, f"{output.folder}/spectra", {"features": FEATURES})
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if log.has(batch_id):
@@ -54,7 +54,8 @@ def track_spectrum(feed: DataFrame, output_dir: str, interval: str | None = None
             for last in log.latest()
             for component, share in enumerate(last["variance_shares"], start=1)
         )
-        return small_table(spark, spectrum, "component int, n_rows long, variance_share double, cumulative_share double")
+        schema = "component int, n_rows long, variance_share double, cumulative_share double"
+        return small_table(spark, spectrum, schema)
 
     messages = first_deliveries(complete(feed).select("message_id", *FEATURES))
-    return LiveTable(for_each_batch(messages, update, output_dir, interval), read)
+    return LiveTable(for_each_batch(messages, update, output), read)

@@ -18,23 +18,18 @@ from neurotab.sources.models import network_table
 from neurotab.sources.progress import ProgressLog
 from neurotab.streaming.feeds import first_deliveries
 from neurotab.streaming.labels import LabelledFeed
-from neurotab.streaming.sinks import LiveTable, for_each_batch
+from neurotab.streaming.sinks import LiveTable, Output, for_each_batch
 
 # A trained map needs no reordering, so the radius is one cell, and the rates never decay so that it can follow drift.
 TRACKING = MapSchedule(epochs=1, batch_size=32, sigma=1.0, eta_decay=math.inf, sigma_decay=math.inf)
 
 
 def keep_training_map(
-    feed: DataFrame,
-    scaler: Scaler,
-    start: Codebook,
-    output_dir: str,
-    interval: str | None = None,
-    schedule: MapSchedule = TRACKING,
+    feed: DataFrame, scaler: Scaler, start: Codebook, output: Output, schedule: MapSchedule = TRACKING
 ) -> LiveTable:
     """Give a map one pass over each new snapshot. The table has the current units and `n_trained`, the rows so far."""
     spark = feed.sparkSession
-    log = ProgressLog(spark, f"{output_dir}/progress", {"schedule": asdict(schedule), "shape": start.weights.shape})
+    log = ProgressLog(spark, f"{output.folder}/progress", {"schedule": asdict(schedule), "shape": start.weights.shape})
 
     def restored(records: list[dict]) -> tuple[Codebook, int]:
         if not records:
@@ -54,7 +49,7 @@ def keep_training_map(
         return codebook.table(spark).withColumn("n_trained", F.lit(n_trained).cast("long"))
 
     messages = first_deliveries(scaler.apply(complete(feed, scaler.columns)).select("message_id", *scaler.columns))
-    return LiveTable(for_each_batch(messages, update, output_dir, interval), read)
+    return LiveTable(for_each_batch(messages, update, output), read)
 
 
 def keep_training_network(
@@ -63,8 +58,7 @@ def keep_training_network(
     scaler: Scaler,
     start: Network,
     settings: NetworkSettings,
-    output_dir: str,
-    interval: str | None = None,
+    output: Output,
     seed: int = DEFAULT_SEED,
 ) -> LiveTable:
     """Give a network one pass over each snapshot once its round is ruled, and another if that ruling is reversed.
@@ -72,9 +66,9 @@ def keep_training_network(
     Momentum carries over between batches. The table has the current neurons and `n_trained`, the rows so far.
     """
     spark = feed.sparkSession
-    log = ProgressLog(spark, f"{output_dir}/progress", {"settings": asdict(settings), "sizes": start.sizes})
+    log = ProgressLog(spark, f"{output.folder}/progress", {"settings": asdict(settings), "sizes": start.sizes})
     messages = scaler.apply(complete(feed, scaler.columns)).select("message_id", *ROUND, *scaler.columns)
-    labelled = LabelledFeed(messages, results, output_dir)
+    labelled = LabelledFeed(messages, results, output.folder)
 
     def restored(records: list[dict]) -> tuple[TrainingState, int]:
         if not records:
@@ -97,4 +91,4 @@ def keep_training_network(
         neurons = network_table(spark, {"live": state.network}).drop("network")
         return neurons.withColumn("n_trained", F.lit(n_trained).cast("long"))
 
-    return LiveTable(for_each_batch(labelled.arrivals, update, output_dir, interval), read)
+    return LiveTable(for_each_batch(labelled.arrivals, update, output), read)
