@@ -1,6 +1,6 @@
 """Conversions between the Arrow batches that a task receives and NumPy matrices."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +9,10 @@ import pyarrow as pa
 TILE_ROWS = 768
 
 
-def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    """A row-major matrix of the columns, with NaN for null."""
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(float, copy=False)
+def to_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """A read-only matrix with a row per vector and NaN for null elements. The vectors must be equally long."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(vectors), len(values) // max(1, len(vectors)))
 
 
 def to_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
@@ -21,11 +22,14 @@ def to_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListAr
     return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, values)
 
 
-def blank_incomplete(matrix: np.ndarray) -> np.ndarray:
-    """Set the rows that hold a non-finite value to zero, and return which rows those were."""
+def complete_matrix(vectors: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row per vector, and which vectors lack `width` finite elements. The rows of those are zero."""
+    fitting = vectors.value_lengths().to_numpy(zero_copy_only=False) == width
+    matrix = np.full((len(vectors), width), np.nan)
+    matrix[fitting] = to_matrix(vectors if fitting.all() else vectors.filter(fitting)).reshape(-1, width)
     incomplete = ~np.isfinite(matrix).all(axis=1)
     matrix[incomplete] = 0.0
-    return incomplete
+    return matrix, incomplete
 
 
 def by_tile(compute: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray) -> np.ndarray:
@@ -41,6 +45,11 @@ def by_tile(compute: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray) ->
     return np.hstack(tiles).T[:count]
 
 
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    """The sums of squares along the last axis."""
+    return np.einsum("...k,...k->...", vectors, vectors)
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probabilities that belong to log odds, without overflow."""
     return 1 / (1 + np.exp(np.minimum(-log_odds, 709.0)))

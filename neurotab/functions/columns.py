@@ -8,6 +8,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_INLINE_ELEMENTS = 24
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, safe for dots, spaces and keywords."""
@@ -24,9 +26,19 @@ def number(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def doubles(columns: Iterable[str]) -> list[Column]:
-    """The columns as doubles, under their own names."""
-    return [F.expr(f"double({quoted(name)}) AS {quoted(name)}") for name in columns]
+def array_of(elements: Sequence[str]) -> Column:
+    """An array of SQL expressions.
+
+    Spark writes a plain array into the one generated method of its stage, and the JVM does not compile a method of more
+    than 8,000 bytes. A wide array is therefore built under a higher-order function, which keeps it out of that method.
+    """
+    plain = f"array({', '.join(elements)})"
+    return F.expr(plain if len(elements) <= MAX_INLINE_ELEMENTS else f"transform({plain}, element -> element)")
+
+
+def vector(columns: Iterable[str], kind: str = "double") -> Column:
+    """The columns as one array. It reaches a task several times faster than the separate columns would."""
+    return array_of([f"{kind}({quoted(name)})" for name in columns])
 
 
 def finite_sql(value: str) -> str:

@@ -40,7 +40,7 @@ def reduce_and_classify(
 
     count = components.needed_for(variance)
     train, test = (components.project(split.part(name), count) for name in ("train", "test"))
-    predicted = classify(train, test, row_id, score_names(count), "label")
+    predicted = classify(train, test, score_names(count), "label")
     matrix = confusion_matrix(predicted, [0, 1] if set(classes) < {0, 1} else classes).select(
         "actual", "predicted", "n_rows", "actual_total", F.lit(count).alias("n_components"), "accuracy"
     )

@@ -3,7 +3,7 @@
 The output folder gets `feature_scales` and `som_codebooks`, ready for placing new rows, besides each job's reports.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -52,10 +52,10 @@ def train_and_profile(
     history = histories[grid_name(*grid)]
     _write_history(examples, output_dir, history, schedule)
 
-    codebook = history[schedule.epochs - 1].codebook
+    codebook = history[-1].codebook
     units = codebook.table(spark)
     write_table(som_maps.component_planes(units, scaler_table(spark, scaler)), output_dir, "component_planes")
-    labels = som_maps.label_map(assign(examples.complete(), codebook, scaler.scaled()), codebook, examples.label)
+    labels = som_maps.label_map(assign(examples.complete(), codebook, scaler.vector()), codebook, examples.label)
     cell = ["unit", "grid_x", "grid_y"]
     maps = units.join(labels, cell).join(som_maps.u_matrix(units), cell)
     return write_table(
@@ -72,7 +72,7 @@ def compare_sizes(
 ) -> DataFrame:
     """Train square maps in shared passes, and return the table `summary` of their final errors."""
     _, histories = _train(examples, output_dir, [(side, side) for side in sides], schedule, seed, every_epoch=False)
-    rows = ((side, side * side, *histories[grid_name(side, side)][schedule.epochs - 1].errors) for side in sides)
+    rows = ((side, side * side, *histories[grid_name(side, side)][-1].errors) for side in sides)
     summary = small_table(examples.rows.sparkSession, rows, f"side int, n_units int, {ERRORS_SCHEMA}")
     return write_table(summary, output_dir, "summary")
 
@@ -84,29 +84,28 @@ def _train(
     schedule: MapSchedule,
     seed: int,
     every_epoch: bool = True,
-) -> tuple[Scaler, dict[str, dict[int, MapEpoch]]]:
+) -> tuple[Scaler, dict[str, list[MapEpoch]]]:
     spark, rows = examples.rows.sparkSession, examples.complete()
     scaler = stored_scaler(rows, examples.features, output_dir)
     starts = random_codebooks(spark, {grid_name(*grid): grid for grid in grids}, len(examples.features), seed)
     histories = train_maps(
         scaler.apply(rows),
-        examples.row_id,
         examples.features,
         starts,
         schedule,
         progress_dir=f"{output_dir}/progress",
         every_epoch=every_epoch,
     )
-    store_codebooks(spark, output_dir, {name: own[schedule.epochs - 1].codebook for name, own in histories.items()})
+    store_codebooks(spark, output_dir, {name: own[-1].codebook for name, own in histories.items()})
     return scaler, histories
 
 
 def _write_history(
-    examples: Examples, output_dir: str, history: Mapping[int, MapEpoch], schedule: MapSchedule
+    examples: Examples, output_dir: str, history: Sequence[MapEpoch], schedule: MapSchedule
 ) -> DataFrame:
     epochs = (
         (epoch, schedule.sigma_at(epoch), schedule.eta_at(epoch), codebook.weights.ravel(), *errors)
-        for epoch, (codebook, errors) in history.items()
+        for epoch, codebook, errors in history
     )
     schema = f"epoch int, sigma double, eta double, weights array<double>, {ERRORS_SCHEMA}"
     return write_table(small_table(examples.rows.sparkSession, epochs, schema), output_dir, "error_history")

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neurotab.functions.columns import doubles
+from neurotab.functions.columns import vector
 from neurotab.functions.draws import DEFAULT_SEED
 from neurotab.jobs.stages import stored_scaler
 from neurotab.operators.metrics import accuracy_ranking
@@ -156,7 +156,7 @@ class _Study:
         return small_table(self.spark, points, "network string, epoch int, train_loss double, val_loss double")
 
     def test(self, networks: Mapping[str, Network]) -> DataFrame:
-        scored = predict_each(self.split.part("test"), networks, doubles(self.features))
+        scored = predict_each(self.split.part("test"), networks, vector(self.features))
         return accuracy_ranking(scored, "network", list(networks)).withColumnsRenamed(
             {"n_rows": "n_test", "n_correct": "test_correct", "accuracy_percent": "test_accuracy"}
         )

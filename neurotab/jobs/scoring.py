@@ -1,6 +1,6 @@
 """Applying stored models, each under the scaling that is stored beside it. The rows keep their unscaled values."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
@@ -11,7 +11,7 @@ from neurotab.operators.som import Codebook, assign
 from neurotab.sources.models import load_codebook, load_network, load_scaler
 from neurotab.sources.tables import write_table
 
-Search = Callable[[DataFrame, Codebook, Sequence[Column]], DataFrame]
+Search = Callable[[DataFrame, Codebook, Column], DataFrame]
 
 
 def with_prediction(rows: DataFrame, model_dir: str, name: str = DEFAULT_NETWORK) -> DataFrame:
@@ -38,7 +38,7 @@ def score(
     return write_table(rows, output_dir, "scored")
 
 
-def _inputs(rows: DataFrame, model_dir: str) -> list[Column]:
+def _inputs(rows: DataFrame, model_dir: str) -> Column:
     scaler = load_scaler(rows.sparkSession, model_dir)
     require_columns(rows, scaler.columns)
-    return scaler.scaled()
+    return scaler.vector()

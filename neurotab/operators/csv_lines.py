@@ -5,10 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neurotab.functions.columns import finite_sql, quoted, with_computed
+from neurotab.functions.columns import finite_sql, text_array, with_computed
 from neurotab.functions.csv_text import boolean_sql, decimal_sql, has_open_quote, split_fields
 
-_PARSERS = {"double": decimal_sql, "boolean": boolean_sql, "string": "nullif({}, '')".format}
+# SQL that turns an array of fields into an array of each type.
+_PARSERS = {
+    "double": lambda fields: (
+        f"transform(transform({fields}, f -> {decimal_sql('f')}), v -> IF({finite_sql('v')}, v, NULL))"
+    ),
+    "boolean": lambda fields: f"transform({fields}, f -> {boolean_sql('f')})",
+    "string": lambda fields: fields,
+}
 
 # One bit for each kind of field, and the type of a column by the kinds seen in it; any other mix is text.
 _BOOLEAN, _INTEGER, _DECIMAL, _TEXT = 1, 2, 4, 8
@@ -29,12 +36,19 @@ def with_values(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     `types` maps the columns that the lines were read for, in that order, to `double`, `boolean` or `string`. A value
     is null if its field is empty, absent or not of the type. Nothing is trimmed.
     """
-    fields = {name: f"get(fields, places[{place}])" for place, name in enumerate(types)}
-    parsed = with_computed(with_fields(lines), {n: F.expr(_PARSERS[types[n]](field)) for n, field in fields.items()})
-    numbers = (name for name, kind in types.items() if kind == "double")
-    typed = parsed.withColumns({n: F.expr(f"IF({finite_sql(quoted(n))}, {quoted(n)}, NULL)") for n in numbers})
-    invalid = (F.when(F.expr(f"{quoted(name)} IS NULL AND {field} != ''"), name) for name, field in fields.items())
-    return typed.withColumn("unreadable", F.coalesce(*invalid))
+    # Loops over arrays keep the generated code short enough for the JVM to compile, however many columns there are.
+    texts = with_computed(with_fields(lines), {"texts": F.expr("transform(places, at -> nullif(get(fields, at), ''))")})
+    parsed, columns, faults = {}, {}, []
+    for kind, parse in _PARSERS.items():
+        names = [name for name in types if types[name] == kind]
+        if not names:
+            continue
+        places = f"array({', '.join(str(list(types).index(name)) for name in names)})"
+        parsed[f"{kind}s"] = F.expr(parse(f"transform({places}, at -> texts[at])"))
+        columns |= {name: F.expr(f"get({kind}s, {no})") for no, name in enumerate(names)}
+        faults.append(F.expr(f"filter({places}, (at, no) -> {kind}s[no] IS NULL AND texts[at] IS NOT NULL)"))
+    unreadable = text_array(types)[F.array_min(F.concat(*faults))]
+    return with_computed(texts, parsed).withColumns(columns | {"unreadable": unreadable}).drop("texts", *parsed)
 
 
 def repeats_header() -> Column:

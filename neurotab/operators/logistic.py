@@ -4,8 +4,9 @@ Binary models use Newton's method, which needs about six passes where quasi-Newt
 models share each pass. Models of more than two classes are fitted by MLlib.
 """
 
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -17,16 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from neurotab.functions.arrays import sigmoid, to_matrix
-from neurotab.functions.columns import (
-    all_finite,
-    doubles,
-    logistic,
-    named,
-    predicted_label,
-    text_array,
-    weighted_sum,
-)
-from neurotab.operators.shards import sharded
+from neurotab.functions.columns import all_finite, logistic, named, predicted_label, text_array, vector, weighted_sum
+from neurotab.operators.blocks import packed
 from neurotab.session import materialize, run_folder
 from neurotab.sources.tables import collect_small, small_table
 
@@ -80,7 +73,7 @@ class MulticlassModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `probabilities`, a map from class to probability, and the most probable class as `predicted`."""
         classes = F.lit(list(self.classes))
-        scored = self.fitted.transform(rows.withColumn("_vector", array_to_vector(F.array(*doubles(self.columns)))))
+        scored = self.fitted.transform(rows.withColumn("_vector", array_to_vector(vector(self.columns))))
         added = {
             "probabilities": F.map_from_arrays(classes, vector_to_array("_chances")),
             "predicted": classes[F.col("_best").cast("int")],
@@ -88,36 +81,29 @@ class MulticlassModel:
         return scored.withColumns(added).drop("_vector", "_chances", "_best")
 
 
-def fit_logistic(rows: DataFrame, row_id: str, columns: Sequence[str], label: str) -> LogisticModel | None:
+def fit_logistic(rows: DataFrame, columns: Sequence[str], label: str) -> LogisticModel | None:
     """Fit a model for a 0/1 label. Without both labels there is no optimum, and the result is None."""
-    models = fit_logistic_subsets(rows, row_id, [columns], label)
+    models = fit_logistic_subsets(rows, [columns], label)
     return models[0] if models else None
 
 
-def fit_logistic_subsets(
-    rows: DataFrame, row_id: str, subsets: Sequence[Sequence[str]], label: str
-) -> list[LogisticModel]:
+def fit_logistic_subsets(rows: DataFrame, subsets: Sequence[Sequence[str]], label: str) -> list[LogisticModel]:
     """Fit a model on each subset of the columns, all in the same passes; none without both labels."""
     columns = list(dict.fromkeys(name for subset in subsets for name in subset))
     places = [[columns.index(name) for name in subset] for subset in subsets]
 
-    with sharded(rows, row_id, [*columns, label]) as shards:
-        if not 0 < shards.last_column_sum < shards.n_rows:
-            return []
-
-        def evaluate(points: Mapping[int, np.ndarray]) -> dict[int, Terms]:
-            def summarize(matrices: dict[int, np.ndarray]) -> Iterator[dict[int, Terms]]:
-                for matrix in matrices.values():
-                    yield {no: _terms(matrix[:, places[no]], matrix[:, -1], point) for no, point in points.items()}
+    def terms(points: Mapping[int, np.ndarray], matrix: np.ndarray) -> dict[int, Terms]:
+        return {no: _terms(matrix[:, places[no]], matrix[:, -1], point) for no, point in points.items()}
 
-            return shards.fold(summarize)
-
-        fitted = _minimize(evaluate, dict(enumerate(map(len, subsets))))
+    with packed(rows, [*columns, label]) as blocks:
+        if not 0 < blocks.column_sums[-1] < blocks.n_rows:
+            return []
+        fitted = _minimize(lambda points: blocks.total(partial(terms, points)), dict(enumerate(map(len, subsets))))
     return [LogisticModel(tuple(subset), tuple(fitted[no].tolist())) for no, subset in enumerate(subsets)]
 
 
 def fit_logistic_per_group(
-    rows: DataFrame, group: str, row_id: str, columns: Sequence[str], label: str, small_rows: int | None = None
+    rows: DataFrame, group: str, columns: Sequence[str], label: str, small_rows: int | None = None
 ) -> DataFrame:
     """Fit a model for each non-null group that has both labels: a `coefficient` per `term`, and `n_rows`.
 
@@ -125,8 +111,7 @@ def fit_logistic_per_group(
     Larger groups are spread over the cluster and advance together. Both ways reach the same optimum.
     """
     inputs = [f"input_{place}" for place in range(len(columns))]
-    rows = rows.select(named(group), named(row_id), *doubles([*columns, label])).toDF("key", "id", *inputs, "label")
-    rows = rows.where("key IS NOT NULL")
+    rows = rows.select(*map(named, [group, *columns, label])).toDF("key", *inputs, "label").where("key IS NOT NULL")
     sizes = rows.groupBy("key").agg(F.count("*").alias("n_rows"), F.expr("min(label) < max(label) AS mixed"))
     if small_rows is None:
         total, largest = sizes.agg(F.sum("n_rows"), F.max("n_rows")).first()
@@ -160,7 +145,7 @@ def fit_multiclass(rows: DataFrame, columns: Sequence[str], label: str, classes:
     """Fit a multinomial model to rows whose labels are all among two or more `classes`."""
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
     examples = rows.select(
-        array_to_vector(F.array(*doubles(columns))).alias("_vector"),
+        array_to_vector(vector(columns)).alias("_vector"),
         class_number(label, classes).alias("_class", metadata=nominal),
     )
     # MLlib penalizes the mean loss, so the penalty on the summed loss is divided by the row count.
@@ -179,20 +164,20 @@ def fit_multiclass(rows: DataFrame, columns: Sequence[str], label: str, classes:
     return MulticlassModel(tuple(columns), tuple(classes), estimator.fit(examples))
 
 
-def classify(train: DataFrame, test: DataFrame, row_id: str, columns: Sequence[str], label: str) -> DataFrame:
+def classify(train: DataFrame, test: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Add `predicted` to `test` with a model of `train`, whose labels may be of any type and number."""
     classes = distinct_classes(train, label)
     if len(classes) > 2:
         return fit_multiclass(train, columns, label, classes).predict(test)
     if len(classes) < 2:
         return test.withColumn("predicted", F.lit(classes[0] if classes else None))
-    model = fit_logistic(train.withColumn(label, class_number(label, classes)), row_id, columns, label)
+    model = fit_logistic(train.withColumn(label, class_number(label, classes)), columns, label)
     return test.withColumn("predicted", F.lit(classes)[predicted_label(model.probability())])
 
 
 def _fit_small_groups(rows: DataFrame, schema: StructType) -> DataFrame:
     def solve(table: pa.Table) -> pa.Table:
-        matrix = to_matrix(table.drop_columns("key").columns)
+        matrix = to_matrix(table["values"].combine_chunks())
         if not np.isfinite(matrix).all():
             raise ValueError("Some rows hold a null, NaN or infinite value.")
         inputs, labels = matrix[:, :-1], matrix[:, -1]
@@ -202,7 +187,7 @@ def _fit_small_groups(rows: DataFrame, schema: StructType) -> DataFrame:
         fitted = pa.array([coefficients], pa.list_(pa.float64()))
         return pa.table({"key": table["key"][:1], "n_rows": [len(labels)], "coefficients": fitted})
 
-    return rows.drop("id").groupBy("key").applyInArrow(solve, schema)
+    return rows.select("key", vector(rows.columns[1:]).alias("values")).groupBy("key").applyInArrow(solve, schema)
 
 
 def _fit_large_groups(rows: DataFrame, large: DataFrame, inputs: Sequence[str], schema: StructType) -> DataFrame:
@@ -214,17 +199,15 @@ def _fit_large_groups(rows: DataFrame, large: DataFrame, inputs: Sequence[str],
 
     for wave in batched(large.toLocalIterator(), GROUPS_PER_WAVE):
         numbers = small_table(spark, ((group.key, no) for no, group in enumerate(wave)), numbering)
-        with sharded(rows.join(F.broadcast(numbers), "key"), "id", ["model", *inputs, "label"]) as shards:
-            fitted = _minimize(
-                lambda points: shards.fold(lambda matrices: (_terms_by_model(m, points) for m in matrices.values())),
-                dict.fromkeys(range(len(wave)), len(inputs)),
-            )
+        with packed(rows.join(F.broadcast(numbers), "key"), ["model", *inputs, "label"]) as blocks:
+            widths = dict.fromkeys(range(len(wave)), len(inputs))
+            fitted = _minimize(lambda points: blocks.total(partial(_terms_by_model, points)), widths)
         models = ((group.key, group.n_rows, fitted[no].tolist()) for no, group in enumerate(wave))
         small_table(spark, models, schema).write.mode("append").parquet(folder)
     return spark.read.schema(schema).parquet(folder)
 
 
-def _terms_by_model(matrix: np.ndarray, points: Mapping[int, np.ndarray]) -> dict[int, Terms]:
+def _terms_by_model(points: Mapping[int, np.ndarray], matrix: np.ndarray) -> dict[int, Terms]:
     """The terms of rows whose first column says which model they belong to."""
     ordered = matrix[np.argsort(matrix[:, 0], kind="stable")]
     numbers, starts = np.unique(ordered[:, 0].astype(int), return_index=True)
@@ -233,11 +216,12 @@ def _terms_by_model(matrix: np.ndarray, points: Mapping[int, np.ndarray]) -> dic
 
 
 def _terms(inputs: np.ndarray, labels: np.ndarray, point: np.ndarray) -> Terms:
-    design = np.column_stack([inputs, np.ones(len(labels))])
-    log_odds = design @ point
+    design = np.ones((len(point), len(labels)))
+    design[:-1] = inputs.T
+    log_odds = point @ design
     chances = sigmoid(log_odds)
-    loss = np.sum(np.logaddexp(0.0, log_odds) - labels * log_odds)
-    return loss, design.T @ (chances - labels), (design.T * (chances * (1 - chances))) @ design
+    loss = np.sum(np.log1p(np.exp(-np.abs(log_odds))) + np.maximum(log_odds, 0) - labels * log_odds)
+    return loss, design @ (chances - labels), (design * (chances * (1 - chances))) @ design.T
 
 
 def _minimize(
@@ -249,6 +233,8 @@ def _minimize(
     steps = {}
     moving = set(widths)
     for _ in range(MAX_PASSES):
+        if not moving:
+            return points
         for key, (loss, gradient, hessian) in evaluate({key: points[key] for key in moving}).items():
             penalized = np.append(np.ones(widths[key]), 0.0)
             objective = loss + penalized @ points[key] ** 2 / 2
@@ -263,6 +249,4 @@ def _minimize(
             gain = steps[key] @ curvature @ steps[key]
             if np.abs(steps[key]).max() < STEP_TOLERANCE and gain < STEP_TOLERANCE**2 * objective:
                 moving.remove(key)
-        if not moving:
-            return points
     raise RuntimeError(f"Logistic regression did not converge in {MAX_PASSES} passes.")

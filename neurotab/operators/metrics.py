@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from neurotab.functions.columns import text_array
+from neurotab.functions.arrays import to_matrix
+from neurotab.functions.columns import text_array, vector
 from neurotab.sources.tables import small_table
 
 
@@ -92,6 +93,7 @@ def roc_auc(scored: DataFrame, by: str, models: Sequence[str]) -> DataFrame:
     runs = (
         levels.repartitionByRange("model", "probability")
         .sortWithinPartitions("model", "probability")
+        .select(vector(["model", "probability", "positives", "negatives"]))
         .mapInArrow(_run_totals, "model long, lowest double, positives long, negatives long, ordered_pairs double")
     )
     below = F.expr("sum(negatives) OVER (PARTITION BY model ORDER BY lowest) - negatives")
@@ -113,13 +115,13 @@ def _run_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a sorted partition of probability levels to one row per model."""
     runs: dict[int, dict] = {}
     for batch in batches:
-        model, probability, positives, negatives = (column.to_numpy() for column in batch.columns)
-        for number in np.unique(model).tolist():
+        model, probability, positives, negatives = to_matrix(batch[0]).T
+        for number in np.unique(model).astype(int).tolist():
             own = model == number
             start = {"model": number, "lowest": probability[own][0], "positives": 0, "negatives": 0, "ordered_pairs": 0}
             run = runs.setdefault(number, start)
             run["ordered_pairs"] += positives[own] @ (run["negatives"] + np.cumsum(negatives[own]) - negatives[own] / 2)
-            run["positives"] += positives[own].sum()
-            run["negatives"] += negatives[own].sum()
+            run["positives"] += int(positives[own].sum())
+            run["negatives"] += int(negatives[own].sum())
     if runs:
         yield pa.RecordBatch.from_pylist(list(runs.values()))

@@ -3,7 +3,7 @@
 A network travels to the tasks, so scoring never shuffles, and any number of networks share one scan.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neurotab.functions.arrays import blank_incomplete, by_tile, sigmoid, to_lists, to_matrix
-from neurotab.functions.columns import doubles, named, predicted_label, text_array
+from neurotab.functions.arrays import TILE_ROWS, by_tile, complete_matrix, sigmoid, to_lists
+from neurotab.functions.columns import named, predicted_label, text_array
 from neurotab.functions.draws import DEFAULT_SEED
+from neurotab.operators.folding import fold_columns
 from neurotab.operators.ordering import BATCH_SIZE
 from neurotab.operators.scaling import fit_scaler
-from neurotab.operators.shards import fold
 from neurotab.sources.tables import small_table
 
 
@@ -64,26 +64,25 @@ class Network:
         return sigmoid(last[:, :-1] @ signal + last[:, -1:])
 
 
-def probabilities(networks: Sequence[Network], inputs: Sequence[Column]) -> Column:
-    """An array of each network's output, with null elements for a row that has a non-finite input."""
+def probabilities(networks: Sequence[Network], inputs: Column) -> Column:
+    """Each network's output for the array `inputs`, as an array whose elements are null if an input is not finite."""
 
     @F.arrow_udf("array<double>")
-    def network_outputs(*columns: pa.Array) -> pa.Array:
-        values = to_matrix(columns)
-        incomplete = blank_incomplete(values)
+    def network_outputs(vectors: pa.Array) -> pa.Array:
+        values, incomplete = complete_matrix(vectors, networks[0].sizes[0])
         outputs = by_tile(lambda tile: np.vstack([network.output(tile) for network in networks]), values)
         return to_lists(outputs, incomplete)
 
-    return network_outputs(*inputs)
+    return network_outputs(inputs)
 
 
-def predict(rows: DataFrame, network: Network, inputs: Sequence[Column]) -> DataFrame:
+def predict(rows: DataFrame, network: Network, inputs: Column) -> DataFrame:
     """Add `probability` and `predicted` to a batch or a stream."""
     scored = rows.withColumn("probability", probabilities([network], inputs)[0])
     return scored.withColumn("predicted", predicted_label(F.col("probability")))
 
 
-def predict_each(rows: DataFrame, networks: Mapping[str, Network], inputs: Sequence[Column]) -> DataFrame:
+def predict_each(rows: DataFrame, networks: Mapping[str, Network], inputs: Column) -> DataFrame:
     """Repeat each row for every `network`, with that network's `probability` and `predicted`."""
     outputs = probabilities(list(networks.values()), inputs)
     return (
@@ -151,11 +150,12 @@ def _squared_errors(
 ) -> tuple[int, np.ndarray]:
     """The row count, and the summed squared error of each output function."""
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for batch in batches:
-            values = np.ascontiguousarray(to_matrix(batch.columns).T)
-            for tile in np.array_split(values, len(batch) // 1024 + 1, axis=1):
-                errors = np.vstack([output(tile[:-1]) for output in outputs]) - tile[-1]
-                yield tile.shape[1], np.sum(errors * errors, axis=1)
+    def summarize(values: np.ndarray) -> tuple[int, np.ndarray]:
+        totals = np.zeros(len(outputs))
+        for chunk in np.array_split(values, len(values) // TILE_ROWS + 1):
+            tile = np.ascontiguousarray(chunk.T)
+            errors = np.vstack([output(tile[:-1]) for output in outputs]) - tile[-1]
+            totals += np.sum(errors * errors, axis=1)
+        return len(values), totals
 
-    return fold(rows.select(*doubles([*columns, label])), summarize) or (0, np.zeros(len(outputs)))
+    return fold_columns(rows, [*columns, label], summarize) or (0, np.zeros(len(outputs)))

@@ -9,21 +9,21 @@ import math
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from neurotab.functions.arrays import sigmoid
 from neurotab.functions.draws import DEFAULT_SEED
+from neurotab.operators.blocks import Blocks, packed, sharded
 from neurotab.operators.network import Network, layer_views
 from neurotab.operators.ordering import BATCH_SIZE
-from neurotab.operators.shards import Shards, sharded
 from neurotab.sources.progress import ProgressLog
 
 # Shards stay close enough to be averaged for about this many updates, so small ones run several epochs per pass.
 UPDATES_PER_PASS = 2048
-GRADIENT_CHUNK_ROWS = 1024
+GRADIENT_CHUNK_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -97,19 +97,18 @@ def train_networks(
     fresh = {name: Network.random(len(columns), rule.hidden_sizes, seed) for name, rule in settings.items()}
     starts = {name: TrainingState.at_rest(network) for name, network in fresh.items()} | dict(starts or {})
     with sharded(rows, row_id, [*columns, label]) as shards:
-        shard_updates = math.ceil(shards.n_rows / shards.n_shards / BATCH_SIZE)
+        shard_updates = math.ceil(shards.n_rows / shards.n_parts / BATCH_SIZE)
         epochs_per_pass = max(1, round(updates_per_pass / max(1, shard_updates)))
         run = _Run(shards, settings, starts, progress_dir, {"seed": seed, "epochs_per_pass": epochs_per_pass})
         while due := run.due(epochs_per_pass, stop_after):
             work = {name: (settings[name], run.state(name), epochs) for name, epochs in due.items()}
-            sums = shards.fold(partial(_local_training, work, seed))
+            sums = shards.total_by_task(partial(_local_training, work, seed))
             run.advance({name: _averaged(run.state(name), sums and sums[name], len(due[name])) for name in due})
     return run.histories
 
 
 def train_full_batch(
     rows: DataFrame,
-    row_id: str,
     columns: Sequence[str],
     label: str,
     settings: Mapping[str, NetworkSettings],
@@ -122,16 +121,16 @@ def train_full_batch(
     if any(rule.dropout for rule in settings.values()):
         raise ValueError("Whole-table updates are deterministic and so take no dropout.")
     starts = {name: TrainingState.at_rest(networks[name]) for name in settings}
-    with sharded(rows, row_id, [*columns, label]) as shards:
-        run = _Run(shards, settings, starts, progress_dir, {"batch": "all rows"})
+    with packed(rows, [*columns, label]) as blocks:
+        run = _Run(blocks, settings, starts, progress_dir, {"batch": "all rows"})
         while due := run.due(1, stop_after):
             states = {name: run.state(name) for name in due}
-            sums = shards.fold(partial(_gradient_sums, {name: state.network for name, state in states.items()}))
+            sums = blocks.total(partial(_gradient_sums, {name: state.network for name, state in states.items()}))
             for name, (loss, gradient) in (sums or {}).items():
                 parameters, velocity = states[name].network.parameters.copy(), states[name].velocity.copy()
-                _update(settings[name], parameters, velocity, gradient / shards.n_rows)
+                _update(settings[name], parameters, velocity, gradient / blocks.n_rows)
                 network = Network(states[name].network.sizes, parameters)
-                states[name] = TrainingState(network, velocity, float(loss / shards.n_rows))
+                states[name] = TrainingState(network, velocity, float(loss / blocks.n_rows))
             run.advance({name: [state] for name, state in states.items()})
     return run.histories
 
@@ -141,7 +140,7 @@ class _Run:
 
     def __init__(
         self,
-        shards: Shards,
+        blocks: Blocks,
         settings: Mapping[str, NetworkSettings],
         starts: Mapping[str, TrainingState],
         progress_dir: str | None,
@@ -151,11 +150,11 @@ class _Run:
         self._settings, self._starts, self._log = settings, starts, None
         if progress_dir:
             identity = {
-                "rows": [shards.n_rows, shards.checksum],
+                "rows": [blocks.n_rows, blocks.checksum],
                 "settings": {name: asdict(rule) for name, rule in settings.items()},
                 "starts": {name: zlib.crc32(state.network.parameters) for name, state in starts.items()},
             }
-            self._log = ProgressLog(shards.blocks.sparkSession, progress_dir, identity | dict(method))
+            self._log = ProgressLog(blocks.table.sparkSession, progress_dir, identity | dict(method))
             for step in self._log.steps():
                 for record in self._log.read(step):
                     self.histories[record["network"]].append(TrainingState.from_record(record))
@@ -194,97 +193,120 @@ def _averaged(before: TrainingState, sums: Sequence | None, n_epochs: int) -> li
 
 
 def _local_training(
-    work: Mapping[str, tuple[NetworkSettings, TrainingState, range]], seed: int, matrices: dict[int, np.ndarray]
+    work: Mapping[str, tuple[NetworkSettings, TrainingState, range]],
+    seed: int,
+    shards: Iterator[tuple[int, np.ndarray]],
 ) -> Iterator[dict[str, list]]:
-    yield {name: list(_local_epochs(*task, seed, matrices)) for name, task in work.items()}
-
-
-def _local_epochs(
-    rule: NetworkSettings, state: TrainingState, epochs: range, seed: int, matrices: dict[int, np.ndarray]
-) -> Iterator[tuple]:
-    """Train a copy of the network on each shard, and after each epoch yield what `_averaged` needs.
-
-    The copies are stacked and move in lockstep for as long as all shards have full batches, which spreads NumPy's cost
-    per call over many rows. Each then finishes its own last rows.
-    """
-    sizes = state.network.sizes
+    """Train a copy of each network on each of a task's shards, and yield what `_averaged` needs for every epoch."""
+    matrices = dict(shards)
+    if not matrices:
+        return
     counts = np.array([len(matrix) for matrix in matrices.values()])
-    parameters = np.tile(state.network.parameters, (len(counts), 1))
-    velocity = np.tile(state.velocity, (len(counts), 1))
-    together = counts.min() // rule.batch_size * rule.batch_size
-    for epoch in epochs:
-        generators = [np.random.default_rng([seed, epoch, shard]) for shard in matrices]
-        shuffled = [m.take(g.permutation(len(m)), axis=0) for m, g in zip(matrices.values(), generators, strict=True)]
-        loss = _descend(rule, sizes, parameters, velocity, np.stack([m[:together] for m in shuffled]), generators)
-        for place, matrix in enumerate(shuffled):
-            own = slice(place, place + 1)
-            loss += _descend(rule, sizes, parameters[own], velocity[own], matrix[None, together:], generators[own])
-        yield counts.sum(), counts @ parameters, counts @ velocity, np.ceil(counts / rule.batch_size).sum(), loss
-
-
-def _descend(
-    rule: NetworkSettings,
-    sizes: Sequence[int],
-    parameters: np.ndarray,
-    velocity: np.ndarray,
-    examples: np.ndarray,
-    generators: Sequence[np.random.Generator],
-) -> float:
-    """Update stacked networks in place, batch by batch, and return the sum of the batches' mean squared errors."""
-    gradient = np.empty_like(parameters)
-    layers, slopes = layer_views(sizes, parameters), layer_views(sizes, gradient)
-    loss = 0.0
-    for start in range(0, examples.shape[1], rule.batch_size):
-        batch = examples[:, start : start + rule.batch_size].mT
-        count = batch.shape[-1]
-        gates = None
-        if rule.dropout:
-            draws = (np.array([g.random((width, count)) for g in generators]) for width in sizes[1:-1])
-            gates = [(draw >= rule.dropout) / (1 - rule.dropout) for draw in draws]
-        loss += _backpropagate(layers, slopes, batch, gates)
-        _update(rule, parameters, velocity, gradient)
-    return loss
-
-
-def _gradient_sums(networks: Mapping[str, Network], matrices: dict[int, np.ndarray]) -> Iterator[dict[str, tuple]]:
-    for matrix in matrices.values():
-        for chunk in np.array_split(matrix, len(matrix) // GRADIENT_CHUNK_ROWS + 1):
-            for name, network in networks.items():
-                gradient = np.empty_like(network.parameters)
-                loss = _backpropagate(network.layers, layer_views(network.sizes, gradient), chunk.T)
-                yield {name: (loss * len(chunk), gradient * len(chunk))}
-
-
-def _backpropagate(
-    layers: Sequence[np.ndarray],
-    slopes: Sequence[np.ndarray],
-    batch: np.ndarray,
-    gates: Sequence[np.ndarray] | None = None,
-) -> float:
-    """Write the gradient of a batch's mean squared error into `slopes`, and return that error.
-
-    `batch` has a column per example, with the label last. `gates` multiply the hidden outputs.
-    """
-    count = batch.shape[-1]
-    signals = [batch[..., :-1, :]]
-    for depth, layer in enumerate(layers):
-        total = layer[..., :-1] @ signals[-1]
-        total += layer[..., -1:]
-        if depth < len(layers) - 1:
-            np.maximum(total, 0.0, out=total)
-            signals.append(total * gates[depth] if gates else total)
-    output = sigmoid(total)
-    error = output - batch[..., -1:, :]
-    delta = error * output * (1 - output) * (2 / count)
-    for depth in reversed(range(len(layers))):
-        np.matmul(delta, signals[depth].mT, out=slopes[depth][..., :-1])
-        np.add.reduce(delta, axis=-1, out=slopes[depth][..., -1])
-        if depth:
-            delta = layers[depth][..., :-1].mT @ delta
-            delta *= signals[depth] > 0
-            if gates:
-                delta *= gates[depth - 1]
-    return np.vdot(error, error) / count
+    copies = {name: _Copies(rule, state, len(counts)) for name, (rule, state, _) in work.items()}
+    sums = {name: [] for name in work}
+    for epoch in sorted({epoch for _, _, epochs in work.values() for epoch in epochs}):
+        seeds = [[seed, epoch, shard] for shard in matrices]
+        examples = np.zeros((len(counts), counts.max(), next(iter(matrices.values())).shape[1]), dtype=np.float32)
+        for own, matrix, key in zip(examples, matrices.values(), seeds, strict=True):
+            own[: len(matrix)] = matrix.take(np.random.default_rng(key).permutation(len(matrix)), axis=0)
+        inputs, labels = _inputs_and_labels(examples)
+        for name, (rule, _, epochs) in work.items():
+            if epoch in epochs:
+                loss = copies[name].run_epoch(inputs, labels, counts, seeds)
+                weighted = counts @ copies[name].parameters, counts @ copies[name].velocity
+                sums[name].append((counts.sum(), *weighted, np.ceil(counts / rule.batch_size).sum(), loss))
+    yield sums
+
+
+class _Copies:
+    """A stack of copies of one network, one for each shard of a task."""
+
+    def __init__(self, rule: NetworkSettings, state: TrainingState, count: int):
+        self.rule, self.sizes = rule, state.network.sizes
+        self.parameters = np.tile(state.network.parameters.astype(np.float32), (count, 1))
+        self.velocity = np.tile(state.velocity.astype(np.float32), (count, 1))
+
+    def run_epoch(self, inputs: np.ndarray, labels: np.ndarray, counts: np.ndarray, seeds: Sequence[list]) -> float:
+        """Update each copy batch by batch, and return the sum of the batches' mean squared errors.
+
+        The copies move in lockstep for as long as all have full batches, which spreads NumPy's cost per call over
+        many rows. Each then finishes its own last rows.
+        """
+        size, keep = self.rule.batch_size, 1 - self.rule.dropout
+        noise = [np.random.default_rng([*key, 1]) for key in seeds]
+        together = counts.min() // size * size
+        runs = [(slice(None), 0, together), *((slice(no, no + 1), together, count) for no, count in enumerate(counts))]
+        loss = 0.0
+        for own, first, end in runs:
+            parameters, velocity = self.parameters[own], self.velocity[own]
+            gradient = _Gradient(self.sizes, parameters)
+            for start in range(first, end, size):
+                batch = own, slice(None), slice(start, min(start + size, end))
+                gates = None
+                if keep < 1:
+                    shape = sum(self.sizes[1:-1]), min(size, end - start)
+                    gates = (np.array([g.random(shape, np.float32) for g in noise[own]]) < keep) * np.float32(1 / keep)
+                loss += gradient.compute(inputs[batch], labels[batch], gates)
+                _update(self.rule, parameters, velocity, gradient.values)
+        return loss
+
+
+def _gradient_sums(networks: Mapping[str, Network], examples: np.ndarray) -> dict[str, tuple[float, np.ndarray]]:
+    """Each network's summed squared error on the examples, and its gradient."""
+    inputs, labels = _inputs_and_labels(examples.copy())
+    sums = {}
+    for name, network in networks.items():
+        gradient, loss, total = _Gradient(network.sizes, network.parameters), 0.0, np.zeros_like(network.parameters)
+        for start in range(0, len(examples), GRADIENT_CHUNK_ROWS):
+            count = min(GRADIENT_CHUNK_ROWS, len(examples) - start)
+            loss += count * gradient.compute(inputs[:, start : start + count], labels[:, start : start + count])
+            total += count * gradient.values
+        sums[name] = loss, total
+    return sums
+
+
+def _inputs_and_labels(examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turn rows into columns, and swap the label at the end of each for the constant 1 that the biases weigh."""
+    labels = examples[..., -1:].mT.copy()
+    examples[..., -1] = 1
+    return examples.mT, labels
+
+
+class _Gradient:
+    """Backpropagation for a network or a stack of them. It follows `parameters` as they change and reuses its space."""
+
+    def __init__(self, sizes: Sequence[int], parameters: np.ndarray):
+        self.values = np.empty_like(parameters)
+        self._layers, self._slopes = layer_views(sizes, parameters), layer_views(sizes, self.values)
+        self._gate_rows = [slice(*ends) for ends in pairwise(accumulate(sizes[1:-1], initial=0))]
+        self._hidden = cache(
+            lambda count: [np.ones((*parameters.shape[:-1], size + 1, count), parameters.dtype) for size in sizes[1:-1]]
+        )
+
+    def compute(self, inputs: np.ndarray, labels: np.ndarray, gates: np.ndarray | None = None) -> float:
+        """Set `values` to the gradient of the batch's mean squared error, and return that error.
+
+        `gates` multiply the outputs of the hidden neurons.
+        """
+        count = labels.shape[-1]
+        signals = [inputs, *self._hidden(count)]
+        for depth, rows in enumerate(self._gate_rows):
+            outputs = np.matmul(self._layers[depth], signals[depth], out=signals[depth + 1][..., :-1, :])
+            np.maximum(signals[depth + 1], 0, out=signals[depth + 1])
+            if gates is not None:
+                outputs *= gates[..., rows, :]
+        output = np.tanh(self._layers[-1] @ signals[-1] * 0.5) * 0.5 + 0.5
+        error = output - labels
+        delta = error * output * (1 - output) * (2 / count)
+        for depth in reversed(range(len(signals))):
+            np.matmul(delta, signals[depth].mT, out=self._slopes[depth])
+            if depth:
+                weights = self._layers[depth][..., :-1].mT
+                delta = weights * delta if delta.shape[-2] == 1 else weights @ delta
+                delta *= signals[depth][..., :-1, :] > 0
+                if gates is not None:
+                    delta *= gates[..., self._gate_rows[depth - 1], :]
+        return float(np.vdot(error, error)) / count
 
 
 def _update(rule: NetworkSettings, parameters: np.ndarray, velocity: np.ndarray, gradient: np.ndarray) -> None:

@@ -1,6 +1,6 @@
 """Principal components of standardized columns. One scan gives the scaling and the whole spectrum."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurotab.functions.arrays import blank_incomplete, by_tile, to_lists, to_matrix
-from neurotab.functions.columns import doubles, quoted, weighted_sum
+from neurotab.functions.arrays import by_tile, complete_matrix, to_lists
+from neurotab.functions.columns import quoted, weighted_sum
+from neurotab.operators.folding import fold_columns
 from neurotab.operators.scaling import Scaler
-from neurotab.operators.shards import fold
 from neurotab.sources.tables import small_table
 
 VARIANCE_TO_KEEP = 0.95
@@ -36,17 +36,15 @@ def merge_moments(left: Moments, right: Moments) -> Moments:
 def column_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of finite columns."""
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[Moments]:
-        for batch in batches:
-            values = to_matrix(batch.columns)
-            # Measured from one of its own rows, a constant column has a scatter of exactly zero.
-            offsets = values - values[0]
-            mean = offsets.mean(axis=0)
-            offsets -= mean
-            yield len(values), values[0] + mean, offsets.T @ offsets
+    def summarize(values: np.ndarray) -> Moments:
+        # Measured from one of its own rows, a constant column has a scatter of exactly zero.
+        offsets = values - values[0]
+        mean = offsets.mean(axis=0)
+        offsets -= mean
+        return len(values), values[0] + mean, offsets.T @ offsets
 
     width = len(columns)
-    moments = fold(rows.select(*doubles(columns)), summarize, merge_moments)
+    moments = fold_columns(rows, columns, summarize, merge_moments)
     if moments is not None and not np.isfinite(moments[2]).all():
         raise ValueError(f"Some rows hold a null, NaN, infinite or overflowing value in {list(columns)}.")
     return moments or (0, np.zeros(width), np.zeros((width, width)))
@@ -108,14 +106,14 @@ class Components:
         """
         loadings = np.zeros((count, len(self.scaler.columns)))
         loadings[: len(self.loadings)] = self.loadings[:count]
-        return linear_map(rows, self.scaler.scaled(), loadings, score_names(count))
+        return linear_map(rows, self.scaler.vector(), loadings, score_names(count))
 
     def with_residual(self, rows: DataFrame, count: int) -> DataFrame:
         """Add `residual`, the squared distance of each standardized row from the span of `count` components."""
         rest = self.loadings[count:]
         names = [f"_rest_{place}" for place in range(len(rest))]
         residual = F.expr(" + ".join(["0D", *(f"{name} * {name}" for name in names)]))
-        return linear_map(rows, self.scaler.scaled(), rest, names).withColumn("residual", residual).drop(*names)
+        return linear_map(rows, self.scaler.vector(), rest, names).withColumn("residual", residual).drop(*names)
 
 
 def fit_components(rows: DataFrame, columns: Sequence[str], population: bool = True) -> Components:
@@ -128,18 +126,17 @@ def score_names(count: int) -> list[str]:
     return [f"pc{component}" for component in range(1, count + 1)]
 
 
-def linear_map(rows: DataFrame, inputs: Sequence[Column], matrix: np.ndarray, names: Sequence[str]) -> DataFrame:
-    """Add a column for each row of `matrix`: its dot product with the `inputs`."""
+def linear_map(rows: DataFrame, inputs: Column, matrix: np.ndarray, names: Sequence[str]) -> DataFrame:
+    """Add a column for each row of `matrix`: its dot product with the array `inputs`."""
     if matrix.size <= MAX_INLINE_TERMS:
-        held = {f"_input_{place}": value for place, value in enumerate(inputs)}
+        held = {f"_input_{place}": inputs[place] for place in range(matrix.shape[1])}
         sums = {name: weighted_sum(list(held), weights) for name, weights in zip(names, matrix, strict=True)}
         return rows.withColumns(held).withColumns(sums).drop(*held)
 
     @F.arrow_udf("array<double>")
-    def products(*columns: pa.Array) -> pa.Array:
-        values = to_matrix(columns)
-        incomplete = blank_incomplete(values)
-        return to_lists(by_tile(matrix.__matmul__, values), incomplete)
+    def products(vectors: pa.Array) -> pa.Array:
+        values, incomplete = complete_matrix(vectors, matrix.shape[1])
+        return to_lists(by_tile(lambda tile: matrix @ tile, values), incomplete)
 
     elements = (f"_products[{place}] AS {quoted(name)}" for place, name in enumerate(names))
-    return rows.withColumn("_products", products(*inputs)).selectExpr("*", *elements).drop("_products")
+    return rows.withColumn("_products", products(inputs)).selectExpr("*", *elements).drop("_products")

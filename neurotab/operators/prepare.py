@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from neurotab.functions.columns import all_finite, doubles, named, quoted, require_columns
+from neurotab.functions.columns import finite_sql, named, quoted, require_columns, vector
 
 log = logging.getLogger(__name__)
 
@@ -53,27 +53,28 @@ def assemble(
     A transform maps a column to a column, so built-in expressions and vectorized UDFs both fit.
     """
     require_columns(rows, [*keep, *features, label])
-    vector, target = F.array(*doubles(features)), named(label)
+    values, target = vector(features), named(label)
     return rows.select(
         *map(named, keep),
-        (transform(vector) if transform else vector).alias("features"),
+        (transform(values) if transform else values).alias("features"),
         (label_transform(target) if label_transform else target).alias("label"),
     )
 
 
-def unpack_vectors(rows: DataFrame, vector: str, width: int | None = None) -> tuple[DataFrame, list[str]]:
+def unpack_vectors(rows: DataFrame, column: str, width: int | None = None) -> tuple[DataFrame, list[str]]:
     """Give each element of an array a column, for the rows with exactly `width` finite elements.
 
     Without a `width` the most common length is taken. Returns the rows and the names of the new columns.
     """
-    size = F.array_size(named(vector))
+    size = F.array_size(named(column))
     if width is None:
         width = rows.where(size > 0).agg(F.mode(size, deterministic=True)).first()[0]
     if width is None:
-        raise ValueError(f"The column {vector} holds no vectors.")
-    names = [f"{vector}_{place}" for place in range(width)]
-    elements = (f"double(get({quoted(vector)}, {place})) AS {quoted(name)}" for place, name in enumerate(names))
-    return rows.where(size == width).selectExpr("*", *elements).where(all_finite(names)).drop(vector), names
+        raise ValueError(f"The column {column} holds no vectors.")
+    names = [f"{column}_{place}" for place in range(width)]
+    elements = (f"double(get({quoted(column)}, {place})) AS {quoted(name)}" for place, name in enumerate(names))
+    finite = F.expr(f"forall({quoted(column)}, element -> {finite_sql('element')})")
+    return rows.where((size == width) & finite).selectExpr("*", *elements).drop(column), names
 
 
 def preview(rows: DataFrame, row_id: str | None = None, count: int = 5) -> DataFrame:

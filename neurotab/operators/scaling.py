@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neurotab.functions.columns import number, quoted
+from neurotab.functions.columns import array_of, number, quoted
 from neurotab.operators.profiling import running_stats
 
 
@@ -18,29 +18,28 @@ class Scaler:
     centers: tuple[float, ...]
     spreads: tuple[float, ...]
 
-    def scaled(self) -> list[Column]:
-        """The scaled columns as expressions, for use beside the unscaled values."""
-        return [
-            F.expr(f"(double({quoted(name)}) - {number(center)}) / {number(spread)}")
-            for name, center, spread in zip(self.columns, self.centers, self.spreads, strict=True)
-        ]
+    def vector(self) -> Column:
+        """The scaled values as one array, for use beside the unscaled columns."""
+        return array_of(self._scaled())
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace the columns by their scaled values and leave all others alone."""
-        return rows.withColumns(dict(zip(self.columns, self.scaled(), strict=True)))
+        return rows.withColumns(dict(zip(self.columns, map(F.expr, self._scaled()), strict=True)))
+
+    def _scaled(self) -> list[str]:
+        return [
+            f"(double({quoted(name)}) - {number(center)}) / {number(spread)}"
+            for name, center, spread in zip(self.columns, self.centers, self.spreads, strict=True)
+        ]
 
 
 def fit_scaler(rows: DataFrame, columns: Sequence[str], population: bool = False) -> Scaler:
-    """Center on the mean and divide by the sample or the population deviation.
+    """Center finite columns on their mean and divide by their sample or population deviation.
 
     A zero or undefined deviation becomes 1, so a value unseen in a constant column keeps its distance from the mean.
     """
+    stats = {name: (0.0, 1.0) for name in columns}
     deviation = "std_population" if population else "std_sample"
-    stats = running_stats(rows, columns).select("feature", "mean", deviation).collect()
-    means = {name: mean for name, mean, _ in stats}
-    deviations = {name: spread for name, _, spread in stats}
-    return Scaler(
-        tuple(columns),
-        tuple(means.get(name) or 0.0 for name in columns),
-        tuple(deviations.get(name) or 1.0 for name in columns),
-    )
+    for name, mean, spread in running_stats(rows, columns).select("feature", "mean", deviation).collect():
+        stats[name] = mean or 0.0, spread or 1.0
+    return Scaler(tuple(columns), *zip(*stats.values(), strict=True))

@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurotab.functions.arrays import blank_incomplete, to_lists, to_matrix
+from neurotab.functions.arrays import complete_matrix, squared_lengths, to_lists
 from neurotab.functions.draws import DEFAULT_SEED, uniform
 from neurotab.sources.tables import collect_small, small_table
 
 MAX_UNITS = 250_000
 # Rows times units per matrix product, so that the scores stay in the processor's cache.
-SCORES_PER_CHUNK = 1 << 16
+SCORES_PER_CHUNK = 100_000
 
 
 @dataclass(frozen=True)
@@ -89,67 +89,68 @@ def random_codebooks(
     return collect_codebooks(random_units(small_table(spark, shapes, schema), seed))
 
 
-def squared_distances(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """From each point to each weight vector, summed directly so that equal vectors give equal results."""
-    gaps = points[:, None, :] - weights
-    return np.einsum("ijk,ijk->ij", gaps, gaps)
-
-
 def nearest_units(points: np.ndarray, weights: np.ndarray, count: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's `count` nearest units, ties to the lowest, and its squared distances to them.
+    """The points' `count` nearest units, ties to the lowest, and their squared distances: a row for each rank.
 
-    A matrix product ranks the units quickly but with rounding error. Wherever two of the leading units are close
-    enough for that to matter, the point is ranked again by direct distances.
+    A single-precision matrix product ranks the units quickly. Wherever its rounding could matter, the contending units
+    are ranked again by directly summed distances, so the answer is exact and equal units tie.
     """
-    norms = np.einsum("ij,ij->i", weights, weights)
-    basis = np.vstack([-2 * weights.T, norms])
-    lifted = np.column_stack([points, np.ones(len(points))])
-    rounding = 1e-12 * (np.einsum("ij,ij->i", points, points) + norms.max())
-    step = max(16, SCORES_PER_CHUNK // len(weights))
-
-    units, scores = np.empty((len(points), count + 1), dtype=np.intp), np.empty((len(points), count + 1))
-    for start in range(0, len(points), step):
-        chunk = slice(start, start + step)
-        units[chunk], scores[chunk] = _lowest(lifted[chunk] @ basis, count + 1)
-    unsure = np.flatnonzero(~(np.diff(scores).min(axis=1) > rounding))
-    for start in range(0, len(unsure), step):
-        chunk = unsure[start : start + step]
-        units[chunk, :count], _ = _lowest(squared_distances(points[chunk], weights), count)
-    return units[:, :count], squared_distances(points, weights.take(units[:, :count], axis=0))
+    single, step = np.finfo(np.float32), max(16, SCORES_PER_CHUNK // len(weights))
+    units, scores = np.empty((count + 1, len(points)), np.intp), np.empty((count + 1, len(points)), np.float32)
+    with np.errstate(over="ignore", invalid="ignore"):
+        basis = np.vstack([-2 * weights.T, squared_lengths(weights)]).astype(np.float32, order="C")
+        lifted = np.ones((len(points), len(basis)), np.float32)
+        lifted[:, :-1] = points
+        for start in range(0, len(points), step):
+            chunk = slice(start, start + step)
+            units[:, chunk], scores[:, chunk] = _lowest(lifted[chunk] @ basis, count + 1)
+        units = units[:count]
+        squares = squared_lengths(points - weights.take(units, axis=0))
+
+        # Twice the largest rounding error in the score of any unit that is as near as those found.
+        magnitude = (2 * np.sqrt(squared_lengths(points)) + np.sqrt(squares.max(axis=0))) ** 2
+        rounding = np.where(magnitude < single.max, (len(basis) + 3) * single.eps * magnitude + single.tiny, np.inf)
+        unsure = np.flatnonzero(~(np.diff(scores, axis=0).min(axis=0) > rounding))
+        for start in range(0, len(unsure), step):
+            chunk = unsure[start : start + step]
+            beaten = lifted[chunk] @ basis > (scores[count - 1, chunk] + rounding[chunk])[:, None]
+            row, unit = np.divmod(np.flatnonzero(~beaten), len(weights))
+            exact = np.full(beaten.shape, np.inf)
+            exact[row, unit] = squared_lengths(points[chunk[row]] - weights[unit])
+            units[:, chunk], squares[:, chunk] = _lowest(exact, count)
+    return units, squares
 
 
 def _lowest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The places and values of each row's lowest scores, which are overwritten on the way."""
     flat, row_starts = scores.reshape(-1), np.arange(0, scores.size, scores.shape[1])
-    places, values = np.empty((count, len(scores)), dtype=np.intp), np.empty((count, len(scores)))
+    places, values = np.empty((count, len(scores)), np.intp), np.empty((count, len(scores)), scores.dtype)
     for rank in range(count):
-        found = scores.argmin(axis=1, out=places[rank]) + row_starts
+        found = flat.reshape(scores.shape).argmin(axis=1, out=places[rank]) + row_starts
         values[rank] = flat[found]
         flat[found] = np.inf
-    return places.T, values.T
+    return places, values
 
 
-def assign(rows: DataFrame, codebook: Codebook, inputs: Sequence[Column]) -> DataFrame:
+def assign(rows: DataFrame, codebook: Codebook, inputs: Column) -> DataFrame:
     """Add the nearest `unit`, its `grid_x` and `grid_y`, and the Euclidean `distance`; null for a non-finite input."""
 
     @F.arrow_udf("unit int, distance double")
-    def nearest_unit(*columns: pa.Array) -> pa.Array:
-        points = to_matrix(columns)
-        incomplete = blank_incomplete(points)
+    def nearest_unit(vectors: pa.Array) -> pa.Array:
+        points, incomplete = complete_matrix(vectors, codebook.weights.shape[1])
         return _matches(*nearest_units(points, codebook.weights), incomplete, [""])
 
     grid_x, grid_y = codebook.cell("_match.unit")
     added = {"unit": F.col("_match.unit"), "grid_x": grid_x, "grid_y": grid_y, "distance": F.col("_match.distance")}
-    return rows.withColumn("_match", nearest_unit(*inputs)).withColumns(added).drop("_match")
+    return rows.withColumn("_match", nearest_unit(inputs)).withColumns(added).drop("_match")
 
 
-def assign_two(rows: DataFrame, codebook: Codebook, inputs: Sequence[Column]) -> DataFrame:
+def assign_two(rows: DataFrame, codebook: Codebook, inputs: Column) -> DataFrame:
     """Add the unit, cell and distance of the `best_` and `second_` match, and whether their cells share an edge."""
 
     @F.arrow_udf("best_unit int, best_distance double, second_unit int, second_distance double")
-    def two_nearest_units(*columns: pa.Array) -> pa.Array:
-        points = to_matrix(columns)
-        incomplete = blank_incomplete(points)
+    def two_nearest_units(vectors: pa.Array) -> pa.Array:
+        points, incomplete = complete_matrix(vectors, codebook.weights.shape[1])
         return _matches(*nearest_units(points, codebook.weights, 2), incomplete, ["best_", "second_"])
 
     added = {}
@@ -157,11 +158,11 @@ def assign_two(rows: DataFrame, codebook: Codebook, inputs: Sequence[Column]) ->
         added[f"{rank}_unit"] = F.col(f"_match.{rank}_unit")
         added[f"{rank}_x"], added[f"{rank}_y"] = codebook.cell(f"_match.{rank}_unit")
         added[f"{rank}_distance"] = F.col(f"_match.{rank}_distance")
-    matched = rows.withColumn("_match", two_nearest_units(*inputs)).withColumns(added).drop("_match")
+    matched = rows.withColumn("_match", two_nearest_units(inputs)).withColumns(added).drop("_match")
     return matched.withColumn("adjacent", F.expr("abs(best_x - second_x) + abs(best_y - second_y) = 1"))
 
 
-def assign_nearly(rows: DataFrame, codebook: Codebook, inputs: Sequence[Column], slack: float = 1.1) -> DataFrame:
+def assign_nearly(rows: DataFrame, codebook: Codebook, inputs: Column, slack: float = 1.1) -> DataFrame:
     """Add a `unit` and its true `distance`, which is at most `slack` times the distance to the nearest unit.
 
     A row goes to the nearest of about sqrt(units) pivots and is compared only with the units around that pivot. Where
@@ -169,45 +170,43 @@ def assign_nearly(rows: DataFrame, codebook: Codebook, inputs: Sequence[Column],
     """
     weights = codebook.weights
     pivots = weights[np.linspace(0, len(weights) - 1, 2 * math.isqrt(len(weights)), dtype=int)]
-    spans = np.sqrt(np.vstack([squared_distances(pivot[None], weights) for pivot in pivots]))
+    spans = np.sqrt([squared_lengths(weights - pivot) for pivot in pivots])
     by_span = np.argsort(spans, axis=1, kind="stable")
     shortlists = np.sort(by_span[:, : 3 * len(pivots)], axis=1)
     reach = np.take_along_axis(spans, by_span[:, 3 * len(pivots) :], axis=1).min(axis=1, initial=np.inf)
 
     @F.arrow_udf("unit int, distance double")
-    def nearly_nearest_unit(*columns: pa.Array) -> pa.Array:
-        points = to_matrix(columns)
-        incomplete = blank_incomplete(points)
-        home, to_home = (column[:, 0] for column in nearest_units(points, pivots))
-        units, squares = np.empty((len(points), 1), dtype=np.intp), np.empty((len(points), 1))
+    def nearly_nearest_unit(vectors: pa.Array) -> pa.Array:
+        points, incomplete = complete_matrix(vectors, codebook.weights.shape[1])
+        (home,), (to_home,) = nearest_units(points, pivots)
+        units, squares = np.empty((1, len(points)), np.intp), np.empty((1, len(points)))
         for pivot in np.unique(home):
             members = np.flatnonzero(home == pivot)
-            found, squares[members] = nearest_units(points[members], weights[shortlists[pivot]])
-            units[members] = shortlists[pivot][found]
-        unproven = np.sqrt(squares[:, 0]) > slack * (reach[home] - np.sqrt(to_home))
-        units[unproven], squares[unproven] = nearest_units(points[unproven], weights)
+            found, squares[:, members] = nearest_units(points[members], weights[shortlists[pivot]])
+            units[:, members] = shortlists[pivot][found]
+        unproven = np.sqrt(squares[0]) > slack * (reach[home] - np.sqrt(to_home))
+        units[:, unproven], squares[:, unproven] = nearest_units(points[unproven], weights)
         return _matches(units, squares, incomplete, [""])
 
-    return rows.withColumn("_match", nearly_nearest_unit(*inputs)).select("*", "_match.*").drop("_match")
+    return rows.withColumn("_match", nearly_nearest_unit(inputs)).select("*", "_match.*").drop("_match")
 
 
-def unit_distances(rows: DataFrame, codebook: Codebook, inputs: Sequence[Column]) -> DataFrame:
+def unit_distances(rows: DataFrame, codebook: Codebook, inputs: Column) -> DataFrame:
     """Repeat each row for every `unit` of a small map, with its cell, `squared_distance` and `distance`."""
 
     @F.arrow_udf("array<double>")
-    def squared_unit_distances(*columns: pa.Array) -> pa.Array:
-        points = to_matrix(columns)
-        incomplete = blank_incomplete(points)
-        return to_lists(np.hstack([squared_distances(points, unit[None]) for unit in codebook.weights]), incomplete)
+    def squared_unit_distances(vectors: pa.Array) -> pa.Array:
+        points, incomplete = complete_matrix(vectors, codebook.weights.shape[1])
+        return to_lists(np.column_stack([squared_lengths(points - unit) for unit in codebook.weights]), incomplete)
 
     grid_x, grid_y = codebook.cell("unit")
-    repeated = rows.select("*", F.posexplode_outer(squared_unit_distances(*inputs)).alias("unit", "squared_distance"))
+    repeated = rows.select("*", F.posexplode_outer(squared_unit_distances(inputs)).alias("unit", "squared_distance"))
     return repeated.withColumns({"grid_x": grid_x, "grid_y": grid_y, "distance": F.sqrt("squared_distance")})
 
 
 def _matches(units: np.ndarray, squares: np.ndarray, missing: np.ndarray, prefixes: Sequence[str]) -> pa.StructArray:
     fields = {}
     for rank, prefix in enumerate(prefixes):
-        fields[f"{prefix}unit"] = pa.array(units[:, rank].astype(np.int32), mask=missing)
-        fields[f"{prefix}distance"] = pa.array(np.sqrt(squares[:, rank]), mask=missing)
+        fields[f"{prefix}unit"] = pa.array(units[rank].astype(np.int32), mask=missing)
+        fields[f"{prefix}distance"] = pa.array(np.sqrt(squares[rank]), mask=missing)
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -9,16 +9,19 @@ it, however many executors take part.
 
 import math
 import zlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from neurotab.functions.arrays import to_matrix
-from neurotab.functions.columns import doubles
-from neurotab.operators.shards import Shards, fold, sharded
+from neurotab.functions.arrays import squared_lengths
+from neurotab.functions.columns import named
+from neurotab.functions.draws import DEFAULT_SEED, draw
+from neurotab.operators.blocks import Blocks, packed
+from neurotab.operators.folding import add, fold_columns
 from neurotab.operators.som import Codebook, nearest_units
 from neurotab.sources.progress import ProgressLog
 
@@ -48,6 +51,11 @@ class MapSchedule:
     sigma_decay: float = 5.0
     rematch_distance: float = 0.0
 
+    def __post_init__(self) -> None:
+        sizes = self.epochs, self.eta_decay, self.sigma_decay, 1 if self.batch_size is None else self.batch_size
+        if min(sizes) <= 0 or not 0 < self.eta < 1:
+            raise ValueError(f"Epochs, decays and the batch size must be positive and eta must lie in (0, 1): {self}")
+
     def eta_at(self, epoch: int) -> float:
         """The learning rate of an epoch, counted from 0."""
         return self.eta * math.exp(-epoch / self.eta_decay)
@@ -91,20 +99,20 @@ class MapErrors(NamedTuple):
 class MapEpoch(NamedTuple):
     """A map after an epoch, with its errors on the training rows."""
 
+    epoch: int
     codebook: Codebook
     errors: MapErrors
 
 
 def map_errors(rows: DataFrame, columns: Sequence[str], codebooks: Mapping[str, Codebook]) -> dict[str, MapErrors]:
     """Measure any number of maps in one scan of finite rows."""
-    maps = list(codebooks.values())
-    sums = fold(rows.select(*doubles(columns)), lambda batches: _tallies(maps, (to_matrix(b.columns) for b in batches)))
-    return {name: tally.errors() for name, tally in zip(codebooks, _completed(maps, sums), strict=True)}
+    maps = {name: [codebook] for name, codebook in codebooks.items()}
+    tallies = _completed(maps, fold_columns(rows, columns, partial(_tally_maps, maps)))
+    return {name: tally.errors() for name, (tally,) in tallies.items()}
 
 
 def train_maps(
     rows: DataFrame,
-    row_id: str,
     columns: Sequence[str],
     starts: Mapping[str, Codebook],
     schedule: MapSchedule,
@@ -112,46 +120,26 @@ def train_maps(
     progress_dir: str | None = None,
     stop_after: int | None = None,
     every_epoch: bool = True,
-) -> dict[str, dict[int, MapEpoch]]:
-    """Train maps in shared passes, and return each one's states by epoch.
+) -> dict[str, list[MapEpoch]]:
+    """Train maps in shared passes, and return each one's epochs.
 
     The pass that trains an epoch also measures the one before. Epochs that needed no pass of their own are measured
-    only with `every_epoch`. With `progress_dir` each measured epoch is stored and a later call carries on from there;
-    `stop_after` ends the work once that many epochs are finished.
+    and returned only with `every_epoch`. With `progress_dir` each measured epoch is stored and a later call carries on
+    from there; `stop_after` ends the work once that many epochs are finished.
     """
-    history: dict[str, dict[int, MapEpoch]] = {name: {} for name in starts}
-    with sharded(rows, row_id, columns) as shards:
-        log = _open_log(shards, starts, schedule, progress_dir) if progress_dir else None
-        for record in (record for step in log.steps() for record in log.read(step)) if log else ():
-            start = starts[record["codebook"]]
-            codebook = Codebook(start.width, np.reshape(record["weights"], start.weights.shape))
-            errors = MapErrors(*(record[field] for field in MapErrors._fields))
-            history[record["codebook"]][record["epoch"]] = MapEpoch(codebook, errors)
-
-        def finished(name: str) -> int:
-            return max(history[name], default=-1) + 1
-
-        def latest(name: str) -> Codebook:
-            return history[name][finished(name) - 1].codebook if history[name] else starts[name]
-
-        goal = schedule.epochs if stop_after is None else min(stop_after, schedule.epochs)
-        step = len(log.steps()) if log else 0
-        tallies: dict[str, Tally] = {}
-        while due := [name for name in starts if finished(name) < goal]:
-            tallies = tallies or dict(zip(due, _scan(shards, list(map(latest, due))), strict=True))
-            trained = []
+    goal = schedule.epochs if stop_after is None else min(stop_after, schedule.epochs)
+    with packed(rows, columns) as blocks:
+        run = _Run(blocks, starts, schedule, progress_dir)
+        tallies = None
+        while due := [name for name in starts if run.finished(name) < goal]:
+            tallies = tallies or _scan(blocks, {name: [run.codebook(name)] for name in due})
+            trained = {}
             for name in due:
-                epochs = list(_epochs_from(latest(name), tallies[name], schedule, finished(name)))
-                trained += [(name, epoch, codebook) for epoch, codebook in (epochs if every_epoch else epochs[-1:])]
-            records = []
-            for (name, epoch, codebook), tally in zip(trained, _scan(shards, [t[2] for t in trained]), strict=True):
-                tallies[name], history[name][epoch] = tally, MapEpoch(codebook, tally.errors())
-                state = {"codebook": name, "epoch": epoch, "weights": codebook.weights.ravel()}
-                records.append(state | tally.errors()._asdict())
-            if log:
-                log.commit(step, records)
-            step += 1
-    return history
+                epochs = list(_epochs_from(run.codebook(name), tallies[name][-1], schedule, run.finished(name)))
+                trained[name] = dict(epochs if every_epoch else epochs[-1:])
+            tallies = _scan(blocks, {name: list(own.values()) for name, own in trained.items()})
+            run.advance(trained, tallies)
+    return run.histories
 
 
 def train_one_epoch(
@@ -161,20 +149,62 @@ def train_one_epoch(
     codebook: Codebook,
     schedule: MapSchedule,
     epoch: int = 0,
-    slices: int = SLICES_PER_EPOCH,
+    seed: int = DEFAULT_SEED,
 ) -> Codebook:
     """Move a map by a single pass at the rates of `epoch`.
 
-    With no further epoch to correct them, nearest units must not go stale. The rows come in random slices, and each
-    slice meets the map as the slice before left it.
+    With no further epoch to correct them, nearest units must not go stale. The rows come in random slices of at least
+    a batch each, and each slice meets the map as the slice before left it.
     """
-    with sharded(rows, row_id, columns, slices, min_slice_rows=schedule.batch_size or 1) as shards:
-        for part in range(shards.slices):
-            (tally,) = _scan(shards, [codebook], part)
-            codebook = _moved(codebook, tally, schedule, epoch, shards.n_rows)
+    with packed(rows, columns, draw(seed, f"slices {epoch}", named(row_id)), SLICES_PER_EPOCH) as blocks:
+        slices = min(SLICES_PER_EPOCH, max(1, blocks.n_rows // schedule.batch_size)) if schedule.batch_size else 1
+        for first in range(slices):
+            (tally,) = _scan(blocks, {"map": [codebook]}, range(first, SLICES_PER_EPOCH, slices))["map"]
+            codebook = _moved(codebook, tally, schedule, epoch, blocks.n_rows)
     return codebook
 
 
+class _Run:
+    """The epochs finished so far, restored from and committed to a progress log if there is one."""
+
+    def __init__(self, blocks: Blocks, starts: Mapping[str, Codebook], schedule: MapSchedule, progress_dir: str | None):
+        self.histories: dict[str, list[MapEpoch]] = {name: [] for name in starts}
+        self._starts, self._log, self._step = starts, None, 0
+        if progress_dir:
+            identity = {
+                "rows": [blocks.n_rows, blocks.checksum],
+                "schedule": asdict(schedule),
+                "starts": {name: [start.width, zlib.crc32(start.weights.tobytes())] for name, start in starts.items()},
+            }
+            self._log = ProgressLog(blocks.table.sparkSession, progress_dir, identity)
+            while self._log.has(self._step):
+                self._remember(self._log.read(self._step))
+
+    def finished(self, name: str) -> int:
+        return self.histories[name][-1].epoch + 1 if self.histories[name] else 0
+
+    def codebook(self, name: str) -> Codebook:
+        return self.histories[name][-1].codebook if self.histories[name] else self._starts[name]
+
+    def advance(self, trained: Mapping[str, Mapping[int, Codebook]], tallies: Mapping[str, Sequence[Tally]]) -> None:
+        records = [
+            {"codebook": name, "epoch": epoch, "weights": codebook.weights.ravel(), **tally.errors()._asdict()}
+            for name, own in trained.items()
+            for (epoch, codebook), tally in zip(own.items(), tallies[name], strict=True)
+        ]
+        if self._log:
+            self._log.commit(self._step, records)
+        self._remember(records)
+
+    def _remember(self, records: Sequence[Mapping]) -> None:
+        for record in records:
+            start = self._starts[record["codebook"]]
+            codebook = Codebook(start.width, np.reshape(record["weights"], start.weights.shape))
+            errors = MapErrors(*(record[field] for field in MapErrors._fields))
+            self.histories[record["codebook"]].append(MapEpoch(record["epoch"], codebook, errors))
+        self._step += 1
+
+
 def _epochs_from(codebook: Codebook, tally: Tally, schedule: MapSchedule, first: int) -> Iterator[tuple[int, Codebook]]:
     """The maps after epoch `first` and after each further epoch for which `tally` still holds."""
     matched = codebook.weights
@@ -207,34 +237,48 @@ def _moved(codebook: Codebook, tally: Tally, schedule: MapSchedule, epoch: int,
     return Codebook(codebook.width, codebook.weights + share * (target - codebook.weights))
 
 
-def _scan(shards: Shards, codebooks: Sequence[Codebook], only_slice: int | None = None) -> list[Tally]:
-    return _completed(codebooks, shards.fold(lambda matrices: _tallies(codebooks, matrices.values()), only_slice))
-
+def _scan(
+    blocks: Blocks, maps: Mapping[str, Sequence[Codebook]], parts: Sequence[int] | None = None
+) -> dict[str, list[Tally]]:
+    """One pass that tallies every listed state of every map."""
+    return _completed(maps, blocks.total(partial(_tally_maps, maps), parts))
 
-def _tallies(codebooks: Sequence[Codebook], matrices: Iterable[np.ndarray]) -> Iterator[list[tuple]]:
-    for points in matrices:
-        yield [_tally(codebook, points) for codebook in codebooks]
 
+def _completed(maps: Mapping[str, Sequence[Codebook]], sums: Mapping[str, Sequence] | None) -> dict[str, list[Tally]]:
+    """The tallies of a pass, which are all zero if it met no rows."""
+    if sums is None:
+        sums = {name: list(_tally_states(own, own[0].weights[:0])) for name, own in maps.items()}
+    return {name: [Tally(*parts) for parts in sums[name]] for name in maps}
 
-def _tally(codebook: Codebook, points: np.ndarray) -> tuple:
-    units, squares = nearest_units(points, codebook.weights, 2)
-    best, square = np.ascontiguousarray(units[:, 0]), squares[:, 0]
-    grid_steps = sum(np.abs(axis[:, 0] - axis[:, 1]) for axis in np.divmod(units, codebook.width))
-    sums = np.column_stack([np.bincount(best, column, codebook.n_units) for column in points.T])
-    hits = np.bincount(best, minlength=codebook.n_units)
-    return hits, sums, np.sqrt(square).sum(), square.sum(), np.sum(grid_steps > 1)
 
+def _tally_maps(maps: Mapping[str, Sequence[Codebook]], points: np.ndarray) -> dict[str, list]:
+    return {name: list(_tally_states(states, points)) for name, states in maps.items()}
 
-def _completed(codebooks: Sequence[Codebook], sums: Sequence[Sequence] | None) -> list[Tally]:
-    """The tallies of a scan, which are all zero if it met no rows."""
-    empty = ((np.zeros(book.n_units, dtype=int), np.zeros_like(book.weights), 0.0, 0.0, 0) for book in codebooks)
-    return [Tally(*parts) for parts in sums or empty]
 
+def _tally_states(states: Sequence[Codebook], points: np.ndarray) -> Iterator[Sequence]:
+    """The exact tally of each state of one map.
 
-def _open_log(shards: Shards, starts: Mapping[str, Codebook], schedule: MapSchedule, folder: str) -> ProgressLog:
-    identity = {
-        "rows": [shards.n_rows, shards.checksum],
-        "schedule": asdict(schedule),
-        "starts": {name: [start.width, zlib.crc32(start.weights.tobytes())] for name, start in starts.items()},
-    }
-    return ProgressLog(shards.blocks.sparkSession, folder, identity)
+    The many states of a schedule's tail barely differ. A point whose three nearest units lie further apart than any
+    weight moves has the same first two in all of them, so only the other points are searched again for each.
+    """
+    last = states[-1]
+    if min(len(states), last.n_units) < 3:
+        yield from (_tally(state, points, *nearest_units(points, state.weights, 2)) for state in states)
+        return
+    units, squares = nearest_units(points, last.weights, 3)
+    movement = np.sqrt(squared_lengths(np.stack([state.weights for state in states]) - last.weights).max())
+    settled = np.diff(np.sqrt(squares), axis=0).min(axis=0) > 2 * movement + 1e-9 * np.sqrt(squares[-1])
+    calm, restless, best = points[settled], points[~settled], units[0, settled]
+    hits, sums, _, _, torn = _tally(last, calm, units[:, settled], squares[:, settled])
+    for state in states:
+        own = squared_lengths(calm - state.weights.take(best, axis=0))
+        searched = _tally(state, restless, *nearest_units(restless, state.weights, 2))
+        yield add((hits, sums, np.sqrt(own).sum(), own.sum(), torn), searched)
+
+
+def _tally(codebook: Codebook, points: np.ndarray, units: np.ndarray, squares: np.ndarray) -> tuple:
+    grid_y, grid_x = np.divmod(np.arange(codebook.n_units), codebook.width)
+    grid_steps = sum(np.abs(axis[units[0]] - axis[units[1]]) for axis in (grid_x, grid_y))
+    hits = np.bincount(units[0], minlength=codebook.n_units)
+    sums = np.column_stack([np.bincount(units[0], column, codebook.n_units) for column in points.T])
+    return hits, sums, np.sqrt(squares[0]).sum(), squares[0].sum(), np.count_nonzero(grid_steps > 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurotab.functions.columns import doubles, logistic, predicted_label
+from neurotab.functions.columns import logistic, predicted_label, vector
 from neurotab.jobs.components import reduce_and_classify
 from neurotab.jobs.networks import DEFAULT_NETWORK
 from neurotab.operators.logistic import (
@@ -30,14 +30,14 @@ def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the logistic baseline in standardized units; none without both winners."""
     rows = labelled(read_archive(spark, data_dir))
     scaled = fit_scaler(rows, FEATURES, population=True).apply(rows)
-    return coefficient_table(spark, fit_logistic(scaled, ROW_ID, FEATURES, "label"))
+    return coefficient_table(spark, fit_logistic(scaled, FEATURES, "label"))
 
 
 def logreg_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the baseline on the archive, store it, and predict each live message's winner with the stored copy."""
     rows, folder = labelled(read_archive(spark, data_dir)), run_folder(spark, "logistic")
     scaler = fit_scaler(rows, FEATURES, population=True)
-    store_logistic(spark, folder, scaler, fit_logistic(scaler.apply(rows), ROW_ID, FEATURES, "label"))
+    store_logistic(spark, folder, scaler, fit_logistic(scaler.apply(rows), FEATURES, "label"))
 
     scaler, model = load_logistic(spark, folder)
     probability = model.probability() if model else F.lit(None).cast("double")
@@ -52,7 +52,7 @@ def logreg_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def logreg_per_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate logistic model for every tournament, large or small, to compare what decides rounds in each."""
     rows = load_scaler(spark, data_dir).apply(labelled(read_archive(spark, data_dir)))
-    return fit_logistic_per_group(rows, "tournament_id", ROW_ID, FEATURES, "label")
+    return fit_logistic_per_group(rows, "tournament_id", FEATURES, "label")
 
 
 def pca_logreg_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def pca_logreg_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_stratified(labelled(read_archive(spark, data_dir)), ROW_ID, "label")
     components = fit_components(split.part("train"), FEATURES)
     count = components.needed_for()
-    model = fit_logistic(components.project(split.part("train"), count), ROW_ID, score_names(count), "label")
+    model = fit_logistic(components.project(split.part("train"), count), score_names(count), "label")
     if model is None:
         schema = f"{ROW_ID} long, label int, {SPLIT} string, n_components int, probability double, predicted int"
         return small_table(spark, [], schema)
@@ -79,7 +79,7 @@ def pca_component_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     components = fit_components(rows, FEATURES)
     counts = range(1, len(components.variances) + 1)
     projected = components.project(rows, len(counts))
-    models = fit_logistic_subsets(projected, ROW_ID, list(map(score_names, counts)), "label")
+    models = fit_logistic_subsets(projected, list(map(score_names, counts)), "label")
     log_odds = F.array(*(model.log_odds() for model in models)).cast("array<double>")
     fits = (
         projected.select("label", F.posexplode(log_odds).alias("model", "log_odds"))
@@ -123,7 +123,7 @@ def model_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = (components.scaler.apply(components.project(split.part(name), count)) for name in ("train", "test"))
 
     constant = F.lit(train.agg(F.avg("label")).first()[0]).cast("double")
-    linear = fit_logistic_subsets(train, ROW_ID, [FEATURES, score_names(count)], "label")
+    linear = fit_logistic_subsets(train, [FEATURES, score_names(count)], "label")
     # With a single label the logistic fits have no optimum but tend to that label, which is the constant.
     plain, reduced = [model.probability() for model in linear] or [constant, constant]
     settings = load_settings(spark, data_dir, [DEFAULT_NETWORK])
@@ -132,7 +132,7 @@ def model_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "constant": constant,
         "logistic": plain,
         "pca_logistic": reduced,
-        "network": probabilities([network], doubles(FEATURES))[0],
+        "network": probabilities([network], vector(FEATURES))[0],
     }
     figures = (
         test.withColumns(outputs)

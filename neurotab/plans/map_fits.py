@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurotab.functions.columns import doubles
+from neurotab.functions.columns import vector
 from neurotab.jobs import maps
 from neurotab.operators.scaling import fit_scaler
 from neurotab.operators.som import assign, random_codebooks, random_units
@@ -64,9 +64,9 @@ def som_fit_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     name, scaler = "grid_20x20", load_scaler(spark, data_dir)
     rows = scaler.apply(complete(read_archive(spark, data_dir)))
     starts, progress = {name: load_codebook(spark, data_dir, name)}, run_folder(spark, "map-refit")
-    train = partial(train_maps, rows, ROW_ID, scaler.columns, starts, WHOLE_TABLE, progress_dir=progress)
+    train = partial(train_maps, rows, scaler.columns, starts, WHOLE_TABLE, progress_dir=progress)
     train(stop_after=WHOLE_TABLE.epochs // 2)
-    codebook = train()[name][WHOLE_TABLE.epochs - 1].codebook
+    codebook = train()[name][-1].codebook
     return component_planes(codebook.table(spark), scaler_table(spark, scaler)).drop("raw_value")
 
 
@@ -75,9 +75,8 @@ def som_fit_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, columns = embedding_rows(spark, data_dir)
     scaled = fit_scaler(rows, columns).apply(rows)
     starts = random_codebooks(spark, {"vectors": (5, 5)}, len(columns))
-    history = train_maps(scaled, "vec_id", columns, starts, MINI_BATCH, every_epoch=False)["vectors"]
-    codebook = history[MINI_BATCH.epochs - 1].codebook
-    hits = hit_map(assign(scaled, codebook, doubles(columns)), codebook)
+    codebook = train_maps(scaled, columns, starts, MINI_BATCH, every_epoch=False)["vectors"][-1].codebook
+    hits = hit_map(assign(scaled, codebook, vector(columns)), codebook)
     return codebook.table(spark).join(hits.select("unit", "hits"), "unit")
 
 

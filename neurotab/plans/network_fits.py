@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from neurotab.functions.columns import doubles
 from neurotab.jobs import networks
 from neurotab.jobs.networks import DEFAULT_NETWORK
 from neurotab.operators.network import predict
@@ -73,7 +72,7 @@ def mlp_fit_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     scaler = fit_scaler(split.part("train"), columns)
     settings = load_settings(spark, data_dir, [DEFAULT_NETWORK])
     history = train_networks(scaler.apply(split.part("train")), ROW_ID, columns, "label", settings)[DEFAULT_NETWORK]
-    scored = predict(scaler.apply(split.rows), history[-1].network, doubles(columns))
+    scored = predict(split.rows, history[-1].network, scaler.vector())
     return scored.select(ROW_ID, "label", SPLIT, "probability", "predicted")
 
 
@@ -87,7 +86,7 @@ def mlp_finetune_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = scaler.apply(labelled(read_archive(spark, data_dir)))
     stored = load_networks(spark, data_dir, names)
     progress = run_folder(spark, "fine-tuning")
-    train = partial(train_full_batch, rows, ROW_ID, scaler.columns, "label", settings, stored, progress_dir=progress)
+    train = partial(train_full_batch, rows, scaler.columns, "label", settings, stored, progress_dir=progress)
     train(stop_after=min(rule.epochs for rule in settings.values()) // 2)
     tuned = {name: history[-1].network for name, history in train().items()}
     return (

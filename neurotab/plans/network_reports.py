@@ -97,4 +97,4 @@ def win_probability_swings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored_by_all(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     networks = load_networks(spark, data_dir)
     rows = labelled(read_archive(spark, data_dir))
-    return predict_each(rows, networks, load_scaler(spark, data_dir).scaled()), list(networks)
+    return predict_each(rows, networks, load_scaler(spark, data_dir).vector()), list(networks)

@@ -1,7 +1,6 @@
 """Splitting, batching and standardizing the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from neurotab.operators import splits
 from neurotab.operators.ordering import ordered_batches, shuffled_batches
@@ -47,4 +46,4 @@ def standardize_population(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_archive(spark, data_dir)
     columns = double_columns(archive)
     rows = complete(archive, columns)
-    return rows.select(ROW_ID, F.array(*fit_scaler(rows, columns, population=True).scaled()).alias("features"), "label")
+    return rows.select(ROW_ID, fit_scaler(rows, columns, population=True).vector().alias("features"), "label")

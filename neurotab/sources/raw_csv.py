@@ -47,17 +47,15 @@ def folder_lines(
 ) -> DataFrame:
     """The lines of the `.csv` files in a folder, by `file_name`. Small files are read whole, large ones in splits."""
     folders.require(spark, folder, "the folder of raw CSV files")
-    large = F.col("_metadata.file_size") > large_bytes
-    file_name = _file_name(F.col("_metadata.file_path"))
-    whole = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
-    filled = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv")
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv")
+    file_name, large = _file_name(F.col("_metadata.file_path")), F.col("_metadata.file_size") > large_bytes
+    small = files.where(~large).select(file_name, F.col("content").cast("string").alias("csv_text"))
 
     # Spark lists files of no bytes but never reads them.
-    listed = small_table(spark, zip(whole.inputFiles()), "path string").select(_file_name(F.col("path")))
-    empty = listed.join(filled.select(file_name), "file_name", "anti").withColumn("csv_text", F.lit(""))
-    texts = whole.where(~large).select(file_name, F.col("value").alias("csv_text")).union(empty)
-    lines = _numbered(_pieces(texts), wanted)
-    if filled.where(large).select("path").isEmpty():
+    listed = small_table(spark, zip(files.inputFiles()), "path string").select(_file_name(F.col("path")))
+    empty = listed.join(files.select(file_name), "file_name", "anti").withColumn("csv_text", F.lit(""))
+    lines = _numbered(_pieces(small.union(empty)), wanted)
+    if not task_count(files.where(large)):
         return lines
     splits = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(large)
     return lines.unionByName(_numbered_across_splits(splits, wanted))

@@ -22,13 +22,13 @@ DAILY_SCHEMA = (
 def score_messages(feed: DataFrame, scaler: Scaler, network: Network, output: Output) -> LiveTable:
     """Append each message's win probability and predicted winner to a table."""
     messages = first_deliveries(feed.select("message_id", *ROUND, *scaler.columns))
-    return append(predict(messages, network, scaler.scaled()).drop(*scaler.columns), output)
+    return append(predict(messages, network, scaler.vector()).drop(*scaler.columns), output)
 
 
 def forecast_rounds(feed: DataFrame, scaler: Scaler, network: Network, output: Output) -> LiveTable:
     """Keep one row per round with the forecast of its latest snapshot, by capture time and not by arrival."""
     usable = feed.where(all_finite(scaler.columns)).where("captured_at IS NOT NULL")
-    scored = predict(usable, network, scaler.scaled()).select("message_id", *ROUND, "captured_at", "probability")
+    scored = predict(usable, network, scaler.vector()).select("message_id", *ROUND, "captured_at", "probability")
     forecasts = (
         first_deliveries(scored)
         .groupBy(*ROUND)
@@ -53,7 +53,7 @@ def forecast_rounds(feed: DataFrame, scaler: Scaler, network: Network, output: O
 def hourly_hits(feed: DataFrame, scaler: Scaler, codebook: Codebook, output: Output) -> LiveTable:
     """Keep a hit map for each hour of play. A late snapshot is counted in the hour in which it was captured."""
     usable = complete(feed, scaler.columns).where("captured_at IS NOT NULL")
-    placed = assign(usable, codebook, scaler.scaled()).selectExpr(
+    placed = assign(usable, codebook, scaler.vector()).selectExpr(
         "message_id",
         "date(captured_at) AS play_date",
         "hour(captured_at) AS play_hour",
@@ -75,7 +75,7 @@ def daily_accuracy(feed: DataFrame, results: DataFrame, scaler: Scaler, network:
     ever recomputed from its messages.
     """
     usable = complete(feed, scaler.columns).where("captured_at IS NOT NULL")
-    scored = predict(usable, network, scaler.scaled()).selectExpr(
+    scored = predict(usable, network, scaler.vector()).selectExpr(
         "message_id", *ROUND, "date(captured_at) AS play_date", "probability", "predicted"
     )
     labelled = LabelledFeed(scored, results, output.folder)

@@ -39,3 +39,12 @@ def small_data_dir():
 @pytest.fixture(scope="session")
 def tables(data_dir):
     return Tables(data_dir)
+
+
+@pytest.fixture
+def unmerged_partitions(spark):
+    """Keep small shuffles in several partitions, as large ones would be."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
