@@ -8,8 +8,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_INLINE_ELEMENTS = 24
-
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, safe for dots, spaces and keywords."""
@@ -26,19 +24,14 @@ def number(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def array_of(elements: Sequence[str]) -> Column:
-    """An array of SQL expressions.
-
-    Spark writes a plain array into the one generated method of its stage, and the JVM does not compile a method of more
-    than 8,000 bytes. A wide array is therefore built under a higher-order function, which keeps it out of that method.
-    """
-    plain = f"array({', '.join(elements)})"
-    return F.expr(plain if len(elements) <= MAX_INLINE_ELEMENTS else f"transform({plain}, element -> element)")
+def array_of(elements: Iterable[str]) -> Column:
+    """An array of SQL expressions."""
+    return F.expr(f"array({', '.join(elements)})")
 
 
 def vector(columns: Iterable[str], kind: str = "double") -> Column:
     """The columns as one array. It reaches a task several times faster than the separate columns would."""
-    return array_of([f"{kind}({quoted(name)})" for name in columns])
+    return array_of(f"{kind}({quoted(name)})" for name in columns)
 
 
 def finite_sql(value: str) -> str:
@@ -92,8 +85,14 @@ def require_columns(rows: DataFrame, needed: Iterable[str]) -> None:
 
 
 def with_computed(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+    """Add costly columns through a generator, so that each is computed once per row and by compiled code.
 
-    Catalyst copies a projected expression into every later filter that uses it, but leaves a generator's output alone.
+    Catalyst copies a projected expression into every later filter that uses it, and writes it into the one method of
+    its stage, which on a wide table grows too long for the JVM to compile. It does neither with a generator's output.
     """
     return rows.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
+
+
+def as_vectors(rows: DataFrame, columns: Iterable[str], kind: str = "double", keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns, and last an array of the `columns` for a task to take as a matrix."""
+    return with_computed(rows, {"_values": vector(columns, kind)}).select(*map(named, keep), "_values")

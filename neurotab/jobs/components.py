@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from neurotab.functions.columns import named
 from neurotab.functions.draws import DEFAULT_SEED
-from neurotab.operators.logistic import classify, distinct_classes
+from neurotab.operators.logistic import classify
 from neurotab.operators.metrics import confusion_matrix
 from neurotab.operators.pca import VARIANCE_TO_KEEP, fit_components, score_names
 from neurotab.operators.prepare import preview
 from neurotab.operators.splits import split_stratified
 from neurotab.sources.processed import Examples
-from neurotab.sources.tables import write_table
+from neurotab.sources.tables import write_table, write_tables
 
 
 def reduce_and_classify(
@@ -27,21 +27,22 @@ def reduce_and_classify(
     Scaling and components come from all rows, or with `fit_on_train` from the training rows alone. Writes the tables
     `preview`, `variance`, `loadings` and `projection_2d`, and returns the table `confusion_matrix`.
     """
-    spark, row_id = examples.rows.sparkSession, examples.row_id
-    write_table(preview(examples.rows, row_id), output_dir, "preview")
-
-    rows = examples.labelled()
-    classes = distinct_classes(rows, "label")
+    spark, row_id, rows = examples.rows.sparkSession, examples.row_id, examples.labelled()
     split = split_stratified(rows, row_id, "label", test_share, seed)
+    classes = (0, 1) if set(split.classes) < {0, 1} else split.classes
     components = fit_components(split.part("train") if fit_on_train else rows, examples.features)
-    write_table(components.spectrum(spark, variance), output_dir, "variance")
-    write_table(components.loading_table(spark), output_dir, "loadings")
-    write_table(components.project(rows, 2).select(named(row_id), "pc1", "pc2", "label"), output_dir, "projection_2d")
-
     count = components.needed_for(variance)
+
+    reports = {
+        "preview": preview(examples.rows, row_id),
+        "variance": components.spectrum(spark, variance),
+        "loadings": components.loading_table(spark),
+        "projection_2d": components.project(rows, 2).select(named(row_id), "pc1", "pc2", "label"),
+    }
+    write_tables(reports, output_dir)
+
     train, test = (components.project(split.part(name), count) for name in ("train", "test"))
-    predicted = classify(train, test, score_names(count), "label")
-    matrix = confusion_matrix(predicted, [0, 1] if set(classes) < {0, 1} else classes).select(
+    matrix = confusion_matrix(classify(train, test, score_names(count), "label", classes), classes).select(
         "actual", "predicted", "n_rows", "actual_total", F.lit(count).alias("n_components"), "accuracy"
     )
     return write_table(matrix, output_dir, "confusion_matrix")

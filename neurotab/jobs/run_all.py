@@ -1,14 +1,15 @@
 """One restartable command from raw CSV files to the network, component and map reports."""
 
-from functools import cache, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurotab.jobs import components, maps, networks
 from neurotab.jobs.prepare import PROCESSED, prepare_files
-from neurotab.jobs.stages import once
+from neurotab.jobs.stages import finished, once
 from neurotab.operators.network_training import NetworkSettings
+from neurotab.session import side_by_side
 from neurotab.sources.processed import CSV_SCHEMA, read_csv, read_examples
 from neurotab.sources.tables import read_table, write_table
 
@@ -47,21 +48,24 @@ _FIGURES = (
 def run_all(
     spark: SparkSession, raw_dir: str, output_dir: str, settings: NetworkSettings = NetworkSettings()
 ) -> DataFrame:
-    """Run the stages `prepare`, `network`, `components` and `map`, each into the folder of its name.
+    """Run the stage `prepare` and then `network`, `components` and `map` at once, each into the folder of its name.
 
     A finished stage is skipped, and an interrupted one carries on from its last epoch. Returns the table `report`,
     with a `value` for each `stage` and `metric`.
     """
     processed = f"{output_dir}/prepare/{PROCESSED}.csv"
-    examples = cache(lambda: read_examples(spark, processed))
-    stages = {
-        "prepare": lambda folder: prepare_files(spark, raw_dir, folder),
-        "network": lambda folder: networks.train_and_test(examples(), folder, settings),
-        "components": lambda folder: components.reduce_and_classify(examples(), folder),
-        "map": lambda folder: maps.train_and_profile(examples(), folder),
+    once(spark, output_dir, "prepare", partial(prepare_files, spark, raw_dir, f"{output_dir}/prepare"))
+    jobs = {
+        "network": partial(networks.train_and_test, settings=settings),
+        "components": components.reduce_and_classify,
+        "map": maps.train_and_profile,
     }
-    for stage, work in stages.items():
-        once(spark, output_dir, stage, partial(work, f"{output_dir}/{stage}"))
+    examples = None if all(finished(spark, output_dir, stage) for stage in jobs) else read_examples(spark, processed)
+
+    def run(stage: str) -> None:
+        once(spark, output_dir, stage, partial(jobs[stage], examples, f"{output_dir}/{stage}"))
+
+    side_by_side(spark, [partial(run, stage) for stage in jobs])
 
     parts = [_figures("prepare", read_csv(spark, processed, CSV_SCHEMA), {"processed_rows": "count(*)"})]
     parts += [_figures(stage, read_table(spark, f"{output_dir}/{stage}", table), own) for stage, table, own in _FIGURES]

@@ -12,14 +12,18 @@ from neurotab.sources.models import load_scaler, store_scaler
 log = logging.getLogger(__name__)
 
 
+def finished(spark: SparkSession, output_dir: str, stage: str) -> bool:
+    """Whether a run in `output_dir` has finished the stage."""
+    return folders.exists(spark, _marker(output_dir, stage))
+
+
 def once(spark: SparkSession, output_dir: str, stage: str, work: Callable[[], object]) -> bool:
     """Do `work` unless an earlier run in `output_dir` finished it, and return whether it was done now."""
-    marker = f"{output_dir}/_finished/{stage}"
-    if folders.exists(spark, marker):
+    if finished(spark, output_dir, stage):
         log.info("Skipping the finished stage %s", stage)
         return False
     work()
-    folders.publish(spark, marker)
+    folders.publish(spark, _marker(output_dir, stage))
     return True
 
 
@@ -28,3 +32,7 @@ def stored_scaler(rows: DataFrame, columns: Sequence[str], output_dir: str) -> S
     spark = rows.sparkSession
     once(spark, output_dir, "scaling", lambda: store_scaler(spark, output_dir, fit_scaler(rows, columns)))
     return load_scaler(spark, output_dir)
+
+
+def _marker(output_dir: str, stage: str) -> str:
+    return f"{output_dir}/_finished/{stage}"

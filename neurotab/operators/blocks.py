@@ -5,7 +5,7 @@ The cache keeps its lineage, so the blocks of a lost executor are simply made ag
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -15,16 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neurotab.functions.arrays import to_matrix
-from neurotab.functions.columns import named, vector
+from neurotab.functions.columns import as_vectors
 from neurotab.operators.folding import fold
 from neurotab.session import cached
-from neurotab.sources.tables import task_count
+from neurotab.sources.tables import core_count, task_count
 
 BLOCK_SCHEMA = "part long, values binary"
 MIN_TASK_VALUES = 1 << 17
-MAX_TASK_VALUES = 1 << 24
+MAX_TASK_VALUES = 1 << 27
 MIN_SHARDS = 4
 MAX_SHARD_ROWS = 1 << 16
+MAX_SHARD_VALUES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -58,10 +59,13 @@ class Blocks:
 
 
 @contextmanager
-def packed(rows: DataFrame, columns: Sequence[str], ticket: Column | None = None, n_parts: int = 1) -> Iterator[Blocks]:
+def packed(
+    rows: DataFrame, columns: Sequence[str], ticket: Column | None = None, n_parts: int = 1, spread: bool = True
+) -> Iterator[Blocks]:
     """Cache the finite `columns` for a fit that only adds up over rows, and so needs no shuffle.
 
-    A row's part is its integer `ticket` modulo `n_parts`. Blocks move only if the input would leave cores idle.
+    A row's part is its integer `ticket` modulo `n_parts`. With `spread`, which pays off for fits of many passes, a
+    table that is stored in too few pieces to occupy the cluster is first dealt out to more tasks.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,14 +75,14 @@ def packed(rows: DataFrame, columns: Sequence[str], ticket: Column | None = None
                 yield pa.record_batch({"part": [part], "values": [matrix[matrix[:, 0] == part, 1:].tobytes()]})
 
     numbered = rows.withColumn("_part", F.lit(0) if ticket is None else F.pmod(ticket, F.lit(n_parts)))
-    vectors = numbered.select(vector(["_part", *columns]))
-    with ExitStack() as caches:
-        table = caches.enter_context(cached(vectors.mapInArrow(pack, BLOCK_SCHEMA)))
-        blocks = _counted(Blocks(table, len(columns), np.float64, task_count(vectors), n_parts), columns)
-        tasks = min(_cores(rows), blocks.n_rows * len(columns) // n_parts // MIN_TASK_VALUES)
-        if tasks >= 2 * blocks.tasks > 0:
-            blocks = replace(blocks, table=caches.enter_context(cached(table.repartition(tasks))), tasks=tasks)
-        yield blocks
+    vectors = as_vectors(numbered, ["_part", *columns])
+    tasks = task_count(vectors)
+    if spread and 2 * tasks <= core_count(rows):
+        wanted = min(core_count(rows), rows.count() * len(columns) // n_parts // MIN_TASK_VALUES)
+        if wanted >= 2 * tasks > 0:
+            vectors, tasks = vectors.repartition(wanted), wanted
+    with cached(vectors.mapInArrow(pack, BLOCK_SCHEMA)) as table:
+        yield _counted(Blocks(table, len(columns), np.float64, tasks, n_parts), columns)
 
 
 @contextmanager
@@ -88,7 +92,7 @@ def sharded(rows: DataFrame, row_id: str, columns: Sequence[str]) -> Iterator[Bl
     Shards go by a hash of the unique id, so no value of any column can make one large. Their number follows from the
     table alone, so they are the same under any partitioning and on any cluster.
     """
-    n_rows, cores = rows.count(), _cores(rows)
+    n_rows, cores = rows.count(), core_count(rows)
     n_shards = shard_count(n_rows, len(columns))
     tasks = min(n_shards, cores * max(1, math.ceil(n_rows * len(columns) / MAX_TASK_VALUES / cores)))
 
@@ -97,7 +101,8 @@ def sharded(rows: DataFrame, row_id: str, columns: Sequence[str]) -> Iterator[Bl
         return pa.table({"part": shard["part"][:1], "values": [matrix.astype(np.float32).tobytes()]})
 
     table = (
-        rows.select(named(row_id).alias("id"), vector(columns, "float").alias("values"))
+        as_vectors(rows, columns, "float", keep=[row_id])
+        .toDF("id", "values")
         .withColumn("part", F.expr(f"pmod(xxhash64('shard', id), {n_shards})"))
         .withColumn("task", F.expr(f"int(part % {tasks})"))
         .repartitionById(tasks, "task")
@@ -110,7 +115,7 @@ def sharded(rows: DataFrame, row_id: str, columns: Sequence[str]) -> Iterator[Bl
 
 def shard_count(n_rows: int, width: int) -> int:
     """Both the number and the size of the shards grow with the root of the row count until the size meets its bound."""
-    most_rows = min(MAX_SHARD_ROWS, max(1, MAX_TASK_VALUES // width))
+    most_rows = min(MAX_SHARD_ROWS, max(1, MAX_SHARD_VALUES // width))
     count = max(math.sqrt(n_rows) / 48, n_rows / most_rows, 1)
     return MIN_SHARDS * math.ceil(count / MIN_SHARDS)
 
@@ -128,7 +133,3 @@ def _counted(blocks: Blocks, columns: Sequence[str]) -> Blocks:
     if n_incomplete:
         raise ValueError(f"{n_incomplete} rows hold a null, NaN or infinite value in {list(columns)}.")
     return replace(blocks, n_rows=n_rows, checksum=checksum % 2**64, column_sums=tuple(sums.tolist()))
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from neurotab.functions.arrays import to_matrix
-from neurotab.functions.columns import vector
+from neurotab.functions.columns import as_vectors
 from neurotab.sources.tables import task_count
 
 MERGE_FAN_IN = 64
@@ -66,4 +66,4 @@ def fold_columns(
     rows: DataFrame, columns: Sequence[str], summarize: Callable[[np.ndarray], Any], merge: Callable = add
 ) -> Any:
     """`fold` in one scan, with `summarize` seeing the `columns` of one batch at a time as a matrix."""
-    return fold(rows.select(vector(columns)), lambda batches: (summarize(to_matrix(b[0])) for b in batches), merge)
+    return fold(as_vectors(rows, columns), lambda batches: (summarize(to_matrix(b[0])) for b in batches), merge)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from neurotab.functions.arrays import sigmoid, to_matrix
 from neurotab.functions.columns import all_finite, logistic, named, predicted_label, text_array, vector, weighted_sum
 from neurotab.operators.blocks import packed
-from neurotab.session import materialize, run_folder
+from neurotab.session import cached, materialize, run_folder
 from neurotab.sources.tables import collect_small, small_table
 
 INTERCEPT = "intercept"
@@ -31,6 +31,7 @@ STEP_TOLERANCE = 1e-4
 # A group is fitted inside one task only below a limit that lies between these row counts.
 SMALL_GROUP_ROWS = (1 << 15, 1 << 21)
 GROUPS_PER_WAVE = 1024
+MAX_BROADCAST_GROUPS = 1 << 21
 
 # The summed log loss of some rows, with its gradient and Hessian.
 Terms = tuple[float, np.ndarray, np.ndarray]
@@ -95,7 +96,7 @@ def fit_logistic_subsets(rows: DataFrame, subsets: Sequence[Sequence[str]], labe
     def terms(points: Mapping[int, np.ndarray], matrix: np.ndarray) -> dict[int, Terms]:
         return {no: _terms(matrix[:, places[no]], matrix[:, -1], point) for no, point in points.items()}
 
-    with packed(rows, [*columns, label]) as blocks:
+    with packed(rows, [*columns, label], spread=False) as blocks:
         if not 0 < blocks.column_sums[-1] < blocks.n_rows:
             return []
         fitted = _minimize(lambda points: blocks.total(partial(terms, points)), dict(enumerate(map(len, subsets))))
@@ -113,18 +114,18 @@ def fit_logistic_per_group(
     inputs = [f"input_{place}" for place in range(len(columns))]
     rows = rows.select(*map(named, [group, *columns, label])).toDF("key", *inputs, "label").where("key IS NOT NULL")
     sizes = rows.groupBy("key").agg(F.count("*").alias("n_rows"), F.expr("min(label) < max(label) AS mixed"))
-    if small_rows is None:
-        total, largest = sizes.agg(F.sum("n_rows"), F.max("n_rows")).first()
-        small_rows = int(np.clip((total or 0) // GROUPS_PER_WAVE, *SMALL_GROUP_ROWS))
-    else:
-        largest = sizes.agg(F.max("n_rows")).first()[0]
     schema = StructType([rows.schema["key"], *StructType.fromDDL("n_rows long, coefficients array<double>")])
+    with cached(sizes):
+        total, largest = sizes.agg(F.sum("n_rows"), F.max("n_rows")).first()
+        small_rows = small_rows or int(np.clip((total or 0) // GROUPS_PER_WAVE, *SMALL_GROUP_ROWS))
+        has_large = (largest or 0) > small_rows
+        large = materialize(sizes.where(F.col("n_rows") > small_rows), "large-groups") if has_large else None
 
-    if (largest or 0) <= small_rows:
+    if large is None:
         models = _fit_small_groups(rows, schema)
     else:
-        large = materialize(sizes.where(F.col("n_rows") > small_rows), "large-groups")
-        models = _fit_small_groups(rows.join(large, "key", "anti"), schema)
+        keys = F.broadcast(large) if total // small_rows <= MAX_BROADCAST_GROUPS else large
+        models = _fit_small_groups(rows.join(keys, "key", "anti"), schema)
         models = models.union(_fit_large_groups(rows, large.where("mixed"), inputs, schema))
     terms = F.map_from_arrays(text_array([*columns, INTERCEPT]), "coefficients")
     return models.select(F.col("key").alias(group), F.explode(terms).alias("term", "coefficient"), "n_rows")
@@ -164,15 +165,17 @@ def fit_multiclass(rows: DataFrame, columns: Sequence[str], label: str, classes:
     return MulticlassModel(tuple(columns), tuple(classes), estimator.fit(examples))
 
 
-def classify(train: DataFrame, test: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Add `predicted` to `test` with a model of `train`, whose labels may be of any type and number."""
-    classes = distinct_classes(train, label)
+def classify(train: DataFrame, test: DataFrame, columns: Sequence[str], label: str, classes: Sequence) -> DataFrame:
+    """Add `predicted` to `test` with a model of `train`. The sorted `classes` may be of any type and number.
+
+    Training rows of a single class predict that class, and no training rows at all predict the first.
+    """
     if len(classes) > 2:
         return fit_multiclass(train, columns, label, classes).predict(test)
-    if len(classes) < 2:
-        return test.withColumn("predicted", F.lit(classes[0] if classes else None))
     model = fit_logistic(train.withColumn(label, class_number(label, classes)), columns, label)
-    return test.withColumn("predicted", F.lit(classes)[predicted_label(model.probability())])
+    if model is None:
+        return test.withColumn("predicted", F.lit((distinct_classes(train, label) or classes)[0]))
+    return test.withColumn("predicted", F.lit(list(classes))[predicted_label(model.probability())])
 
 
 def _fit_small_groups(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -199,7 +202,7 @@ def _fit_large_groups(rows: DataFrame, large: DataFrame, inputs: Sequence[str],
 
     for wave in batched(large.toLocalIterator(), GROUPS_PER_WAVE):
         numbers = small_table(spark, ((group.key, no) for no, group in enumerate(wave)), numbering)
-        with packed(rows.join(F.broadcast(numbers), "key"), ["model", *inputs, "label"]) as blocks:
+        with packed(rows.join(F.broadcast(numbers), "key"), ["model", *inputs, "label"], spread=False) as blocks:
             widths = dict.fromkeys(range(len(wave)), len(inputs))
             fitted = _minimize(lambda points: blocks.total(partial(_terms_by_model, points)), widths)
         models = ((group.key, group.n_rows, fitted[no].tolist()) for no, group in enumerate(wave))

@@ -1,5 +1,6 @@
 """Classifier metrics over rows with `label`, `predicted` and `probability`, for one model or many at once."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import product
 
@@ -80,48 +81,56 @@ def calibration(scored: DataFrame, by: str, bins: int = 10) -> DataFrame:
     )
 
 
-def roc_auc(scored: DataFrame, by: str, models: Sequence[str]) -> DataFrame:
+def roc_auc(scored: DataFrame, row_id: str, by: str, models: Sequence[str]) -> DataFrame:
     """Each model's exact `auc`: the share of positive-negative pairs that it orders rightly, ties counting half.
 
-    No pair is formed. Equal probabilities are merged, the rest are sorted across the cluster, and each sorted run
-    counts its own pairs. Pairs from different runs follow from the runs' totals.
+    No pair is formed. The scores are sorted across the cluster, with `row_id` spreading a mass of equal ones, and each
+    task counts the pairs of its own range. Pairs from different ranges follow from the ranges' totals.
     """
-    numbered = scored.withColumn("model", F.array_position(text_array(models), F.col(by)))
-    levels = numbered.groupBy("model", "probability").agg(
-        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
-    )
     runs = (
-        levels.repartitionByRange("model", "probability")
-        .sortWithinPartitions("model", "probability")
-        .select(vector(["model", "probability", "positives", "negatives"]))
-        .mapInArrow(_run_totals, "model long, lowest double, positives long, negatives long, ordered_pairs double")
+        scored.select(F.array_position(text_array(models), F.col(by)).alias("model"), "probability", "label", row_id)
+        .repartitionByRange("probability", row_id)
+        .sortWithinPartitions("probability")
+        .select(vector(["model", "probability", "label"]))
+        .mapInArrow(_runs, "model int, lowest double, positives double, negatives double, lead double")
+        .groupBy("model", "lowest")
+        .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "lead")))
     )
-    below = F.expr("sum(negatives) OVER (PARTITION BY model ORDER BY lowest) - negatives")
+    so_far = "OVER (PARTITION BY model ORDER BY lowest)"
     totals = (
-        runs.withColumn("negatives_below", below)
-        .groupBy("model")
+        runs.withColumn("across", F.expr(f"positives * sum(negatives) {so_far} - negatives * sum(positives) {so_far}"))
+        .groupBy(text_array(models)[F.col("model") - 1].alias(by))
         .agg(
-            F.sum("positives").alias("n_positive"),
-            F.sum("negatives").alias("n_negative"),
-            F.expr("sum(ordered_pairs + double(positives) * negatives_below) AS ordered_pairs"),
+            F.expr("bigint(sum(positives)) AS n_positive"),
+            F.expr("bigint(sum(negatives)) AS n_negative"),
+            F.expr("0.5 + try_divide(sum(lead + across), 2 * sum(positives) * sum(negatives)) AS auc"),
         )
-        .withColumn(by, text_array(models)[F.expr("int(model - 1)")])
-        .selectExpr(by, "n_positive", "n_negative", "try_divide(ordered_pairs, double(n_positive) * n_negative) AS auc")
     )
     return for_every_model(totals, by, models, ["n_positive", "n_negative"])
 
 
-def _run_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a sorted partition of probability levels to one row per model."""
-    runs: dict[int, dict] = {}
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce a sorted partition to at most three runs of scores per model.
+
+    A run has its `lowest` score, its counts of either label, and its `lead`: rightly less wrongly ordered pairs.
+    """
+    runs = defaultdict(lambda: np.zeros((0, 4)))
     for batch in batches:
-        model, probability, positives, negatives = to_matrix(batch[0]).T
+        model, probability, label = to_matrix(batch[0]).T
+        singles = np.column_stack([probability, label, 1 - label, np.zeros(len(label))])
         for number in np.unique(model).astype(int).tolist():
-            own = model == number
-            start = {"model": number, "lowest": probability[own][0], "positives": 0, "negatives": 0, "ordered_pairs": 0}
-            run = runs.setdefault(number, start)
-            run["ordered_pairs"] += positives[own] @ (run["negatives"] + np.cumsum(negatives[own]) - negatives[own] / 2)
-            run["positives"] += int(positives[own].sum())
-            run["negatives"] += int(negatives[own].sum())
-    if runs:
-        yield pa.RecordBatch.from_pylist(list(runs.values()))
+            runs[number] = _joined(np.vstack([runs[number], singles[model == number]]))
+    for number, own in runs.items():
+        columns = [np.full(len(own), number, np.int32), *own.T]
+        yield pa.record_batch(columns, ["model", "lowest", "positives", "negatives", "lead"])
+
+
+def _joined(runs: np.ndarray) -> np.ndarray:
+    """Join sorted runs into one, but for the lowest and the highest score, which rows elsewhere may share."""
+    lowest, starts = np.unique(runs[:, 0], return_index=True)
+    runs = np.column_stack([lowest, np.add.reduceat(runs[:, 1:], starts)])
+    if len(runs) <= 3:
+        return runs
+    _, positives, negatives, lead = runs[1:-1].T
+    across = positives @ np.cumsum(negatives) - negatives @ np.cumsum(positives)
+    return np.vstack([runs[0], [lowest[1], positives.sum(), negatives.sum(), lead.sum() + across], runs[-1]])

@@ -10,19 +10,21 @@ import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cache, partial
-from itertools import accumulate, pairwise
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from neurotab.functions.draws import DEFAULT_SEED
+from neurotab.operators.backpropagation import Gradient, inputs_and_targets
 from neurotab.operators.blocks import Blocks, packed, sharded
-from neurotab.operators.network import Network, layer_views
+from neurotab.operators.network import Network
 from neurotab.operators.ordering import BATCH_SIZE
 from neurotab.sources.progress import ProgressLog
 
 # Shards stay close enough to be averaged for about this many updates, so small ones run several epochs per pass.
 UPDATES_PER_PASS = 2048
+SHARDS_PER_STACK = 32
 GRADIENT_CHUNK_ROWS = 512
 
 
@@ -74,6 +76,8 @@ class TrainingState:
 
 # Each network's state after every finished epoch.
 Histories = dict[str, list[TrainingState]]
+# What a pass does for each network: its rule, the state to start from and the epochs to run.
+_Work = Mapping[str, tuple[NetworkSettings, TrainingState, range]]
 
 
 def train_networks(
@@ -192,123 +196,87 @@ def _averaged(before: TrainingState, sums: Sequence | None, n_epochs: int) -> li
     ]
 
 
-def _local_training(
-    work: Mapping[str, tuple[NetworkSettings, TrainingState, range]],
-    seed: int,
-    shards: Iterator[tuple[int, np.ndarray]],
-) -> Iterator[dict[str, list]]:
-    """Train a copy of each network on each of a task's shards, and yield what `_averaged` needs for every epoch."""
-    matrices = dict(shards)
-    if not matrices:
-        return
-    counts = np.array([len(matrix) for matrix in matrices.values()])
-    copies = {name: _Copies(rule, state, len(counts)) for name, (rule, state, _) in work.items()}
-    sums = {name: [] for name in work}
-    for epoch in sorted({epoch for _, _, epochs in work.values() for epoch in epochs}):
-        seeds = [[seed, epoch, shard] for shard in matrices]
-        examples = np.zeros((len(counts), counts.max(), next(iter(matrices.values())).shape[1]), dtype=np.float32)
-        for own, matrix, key in zip(examples, matrices.values(), seeds, strict=True):
-            own[: len(matrix)] = matrix.take(np.random.default_rng(key).permutation(len(matrix)), axis=0)
-        inputs, labels = _inputs_and_labels(examples)
-        for name, (rule, _, epochs) in work.items():
-            if epoch in epochs:
-                loss = copies[name].run_epoch(inputs, labels, counts, seeds)
-                weighted = counts @ copies[name].parameters, counts @ copies[name].velocity
-                sums[name].append((counts.sum(), *weighted, np.ceil(counts / rule.batch_size).sum(), loss))
-    yield sums
+def _local_training(work: _Work, seed: int, shards: Iterator[tuple[int, np.ndarray]]) -> Iterator[dict[str, list]]:
+    """Train a copy of each network on each of a task's shards, and yield what `_averaged` needs for every epoch.
+
+    Only one stack of shards is in memory at a time, however many the task has.
+    """
+    for stack in batched(shards, SHARDS_PER_STACK):
+        counts = np.array([len(matrix) for _, matrix in stack])
+        copies = {name: _Copies(rule, state, len(stack)) for name, (rule, state, _) in work.items()}
+        sums = {name: [] for name in work}
+        for epoch in sorted({epoch for _, _, epochs in work.values() for epoch in epochs}):
+            seeds = [[seed, epoch, shard] for shard, _ in stack]
+            inputs, targets = inputs_and_targets(_shuffled([matrix for _, matrix in stack], seeds))
+            for name, (rule, _, epochs) in work.items():
+                if epoch in epochs:
+                    loss = copies[name].run_epoch(inputs, targets, counts, seeds)
+                    weighted = counts @ copies[name].parameters, counts @ copies[name].velocity
+                    sums[name].append((counts.sum(), *weighted, np.ceil(counts / rule.batch_size).sum(), loss))
+        yield sums
+
+
+def _shuffled(matrices: Sequence[np.ndarray], seeds: Sequence[list]) -> np.ndarray:
+    """The matrices as one stack, each in a random row order and padded to the length of the longest."""
+    stack = np.zeros((len(matrices), max(map(len, matrices)), matrices[0].shape[1]), np.float32)
+    for own, matrix, seed in zip(stack, matrices, seeds, strict=True):
+        own[: len(matrix)] = matrix.take(np.random.default_rng(seed).permutation(len(matrix)), axis=0)
+    return stack
 
 
 class _Copies:
-    """A stack of copies of one network, one for each shard of a task."""
+    """Copies of one network, one for each shard of a stack."""
 
     def __init__(self, rule: NetworkSettings, state: TrainingState, count: int):
         self.rule, self.sizes = rule, state.network.sizes
         self.parameters = np.tile(state.network.parameters.astype(np.float32), (count, 1))
         self.velocity = np.tile(state.velocity.astype(np.float32), (count, 1))
 
-    def run_epoch(self, inputs: np.ndarray, labels: np.ndarray, counts: np.ndarray, seeds: Sequence[list]) -> float:
+    def run_epoch(self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, seeds: Sequence[list]) -> float:
         """Update each copy batch by batch, and return the sum of the batches' mean squared errors.
 
-        The copies move in lockstep for as long as all have full batches, which spreads NumPy's cost per call over
-        many rows. Each then finishes its own last rows.
+        The copies move in lockstep for as long as all have full batches. Each then finishes its own last rows.
         """
-        size, keep = self.rule.batch_size, 1 - self.rule.dropout
-        noise = [np.random.default_rng([*key, 1]) for key in seeds]
-        together = counts.min() // size * size
-        runs = [(slice(None), 0, together), *((slice(no, no + 1), together, count) for no, count in enumerate(counts))]
-        loss = 0.0
-        for own, first, end in runs:
-            parameters, velocity = self.parameters[own], self.velocity[own]
-            gradient = _Gradient(self.sizes, parameters)
-            for start in range(first, end, size):
-                batch = own, slice(None), slice(start, min(start + size, end))
-                gates = None
-                if keep < 1:
-                    shape = sum(self.sizes[1:-1]), min(size, end - start)
-                    gates = (np.array([g.random(shape, np.float32) for g in noise[own]]) < keep) * np.float32(1 / keep)
-                loss += gradient.compute(inputs[batch], labels[batch], gates)
-                _update(self.rule, parameters, velocity, gradient.values)
+        size, noise = self.rule.batch_size, [np.random.default_rng([*seed, 1]) for seed in seeds]
+        together = int(counts.min()) // size * size
+        loss = self._run(slice(None), inputs[..., :together], targets[..., :together], noise)
+        for no, count in enumerate(counts.tolist()):
+            own = slice(no, no + 1)
+            loss += self._run(own, inputs[own, :, together:count], targets[own, :, together:count], noise[own])
+        return loss
+
+    def _run(self, own: slice, inputs: np.ndarray, targets: np.ndarray, noise: Sequence[np.random.Generator]) -> float:
+        parameters, velocity, loss = self.parameters[own], self.velocity[own], 0.0
+        gradient_of = cache(partial(Gradient, self.sizes, parameters))
+        for start in range(0, inputs.shape[-1], self.rule.batch_size):
+            end = min(start + self.rule.batch_size, inputs.shape[-1])
+            gradient, gates = gradient_of(end - start), self._gates(end - start, noise) if self.rule.dropout else None
+            loss += gradient.compute(inputs[..., start:end], targets[..., start:end], gates)
+            _update(self.rule, parameters, velocity, gradient.values)
         return loss
 
+    def _gates(self, count: int, noise: Sequence[np.random.Generator]) -> np.ndarray:
+        """Zero for each dropped hidden output, and for the others the factor that keeps their expected sum."""
+        keep, shape = 1 - self.rule.dropout, (sum(self.sizes[1:-1]), count)
+        return (np.array([generator.random(shape, np.float32) for generator in noise]) < keep) * np.float32(1 / keep)
+
 
 def _gradient_sums(networks: Mapping[str, Network], examples: np.ndarray) -> dict[str, tuple[float, np.ndarray]]:
     """Each network's summed squared error on the examples, and its gradient."""
-    inputs, labels = _inputs_and_labels(examples.copy())
+    inputs, targets = inputs_and_targets(examples.copy())
     sums = {}
     for name, network in networks.items():
-        gradient, loss, total = _Gradient(network.sizes, network.parameters), 0.0, np.zeros_like(network.parameters)
+        gradient_of = cache(partial(Gradient, network.sizes, network.parameters))
+        loss, total = 0.0, np.zeros_like(network.parameters)
         for start in range(0, len(examples), GRADIENT_CHUNK_ROWS):
-            count = min(GRADIENT_CHUNK_ROWS, len(examples) - start)
-            loss += count * gradient.compute(inputs[:, start : start + count], labels[:, start : start + count])
-            total += count * gradient.values
+            end = min(start + GRADIENT_CHUNK_ROWS, len(examples))
+            gradient = gradient_of(end - start)
+            loss += (end - start) * gradient.compute(inputs[:, start:end], targets[:, start:end])
+            total += (end - start) * gradient.values
         sums[name] = loss, total
     return sums
 
 
-def _inputs_and_labels(examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Turn rows into columns, and swap the label at the end of each for the constant 1 that the biases weigh."""
-    labels = examples[..., -1:].mT.copy()
-    examples[..., -1] = 1
-    return examples.mT, labels
-
-
-class _Gradient:
-    """Backpropagation for a network or a stack of them. It follows `parameters` as they change and reuses its space."""
-
-    def __init__(self, sizes: Sequence[int], parameters: np.ndarray):
-        self.values = np.empty_like(parameters)
-        self._layers, self._slopes = layer_views(sizes, parameters), layer_views(sizes, self.values)
-        self._gate_rows = [slice(*ends) for ends in pairwise(accumulate(sizes[1:-1], initial=0))]
-        self._hidden = cache(
-            lambda count: [np.ones((*parameters.shape[:-1], size + 1, count), parameters.dtype) for size in sizes[1:-1]]
-        )
-
-    def compute(self, inputs: np.ndarray, labels: np.ndarray, gates: np.ndarray | None = None) -> float:
-        """Set `values` to the gradient of the batch's mean squared error, and return that error.
-
-        `gates` multiply the outputs of the hidden neurons.
-        """
-        count = labels.shape[-1]
-        signals = [inputs, *self._hidden(count)]
-        for depth, rows in enumerate(self._gate_rows):
-            outputs = np.matmul(self._layers[depth], signals[depth], out=signals[depth + 1][..., :-1, :])
-            np.maximum(signals[depth + 1], 0, out=signals[depth + 1])
-            if gates is not None:
-                outputs *= gates[..., rows, :]
-        output = np.tanh(self._layers[-1] @ signals[-1] * 0.5) * 0.5 + 0.5
-        error = output - labels
-        delta = error * output * (1 - output) * (2 / count)
-        for depth in reversed(range(len(signals))):
-            np.matmul(delta, signals[depth].mT, out=self._slopes[depth])
-            if depth:
-                weights = self._layers[depth][..., :-1].mT
-                delta = weights * delta if delta.shape[-2] == 1 else weights @ delta
-                delta *= signals[depth][..., :-1, :] > 0
-                if gates is not None:
-                    delta *= gates[..., self._gate_rows[depth - 1], :]
-        return float(np.vdot(error, error)) / count
-
-
 def _update(rule: NetworkSettings, parameters: np.ndarray, velocity: np.ndarray, gradient: np.ndarray) -> None:
     velocity *= rule.momentum
     velocity += gradient

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from neurotab.functions.columns import named, quoted
 from neurotab.functions.draws import DEFAULT_SEED, draw
-from neurotab.sources.tables import small_table
+from neurotab.session import materialize
+from neurotab.sources.tables import small_table, task_count
 
 BATCH_SIZE = 32
 BUCKET_BITS = 14
 MAX_BROADCAST_BUCKETS = 1 << 16
+# Every task meets every random bucket, so there must be far fewer of them than a task has rows.
+MAX_TICKET_BITS = 15
 
 
 def with_position(
@@ -37,7 +40,7 @@ def _bucket_starts(sizes: DataFrame) -> tuple[DataFrame, int]:
         *starts, total = accumulate((size for _, size in known), initial=0)
         table = zip((bucket for bucket, _ in known), starts, strict=True)
         return F.broadcast(small_table(sizes.sparkSession, table, "_bucket long, _start long")), total
-    inner = sizes.withColumnRenamed("_bucket", "inner")
+    inner = materialize(sizes.withColumnRenamed("_bucket", "inner"), "bucket-sizes")
     starts, total = with_position(inner, F.shiftright("inner", BUCKET_BITS), [F.col("inner")], F.col("size"))
     return starts.select(F.col("inner").alias("_bucket"), F.col("row_pos").alias("_start")), total
 
@@ -54,11 +57,12 @@ def shuffled_batches(
     rows: DataFrame, row_id: str, epochs: int, batch_size: int = BATCH_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Repeat the rows for each `epoch` with a fresh random `row_pos`, its `batch_id`, and `n_batches`."""
-    count = rows.count()
-    bits = max(8, count.bit_length() - BUCKET_BITS)
+    bits = _leading_bits(rows)
     ticket = draw(seed, "batches", F.col("epoch"), named(row_id))
     bucket = F.shiftleft(F.col("epoch").cast("long"), bits) + F.shiftrightunsigned(ticket, 64 - bits)
-    numbered, _ = with_position(rows.selectExpr(f"explode(sequence(0, {epochs - 1}, 1)) epoch", "*"), bucket, [ticket])
+    repeated = rows.selectExpr(f"explode(sequence(0, {epochs - 1}, 1)) epoch", "*")
+    numbered, total = with_position(repeated, bucket, [ticket])
+    count = total // epochs
     return (
         numbered.withColumn("row_pos", F.expr(f"row_pos - epoch * {count}L"))
         .withColumn("batch_id", F.expr(f"row_pos DIV {batch_size}"))
@@ -74,8 +78,9 @@ def with_row_ids(rows: DataFrame, row_id: str) -> DataFrame:
     columns = [named(name) for name in rows.columns]
     run = 1 << BUCKET_BITS
     distinct = rows.groupBy(*columns).agg(F.count("*").alias("_equal"))
-    bucket = F.shiftrightunsigned(F.xxhash64(*columns), 64 - max(8, rows.count().bit_length() - BUCKET_BITS))
-    numbered, _ = with_position(distinct, bucket, columns, F.col("_equal"))
+    ticket = F.xxhash64(*columns)
+    bucket = F.shiftrightunsigned(ticket, 64 - _leading_bits(rows))
+    numbered, _ = with_position(distinct, bucket, [ticket, *columns], F.col("_equal"))
     return (
         numbered.withColumn("_last", F.expr("row_pos + _equal - 1"))
         .withColumn("_first", F.expr(f"explode(sequence(row_pos, _last, {run}))"))
@@ -84,6 +89,11 @@ def with_row_ids(rows: DataFrame, row_id: str) -> DataFrame:
     )
 
 
+def _leading_bits(rows: DataFrame) -> int:
+    """How many leading bits of a random ticket name its bucket. Positions follow the tickets, whatever the number."""
+    return min(MAX_TICKET_BITS, 6 + task_count(rows).bit_length())
+
+
 def consecutive(
     rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value: str, slice_seconds: int = 300
 ) -> DataFrame:

@@ -156,7 +156,8 @@ def train_one_epoch(
     With no further epoch to correct them, nearest units must not go stale. The rows come in random slices of at least
     a batch each, and each slice meets the map as the slice before left it.
     """
-    with packed(rows, columns, draw(seed, f"slices {epoch}", named(row_id)), SLICES_PER_EPOCH) as blocks:
+    ticket = draw(seed, f"slices {epoch}", named(row_id))
+    with packed(rows, columns, ticket, SLICES_PER_EPOCH, spread=False) as blocks:
         slices = min(SLICES_PER_EPOCH, max(1, blocks.n_rows // schedule.batch_size)) if schedule.batch_size else 1
         for first in range(slices):
             (tally,) = _scan(blocks, {"map": [codebook]}, range(first, SLICES_PER_EPOCH, slices))["map"]

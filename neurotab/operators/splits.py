@@ -23,10 +23,11 @@ REFINING_BITS = 16
 
 @dataclass(frozen=True)
 class Split:
-    """Rows with their `split_name`, and the size of each set."""
+    """Rows with their `split_name`, the size of each set, and the sorted `classes` if the split keeps their shares."""
 
     rows: DataFrame
     sizes: Mapping[str, int]
+    classes: tuple = ()
 
     def part(self, name: str) -> DataFrame:
         """The rows of one set."""
@@ -60,7 +61,7 @@ def split_stratified(rows: DataFrame, row_id: str, label: str, test: float = 0.3
     name = F.coalesce(*(F.when(chosen, "test") for chosen in held_out), F.lit("train"))
     quota = F.coalesce(*(F.when(named(label).eqNullSafe(key), size) for key, size in quotas.items()), F.lit(0))
     marked = rows.withColumns({SPLIT: name, "label_test_rows": quota.cast("long")})
-    return Split(marked, {"train": count - n_test, "test": n_test})
+    return Split(marked, {"train": count - n_test, "test": n_test}, tuple(sorted(quotas.keys() - {None})))
 
 
 def largest_remainder(counts: Mapping[Hashable, int], seats: int) -> dict[Hashable, int]:

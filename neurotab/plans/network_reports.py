@@ -46,7 +46,7 @@ def network_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each stored network ranks CT wins above T wins, whatever the threshold."""
     scored, names = _scored_by_all(spark, data_dir)
-    return metrics.roc_auc(scored, "network", names)
+    return metrics.roc_auc(scored, ROW_ID, "network", names)
 
 
 def network_validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from neurotab.functions.columns import with_computed
 from neurotab.operators import splits
 from neurotab.operators.ordering import ordered_batches, shuffled_batches
 from neurotab.operators.scaling import fit_scaler
@@ -46,4 +47,5 @@ def standardize_population(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_archive(spark, data_dir)
     columns = double_columns(archive)
     rows = complete(archive, columns)
-    return rows.select(ROW_ID, fit_scaler(rows, columns, population=True).vector().alias("features"), "label")
+    scaler = fit_scaler(rows, columns, population=True)
+    return with_computed(rows, {"features": scaler.vector()}).select(ROW_ID, "features", "label")

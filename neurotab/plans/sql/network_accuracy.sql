@@ -1,5 +1,5 @@
-SELECT network, count(*) AS n_rows, count(*) FILTER (predicted = label) AS n_correct,
-    n_correct / n_rows AS accuracy, 100 * n_correct / n_rows AS accuracy_percent,
+SELECT network, count(id) AS n_rows, count(*) FILTER (predicted = label) AS n_correct,
+    n_correct / nullif(n_rows, 0) AS accuracy, 100 * accuracy AS accuracy_percent,
     (rank() OVER (ORDER BY n_correct DESC))::INT AS accuracy_rank
-FROM judged
+FROM networks LEFT JOIN judged USING (network)
 GROUP BY network

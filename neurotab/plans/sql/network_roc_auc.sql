@@ -6,5 +6,5 @@ WITH ranked AS (
 )
 SELECT network, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
     (sum(mean_rank * label) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
-FROM ranked
+FROM networks LEFT JOIN ranked USING (network)
 GROUP BY network

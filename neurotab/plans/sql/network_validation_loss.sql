@@ -3,7 +3,7 @@ WITH batches AS (
     FROM (SELECT *, (row_number() OVER (PARTITION BY network ORDER BY id) - 1) // 32 AS batch FROM judged)
     GROUP BY network, batch
 )
-SELECT network, sum(size)::BIGINT AS n_rows, count(*) AS n_batches,
+SELECT network, coalesce(sum(size), 0)::BIGINT AS n_rows, count(size) AS n_batches,
     avg(error / size) AS batch_mean_loss, sum(error) / sum(size) AS row_mean_loss
-FROM batches
+FROM networks LEFT JOIN batches USING (network)
 GROUP BY network

@@ -24,6 +24,9 @@ encoded AS NOT MATERIALIZED (
 archive AS NOT MATERIALIZED (SELECT * FROM encoded WHERE origin = 'archive'),
 feed AS NOT MATERIALIZED (SELECT * FROM encoded WHERE origin = 'feed'),
 
+measures AS (SELECT column_name AS feature FROM (DESCRIBE round_snapshots) WHERE column_type IN ('DOUBLE', 'BOOLEAN')),
+networks AS (SELECT DISTINCT network FROM network_weights),
+
 -- A row per archived snapshot and measure, with null for a value that is not finite.
 measured AS (
     SELECT id, label, contested, feature, CASE WHEN isfinite(raw) THEN raw END AS value

@@ -2,19 +2,28 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The JVM never compiles a longer method, and wide tables produce them unless Spark is told to split its code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python line behind every column expression triples the cost of building one.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(name: str = "neurotab", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, leaving the master and the resources to `spark-submit` unless `settings` name them."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
@@ -47,6 +56,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, works: Iterable[Callable[[], object]]) -> None:
+    """Run independent pieces of work at once, so that each uses the cores that the others leave idle between jobs.
+
+    All run to their end even if one fails; the first failure is then raised.
+    """
+    with ThreadPoolExecutor() as threads:
+        outcomes = [threads.submit(inheritable_thread_target(spark)(work)) for work in works]
+    for outcome in outcomes:
+        outcome.result()
+
+
 @cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="neurotab-", ignore_cleanup_errors=True)

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -23,10 +23,10 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in files.globStatus(location) or [])
 
 
-def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether any name in `folder` matches a glob."""
-    files, location = _locate(spark, f"{folder}/{pattern}")
-    return bool(files.globStatus(location))
+def input_files(rows: DataFrame) -> list[str]:
+    """The addresses of the files behind `rows`. Unlike `inputFiles`, this does not call into the JVM for each file."""
+    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return list(filter(None, strings.join("\n", rows._jdf.inputFiles()).split("\n")))
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

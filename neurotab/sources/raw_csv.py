@@ -18,25 +18,26 @@ from neurotab.functions.columns import text_array, with_computed
 from neurotab.functions.csv_text import split_fields
 from neurotab.session import materialize
 from neurotab.sources import folders
-from neurotab.sources.tables import small_table, task_count
+from neurotab.sources.tables import core_count, small_table, task_count
 
 LARGE_FILE_BYTES = 8 << 20
 PIECE_LINES = 1024
+TASK_TEXT_BYTES = 128 << 20
 
 
 def delivered_lines(deliveries: DataFrame, wanted: Sequence[str], large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The lines of a batch or stream of files held in a `csv_text` column.
 
-    Large files are dealt out to all cores in pieces. Others are parsed where they are read, without a shuffle, unless
-    the table is stored in too few parts to occupy the cluster.
+    Large files are dealt out to all cores in pieces, and others are parsed where they are read, without a shuffle. A
+    stream's batches, and tables stored in too few parts to occupy the cluster, are dealt out whole.
     """
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(deliveries)
     keys = [name for name in deliveries.columns if name != "csv_text"]
 
     def dealt(files: DataFrame) -> DataFrame:
         return _pieces(files).repartition(cores, *keys, "first_line_no")
 
-    if not deliveries.isStreaming and task_count(deliveries) < cores:
+    if deliveries.isStreaming or task_count(deliveries) < cores:
         return _numbered(dealt(deliveries), wanted)
     large = F.coalesce(F.octet_length("csv_text"), F.lit(0)) > large_bytes
     return _numbered(_pieces(deliveries.where(~large)).union(dealt(deliveries.where(large))), wanted)
@@ -49,13 +50,20 @@ def folder_lines(
     folders.require(spark, folder, "the folder of raw CSV files")
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv")
     file_name, large = _file_name(F.col("_metadata.file_path")), F.col("_metadata.file_size") > large_bytes
-    small = files.where(~large).select(file_name, F.col("content").cast("string").alias("csv_text"))
-
+    cores = core_count(files)
+    sizes = files.select(file_name, "length").coalesce(cores)
+    small_bytes, n_large = sizes.selectExpr(
+        f"coalesce(sum(length) FILTER (WHERE length <= {large_bytes}), 0)", f"count_if(length > {large_bytes})"
+    ).first()
+
+    # Left alone, Spark gives a task a few dozen files however tiny they are, and the output gets as many tiny parts.
+    tasks = cores * (small_bytes // (cores * TASK_TEXT_BYTES) + 1)
+    small = files.where(~large).select(file_name, F.col("content").cast("string").alias("csv_text")).coalesce(tasks)
     # Spark lists files of no bytes but never reads them.
-    listed = small_table(spark, zip(files.inputFiles()), "path string").select(_file_name(F.col("path")))
-    empty = listed.join(files.select(file_name), "file_name", "anti").withColumn("csv_text", F.lit(""))
+    listed = small_table(spark, zip(folders.input_files(files)), "path string").select(_file_name(F.col("path")))
+    empty = listed.join(sizes, "file_name", "anti").withColumn("csv_text", F.lit(""))
     lines = _numbered(_pieces(small.union(empty)), wanted)
-    if not task_count(files.where(large)):
+    if not n_large:
         return lines
     splits = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(large)
     return lines.unionByName(_numbered_across_splits(splits, wanted))

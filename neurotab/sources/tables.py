@@ -1,6 +1,7 @@
 """Named Parquet tables in a folder, and the passage of model-sized tables into and out of Spark."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampType
 
 from neurotab.functions.columns import quoted
+from neurotab.session import side_by_side
 from neurotab.sources import folders
 
 MAX_COLLECTED_ROWS = 1_000_000
@@ -28,11 +30,17 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store a table in place of its earlier version, and return it as read back."""
-    rows.write.mode("overwrite").parquet(table_path(folder, name))
+    """Store a table in place of its earlier version, and return it as read back. A `small_table` gets one file."""
+    (rows.coalesce(1) if rows.isLocal() else rows).write.mode("overwrite").parquet(table_path(folder, name))
     return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))
 
 
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Store several tables by name, all at once."""
+    spark = next(iter(tables.values())).sparkSession
+    side_by_side(spark, (partial(write_table, rows, folder, name) for name, rows in tables.items()))
+
+
 def in_utc(rows: DataFrame) -> DataFrame:
     """Turn instants into zoneless UTC times, so that days and hours do not depend on the session's time zone."""
     instants = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
@@ -55,6 +63,11 @@ def collect_small(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -
     return collected
 
 
+def core_count(rows: DataFrame) -> int:
+    """The number of tasks that the cluster of `rows` runs at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def task_count(rows: DataFrame) -> int:
     """The number of tasks that read `rows`."""
     return rows.rdd.getNumPartitions()

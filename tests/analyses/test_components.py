@@ -8,6 +8,8 @@ from numpy.testing import assert_allclose
 from neurotab.plans import components, live
 from tests.brute_force import FEATURES, principal_components, standardize
 
+pytestmark = pytest.mark.also_on_odd_rows
+
 
 def decompose(values):
     centered = standardize(values, 0)

@@ -2,11 +2,14 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from numpy.testing import assert_allclose
 
 from neurotab.plans import map_reports, profiles
 from tests.brute_force import two_nearest
 
+pytestmark = pytest.mark.also_on_odd_rows
+
 
 def assert_near_rank(values, estimate, quantile):
     assert np.isclose(values, estimate, rtol=1e-9).any()

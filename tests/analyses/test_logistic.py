@@ -10,12 +10,14 @@ from tests.brute_force import FEATURES, logistic_fit, logistic_output, principal
 TERMS = [*FEATURES, "intercept"]
 
 
+@pytest.mark.also_on_odd_rows
 def test_coefficients(spark, data_dir, tables):
     rows, values = tables.rows(labelled=True)
     result = logistic.logreg_fit(spark, data_dir).toPandas().set_index("term").coefficient
     assert_allclose(result[TERMS], logistic_fit(standardize(values, 0), rows.label), atol=1e-6)
 
 
+@pytest.mark.also_on_odd_rows
 def test_predictions_for_the_feed(spark, data_dir, tables):
     rows, values = tables.rows(labelled=True)
     feed = tables.read("snapshot_feed").drop_duplicates("message_id").sort_values("message_id")
@@ -27,6 +29,7 @@ def test_predictions_for_the_feed(spark, data_dir, tables):
     assert_allclose(result.predicted, np.where(np.isnan(expected), np.nan, result.probability > 0.5))
 
 
+@pytest.mark.also_on_odd_rows
 def test_models_per_tournament(spark, data_dir, tables):
     rows, values = tables.rows(labelled=True)
     result = logistic.logreg_per_tournament(spark, data_dir).toPandas().set_index(["tournament_id", "term"])
@@ -38,6 +41,7 @@ def test_models_per_tournament(spark, data_dir, tables):
         assert_allclose(fitted.coefficient, logistic_fit(tables.scale(values[own.index]), own.label), atol=1e-6)
 
 
+@pytest.mark.also_on_odd_rows
 def test_component_job(spark, data_dir, tables):
     rows, values = tables.rows(labelled=True)
     held_out = sampling.split_stratified(spark, data_dir).orderBy("snapshot_id").toPandas().split_name == "test"
@@ -53,6 +57,7 @@ def test_component_job(spark, data_dir, tables):
     assert_allclose(result.accuracy, (cells[0] + cells[3]) / cells.sum())
 
 
+@pytest.mark.also_on_odd_rows
 def test_fitting_on_training_rows_only(spark, data_dir, tables):
     rows, values = tables.rows(labelled=True)
     result = logistic.pca_logreg_train_only(spark, data_dir).orderBy("snapshot_id").toPandas()
@@ -66,6 +71,7 @@ def test_fitting_on_training_rows_only(spark, data_dir, tables):
     assert (result.predicted == (result.probability > 0.5)).all()
 
 
+@pytest.mark.also_on_odd_rows
 def test_component_sweep(spark, data_dir, tables):
     rows, values = tables.rows(labelled=True)
     variances, loadings, _ = principal_components(standardize(values, 0))
@@ -79,6 +85,7 @@ def test_component_sweep(spark, data_dir, tables):
         assert accuracy == pytest.approx(np.mean((chances > 0.5) == rows.label), abs=1e-4)
 
 
+@pytest.mark.also_on_odd_rows
 def test_many_classes(spark, data_dir, tables):
     rows, values = tables.vectors()
     centered = standardize(values[rows.label.notna()], 0)

@@ -93,6 +93,7 @@ def test_one_online_pass(spark, data_dir, tables):
     assert mean_edge(weights, 20) == pytest.approx(mean_edge(expected, 20), rel=0.2)
 
 
+@pytest.mark.also_on_odd_rows
 def test_one_mini_batch_pass(spark, data_dir, tables):
     points = tables.scale(tables.rows()[1])
     weights = weights_of(map_fits.som_minibatch_epoch(spark, data_dir))
@@ -100,6 +101,7 @@ def test_one_mini_batch_pass(spark, data_dir, tables):
     assert map_errors(points, weights, 5)[1] == pytest.approx(map_errors(points, expected, 5)[1], rel=0.15)
 
 
+@pytest.mark.also_on_odd_rows
 def test_whole_table_refit(spark, data_dir, tables):
     sigmas = [sigma for _, sigma in MINI_BATCH_RATES[:10]]
     expected = batch_map(tables.scale(tables.rows()[1]), tables.codebook("grid_20x20"), 20, sigmas)
@@ -107,6 +109,7 @@ def test_whole_table_refit(spark, data_dir, tables):
     assert_allclose(result.pivot(index="unit", columns="feature", values="weight")[FEATURES], expected, atol=1e-9)
 
 
+@pytest.mark.also_on_odd_rows
 def test_map_of_vectors(spark, data_dir, tables):
     points = standardize(tables.vectors()[1], 1)
     cells = map_fits.som_fit_embeddings(spark, data_dir).toPandas().sort_values("unit")

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from numpy.testing import assert_allclose
 
 from neurotab.plans import sampling
@@ -53,6 +54,7 @@ def test_shuffled_batches(spark, data_dir, tables):
     assert_allclose(np.corrcoef([first, second, np.arange(len(rows))]), np.eye(3), atol=0.05)
 
 
+@pytest.mark.also_on_odd_rows
 def test_standardizing_by_the_training_set(spark, data_dir, tables):
     _, values = tables.rows(labelled=True)
     result = by_id(sampling.standardize_by_train(spark, data_dir))

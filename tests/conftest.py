@@ -6,6 +6,7 @@ import pytest
 
 from neurotab.session import build_session
 from tests.brute_force import Tables
+from tests.made_up_tables import odd_rows, write_tables
 
 
 def pytest_addoption(parser):
@@ -17,6 +18,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Short jobs end before the JVM's optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -26,8 +29,15 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session")
-def data_dir(request):
+def pytest_generate_tests(metafunc):
+    if metafunc.definition.get_closest_marker("also_on_odd_rows"):
+        metafunc.parametrize("data_dir", ["given", "odd"], indirect=True, scope="module")
+
+
+@pytest.fixture(scope="module")
+def data_dir(request, small_data_dir, tmp_path_factory):
+    if getattr(request, "param", None) == "odd":
+        return write_tables(small_data_dir, tmp_path_factory.mktemp("odd"), odd_rows)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
 
 
@@ -36,7 +46,7 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def tables(data_dir):
     return Tables(data_dir)
 

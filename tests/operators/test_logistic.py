@@ -4,7 +4,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from neurotab.operators import logistic
-from neurotab.operators.logistic import classify, fit_logistic, fit_logistic_per_group
+from neurotab.operators.logistic import classify, distinct_classes, fit_logistic, fit_logistic_per_group
 from tests.brute_force import logistic_fit, logistic_output
 from tests.building import INF, matrix_table, noisy_examples
 
@@ -48,4 +48,5 @@ def test_any_number_of_named_classes(spark, n_classes):
     numbers = np.arange(90) % n_classes
     rows, columns = matrix_table(spark, noisy_examples(90)[0] + 9 * np.eye(3)[numbers], numbers)
     rows = rows.withColumn("label", F.expr("array('oak', 'elm', 'ash')[label]"))
-    assert classify(rows, rows, columns, "label").where("predicted = label").count() == 90
+    classes = distinct_classes(rows, "label")
+    assert classify(rows, rows, columns, "label", classes).where("predicted = label").count() == 90

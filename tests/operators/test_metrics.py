@@ -7,7 +7,8 @@ from tests.building import tuples
 
 
 def scored(spark, rows):
-    table = small_table(spark, rows, "model string, probability double, label int")
+    numbered = ((no, *row) for no, row in enumerate(rows))
+    table = small_table(spark, numbered, "id long, model string, probability double, label int")
     return table.selectExpr("*", "int(probability > 0.5) AS predicted")
 
 
@@ -36,7 +37,8 @@ def test_auc_equals_the_count_over_all_pairs(spark, unmerged_partitions):
     chances = np.r_[generator.random(300), [0.5] * 200, generator.random(50) * 1e-200, generator.integers(2, size=50)]
     labels = (generator.random(600) < 0.2 + 0.6 * chances).astype(int)
     rows = [row for p, y in zip(chances, labels, strict=True) for row in (("a", p, y), ("b", 1 - p, y))]
-    result = tuples(roc_auc(scored(spark, [*rows, ("one_label", 0.3, 1)]), "model", ["a", "b", "one_label", "unused"]))
+    table = scored(spark, [*rows, ("one_label", 0.3, 1)])
+    result = tuples(roc_auc(table, "id", "model", ["a", "b", "one_label", "unused"]))
 
     def over_pairs(own):
         return pytest.approx(np.mean(np.sign(own[labels == 1, None] - own[labels == 0]) + 1) / 2, rel=1e-12)

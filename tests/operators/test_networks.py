@@ -88,7 +88,7 @@ def test_a_single_shard_follows_the_sequential_rule(spark, monkeypatch):
 def test_results_owe_nothing_to_partitions_cores_or_other_networks(spark, monkeypatch):
     rule = replace(SMALL, dropout=0.25)
     alone = final(train(spark, {"net": rule}, partitions=1))
-    monkeypatch.setattr(blocks, "_cores", lambda rows: 1)
+    monkeypatch.setattr(blocks, "core_count", lambda rows: 1)
     other = NetworkSettings(hidden_sizes=(), batch_size=7, epochs=2)
     assert_allclose(final(train(spark, {"other": other, "net": rule}, partitions=5)), alone, atol=1e-7)
     assert not np.allclose(final(train(spark, {"net": rule}, seed=1)), alone)

@@ -10,9 +10,9 @@ import pytest
 from neurotab.plans import defining_sql, live
 from neurotab.streaming.sinks import Output
 from tests.comparing import assert_same_rows, run_sql
+from tests.made_up_tables import MODELS
 
 STREAMED = ("snapshot_feed", "round_results", "snapshot_files")
-MODELS = ("feature_scales", "network_configs", "network_weights", "som_codebooks")
 INSTALMENTS = 3
 
 
