@@ -5,8 +5,9 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-# A multiple of every common BLAS tile width, and small enough for the processor's cache.
-TILE_ROWS = 768
+# A multiple of every common BLAS tile width, and a tile that is small enough for the processor's cache.
+TILE_UNIT = 96
+TILE_ROWS = 8 * TILE_UNIT
 
 
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -32,16 +33,16 @@ def complete_matrix(vectors: pa.ListArray, width: int) -> tuple[np.ndarray, np.n
     return matrix, incomplete
 
 
-def by_tile(compute: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray) -> np.ndarray:
-    """Apply `compute` to transposed, equally sized tiles of `matrix`, and return one result row per input row.
+def by_tile(compute: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray, size: int = TILE_ROWS) -> np.ndarray:
+    """Apply `compute` to transposed tiles of `size` rows of `matrix`, and return one result row per input row.
 
     BLAS rounds the ragged edge of a matrix differently from its body. Full tiles have no such edge, so equal rows
     get equal results wherever they lie in a batch.
     """
     count = len(matrix)
-    padded = np.zeros((matrix.shape[1], (count // TILE_ROWS + 1) * TILE_ROWS))
+    padded = np.zeros((matrix.shape[1], (count // size + 1) * size), matrix.dtype)
     padded[:, :count] = matrix.T
-    tiles = [compute(padded[:, start : start + TILE_ROWS]) for start in range(0, padded.shape[1], TILE_ROWS)]
+    tiles = [compute(padded[:, start : start + size]) for start in range(0, padded.shape[1], size)]
     return np.hstack(tiles).T[:count]
 
 

@@ -24,7 +24,7 @@ BLOCK_SCHEMA = "part long, values binary"
 MIN_TASK_VALUES = 1 << 17
 MAX_TASK_VALUES = 1 << 27
 MIN_SHARDS = 4
-MAX_SHARD_ROWS = 1 << 16
+MAX_SHARD_ROWS = 1 << 15
 MAX_SHARD_VALUES = 1 << 20
 
 

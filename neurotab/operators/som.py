@@ -4,7 +4,6 @@ A map is a full, non-wrapping grid of units, each with a weight vector; unit = g
 travels to the tasks, so the search is a narrow step that needs neither a join nor a shuffle.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,11 +14,10 @@ from pyspark.sql import functions as F
 
 from neurotab.functions.arrays import complete_matrix, squared_lengths, to_lists
 from neurotab.functions.draws import DEFAULT_SEED, uniform
+from neurotab.functions.nearest import nearest_units, nearly_nearest_units
 from neurotab.sources.tables import collect_small, small_table
 
 MAX_UNITS = 250_000
-# Rows times units per matrix product, so that the scores stay in the processor's cache.
-SCORES_PER_CHUNK = 100_000
 
 
 @dataclass(frozen=True)
@@ -89,49 +87,6 @@ def random_codebooks(
     return collect_codebooks(random_units(small_table(spark, shapes, schema), seed))
 
 
-def nearest_units(points: np.ndarray, weights: np.ndarray, count: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """The points' `count` nearest units, ties to the lowest, and their squared distances: a row for each rank.
-
-    A single-precision matrix product ranks the units quickly. Wherever its rounding could matter, the contending units
-    are ranked again by directly summed distances, so the answer is exact and equal units tie.
-    """
-    single, step = np.finfo(np.float32), max(16, SCORES_PER_CHUNK // len(weights))
-    units, scores = np.empty((count + 1, len(points)), np.intp), np.empty((count + 1, len(points)), np.float32)
-    with np.errstate(over="ignore", invalid="ignore"):
-        basis = np.vstack([-2 * weights.T, squared_lengths(weights)]).astype(np.float32, order="C")
-        lifted = np.ones((len(points), len(basis)), np.float32)
-        lifted[:, :-1] = points
-        for start in range(0, len(points), step):
-            chunk = slice(start, start + step)
-            units[:, chunk], scores[:, chunk] = _lowest(lifted[chunk] @ basis, count + 1)
-        units = units[:count]
-        squares = squared_lengths(points - weights.take(units, axis=0))
-
-        # Twice the largest rounding error in the score of any unit that is as near as those found.
-        magnitude = (2 * np.sqrt(squared_lengths(points)) + np.sqrt(squares.max(axis=0))) ** 2
-        rounding = np.where(magnitude < single.max, (len(basis) + 3) * single.eps * magnitude + single.tiny, np.inf)
-        unsure = np.flatnonzero(~(np.diff(scores, axis=0).min(axis=0) > rounding))
-        for start in range(0, len(unsure), step):
-            chunk = unsure[start : start + step]
-            beaten = lifted[chunk] @ basis > (scores[count - 1, chunk] + rounding[chunk])[:, None]
-            row, unit = np.divmod(np.flatnonzero(~beaten), len(weights))
-            exact = np.full(beaten.shape, np.inf)
-            exact[row, unit] = squared_lengths(points[chunk[row]] - weights[unit])
-            units[:, chunk], squares[:, chunk] = _lowest(exact, count)
-    return units, squares
-
-
-def _lowest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and values of each row's lowest scores, which are overwritten on the way."""
-    flat, row_starts = scores.reshape(-1), np.arange(0, scores.size, scores.shape[1])
-    places, values = np.empty((count, len(scores)), np.intp), np.empty((count, len(scores)), scores.dtype)
-    for rank in range(count):
-        found = flat.reshape(scores.shape).argmin(axis=1, out=places[rank]) + row_starts
-        values[rank] = flat[found]
-        flat[found] = np.inf
-    return places, values
-
-
 def assign(rows: DataFrame, codebook: Codebook, inputs: Column) -> DataFrame:
     """Add the nearest `unit`, its `grid_x` and `grid_y`, and the Euclidean `distance`; null for a non-finite input."""
 
@@ -163,30 +118,12 @@ def assign_two(rows: DataFrame, codebook: Codebook, inputs: Column) -> DataFrame
 
 
 def assign_nearly(rows: DataFrame, codebook: Codebook, inputs: Column, slack: float = 1.1) -> DataFrame:
-    """Add a `unit` and its true `distance`, which is at most `slack` times the distance to the nearest unit.
-
-    A row goes to the nearest of about sqrt(units) pivots and is compared only with the units around that pivot. Where
-    the triangle inequality cannot rule out a much nearer unit elsewhere, the row gets the full search.
-    """
-    weights = codebook.weights
-    pivots = weights[np.linspace(0, len(weights) - 1, 2 * math.isqrt(len(weights)), dtype=int)]
-    spans = np.sqrt([squared_lengths(weights - pivot) for pivot in pivots])
-    by_span = np.argsort(spans, axis=1, kind="stable")
-    shortlists = np.sort(by_span[:, : 3 * len(pivots)], axis=1)
-    reach = np.take_along_axis(spans, by_span[:, 3 * len(pivots) :], axis=1).min(axis=1, initial=np.inf)
+    """Add a `unit` and its true `distance`, which is at most `slack` times the distance to the nearest unit."""
 
     @F.arrow_udf("unit int, distance double")
     def nearly_nearest_unit(vectors: pa.Array) -> pa.Array:
         points, incomplete = complete_matrix(vectors, codebook.weights.shape[1])
-        (home,), (to_home,) = nearest_units(points, pivots)
-        units, squares = np.empty((1, len(points)), np.intp), np.empty((1, len(points)))
-        for pivot in np.unique(home):
-            members = np.flatnonzero(home == pivot)
-            found, squares[:, members] = nearest_units(points[members], weights[shortlists[pivot]])
-            units[:, members] = shortlists[pivot][found]
-        unproven = np.sqrt(squares[0]) > slack * (reach[home] - np.sqrt(to_home))
-        units[:, unproven], squares[:, unproven] = nearest_units(points[unproven], weights)
-        return _matches(units, squares, incomplete, [""])
+        return _matches(*nearly_nearest_units(points, codebook.weights, slack), incomplete, [""])
 
     return rows.withColumn("_match", nearly_nearest_unit(inputs)).select("*", "_match.*").drop("_match")
 

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from neurotab.functions.arrays import squared_lengths
 from neurotab.functions.columns import named
 from neurotab.functions.draws import DEFAULT_SEED, draw
+from neurotab.functions.nearest import nearest_units
 from neurotab.operators.blocks import Blocks, packed
 from neurotab.operators.folding import add, fold_columns
-from neurotab.operators.som import Codebook, nearest_units
+from neurotab.operators.som import Codebook
 from neurotab.sources.progress import ProgressLog
 
 # Keeps the Gaussian defined when the radius has shrunk to nothing.

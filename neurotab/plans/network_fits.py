@@ -2,17 +2,22 @@
 
 from functools import partial
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from neurotab.jobs import networks
 from neurotab.jobs.networks import DEFAULT_NETWORK
+from neurotab.ml import ExactSplitter, NetworkClassifier, PrincipalComponents
 from neurotab.operators.network import predict
 from neurotab.operators.network_training import train_full_batch, train_networks
 from neurotab.operators.scaling import fit_scaler
 from neurotab.operators.splits import SPLIT, split_exact
 from neurotab.plans.inputs import stored_examples
 from neurotab.session import run_folder
-from neurotab.snapshots import ROW_ID, labelled, measures, read_archive
+from neurotab.snapshots import FEATURES, ROW_ID, labelled, measures, read_archive
 from neurotab.sources.models import load_networks, load_scaler, load_settings, network_table
 
 
@@ -76,6 +81,21 @@ def mlp_fit_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(ROW_ID, "label", SPLIT, "probability", "predicted")
 
 
+def pca_mlp_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's prediction from a network on the leading components, fitted, saved and loaded as one MLlib model."""
+    rows = ExactSplitter(idCol=ROW_ID).transform(labelled(read_archive(spark, data_dir)))
+    stages = [
+        VectorAssembler(inputCols=list(FEATURES), outputCol="measures"),
+        PrincipalComponents(inputCol="measures", outputCol="features"),
+        NetworkClassifier(idCol=ROW_ID),
+    ]
+    folder = run_folder(spark, "reduced-network")
+    Pipeline(stages=stages).fit(rows).save(folder)
+    probability, predicted = vector_to_array("probability")[1], F.col("prediction").cast("int")
+    scored = PipelineModel.load(folder).transform(rows)
+    return scored.select(ROW_ID, "label", SPLIT, probability.alias("probability"), predicted.alias("predicted"))
+
+
 def mlp_finetune_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parameter of two stored networks after whole-table updates, made in two sittings.
 

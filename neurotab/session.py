@@ -26,6 +26,11 @@ def build_session(name: str = "neurotab", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach and that outlives any of them.
 
@@ -33,7 +38,7 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         shared = _local_scratch().name
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

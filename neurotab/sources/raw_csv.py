@@ -18,11 +18,13 @@ from neurotab.functions.columns import text_array, with_computed
 from neurotab.functions.csv_text import split_fields
 from neurotab.session import materialize
 from neurotab.sources import folders
-from neurotab.sources.tables import core_count, small_table, task_count
+from neurotab.sources.tables import broadcast_if_small, core_count, small_table, task_count
 
 LARGE_FILE_BYTES = 8 << 20
 PIECE_LINES = 1024
-TASK_TEXT_BYTES = 128 << 20
+TASK_TEXT_BYTES = 32 << 20
+MAX_BROADCAST_SPLITS = 2_000_000
+MAX_BROADCAST_HEADERS = 10_000
 
 
 def delivered_lines(deliveries: DataFrame, wanted: Sequence[str], large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
@@ -56,13 +58,16 @@ def folder_lines(
         f"coalesce(sum(length) FILTER (WHERE length <= {large_bytes}), 0)", f"count_if(length > {large_bytes})"
     ).first()
 
-    # Left alone, Spark gives a task a few dozen files however tiny they are, and the output gets as many tiny parts.
-    tasks = cores * (small_bytes // (cores * TASK_TEXT_BYTES) + 1)
-    small = files.where(~large).select(file_name, F.col("content").cast("string").alias("csv_text")).coalesce(tasks)
+    small = files.where(~large).select(file_name, F.col("content").cast("string").alias("csv_text"))
     # Spark lists files of no bytes but never reads them.
     listed = small_table(spark, zip(folders.input_files(files)), "path string").select(_file_name(F.col("path")))
     empty = listed.join(sizes, "file_name", "anti").withColumn("csv_text", F.lit(""))
-    lines = _numbered(_pieces(small.union(empty)), wanted)
+    pieces = _pieces(small.union(empty))
+    # A task reads a few dozen files however tiny they are. Unless they are gathered, the output gets as many parts.
+    tasks = cores * (small_bytes // (cores * TASK_TEXT_BYTES) + 1)
+    if task_count(small) > 2 * tasks:
+        pieces = pieces.repartition(tasks, "file_name", "first_line_no")
+    lines = _numbered(pieces, wanted)
     if not n_large:
         return lines
     splits = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(large)
@@ -100,29 +105,36 @@ def _numbered(pieces: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
 
 def _numbered_across_splits(text: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """Number lines within each file split, then shift them by the line counts of the file's earlier splits."""
+    """Number lines within each file split, then shift them by the line counts of the file's earlier splits.
+
+    The lines are stored first, because a second scan might cut the files elsewhere. They are not shuffled: they look
+    up their split's shift, and then their header among the few distinct ones.
+    """
     lines = text.select(
         _file_name(F.col("_metadata.file_path")),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    lines = materialize(lines, "large-csv-lines")
-    splits = lines.groupBy("file_name", "split_start").agg(
-        F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"), F.min_by("line", "serial").alias("opening")
+        F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
     )
+    lines, split = materialize(lines, "large-csv-lines"), ["file_name", "split_start"]
+    openings = lines.where("split_start = 0")
+    first_lines = openings.join(openings.groupBy("file_name").agg(F.min("serial").alias("serial")), "serial", "semi")
+    headers = first_lines.selectExpr("file_name", "line AS header", "unhex(md5(line)) AS layout")
+    headers = materialize(headers, "large-csv-headers")
     so_far = Window.partitionBy("file_name").orderBy("split_start")
-    splits = splits.select(
-        "file_name",
-        "split_start",
-        (F.sum("n_lines").over(so_far) - F.col("last_serial")).alias("shift"),
-        F.first("opening").over(so_far).alias("header"),
+    splits = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
+        .select(*split, (F.sum("n_lines").over(so_far) - F.col("last_serial")).alias("shift"))
+        .join(headers.drop("header"), "file_name")
     )
+    layouts = _with_layout(headers.drop("file_name").distinct(), wanted)
     return (
-        lines.join(_with_layout(splits, wanted), ["file_name", "split_start"])
+        lines.join(broadcast_if_small(materialize(splits, "large-csv-splits"), MAX_BROADCAST_SPLITS), split)
+        .join(broadcast_if_small(layouts, MAX_BROADCAST_HEADERS), "layout")
         .withColumn("line_no", F.expr("serial + shift"))
         .where("line_no = 1 OR line != ''")
-        .drop("split_start", "serial", "shift")
+        .drop("split_start", "serial", "shift", "layout")
     )
 
 

@@ -63,6 +63,11 @@ def collect_small(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -
     return collected
 
 
+def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Mark the lookup side of a join: broadcast if it has at most `most_rows` rows, and else joined by sorting."""
+    return F.broadcast(rows) if rows.count() <= most_rows else rows.hint("merge")
+
+
 def core_count(rows: DataFrame) -> int:
     """The number of tasks that the cluster of `rows` runs at once."""
     return rows.sparkSession.sparkContext.defaultParallelism

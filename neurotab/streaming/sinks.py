@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from neurotab.session import cached
+from neurotab.session import cached, is_local
 from neurotab.sources.tables import small_table
 from neurotab.sources.upsert import UpsertTable
 
@@ -18,6 +18,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A checkpoint fixes the number of state partitions for good, and a cluster may still be growing at the first start.
+MIN_CLUSTER_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,8 @@ def for_each_batch(
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output: Output) -> StreamingQuery:
     """Start a stream with defaults for the state settings that the session leaves open. The session keeps its own."""
-    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    partitions = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else MIN_CLUSTER_PARTITIONS)
+    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     trigger = {"processingTime": output.interval} if output.interval else {"availableNow": True}
     try:

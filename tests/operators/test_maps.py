@@ -8,8 +8,9 @@ from hypothesis.extra.numpy import arrays
 from numpy.testing import assert_allclose, assert_array_equal
 
 from neurotab.functions.columns import vector
+from neurotab.functions.nearest import nearest_units, nearly_nearest_units
 from neurotab.operators import som_maps
-from neurotab.operators.som import Codebook, assign, assign_nearly, assign_two, nearest_units, random_codebooks
+from neurotab.operators.som import Codebook, assign, assign_nearly, assign_two, random_codebooks
 from neurotab.operators.som_training import MINI_BATCH, MapSchedule, map_errors, train_maps, train_one_epoch
 from tests import brute_force
 from tests.building import NAN, matrix_table, noisy_examples, tuples
@@ -44,6 +45,7 @@ def test_the_search_is_exact_with_ties_and_at_any_scale(points, weights, scale,
     units, squares = nearest_units(points, weights, 2)
     assert_array_equal(units, [best, second])
     assert_allclose(np.sqrt(squares[0]), distances)
+    assert (np.sqrt(nearly_nearest_units(points, weights, slack=1.1)[1][0]) <= 1.1 * distances).all()
 
 
 def test_ties_go_to_the_lowest_unit_and_diagonals_are_not_adjacent(spark):

@@ -80,7 +80,10 @@ def test_a_large_delivery_is_parsed_by_several_tasks(spark, monkeypatch):
     assert len({row.task for row in lines if row.file_id == 0}) > 1
 
 
-def test_files_read_in_splits_equal_files_read_whole(spark, tmp_path):
+@pytest.mark.parametrize("most_broadcast", [0, 1000])
+def test_files_read_in_splits_equal_files_read_whole(spark, tmp_path, monkeypatch, most_broadcast):
+    monkeypatch.setattr(raw_csv, "MAX_BROADCAST_SPLITS", most_broadcast)
+    monkeypatch.setattr(raw_csv, "MAX_BROADCAST_HEADERS", most_broadcast)
     (tmp_path / "long one+%.csv").write_bytes(b"a,b\r\n" + b"".join(b"%d,x\r\n\r\n" % no for no in range(300)))
     (tmp_path / "short.csv").write_text("b\n1")
     (tmp_path / "empty.csv").touch()
