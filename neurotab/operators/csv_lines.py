@@ -1,21 +1,19 @@
 """Typing, validation and type inference for the numbered lines that `sources.raw_csv` reads."""
 
 from collections.abc import Mapping
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neurotab.functions.columns import finite_sql, text_array, with_computed
+from neurotab.functions.columns import finite_sql, named, quoted, with_computed
 from neurotab.functions.csv_text import boolean_sql, decimal_sql, has_open_quote, split_fields
 
-# SQL that turns an array of fields into an array of each type.
-_PARSERS = {
-    "double": lambda fields: (
-        f"transform(transform({fields}, f -> {decimal_sql('f')}), v -> IF({finite_sql('v')}, v, NULL))"
-    ),
-    "boolean": lambda fields: f"transform({fields}, f -> {boolean_sql('f')})",
-    "string": lambda fields: fields,
-}
+# SQL for the value of a field under each type.
+_PARSERS = {"double": decimal_sql, "boolean": boolean_sql, "string": lambda field: field}
+# Parsing more columns in one step makes its generated method too long for the JVM to compile.
+COLUMNS_PER_STEP = 10
+SHORT_FIELD_BYTES = 5
 
 # One bit for each kind of field, and the type of a column by the kinds seen in it; any other mix is text.
 _BOOLEAN, _INTEGER, _DECIMAL, _TEXT = 1, 2, 4, 8
@@ -36,19 +34,22 @@ def with_values(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     `types` maps the columns that the lines were read for, in that order, to `double`, `boolean` or `string`. A value
     is null if its field is empty, absent or not of the type. Nothing is trimmed.
     """
-    # Loops over arrays keep the generated code short enough for the JVM to compile, however many columns there are.
-    texts = with_computed(with_fields(lines), {"texts": F.expr("transform(places, at -> nullif(get(fields, at), ''))")})
-    parsed, columns, faults = {}, {}, []
-    for kind, parse in _PARSERS.items():
-        names = [name for name in types if types[name] == kind]
-        if not names:
-            continue
-        places = f"array({', '.join(str(list(types).index(name)) for name in names)})"
-        parsed[f"{kind}s"] = F.expr(parse(f"transform({places}, at -> texts[at])"))
-        columns |= {name: F.expr(f"get({kind}s, {no})") for no, name in enumerate(names)}
-        faults.append(F.expr(f"filter({places}, (at, no) -> {kind}s[no] IS NULL AND texts[at] IS NOT NULL)"))
-    unreadable = text_array(types)[F.array_min(F.concat(*faults))]
-    return with_computed(texts, parsed).withColumns(columns | {"unreadable": unreadable}).drop("texts", *parsed)
+    rows = with_fields(lines).withColumn("unreadable", F.lit(None).cast("string"))
+    for step in batched(enumerate(types), COLUMNS_PER_STEP):
+        texts = {name: F.expr(f"nullif(get(fields, get(places, {no})), '')") for no, name in step}
+        rows = _parsed(with_computed(rows, texts), {name: types[name] for name in texts})
+    return rows
+
+
+def _parsed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Replace text columns by their values, and note the first invalid one in `unreadable` if that is still null."""
+    raw, values, faults = {}, {}, []
+    for name, kind in types.items():
+        held = f"_parsed_{len(raw)}"
+        raw[held] = F.expr(_PARSERS[kind](quoted(name)))
+        values[name] = F.expr(f"IF({finite_sql(held)}, {held}, NULL)" if kind == "double" else held)
+        faults.append(F.when(named(name).isNotNull() & values[name].isNull(), name))
+    return with_computed(rows, raw).withColumns(values | {"unreadable": F.coalesce("unreadable", *faults)}).drop(*raw)
 
 
 def repeats_header() -> Column:
@@ -67,21 +68,26 @@ def infer_types(lines: DataFrame) -> DataFrame:
     cells = usable.selectExpr("line_no", "names", "posexplode(fields) AS (place, field)").selectExpr(
         "names[place] AS column_name", "line_no = 1 AS in_header", "IF(line_no = 1, NULL, field) AS field"
     )
-    kind = rf"""CASE WHEN field IS NULL OR field = '' THEN 0
-        WHEN field RLIKE r'\A[+-]?[0-9]++\z' AND try_cast(field AS bigint) IS NOT NULL THEN {_INTEGER}
-        WHEN {finite_sql(decimal_sql("field"))} THEN {_DECIMAL}
-        WHEN {boolean_sql("field")} IS NOT NULL THEN {_BOOLEAN}
-        ELSE {_TEXT} END"""
-    by_kinds = " ".join(f"WHEN {kinds} THEN '{name}'" for kinds, name in _TYPES.items())
-    return (
+    # Short fields repeat, so they are counted first and examined once. Longer ones are examined and then counted.
+    short = f"octet_length(field) <= {SHORT_FIELD_BYTES}"
+    counted = (
         cells.where("column_name IS NOT NULL")
-        .groupBy("column_name")
-        .agg(
-            F.expr("count_if(in_header) AS n_files"),
-            F.expr("count_if(field != '') AS n_values"),
-            F.expr("count_if(field = '') AS n_missing"),
-            F.expr(f"bit_or({kind}) AS kinds"),
-        )
-        .withColumn("inferred_type", F.expr(f"CASE kinds {by_kinds} ELSE 'string' END"))
-        .drop("kinds")
+        .withColumn("kind", F.expr(f"IF({short}, 0, {_kind_sql('field')})"))
+        .groupBy("column_name", "in_header", "kind", F.expr(f"IF({short}, field, NULL) AS short_field"))
+        .count()
     )
+    by_kinds = " ".join(f"WHEN {kinds} THEN '{name}'" for kinds, name in _TYPES.items())
+    return counted.groupBy("column_name").agg(
+        F.expr("sum(IF(in_header, count, 0)) AS n_files"),
+        F.expr("sum(IF(kind > 0 OR short_field != '', count, 0)) AS n_values"),
+        F.expr("sum(IF(short_field = '', count, 0)) AS n_missing"),
+        F.expr(f"CASE bit_or(kind | {_kind_sql('short_field')}) {by_kinds} ELSE 'string' END AS inferred_type"),
+    )
+
+
+def _kind_sql(field: str) -> str:
+    return rf"""CASE WHEN {field} IS NULL OR {field} = '' THEN 0
+        WHEN {field} RLIKE r'\A[+-]?[0-9]++\z' AND try_cast({field} AS bigint) IS NOT NULL THEN {_INTEGER}
+        WHEN {finite_sql(decimal_sql(field))} THEN {_DECIMAL}
+        WHEN {boolean_sql(field)} IS NOT NULL THEN {_BOOLEAN}
+        ELSE {_TEXT} END"""
