@@ -61,21 +61,22 @@ def _apply_deliveries(spark: SparkSession, options: argparse.Namespace) -> DataF
 
 def _train_network(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Split, scale, train and test a neural classifier."""
-    settings = _from_options(NetworkSettings, options)
-    history = networks.train_and_test(_examples(spark, options), options.output, settings, options.name, options.seed)
-    return history.orderBy("epoch")
+    choices = _from_options(NetworkSettings, options), options.name, options.seed, options.shares
+    return networks.train_and_test(_examples(spark, options), options.output, *choices).orderBy("epoch")
 
 
 def _compare_networks(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train several network settings on one split and rank them."""
     settings = load_settings(spark, options.settings, options.networks, "true" if options.networks else "compared")
-    return networks.compare(_examples(spark, options), options.output, settings, options.seed).orderBy("accuracy_rank")
+    summary = networks.compare(_examples(spark, options), options.output, settings, options.seed, options.shares)
+    return summary.orderBy("accuracy_rank")
 
 
 def _retrain_best(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train the settings without momentum, and the best of them again with it."""
     settings = load_settings(spark, options.settings, options.networks, "momentum = 0")
-    return networks.retrain_best(_examples(spark, options), options.output, settings, options.momentum, options.seed)
+    choices = settings, options.momentum, options.seed, options.shares
+    return networks.retrain_best(_examples(spark, options), options.output, *choices)
 
 
 def _components(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -167,11 +168,13 @@ def _parser() -> argparse.ArgumentParser:
     command("load-typed", _load_typed, tables)
     command("apply-deliveries", _apply_deliveries, tables).add_argument("--loads", type=int, default=1)
 
-    sub = model_command("train-network", _train_network)
-    sub.add_argument("--name", default=networks.DEFAULT_NETWORK, help="the name to store the network under")
-    _add_fields(sub, NetworkSettings())
+    training = model_command("train-network", _train_network)
+    training.add_argument("--name", default=networks.DEFAULT_NETWORK, help="the name to store the network under")
+    _add_fields(training, NetworkSettings())
     comparing = model_command("compare-networks", _compare_networks)
     retraining = model_command("retrain-best", _retrain_best)
+    for sub in (training, comparing, retraining):
+        sub.add_argument("--shares", type=float, nargs=2, default=networks.SHARES, metavar=("TRAIN", "VALIDATION"))
     for sub in (comparing, retraining):
         sub.add_argument("--settings", required=True, help="the folder of the table network_configs")
         sub.add_argument("--networks", nargs="+", help="the names of the settings to train")

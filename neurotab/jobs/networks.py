@@ -1,4 +1,4 @@
-"""The neural classifier jobs. Each splits 80/10/10, scales by the training rows, and resumes if it is started again.
+"""The neural classifier jobs. Each splits the rows, scales by the training set, and resumes if it is started again.
 
 The output folder gets `feature_scales` and `network_weights`, ready for scoring, besides each job's own reports.
 """
@@ -7,7 +7,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurotab.functions.columns import vector
@@ -23,6 +23,8 @@ from neurotab.sources.tables import small_table, write_table
 
 DEFAULT_NETWORK = "h64_momentum"
 RETRAINED = "retrained"
+# The shares of training and validation rows; the rest are for testing.
+SHARES = (0.8, 0.1)
 
 
 def train_and_test(
@@ -31,12 +33,13 @@ def train_and_test(
     settings: NetworkSettings = NetworkSettings(),
     name: str = DEFAULT_NETWORK,
     seed: int = DEFAULT_SEED,
+    shares: tuple[float, float] = SHARES,
 ) -> DataFrame:
     """Train one network, storing its state after every epoch.
 
     Returns the table `loss_history`: both losses per epoch, with the sizes of the sets and the final test accuracy.
     """
-    study = _Study.prepare(examples, output_dir, seed)
+    study = _Study.prepare(examples, output_dir, seed, shares)
     histories = study.train({name: settings}, "progress", updates_per_pass=1)
     store_networks(study.spark, output_dir, _final(histories))
     sizes = study.split.sizes
@@ -53,10 +56,14 @@ def train_and_test(
 
 
 def compare(
-    examples: Examples, output_dir: str, settings: Mapping[str, NetworkSettings], seed: int = DEFAULT_SEED
+    examples: Examples,
+    output_dir: str,
+    settings: Mapping[str, NetworkSettings],
+    seed: int = DEFAULT_SEED,
+    shares: tuple[float, float] = SHARES,
 ) -> DataFrame:
     """Train a network per setting on one split. Writes their `loss_history` and returns the ranked `summary`."""
-    study = _Study.prepare(examples, output_dir, seed)
+    study = _Study.prepare(examples, output_dir, seed, shares)
     histories = study.train(settings, "progress")
     networks = _final(histories)
     store_networks(study.spark, output_dir, networks)
@@ -76,6 +83,7 @@ def retrain_best(
     settings: Mapping[str, NetworkSettings],
     momentum: float = 0.9,
     seed: int = DEFAULT_SEED,
+    shares: tuple[float, float] = SHARES,
 ) -> DataFrame:
     """Train the candidates, then train the best once more from the same starting weights with `momentum`.
 
@@ -84,7 +92,7 @@ def retrain_best(
     """
     if not settings:
         raise ValueError("There are no settings to choose from.")
-    study = _Study.prepare(examples, output_dir, seed)
+    study = _Study.prepare(examples, output_dir, seed, shares)
     networks = _final(study.train(settings, "progress"))
     val_losses = study.validate(networks)
     best = min(settings, key=lambda name: (math.inf if val_losses[name] is None else val_losses[name], name))
@@ -116,13 +124,13 @@ class _Study:
     seed: int
 
     @classmethod
-    def prepare(cls, examples: Examples, output_dir: str, seed: int) -> "_Study":
-        split = split_exact(examples.labelled(), examples.row_id, seed=seed)
+    def prepare(cls, examples: Examples, output_dir: str, seed: int, shares: tuple[float, float]) -> "_Study":
+        split = split_exact(examples.labelled(), examples.row_id, *shares, seed)
         scaler = stored_scaler(split.part("train"), examples.features, output_dir)
         return cls(replace(split, rows=scaler.apply(split.rows)), examples.row_id, examples.features, output_dir, seed)
 
     @property
-    def spark(self):
+    def spark(self) -> SparkSession:
         return self.split.rows.sparkSession
 
     def train(

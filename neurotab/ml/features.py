@@ -67,6 +67,8 @@ class PrincipalComponents(Stage, Estimator, HasInputCol, HasOutputCol):
 
     def _fit(self, dataset: DataFrame) -> PrincipalComponentsModel:
         components = fit_components(*with_elements(training_rows(dataset), self.getInputCol()))
+        if not components.variances.size:
+            raise ValueError("The rows have no variance, and so no components.")
         count = self.value("k") if self.isSet("k") else components.needed_for(self.value("varianceShare"))
         model = PrincipalComponentsModel(
             centers=components.scaler.centers,

@@ -30,7 +30,10 @@ MAX_SHARD_VALUES = 1 << 20
 
 @dataclass(frozen=True)
 class Blocks:
-    """Cached matrices, each belonging to one of `n_parts` parts of the table. `checksum` ignores the row order."""
+    """Cached matrices, each belonging to one of `n_parts` parts of the table.
+
+    `checksum` ignores the row order, and `zeros_and_ones` counts those two values in the last column.
+    """
 
     table: DataFrame
     width: int
@@ -39,7 +42,12 @@ class Blocks:
     n_parts: int
     n_rows: int = 0
     checksum: int = 0
-    column_sums: tuple[float, ...] = ()
+    zeros_and_ones: tuple[int, int] = (0, 0)
+
+    def require_binary_label(self) -> None:
+        """Stop unless the last column holds nothing but 0 and 1."""
+        if others := self.n_rows - sum(self.zeros_and_ones):
+            raise ValueError(f"{others} rows have a label that is neither 0 nor 1.")
 
     def total(self, summarize: Callable[[np.ndarray], Any], parts: Iterable[int] | None = None) -> Any:
         """The sum of `summarize` over all matrices, or over those of some `parts`; None without rows."""
@@ -124,12 +132,12 @@ def _counted(blocks: Blocks, columns: Sequence[str]) -> Blocks:
     """Fill the cache, and on the way count and check the rows."""
 
     def census(matrix: np.ndarray) -> tuple:
-        finite = np.isfinite(matrix).all(axis=1)
+        incomplete = int(np.sum(~np.isfinite(matrix).all(axis=1)))
         bits = matrix.view(f"u{matrix.itemsize}").astype(np.uint64)
         mixed = (bits ^ (bits >> np.uint64(29))) @ np.arange(1, 2 * matrix.shape[1], 2, dtype=np.uint64)
-        return len(matrix), int(np.sum(~finite)), int(mixed @ mixed), matrix.sum(axis=0, where=finite[:, None])
+        return len(matrix), incomplete, int(mixed @ mixed), [int(np.sum(matrix[:, -1] == label)) for label in (0, 1)]
 
-    n_rows, n_incomplete, checksum, sums = blocks.total(census) or (0, 0, 0, np.zeros(blocks.width))
+    n_rows, n_incomplete, checksum, zeros_and_ones = blocks.total(census) or (0, 0, 0, (0, 0))
     if n_incomplete:
         raise ValueError(f"{n_incomplete} rows hold a null, NaN or infinite value in {list(columns)}.")
-    return replace(blocks, n_rows=n_rows, checksum=checksum % 2**64, column_sums=tuple(sums.tolist()))
+    return replace(blocks, n_rows=n_rows, checksum=checksum % 2**64, zeros_and_ones=tuple(zeros_and_ones))

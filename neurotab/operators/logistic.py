@@ -97,7 +97,8 @@ def fit_logistic_subsets(rows: DataFrame, subsets: Sequence[Sequence[str]], labe
         return {no: _terms(matrix[:, places[no]], matrix[:, -1], point) for no, point in points.items()}
 
     with packed(rows, [*columns, label], spread=False) as blocks:
-        if not 0 < blocks.column_sums[-1] < blocks.n_rows:
+        blocks.require_binary_label()
+        if not all(blocks.zeros_and_ones):
             return []
         fitted = _minimize(lambda points: blocks.total(partial(terms, points)), dict(enumerate(map(len, subsets))))
     return [LogisticModel(tuple(subset), tuple(fitted[no].tolist())) for no, subset in enumerate(subsets)]
@@ -184,6 +185,8 @@ def _fit_small_groups(rows: DataFrame, schema: StructType) -> DataFrame:
         if not np.isfinite(matrix).all():
             raise ValueError("Some rows hold a null, NaN or infinite value.")
         inputs, labels = matrix[:, :-1], matrix[:, -1]
+        if not np.isin(labels, (0, 1)).all():
+            raise ValueError("Some rows have a label that is neither 0 nor 1.")
         coefficients = None
         if labels.min() < labels.max():
             coefficients = _minimize(lambda points: {0: _terms(inputs, labels, points[0])}, {0: inputs.shape[1]})[0]
@@ -203,6 +206,7 @@ def _fit_large_groups(rows: DataFrame, large: DataFrame, inputs: Sequence[str],
     for wave in batched(large.toLocalIterator(), GROUPS_PER_WAVE):
         numbers = small_table(spark, ((group.key, no) for no, group in enumerate(wave)), numbering)
         with packed(rows.join(F.broadcast(numbers), "key"), ["model", *inputs, "label"], spread=False) as blocks:
+            blocks.require_binary_label()
             widths = dict.fromkeys(range(len(wave)), len(inputs))
             fitted = _minimize(lambda points: blocks.total(partial(_terms_by_model, points)), widths)
         models = ((group.key, group.n_rows, fitted[no].tolist()) for no, group in enumerate(wave))

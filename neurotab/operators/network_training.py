@@ -5,6 +5,7 @@ own rows from the same weights, and the results are averaged by row count. `trai
 rows for each update. Both advance any number of networks in the same passes.
 """
 
+import logging
 import math
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
@@ -22,6 +23,8 @@ from neurotab.operators.network import Network
 from neurotab.operators.ordering import BATCH_SIZE
 from neurotab.sources.progress import ProgressLog
 
+log = logging.getLogger(__name__)
+
 # Shards stay close enough to be averaged for about this many updates, so small ones run several epochs per pass.
 UPDATES_PER_PASS = 2048
 SHARDS_PER_STACK = 32
@@ -150,17 +153,18 @@ class _Run:
         progress_dir: str | None,
         method: Mapping[str, object],
     ):
+        blocks.require_binary_label()
         self.histories: Histories = {name: [] for name in settings}
-        self._settings, self._starts, self._log = settings, starts, None
+        self._settings, self._starts, self._progress = settings, starts, None
         if progress_dir:
             identity = {
                 "rows": [blocks.n_rows, blocks.checksum],
                 "settings": {name: asdict(rule) for name, rule in settings.items()},
                 "starts": {name: zlib.crc32(state.network.parameters) for name, state in starts.items()},
             }
-            self._log = ProgressLog(blocks.table.sparkSession, progress_dir, identity | dict(method))
-            for step in self._log.steps():
-                for record in self._log.read(step):
+            self._progress = ProgressLog(blocks.table.sparkSession, progress_dir, identity | dict(method))
+            for step in self._progress.steps():
+                for record in self._progress.read(step):
                     self.histories[record["network"]].append(TrainingState.from_record(record))
 
     def state(self, name: str) -> TrainingState:
@@ -182,8 +186,9 @@ class _Run:
             for state in states:
                 records.append({"network": name, "epoch": len(self.histories[name]), **state.record()})
                 self.histories[name].append(state)
-        if self._log:
-            self._log.commit(max(record["epoch"] for record in records), records)
+            log.info("Network %s has done %d epochs, with loss %s", name, len(self.histories[name]), state.train_loss)
+        if self._progress:
+            self._progress.commit(max(record["epoch"] for record in records), records)
 
 
 def _averaged(before: TrainingState, sums: Sequence | None, n_epochs: int) -> list[TrainingState]:

@@ -7,6 +7,7 @@ count and the sum of each unit's rows. Tallies add up across tasks, so unlike av
 it, however many executors take part.
 """
 
+import logging
 import math
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
@@ -26,6 +27,8 @@ from neurotab.operators.folding import add, fold_columns
 from neurotab.operators.som import Codebook
 from neurotab.sources.progress import ProgressLog
 
+log = logging.getLogger(__name__)
+
 # Keeps the Gaussian defined when the radius has shrunk to nothing.
 RADIUS_GUARD = 1e-9
 SLICES_PER_EPOCH = 8
@@ -171,16 +174,16 @@ class _Run:
 
     def __init__(self, blocks: Blocks, starts: Mapping[str, Codebook], schedule: MapSchedule, progress_dir: str | None):
         self.histories: dict[str, list[MapEpoch]] = {name: [] for name in starts}
-        self._starts, self._log, self._step = starts, None, 0
+        self._starts, self._progress, self._step = starts, None, 0
         if progress_dir:
             identity = {
                 "rows": [blocks.n_rows, blocks.checksum],
                 "schedule": asdict(schedule),
                 "starts": {name: [start.width, zlib.crc32(start.weights.tobytes())] for name, start in starts.items()},
             }
-            self._log = ProgressLog(blocks.table.sparkSession, progress_dir, identity)
-            while self._log.has(self._step):
-                self._remember(self._log.read(self._step))
+            self._progress = ProgressLog(blocks.table.sparkSession, progress_dir, identity)
+            while self._progress.has(self._step):
+                self._remember(self._progress.read(self._step))
 
     def finished(self, name: str) -> int:
         return self.histories[name][-1].epoch + 1 if self.histories[name] else 0
@@ -194,9 +197,11 @@ class _Run:
             for name, own in trained.items()
             for (epoch, codebook), tally in zip(own.items(), tallies[name], strict=True)
         ]
-        if self._log:
-            self._log.commit(self._step, records)
+        if self._progress:
+            self._progress.commit(self._step, records)
         self._remember(records)
+        for name in trained:
+            log.info("Map %s has done %d epochs, with %s", name, self.finished(name), self.histories[name][-1].errors)
 
     def _remember(self, records: Sequence[Mapping]) -> None:
         for record in records:

@@ -16,7 +16,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a longer method, and wide tables produce them unless Spark is told to split its code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording the Python line behind every column expression triples the cost of building one.
+    # Recording the Python line behind every column expression takes several extra calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

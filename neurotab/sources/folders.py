@@ -17,6 +17,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"Cannot find {what} at {path}.")
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many levels below the root of its file system `path` lies."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).depth()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in `folder` that match a glob; none if the folder is missing."""
     files, location = _locate(spark, f"{folder}/{pattern}")

@@ -23,7 +23,7 @@ from neurotab.sources.tables import broadcast_if_small, core_count, small_table,
 LARGE_FILE_BYTES = 8 << 20
 PIECE_LINES = 1024
 TASK_TEXT_BYTES = 32 << 20
-MAX_BROADCAST_SPLITS = 2_000_000
+MAX_BROADCAST_SPLITS = 1_000_000
 MAX_BROADCAST_HEADERS = 10_000
 
 
@@ -48,21 +48,23 @@ def delivered_lines(deliveries: DataFrame, wanted: Sequence[str], large_bytes: i
 def folder_lines(
     spark: SparkSession, folder: str, wanted: Sequence[str], large_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
-    """The lines of the `.csv` files in a folder, by `file_name`. Small files are read whole, large ones in splits."""
+    """The lines of a folder's `.csv` files, by `file_name`: the path below the folder.
+
+    Subfolders count only if they are named like partitions (`day=1`). Small files are read whole, large ones in splits.
+    """
     folders.require(spark, folder, "the folder of raw CSV files")
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv")
-    file_name, large = _file_name(F.col("_metadata.file_path")), F.col("_metadata.file_size") > large_bytes
-    cores = core_count(files)
-    sizes = files.select(file_name, "length").coalesce(cores)
+    address, large = F.col("_metadata.file_path").alias("address"), F.col("_metadata.file_size") > large_bytes
+    file_name, cores = _file_name(folders.depth(spark, folder)), core_count(files)
+    sizes = files.select(address, "length").select(file_name, "length").coalesce(cores)
     small_bytes, n_large = sizes.selectExpr(
         f"coalesce(sum(length) FILTER (WHERE length <= {large_bytes}), 0)", f"count_if(length > {large_bytes})"
     ).first()
 
-    small = files.where(~large).select(file_name, F.col("content").cast("string").alias("csv_text"))
+    small = files.where(~large).select(address, "content").select(file_name, F.expr("string(content) AS csv_text"))
     # Spark lists files of no bytes but never reads them.
-    listed = small_table(spark, zip(folders.input_files(files)), "path string").select(_file_name(F.col("path")))
-    empty = listed.join(sizes, "file_name", "anti").withColumn("csv_text", F.lit(""))
-    pieces = _pieces(small.union(empty))
+    listed = small_table(spark, zip(folders.input_files(files)), "address string").select(file_name)
+    pieces = _pieces(small.union(listed.join(sizes, "file_name", "anti").withColumn("csv_text", F.lit(""))))
     # A task reads a few dozen files however tiny they are. Unless they are gathered, the output gets as many parts.
     tasks = cores * (small_bytes // (cores * TASK_TEXT_BYTES) + 1)
     if task_count(small) > 2 * tasks:
@@ -71,11 +73,13 @@ def folder_lines(
     if not n_large:
         return lines
     splits = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(large)
-    return lines.unionByName(_numbered_across_splits(splits, wanted))
+    return lines.unionByName(_numbered_across_splits(splits, file_name, wanted))
 
 
-def _file_name(url: Column) -> Column:
-    return F.url_decode(F.replace(F.substring_index(url, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
+def _file_name(depth: int) -> Column:
+    """The decoded part of a file's `address` that lies below a folder `depth` levels deep."""
+    below = F.regexp_replace("address", f"^[^/]*(//[^/]*)?/([^/]+/){{0,{depth}}}", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _pieces(files: DataFrame) -> DataFrame:
@@ -104,37 +108,37 @@ def _numbered(pieces: DataFrame, wanted: Sequence[str]) -> DataFrame:
     )
 
 
-def _numbered_across_splits(text: DataFrame, wanted: Sequence[str]) -> DataFrame:
+def _numbered_across_splits(text: DataFrame, file_name: Column, wanted: Sequence[str]) -> DataFrame:
     """Number lines within each file split, then shift them by the line counts of the file's earlier splits.
 
     The lines are stored first, because a second scan might cut the files elsewhere. They are not shuffled: they look
     up their split's shift, and then their header among the few distinct ones.
     """
-    lines = text.select(
-        _file_name(F.col("_metadata.file_path")),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
+    lines = text.selectExpr(
+        "_metadata.file_path AS address",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS serial",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
-    lines, split = materialize(lines, "large-csv-lines"), ["file_name", "split_start"]
+    lines, split = materialize(lines, "large-csv-lines"), ["address", "split_start"]
     openings = lines.where("split_start = 0")
-    first_lines = openings.join(openings.groupBy("file_name").agg(F.min("serial").alias("serial")), "serial", "semi")
-    headers = first_lines.selectExpr("file_name", "line AS header", "unhex(md5(line)) AS layout")
+    first_lines = openings.join(openings.groupBy("address").agg(F.min("serial").alias("serial")), "serial", "semi")
+    headers = first_lines.selectExpr("address", "line AS header", "unhex(md5(line)) AS layout")
     headers = materialize(headers, "large-csv-headers")
-    so_far = Window.partitionBy("file_name").orderBy("split_start")
+    so_far = Window.partitionBy("address").orderBy("split_start")
     splits = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .select(*split, (F.sum("n_lines").over(so_far) - F.col("last_serial")).alias("shift"))
-        .join(headers.drop("header"), "file_name")
+        .select(*split, file_name, (F.sum("n_lines").over(so_far) - F.col("last_serial")).alias("shift"))
+        .join(headers.drop("header"), "address")
     )
-    layouts = _with_layout(headers.drop("file_name").distinct(), wanted)
+    layouts = _with_layout(headers.drop("address").distinct(), wanted)
     return (
         lines.join(broadcast_if_small(materialize(splits, "large-csv-splits"), MAX_BROADCAST_SPLITS), split)
         .join(broadcast_if_small(layouts, MAX_BROADCAST_HEADERS), "layout")
         .withColumn("line_no", F.expr("serial + shift"))
         .where("line_no = 1 OR line != ''")
-        .drop("split_start", "serial", "shift", "layout")
+        .drop(*split, "serial", "shift", "layout")
     )
 
 

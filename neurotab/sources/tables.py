@@ -74,5 +74,5 @@ def core_count(rows: DataFrame) -> int:
 
 
 def task_count(rows: DataFrame) -> int:
-    """The number of tasks that read `rows`."""
+    """The number of tasks that read `rows`. If they come out of a shuffle, Spark has to run that to know."""
     return rows.rdd.getNumPartitions()

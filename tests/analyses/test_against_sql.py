@@ -1,5 +1,6 @@
-"""Every analysis that has a SQL statement returns what DuckDB makes of that statement."""
+"""Every analysis that has a SQL statement returns what DuckDB makes of it, without cross joins or row-wise Python."""
 
+import re
 from importlib.resources import files
 
 import pytest
@@ -12,7 +13,10 @@ STATED = sorted({path.name.removesuffix(".sql") for path in files("neurotab.plan
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_analysis_equals_its_sql(spark, data_dir, name):
+def test_analysis_equals_its_sql(spark, data_dir, capsys, name):
     expected = run_sql(defining_sql(name), data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(analyses()[name](spark, data_dir).toArrow(), expected)
+    result = analyses()[name](spark, data_dir)
+    assert_same_rows(result.toArrow(), expected)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)

@@ -52,6 +52,12 @@ def test_a_trained_network_scores_new_rows(spark, processed, tmp_path):
     assert scored.selectExpr("avg(int(predicted = round_winner_numeric))").first()[0] > 0.7
 
 
+def test_the_shares_of_the_split_can_be_chosen(spark, processed, tmp_path):
+    main(["train-network", processed, str(tmp_path), "--epochs", "1", "--shares", "0.5", "0.25"])
+    sizes = read_table(spark, str(tmp_path), "loss_history").select("n_train", "n_val", "n_test").first()
+    assert sizes[:2] == (sum(sizes) // 2, sum(sizes) // 4)
+
+
 def test_a_missing_label_ends_with_the_list_of_columns(processed, tmp_path):
     with pytest.raises(SystemExit, match="winner.*ct_health"):
         main(["components", processed, str(tmp_path), "--label", "winner"])

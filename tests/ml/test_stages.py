@@ -109,6 +109,8 @@ def test_a_saved_pipeline_gives_the_same_answers(spark, tmp_path):
 def test_what_cannot_be_learned_from_is_refused(spark):
     with pytest.raises(ValueError, match="no rows"):
         Standardizer(inputCol="raw").fit(vectors(spark, [[1.0]]).limit(0))
+    with pytest.raises(ValueError, match="no variance"):
+        PrincipalComponents(inputCol="raw").fit(vectors(spark, [[1.0], [1.0]]))
     with pytest.raises(ValueError, match="NaN"):
         NetworkClassifier(idCol="id", featuresCol="raw").fit(vectors(spark, [[1.0], [NAN]]))
     with pytest.raises(ValueError, match="one of: online"):

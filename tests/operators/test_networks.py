@@ -5,7 +5,7 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
-from neurotab.operators import blocks
+from neurotab.operators import blocks, network_training
 from neurotab.operators.network import Network, losses, predict
 from neurotab.operators.network_training import NetworkSettings, train_full_batch, train_networks
 from neurotab.sources.tables import small_table
@@ -89,6 +89,7 @@ def test_results_owe_nothing_to_partitions_cores_or_other_networks(spark, monkey
     rule = replace(SMALL, dropout=0.25)
     alone = final(train(spark, {"net": rule}, partitions=1))
     monkeypatch.setattr(blocks, "core_count", lambda rows: 1)
+    monkeypatch.setattr(network_training, "SHARDS_PER_STACK", 3)
     other = NetworkSettings(hidden_sizes=(), batch_size=7, epochs=2)
     assert_allclose(final(train(spark, {"other": other, "net": rule}, partitions=5)), alone, atol=1e-7)
     assert not np.allclose(final(train(spark, {"net": rule}, seed=1)), alone)
@@ -124,6 +125,11 @@ def test_progress_of_other_rows_or_settings_is_refused(spark, tmp_path):
         train(spark, {"net": SMALL}, examples=noisy_examples(700, seed=1), progress_dir=str(tmp_path))
 
 
+def test_labels_other_than_zero_and_one_are_refused(spark):
+    with pytest.raises(ValueError, match="2 rows have a label"):
+        train(spark, {"net": SMALL}, examples=(np.eye(3), [-1, 1, -1]))
+
+
 def test_without_rows_the_weights_stay(spark):
     histories = train(spark, {"net": SMALL}, examples=noisy_examples(0))
     assert_array_equal(final(histories), Network.random(3, [5, 3]).parameters)

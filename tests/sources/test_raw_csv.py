@@ -98,6 +98,18 @@ def test_files_read_in_splits_equal_files_read_whole(spark, tmp_path, monkeypatc
     assert [row[0] for row in whole] == ["empty.csv"] + ["long one+%.csv"] * 301 + ["short.csv"] * 2
 
 
+@pytest.mark.parametrize("large_bytes", [1, 100])
+def test_files_of_one_name_in_two_partitions_keep_their_own_headers(spark, tmp_path, large_bytes):
+    for day, text in enumerate(["a,b\n1,2", "b,a\n3,4"]):
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}" / "export.csv").write_text(text)
+    values = with_values(folder_lines(spark, str(tmp_path), ["a"], large_bytes), {"a": "double"}).where("line_no > 1")
+    assert tuples(values.select("file_name", "line_no", "a")) == [
+        ("day=0/export.csv", 2, 1.0),
+        ("day=1/export.csv", 2, 4.0),
+    ]
+
+
 def test_a_missing_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="raw CSV files at .*absent"):
         folder_lines(spark, str(tmp_path / "absent"), [])
