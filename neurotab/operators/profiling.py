@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neurotab.functions.columns import finite_sql, named, quoted, text_array
+from neurotab.functions.columns import finite_sql, named, quoted, text_array, vector, with_computed
 from neurotab.sources.tables import small_table
 
 QUANTILE_RANK_ERROR = 0.001
@@ -22,9 +22,9 @@ def per_feature(
 
     The result has a row per `feature` and group. Batches and streams both work.
     """
-    values = ", ".join(f"double({quoted(name)})" for name in columns)
     return (
-        rows.selectExpr("*", f"posexplode(array({values})) AS (feature_no, _raw)")
+        with_computed(rows, {"_values": vector(columns)})
+        .selectExpr("*", "posexplode(_values) AS (feature_no, _raw)")
         .withColumn("value", F.expr(f"IF({finite_sql('_raw')}, _raw, NULL)"))
         .groupBy("feature_no", *by)
         .agg(*map(F.expr, aggregates))
