@@ -38,8 +38,12 @@ def som_top2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_som_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete snapshot on a unit of the large map that is at most a tenth farther than its nearest."""
-    placed, _ = place(complete(read_archive(spark, data_dir)), data_dir, LARGE, som.assign_nearly)
+    """Every complete snapshot's unit and distance on the large map.
+
+    A nearly nearest unit would do, but the exact search already ranks in single precision. Pruning units is slower at
+    this size, and skipping the close calls would let equal rows land on different units.
+    """
+    placed, _ = place(complete(read_archive(spark, data_dir)), data_dir, LARGE)
     return placed.select(ROW_ID, "unit", "distance")
 
 

@@ -8,9 +8,9 @@ from hypothesis.extra.numpy import arrays
 from numpy.testing import assert_allclose, assert_array_equal
 
 from neurotab.functions.columns import vector
-from neurotab.functions.nearest import nearest_units, nearly_nearest_units
+from neurotab.functions.nearest import nearest_units
 from neurotab.operators import som_maps
-from neurotab.operators.som import Codebook, assign, assign_nearly, assign_two, random_codebooks
+from neurotab.operators.som import Codebook, assign, assign_two, random_codebooks
 from neurotab.operators.som_training import MINI_BATCH, MapSchedule, map_errors, train_maps, train_one_epoch
 from tests import brute_force
 from tests.building import NAN, matrix_table, noisy_examples, tuples
@@ -45,7 +45,6 @@ def test_the_search_is_exact_with_ties_and_at_any_scale(points, weights, scale,
     units, squares = nearest_units(points, weights, 2)
     assert_array_equal(units, [best, second])
     assert_allclose(np.sqrt(squares[0]), distances)
-    assert (np.sqrt(nearly_nearest_units(points, weights, slack=1.1)[1][0]) <= 1.1 * distances).all()
 
 
 def test_ties_go_to_the_lowest_unit_and_diagonals_are_not_adjacent(spark):
@@ -62,11 +61,13 @@ def test_ties_go_to_the_lowest_unit_and_diagonals_are_not_adjacent(spark):
 
 
 @pytest.mark.parametrize("n_units", [2, 900])
-def test_the_quick_search_keeps_its_bound_on_an_unordered_map(spark, n_units):
+def test_the_nearest_unit_is_found_on_an_unordered_map(spark, n_units):
     points, weights = 3 * noisy_examples(3000, 6)[0], noisy_examples(n_units, 6, seed=1)[0]
     rows, columns = matrix_table(spark, points)
-    found = assign_nearly(rows, Codebook(2, weights), vector(columns)).orderBy("id").toPandas()
-    assert (found.distance <= 1.1 * brute_force.two_nearest(points, weights)[2]).all()
+    found = assign(rows, Codebook(2, weights), vector(columns)).orderBy("id").toPandas()
+    best, _, distances = brute_force.two_nearest(points, weights)
+    assert_array_equal(found.unit, best)
+    assert_allclose(found.distance, distances)
 
 
 def test_errors(spark):
