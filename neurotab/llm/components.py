@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neurotab.llm.joins import with_group_totals
+from neurotab.operators.joins import with_group_totals
 from neurotab.session import materialize
 
 NODES_PER_FOREST = 500_000

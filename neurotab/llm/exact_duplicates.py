@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from neurotab.functions.columns import named
 from neurotab.llm.batches import map_column
 from neurotab.llm.columns import WHITE_SPACE, chunks, keyed_texts
-from neurotab.llm.joins import key_table, salt_of, with_findings, with_group_totals
+from neurotab.llm.lookups import key_table, with_findings
+from neurotab.operators.joins import salt_of, with_group_totals
 from neurotab.session import materialize
 
 MAX_CHUNK_CHARS = 1 << 20

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurotab.llm.columns import keyed_texts, let, once
-from neurotab.llm.joins import fits_broadcast, with_findings
 from neurotab.llm.license_templates import TEMPLATES, Template
+from neurotab.llm.lookups import fits_broadcast, with_findings
 from neurotab.session import materialize
 from neurotab.sources.tables import small_table
 

@@ -23,9 +23,10 @@ from neurotab.functions.draws import DEFAULT_SEED
 from neurotab.llm.batches import map_column
 from neurotab.llm.columns import text_of, unused_name
 from neurotab.llm.components import connected_components
-from neurotab.llm.joins import key_table, salted_join, with_group_totals
+from neurotab.llm.lookups import key_table
 from neurotab.llm.superminhash import band_keys, shingle_sets, signatures
 from neurotab.llm.words import range_sums
+from neurotab.operators.joins import salted_join, with_group_totals
 from neurotab.session import materialize
 
 # A document weighs its shingles and this much, so that a block of tiny documents is bounded too.

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neurotab.llm.joins import with_group_totals
+from neurotab.operators.joins import with_group_totals
 from neurotab.session import materialize
 
 # Confidence is counted in whole millionths, so that sums do not depend on their order.

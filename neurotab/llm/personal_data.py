@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from neurotab.functions.columns import named
 from neurotab.llm.columns import keyed_texts, let, running, text_of
-from neurotab.llm.joins import fits_broadcast, salted_join, with_findings
+from neurotab.llm.lookups import fits_broadcast, with_findings
 from neurotab.llm.pattern_graph import Bootstrap, discover
+from neurotab.operators.joins import salted_join
 from neurotab.session import materialize
 
 

@@ -16,7 +16,8 @@ from neurotab.functions.columns import named
 from neurotab.llm.batches import map_column
 from neurotab.llm.columns import let, text_of
 from neurotab.llm.html_outline import ARTICLE, OUTLINE_TYPE, PAGE, outline
-from neurotab.llm.joins import fits_broadcast, salted_join
+from neurotab.llm.lookups import fits_broadcast
+from neurotab.operators.joins import salted_join
 from neurotab.session import materialize
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:]*)"
