@@ -36,21 +36,23 @@ FURNITURE_WORDS = frozenset(
 )
 # Class names that describe the page or its topic, not the element, as in "has-sidebar".
 DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
+CLASS_STEM = re.compile(r"[^\s0-9]*")
 
 # Where a block stands, from the least to the most likely place for the main text.
 FURNITURE, PAGE, MAIN, ARTICLE = range(4)
 
 OUTLINE_TYPE = (
     "blocks array<struct<text: string, zone: int, is_links: boolean>>, "
-    "subtrees array<struct<hash: long, first: int, last: int, zone: int>>"
+    "subtrees array<struct<hash: long, slot: long, in_article: boolean, n_chars: int, first: int, last: int>>"
 )
 
 
 def outline(html: str) -> tuple[list[tuple], list[tuple]]:
     """A page's blocks and its subtrees with text, each covering the blocks `first` to `last`; see `OUTLINE_TYPE`.
 
-    A subtree's hash covers its block elements and text. Attributes and inline markup are left out, since a menu marks
-    the current page with them. Unclosed elements end with their parent, and stray end tags are ignored.
+    A subtree's `slot` is its place in the layout: the path of elements and first class names that leads to it. Its
+    `hash` covers that and its block elements and text. Attributes and inline markup within are left out, since a menu
+    marks the current page with them. Unclosed elements end with their parent, and stray end tags are ignored.
     """
     reader = _Outliner()
     reader.feed(html.removeprefix("\ufeff"))
@@ -61,9 +63,11 @@ def outline(html: str) -> tuple[list[tuple], list[tuple]]:
 @dataclass
 class _Element:
     tag: str
+    slot: int
     zone: int
     silent: bool
     first_block: int
+    n_chars: int = 0
     parts: list[bytes] = field(default_factory=list)
 
 
@@ -72,7 +76,7 @@ class _Outliner(HTMLParser):
         super().__init__()
         self.blocks: list[tuple] = []
         self.subtrees: list[tuple] = []
-        self._path = [_Element("", PAGE, False, 0)]
+        self._path = [_Element("", 0, PAGE, False, 0)]
         self._open_tags = Counter()
         self._text: list[str] = []
         self._link_chars = 0
@@ -89,8 +93,8 @@ class _Outliner(HTMLParser):
         silent = tag in SILENT_TAGS or _is_hidden(attributes)
         if tag not in VOID_TAGS and (silent or tag in BLOCK_TAGS or self._open_tags[tag]):
             parent = self._path[-1]
-            zone = _zone(tag, attributes, parent.zone)
-            self._path.append(_Element(tag, zone, silent or parent.silent, len(self.blocks)))
+            slot, zone = _slot(tag, attributes, parent.slot), _zone(tag, attributes, parent.zone)
+            self._path.append(_Element(tag, slot, zone, silent or parent.silent, len(self.blocks)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -108,8 +112,14 @@ class _Outliner(HTMLParser):
             if self._in_link:
                 self._link_chars += len(data.strip())
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Skip "<![...>" as browsers do; the base class raises for any keyword that it does not know."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
-        super().close()
+        # A page that was cut off may end inside a tag or comment, which is no text.
+        if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
+            super().close()
         self._end_block()
         while len(self._path) > 1:
             self._end_element()
@@ -119,6 +129,7 @@ class _Outliner(HTMLParser):
             holder = self._path[-1]
             self.blocks.append((text, holder.zone, 2 * self._link_chars > len(text)))
             holder.parts.append(text.encode())
+            holder.n_chars += len(text)
             self._in_link = False
         self._text, self._link_chars = [], 0
 
@@ -128,14 +139,28 @@ class _Outliner(HTMLParser):
         if element.parts:
             digest = xxhash.xxh3_64_digest(b"\0".join([element.tag.encode(), *element.parts]))
             self._path[-1].parts.append(digest)
-            covered = element.first_block, len(self.blocks) - 1
-            self.subtrees.append((int.from_bytes(digest, signed=True), *covered, element.zone))
+            self._path[-1].n_chars += element.n_chars
+            extent = element.n_chars, element.first_block, len(self.blocks) - 1
+            self.subtrees.append((long_hash(digest, element.slot), element.slot, element.zone == ARTICLE, *extent))
+
+
+def long_hash(content: bytes, seed: int = 0) -> int:
+    """A hash that fits a signed 64-bit column."""
+    return xxhash.xxh3_64_intdigest(content, seed) >> 1
 
 
 def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
 
 
+def _slot(tag: str, attributes: dict, around: int) -> int:
+    if tag in ("html", "body"):
+        return around
+    # Numbers in a class name, as in "post-1234", vary from page to page.
+    stem = CLASS_STEM.match(attributes.get("class") or "")[0]
+    return long_hash(f"{tag}.{stem}".encode(), around)
+
+
 def _zone(tag: str, attributes: dict, around: int) -> int:
     role = attributes.get("role")
     if tag == "main" or role == "main":

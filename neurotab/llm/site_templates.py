@@ -1,21 +1,20 @@
 """The main text of web pages, by removing each site's template.
 
 Tasks parse pages into blocks and hashed subtrees. Spark counts the subtrees per host, and those that recur on many of
-a host's pages are its template. What no count can reveal, such as adverts and comments that change from page to page
-or the frame of a host with one page, is recognized by its markup.
+a host's pages are its template. What no count can reveal, such as comments that are new on every page or the frame of
+a host with one page, is recognized by its markup.
 """
 
 from dataclasses import dataclass
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neurotab.functions.columns import named
 from neurotab.llm.batches import map_column
 from neurotab.llm.columns import let, text_of
-from neurotab.llm.html_outline import ARTICLE, OUTLINE_TYPE, PAGE, outline
+from neurotab.llm.html_outline import ARTICLE, OUTLINE_TYPE, PAGE, long_hash, outline
 from neurotab.llm.lookups import fits_broadcast
 from neurotab.operators.joins import salted_join
 from neurotab.session import materialize
@@ -27,14 +26,16 @@ HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:]*)"
 class Recurrence:
     """A subtree is template if it is on `min_pages` and `min_percent` of its host's pages.
 
-    Articles can share a sentence, so inside an element marked as one it takes more. Pages with the same content count
-    once, which keeps a much-copied article from becoming template.
+    Menus and adverts may take turns in a slot of the layout. If `min_percent` of a slot's text recurs, a subtree there
+    needs only `min_rotating_percent` of the pages. Articles can share a sentence, so inside an element marked as one
+    only the last two settings apply. Pages with the same content count once, so a much-copied story is no template.
     """
 
     min_pages: int = 3
-    min_percent: int = 50
+    min_percent: float = 50
+    min_rotating_percent: float = 0.5
     min_article_pages: int = 5
-    min_article_percent: int = 90
+    min_article_percent: float = 90
 
 
 def extract_main_text(
@@ -80,38 +81,45 @@ def _outlines(pages: pa.Array) -> dict:
 def _content_hash(blocks: list[tuple]) -> int:
     """Equal for pages that differ only outside the likeliest place of their main text."""
     likeliest = max((zone for _, zone, _ in blocks), default=PAGE)
-    return xxhash.xxh3_64_intdigest("\n".join(text for text, zone, _ in blocks if zone == likeliest).encode()) >> 1
-
-
-def _identity(subtree: Column) -> Column:
-    """The same subtree counts apart inside and outside articles."""
-    return F.xxhash64(subtree["hash"], subtree["zone"] == ARTICLE)
+    return long_hash("\n".join(text for text, zone, _ in blocks if zone == likeliest).encode())
 
 
 def _templates(outlines: DataFrame, recurrence: Recurrence) -> DataFrame:
-    """Each host's `template`. It has at most 100 / `min_percent` times the subtrees of the host's average content."""
+    """Each host's `template`. As every member needs a share of the pages, its size does not grow with their number."""
     hosted = outlines.where("host IS NOT NULL AND size(subtrees) > 0")
-    sizes = hosted.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
-    subtree = F.col("subtree")
     counts = (
-        hosted.select("host", "content", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", _identity(subtree).alias("identity"), (subtree["zone"] == ARTICLE).alias("in_article"))
+        hosted.select("host", "content", F.inline("subtrees"))
+        .groupBy("host", "slot", "hash", "in_article", "n_chars")
         .agg(F.count_distinct("content").alias("pages"))
-        .where(f"pages >= if(in_article, {recurrence.min_article_pages}, {recurrence.min_pages})")
     )
-    least_percent = f"if(in_article, {recurrence.min_article_percent}, {recurrence.min_percent})"
+    counts = materialize(counts, "subtree-counts")
+    hosts = hosted.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
+    rotates = f"100 * sum(IF(pages > 1, pages * n_chars, 0)) >= {recurrence.min_percent} * sum(pages * n_chars)"
+    slots = counts.groupBy("host", "slot").agg(F.expr(rotates).alias("rotates"))
+
+    least_pages = F.when(F.col("in_article"), recurrence.min_article_pages).otherwise(recurrence.min_pages)
+    least_percent = (
+        F.when(F.col("in_article"), recurrence.min_article_percent)
+        .when(F.col("rotates"), recurrence.min_rotating_percent)
+        .otherwise(recurrence.min_percent)
+    )
+    recurring = salted_join(counts.where(F.col("pages") >= least_pages), slots, ["host", "slot"], "hash")
     return (
-        salted_join(materialize(counts, "recurring-subtrees"), sizes, ["host"], "identity")
-        .where(f"100 * pages >= host_pages * {least_percent}")
+        salted_join(materialize(recurring, "recurring-subtrees"), hosts, ["host"], "hash")
+        .where(100 * F.col("pages") >= least_percent * F.col("host_pages"))
         .groupBy("host")
-        .agg(F.collect_list("identity").alias("template"))
+        .agg(F.collect_list("hash").alias("template"))
     )
 
 
 def _template_blocks(subtrees: Column, template: Column) -> Column:
     """The numbers of the blocks that lie in a subtree of the template."""
-    recurring = F.filter(subtrees, lambda subtree: F.array_contains(template, _identity(subtree)))
-    return F.array_distinct(F.flatten(F.transform(recurring, lambda tree: F.sequence(tree["first"], tree["last"]))))
+
+    def covered(on_page: Column) -> Column:
+        recurring = F.filter(subtrees, lambda subtree: F.array_contains(on_page, subtree["hash"]))
+        return F.array_distinct(F.flatten(F.transform(recurring, lambda tree: F.sequence(tree["first"], tree["last"]))))
+
+    return let(F.array_intersect(template, subtrees["hash"]), covered)
 
 
 def _without(blocks: Column, deleted: Column) -> Column:
