@@ -15,7 +15,12 @@ SLICE_BYTES = 2 << 20
 
 
 def map_column(
-    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Mapping], added: str, keep: Sequence[str]
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], Mapping],
+    added: str,
+    keep: Sequence[str],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The columns named in `keep`, then the columns that `compute` makes from a string or binary column.
 
@@ -31,7 +36,7 @@ def map_column(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for *others, values in (piece.columns for piece in _slices(batch)):
+            for *others, values in (piece.columns for piece in _slices(batch, slice_bytes)):
                 results = compute(values)
                 columns = [pa.array(results[field.name], field.type) for field in types]
                 yield pa.record_batch([*others, *columns], names=schema.names)
@@ -60,8 +65,8 @@ def record_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    filled = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy(), dtype=np.int64) // SLICE_BYTES
+def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    filled = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy(), dtype=np.int64) // slice_bytes
     starts = np.flatnonzero(np.diff(filled, prepend=-1))
     for start, end in pairwise([*starts, batch.num_rows]):
         yield batch.slice(start, end - start)

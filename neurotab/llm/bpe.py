@@ -24,6 +24,8 @@ from neurotab.llm.vocabulary import ID_BYTES, ID_TYPE, Vocabulary, pack_ids, per
 LEAF_CHARS = 1 << 15
 FIRST_WINDOW_CHARS = 128
 AGREEING_TOKENS = 16
+# Bytes of text. The more there is, the smaller the share of distinct words.
+ENCODED_AT_ONCE = 8 << 20
 
 
 class Encoded(NamedTuple):
@@ -47,7 +49,7 @@ def encode(
         def compute(texts: pa.Array) -> dict:
             return {"token_ids": vocabulary().encode_all(texts)}
 
-        return map_column(leaves, F.col("text"), compute, "token_ids binary", keep)
+        return map_column(leaves, F.col("text"), compute, "token_ids binary", keep, ENCODED_AT_ONCE)
 
     def join_leaves(leaves: pa.Table) -> pa.Table:
         parts = [Encoded(leaf["text"], unpack_ids(leaf["token_ids"])) for leaf in leaves.sort_by("leaf").to_pylist()]

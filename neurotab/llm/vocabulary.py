@@ -6,7 +6,6 @@ map into memory, and Spark moves, cuts and hashes it without visiting each id.
 
 import os
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from neurotab.llm.columns import WHITE_SPACE
+from neurotab.llm.plain_words import PlainWords
 from neurotab.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-CACHED_WORDS = 1 << 19
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -58,8 +56,7 @@ class Vocabulary:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ignores_white_space()
-        self._encode_word = lru_cache(CACHED_WORDS)(lambda word: pack_ids(self.encode(word)))
+        self._plain_words = PlainWords.for_definition(definition)
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())), pa.string())
 
     def encode(self, text: str) -> list[int]:
@@ -67,12 +64,17 @@ class Vocabulary:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text. Where no token depends on white space, a frequent word is encoded only once."""
-        if not self._by_word:
-            return pa.array([pack_ids(self.encode(text)) for text in texts.to_pylist()], pa.binary())
+        """The packed ids of each text. Where words are encoded apart, each distinct one is encoded only once."""
+        if not self._plain_words:
+            return self._encode_each(texts)
         words = split_words(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        by_word = pa.array(list(map(self._encode_word, spellings)), pa.binary()).take(words.codes)
+        plain = self._plain_words.accepts(words.vocabulary)
+        ids, bounds = self._plain_words.encode(words.vocabulary.filter(plain))
+        buffers = [None, pa.py_buffer((bounds * ID_BYTES).astype(np.int32)), pa.py_buffer(pack_ids(ids))]
+        encoded = [pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)]
+        encoded.append(self._encode_each(words.vocabulary.filter(~plain)))
+        place = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        by_word = pa.concat_arrays(encoded).take(place[words.codes])
         return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, by_word), b"")
 
     def decode_all(self, packed: pa.Array) -> pa.Array:
@@ -85,10 +87,5 @@ class Vocabulary:
         bounds = np.cumsum([0, *map(len, rows)])
         return pc.binary_join(pa.LargeListArray.from_arrays(bounds, self._tokens.take(ids)), " ")
 
-    def _ignores_white_space(self) -> bool:
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        if self.encode(WHITE_SPACE) or any(set(content) & set(WHITE_SPACE) for content in added):
-            return False
-        words = "It 's an other th e 1 2 , . é".split()
-        apart = [token for word in words for token in self.encode(word)]
-        return all(self.encode(gap.join(words)) == apart for gap in WHITE_SPACE)
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array([pack_ids(self.encode(text)) for text in texts.to_pylist()], pa.binary())
