@@ -6,8 +6,9 @@ Spark's CSV reader wants one header for all files and forgives open quotes and p
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_FIELD = r'"((?:[^"]++|"")*+)"'
-_BARE_FIELD = r'((?:[^,"]++|"[^"]*+")*+)'
+_FIELD = r',((?:[^,"]++|"[^"]*+")*+)'
+# The quote that opens a wholly quoted field; or, carrying on from the match before, that field's next quote or pair.
+_QUOTING = r'(\n)"(?=(?:[^"\n]++|"")*+"(?![^\n]))|\G([^"\n]*+)"("?)'
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
@@ -19,9 +20,9 @@ def has_open_quote(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """The line's fields, unquoted and otherwise unchanged."""
     # No field holds a line feed, so it can stand in for the commas that really separate fields.
-    separated = F.regexp_replace(F.concat(F.lit(","), line), rf",(?:{_QUOTED_FIELD}(?=,|\z)|{_BARE_FIELD})", "\n$1$2")
-    unescaped = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))
+    separated = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1")
+    unquoted = F.substr(F.regexp_replace(separated, _QUOTING, "$1$2$3"), F.lit(2))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
 def decimal_sql(field: str) -> str:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from neurotab import snapshot_files, snapshots
-from neurotab.session import cached
+from neurotab.session import materialize
 from neurotab.sources.processed import write_csv
-from neurotab.sources.raw_csv import delivered_lines, folder_lines
+from neurotab.sources.raw_csv import delivered_lines, folder_lines, hidden_files
 from neurotab.sources.tables import write_table
 
 PROCESSED = "processed"
@@ -17,9 +17,11 @@ def prepare_files(spark: SparkSession, raw_dir: str, output_dir: str, drop_full_
     Rejected files and lines go to the table `rejected` with their reason.
     """
     lines = folder_lines(spark, raw_dir, list(snapshot_files.NEEDED_COLUMNS))
-    with cached(snapshot_files.check_lines(lines, ["file_name"])) as checked:
-        write_table(snapshot_files.rejects(checked, ["file_name"]), output_dir, "rejected")
-        return write_csv(snapshot_files.kept_lines(checked, drop_full_health=drop_full_health), output_dir, PROCESSED)
+    checked = _stored_apart(snapshot_files.check_lines(lines, ["file_name"]))
+    hidden = hidden_files(spark, raw_dir).selectExpr("file_name", "1", "'hidden_name'", "NULL")
+    write_table(snapshot_files.rejects(checked.where("faulty"), ["file_name"]).union(hidden), output_dir, "rejected")
+    kept = snapshot_files.kept_lines(checked.where("NOT faulty"), drop_full_health=drop_full_health)
+    return write_csv(kept, output_dir, PROCESSED)
 
 
 def prepare_table(
@@ -36,6 +38,11 @@ def prepare_table(
 def load_typed(deliveries: DataFrame, output_dir: str) -> DataFrame:
     """Load delivered files into the table `typed`, a column per measure, and set aside the `malformed` lines."""
     lines = delivered_lines(deliveries.select("file_id", "csv_text"), list(snapshot_files.ALL_COLUMNS))
-    with cached(snapshot_files.type_lines(lines, ["file_id"])) as typed:
-        write_table(snapshot_files.rejects(typed, ["file_id"]), output_dir, "malformed")
-        return write_table(typed.where("reason IS NULL").drop("reason", "line"), output_dir, "typed")
+    typed = _stored_apart(snapshot_files.type_lines(lines, ["file_id"]))
+    write_table(snapshot_files.rejects(typed.where("faulty"), ["file_id"]), output_dir, "malformed")
+    return write_table(typed.where("NOT faulty").drop("reason", "line", "faulty"), output_dir, "typed")
+
+
+def _stored_apart(lines: DataFrame) -> DataFrame:
+    """Parse once into shared storage, where each of the two outputs then reads only its own lines."""
+    return materialize(lines.selectExpr("*", "reason IS NOT NULL AS faulty"), "parsed-lines", ["faulty"])

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -44,10 +44,10 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:
     """Write `rows` to the shared folder and read them back, which cuts their lineage and fixes their values."""
     folder = run_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -61,15 +61,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, works: Iterable[Callable[[], object]]) -> None:
+def side_by_side[T](spark: SparkSession, works: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent pieces of work at once, so that each uses the cores that the others leave idle between jobs.
 
     All run to their end even if one fails; the first failure is then raised.
     """
     with ThreadPoolExecutor() as threads:
         outcomes = [threads.submit(inheritable_thread_target(spark)(work)) for work in works]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]
 
 
 @cache

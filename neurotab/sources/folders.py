@@ -29,10 +29,23 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in files.globStatus(location) or [])
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """The addresses of the files behind `rows`. Unlike `inputFiles`, this does not call into the JVM for each file."""
-    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return list(filter(None, strings.join("\n", rows._jdf.inputFiles()).split("\n")))
+def input_files(rows: DataFrame) -> DataFrame:
+    """The `address` of each file in the listing that Spark holds for `rows`. The names stay in the JVM."""
+    spark = rows.sparkSession
+    addresses = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    as_strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(addresses, as_strings).toDF(), spark).toDF("address")
+
+
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The addresses of the files that match a glob in `folder` and in its subfolders that are named like partitions."""
+    files, _ = _locate(spark, folder)
+    addresses = []
+    while files.globStatus(_locate(spark, folder)[1]):
+        found = files.globStatus(_locate(spark, f"{folder}/{pattern}")[1])
+        addresses += (status.getPath().toUri().toString() for status in found if status.isFile())
+        folder += "/*=*"
+    return addresses
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -20,6 +20,7 @@ from neurotab.session import materialize
 from neurotab.sources import folders
 from neurotab.sources.tables import broadcast_if_small, core_count, small_table, task_count
 
+CSV_FILES = "*.[cC][sS][vV]"
 LARGE_FILE_BYTES = 8 << 20
 PIECE_LINES = 1024
 TASK_TEXT_BYTES = 32 << 20
@@ -30,32 +31,31 @@ MAX_BROADCAST_HEADERS = 10_000
 def delivered_lines(deliveries: DataFrame, wanted: Sequence[str], large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The lines of a batch or stream of files held in a `csv_text` column.
 
-    Large files are dealt out to all cores in pieces, and others are parsed where they are read, without a shuffle. A
-    stream's batches, and tables stored in too few parts to occupy the cluster, are dealt out whole.
+    Large files are dealt out in pieces to tasks of even size, and others are parsed where they are read, without a
+    shuffle. A stream's batches, and tables stored in too few parts to occupy the cluster, are dealt out whole.
     """
     cores = core_count(deliveries)
-    keys = [name for name in deliveries.columns if name != "csv_text"]
-
-    def dealt(files: DataFrame) -> DataFrame:
-        return _pieces(files).repartition(cores, *keys, "first_line_no")
-
-    if deliveries.isStreaming or task_count(deliveries) < cores:
-        return _numbered(dealt(deliveries), wanted)
+    piece = [*(name for name in deliveries.columns if name != "csv_text"), "first_line_no"]
+    if deliveries.isStreaming:
+        return _numbered(_pieces(deliveries).repartition(*piece), wanted)
+    if task_count(deliveries) < cores:
+        return _numbered(_pieces(deliveries).repartition(cores, *piece), wanted)
     large = F.coalesce(F.octet_length("csv_text"), F.lit(0)) > large_bytes
-    return _numbered(_pieces(deliveries.where(~large)).union(dealt(deliveries.where(large))), wanted)
+    dealt = _pieces(deliveries.where(large)).hint("rebalance", *piece)
+    return _numbered(_pieces(deliveries.where(~large)).union(dealt), wanted)
 
 
 def folder_lines(
     spark: SparkSession, folder: str, wanted: Sequence[str], large_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
-    """The lines of a folder's `.csv` files, by `file_name`: the path below the folder.
+    """The lines of a folder's `.csv` files, in any case, by `file_name`: the path below the folder.
 
-    Subfolders count only if they are named like partitions (`day=1`). Small files are read whole, large ones in splits.
+    Subfolders count only if they are named like partitions (`day=1`). Small files are read whole and large ones in
+    splits, with the same result. `hidden_files` are not read.
     """
-    folders.require(spark, folder, "the folder of raw CSV files")
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv")
+    files, file_name = _csv_files(spark, folder)
     address, large = F.col("_metadata.file_path").alias("address"), F.col("_metadata.file_size") > large_bytes
-    file_name, cores = _file_name(folders.depth(spark, folder)), core_count(files)
+    cores = core_count(files)
     sizes = files.select(address, "length").select(file_name, "length").coalesce(cores)
     small_bytes, n_large = sizes.selectExpr(
         f"coalesce(sum(length) FILTER (WHERE length <= {large_bytes}), 0)", f"count_if(length > {large_bytes})"
@@ -63,8 +63,8 @@ def folder_lines(
 
     small = files.where(~large).select(address, "content").select(file_name, F.expr("string(content) AS csv_text"))
     # Spark lists files of no bytes but never reads them.
-    listed = small_table(spark, zip(folders.input_files(files)), "address string").select(file_name)
-    pieces = _pieces(small.union(listed.join(sizes, "file_name", "anti").withColumn("csv_text", F.lit(""))))
+    empty = folders.input_files(files).select(file_name).join(sizes, "file_name", "anti")
+    pieces = _pieces(small.union(empty.withColumn("csv_text", F.lit(""))))
     # A task reads a few dozen files however tiny they are. Unless they are gathered, the output gets as many parts.
     tasks = cores * (small_bytes // (cores * TASK_TEXT_BYTES) + 1)
     if task_count(small) > 2 * tasks:
@@ -72,10 +72,32 @@ def folder_lines(
     lines = _numbered(pieces, wanted)
     if not n_large:
         return lines
-    splits = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(large)
+    splits = spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_FILES).where(large)
     return lines.unionByName(_numbered_across_splits(splits, file_name, wanted))
 
 
+def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of each CSV file that starts with "_" or ".", which by convention means that it is unfinished."""
+    addresses = folders.matching_files(spark, folder, f"[_.]{CSV_FILES}")
+    return small_table(spark, zip(addresses), "address string").select(_file_name(folders.depth(spark, folder)))
+
+
+def folder_fingerprint(spark: SparkSession, folder: str) -> int:
+    """A number that changes when a CSV file of the folder comes, goes, or gets another size or modification time."""
+    files, file_name = _csv_files(spark, folder)
+    filled = files.selectExpr("_metadata.file_path AS address", "length", "modificationTime")
+    states = filled.select(F.xxhash64(file_name, "length", "modificationTime")).coalesce(core_count(files))
+    names = folders.input_files(files).select(file_name).union(hidden_files(spark, folder))
+    return states.union(names.select(F.xxhash64("file_name"))).toDF("hash").agg(F.bit_xor("hash")).first()[0] or 0
+
+
+def _csv_files(spark: SparkSession, folder: str) -> tuple[DataFrame, Column]:
+    """A row per CSV file that is not empty, and the expression for the name of a file."""
+    folders.require(spark, folder, "the folder of raw CSV files")
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=CSV_FILES)
+    return files, _file_name(folders.depth(spark, folder))
+
+
 def _file_name(depth: int) -> Column:
     """The decoded part of a file's `address` that lies below a folder `depth` levels deep."""
     below = F.regexp_replace("address", f"^[^/]*(//[^/]*)?/([^/]+/){{0,{depth}}}", "")
@@ -113,32 +135,49 @@ def _numbered_across_splits(text: DataFrame, file_name: Column, wanted: Sequence
 
     The lines are stored first, because a second scan might cut the files elsewhere. They are not shuffled: they look
     up their split's shift, and then their header among the few distinct ones.
+
+    Spark's line reader drops a byte-order mark and does not tell whether the last line was ended. Both follow from how
+    far a file's size exceeds that of its lines with a line feed each: by 3 for a mark, and by -1 for an open end.
     """
     lines = text.selectExpr(
         "_metadata.file_path AS address",
+        "_metadata.file_size AS file_size",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS serial",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        "value",
     )
     lines, split = materialize(lines, "large-csv-lines"), ["address", "split_start"]
-    openings = lines.where("split_start = 0")
-    first_lines = openings.join(openings.groupBy("address").agg(F.min("serial").alias("serial")), "serial", "semi")
-    headers = first_lines.selectExpr("address", "line AS header", "unhex(md5(line)) AS layout")
-    headers = materialize(headers, "large-csv-headers")
-    so_far = Window.partitionBy("address").orderBy("split_start")
+    in_file = Window.partitionBy("address")
     splits = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .select(*split, file_name, (F.sum("n_lines").over(so_far) - F.col("last_serial")).alias("shift"))
-        .join(headers.drop("header"), "address")
+        lines.groupBy(*split, "file_size")
+        .agg(F.expr("count(*) n_lines"), F.expr("max(serial) last_serial"), F.expr("sum(octet_length(value) + 1) size"))
+        .select(
+            *split,
+            file_name,
+            (F.sum("n_lines").over(in_file.orderBy("split_start")) - F.col("last_serial")).alias("shift"),
+            F.sum("n_lines").over(in_file).alias("last_line_no"),
+            (F.col("file_size") - F.sum("size").over(in_file)).alias("excess"),
+        )
     )
+    splits = materialize(splits, "large-csv-splits")
+
+    def numbered(some_lines: DataFrame, their_splits: DataFrame) -> DataFrame:
+        mark = r"IF(line_no = 1 AND excess > 0, '\ufeff', '')"
+        ends_in_crlf = r"endswith(value, '\r') AND (line_no < last_line_no OR excess IN (0, 3))"
+        return (
+            some_lines.join(broadcast_if_small(their_splits, MAX_BROADCAST_SPLITS), split)
+            .withColumn("line_no", F.expr("serial + shift"))
+            .withColumn("line", F.expr(f"{mark} || IF({ends_in_crlf}, left(value, length(value) - 1), value)"))
+        )
+
+    first_lines = numbered(lines.where("split_start = 0"), splits).where("line_no = 1")
+    headers = materialize(first_lines.selectExpr("address", "line header", "unhex(md5(line)) layout"), "csv-headers")
     layouts = _with_layout(headers.drop("address").distinct(), wanted)
     return (
-        lines.join(broadcast_if_small(materialize(splits, "large-csv-splits"), MAX_BROADCAST_SPLITS), split)
+        numbered(lines, splits.join(headers.drop("header"), "address"))
         .join(broadcast_if_small(layouts, MAX_BROADCAST_HEADERS), "layout")
-        .withColumn("line_no", F.expr("serial + shift"))
         .where("line_no = 1 OR line != ''")
-        .drop(*split, "serial", "shift", "layout")
+        .select("file_name", "line_no", "line", "header", "names", "places")
     )
 
 

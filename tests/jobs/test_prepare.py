@@ -43,6 +43,16 @@ def test_rejected_files_and_lines_are_set_aside_with_a_reason(spark, tmp_path):
     assert prepare_files(spark, str(raw), output, drop_full_health=False).count() == 3
 
 
+def test_no_csv_file_vanishes_because_of_its_name(spark, tmp_path):
+    raw, output = tmp_path / "raw" / "day=1", str(tmp_path / "out")
+    raw.mkdir(parents=True)
+    for name in ("UPPER.CSV", "_draft 1.csv", ".partial.Csv", "_SUCCESS"):
+        (raw / name).write_text(export(80))
+    assert prepare_files(spark, str(raw.parent), output).count() == 1
+    rejected = tuples(read_table(spark, output, "rejected"))
+    assert rejected == [(f"day=1/{name}", 1, "hidden_name", None) for name in (".partial.Csv", "_draft 1.csv")]
+
+
 def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     assert prepare_files(spark, str(tmp_path / "raw"), str(tmp_path / "out")).count() == 0

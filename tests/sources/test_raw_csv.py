@@ -29,6 +29,11 @@ def test_fields_survive_a_round_trip_through_a_csv_writer(spark):
         assert tuples(parsed, "no") == [(no, list(record), False) for no, record in enumerate(records)]
 
 
+def test_only_wholly_quoted_fields_are_unescaped(spark):
+    lines = small_table(spark, [('a""b,"a""b","a"b"c",""x,""',)], "line string")
+    assert lines.select(split_fields(F.col("line"))).first()[0] == ['a""b', 'a"b', '"a"b"c"', '""x', ""]
+
+
 def test_a_very_long_quoted_field(spark):
     lines = small_table(spark, [('1,"' + 'a,""' * 50_000 + '",2',)], "line string")
     assert lines.select(split_fields(F.col("line"))).first()[0] == ["1", 'a,"' * 50_000, "2"]
@@ -72,7 +77,7 @@ def test_types_cover_the_values_of_all_files(spark):
     ]
 
 
-def test_a_large_delivery_is_parsed_by_several_tasks(spark, monkeypatch):
+def test_a_large_delivery_is_parsed_by_several_tasks(spark, monkeypatch, unmerged_partitions):
     monkeypatch.setattr(raw_csv, "PIECE_LINES", 10)
     files = deliveries(spark, "\n".join(map(str, range(1, 501))), "1\n2").repartition(64)
     lines = delivered_lines(files, [], large_bytes=100).withColumn("task", F.spark_partition_id()).collect()
@@ -98,6 +103,19 @@ def test_files_read_in_splits_equal_files_read_whole(spark, tmp_path, monkeypatc
     assert [row[0] for row in whole] == ["empty.csv"] + ["long one+%.csv"] * 301 + ["short.csv"] * 2
 
 
+@pytest.mark.parametrize("large_bytes", [1, 1000])
+def test_marks_and_line_ends_are_read_alike_at_any_size(spark, tmp_path, large_bytes):
+    cases = list(product(["", "\ufeff"], ["", "\r", "\n", "\r\n", "\r\r\n", "\n\r"]))
+    expected = []
+    for no, (mark, end) in enumerate(cases):
+        text = f"{mark}a,b\r\n1,\u00e9\n2,CT{end}"
+        (tmp_path / f"{no:02}.CSV").write_bytes(text.encode())
+        lines = text.replace("\r\n", "\n").split("\n")
+        expected += [(f"{no:02}.CSV", line_no, line, lines[0]) for line_no, line in enumerate(lines, 1) if line]
+    found = folder_lines(spark, str(tmp_path), ["a"], large_bytes)
+    assert tuples(found.select("file_name", "line_no", "line", "header")) == expected
+
+
 @pytest.mark.parametrize("large_bytes", [1, 100])
 def test_files_of_one_name_in_two_partitions_keep_their_own_headers(spark, tmp_path, large_bytes):
     for day, text in enumerate(["a,b\n1,2", "b,a\n3,4"]):
