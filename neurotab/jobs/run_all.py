@@ -1,5 +1,6 @@
 """One restartable command from raw CSV files to the network, component and map reports."""
 
+from dataclasses import asdict
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from neurotab.jobs.stages import finished, once
 from neurotab.operators.network_training import NetworkSettings
 from neurotab.session import side_by_side
 from neurotab.sources.processed import CSV_SCHEMA, read_csv, read_examples
+from neurotab.sources.raw_csv import folder_fingerprint
 from neurotab.sources.tables import read_table, write_table
 
 # The headline figures of each stage: its folder, the table that they come from, and an aggregate for each.
@@ -50,20 +52,24 @@ def run_all(
 ) -> DataFrame:
     """Run the stage `prepare` and then `network`, `components` and `map` at once, each into the folder of its name.
 
-    A finished stage is skipped, and an interrupted one carries on from its last epoch. Returns the table `report`,
-    with a `value` for each `stage` and `metric`.
+    A finished stage is skipped, and an interrupted one carries on from its last epoch. An output folder whose stages
+    were made from another raw folder, other files or other settings is refused. Returns the table `report`, with a
+    `value` for each `stage` and `metric`.
     """
     processed = f"{output_dir}/prepare/{PROCESSED}.csv"
-    once(spark, output_dir, "prepare", partial(prepare_files, spark, raw_dir, f"{output_dir}/prepare"))
+    raw = {"raw_dir": raw_dir.rstrip("/"), "files": folder_fingerprint(spark, raw_dir)}
+    once(spark, output_dir, "prepare", raw, partial(prepare_files, spark, raw_dir, f"{output_dir}/prepare"))
     jobs = {
         "network": partial(networks.train_and_test, settings=settings),
         "components": components.reduce_and_classify,
         "map": maps.train_and_profile,
     }
-    examples = None if all(finished(spark, output_dir, stage) for stage in jobs) else read_examples(spark, processed)
+    inputs = dict.fromkeys(jobs, raw) | {"network": raw | {"settings": asdict(settings)}}
+    due = [stage for stage in jobs if not finished(spark, output_dir, stage, inputs[stage])]
+    examples = read_examples(spark, processed) if due else None
 
     def run(stage: str) -> None:
-        once(spark, output_dir, stage, partial(jobs[stage], examples, f"{output_dir}/{stage}"))
+        once(spark, output_dir, stage, inputs[stage], partial(jobs[stage], examples, f"{output_dir}/{stage}"))
 
     side_by_side(spark, [partial(run, stage) for stage in jobs])
 

@@ -1,7 +1,8 @@
-"""Skipping the finished parts of a job that is started again."""
+"""Skipping the finished parts of a job that is started again on the same input."""
 
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,27 +13,37 @@ from neurotab.sources.models import load_scaler, store_scaler
 log = logging.getLogger(__name__)
 
 
-def finished(spark: SparkSession, output_dir: str, stage: str) -> bool:
-    """Whether a run in `output_dir` has finished the stage."""
-    return folders.exists(spark, _marker(output_dir, stage))
+def finished(spark: SparkSession, output_dir: str, stage: str, inputs: Mapping[str, object]) -> bool:
+    """Whether a run in `output_dir` has finished the stage. If it did so for other `inputs`, that is an error."""
+    marker = _marker(output_dir, stage)
+    if not folders.exists(spark, marker):
+        return False
+    if folders.read_bytes(spark, marker) != _described(inputs):
+        raise ValueError(f"{output_dir} holds the stage {stage} of other input or settings. Choose a new folder.")
+    return True
 
 
-def once(spark: SparkSession, output_dir: str, stage: str, work: Callable[[], object]) -> bool:
-    """Do `work` unless an earlier run in `output_dir` finished it, and return whether it was done now."""
-    if finished(spark, output_dir, stage):
+def once(
+    spark: SparkSession, output_dir: str, stage: str, inputs: Mapping[str, object], work: Callable[[], object]
+) -> None:
+    """Do `work` unless an earlier run in `output_dir` finished it for the same `inputs`."""
+    if finished(spark, output_dir, stage, inputs):
         log.info("Skipping the finished stage %s", stage)
-        return False
+        return
     work()
-    folders.publish(spark, _marker(output_dir, stage))
-    return True
+    folders.publish(spark, _marker(output_dir, stage), _described(inputs))
 
 
 def stored_scaler(rows: DataFrame, columns: Sequence[str], output_dir: str) -> Scaler:
     """Fit and store the scaling once. A fresh fit could differ in the last bit, and resumed training must not."""
-    spark = rows.sparkSession
-    once(spark, output_dir, "scaling", lambda: store_scaler(spark, output_dir, fit_scaler(rows, columns)))
+    spark, inputs = rows.sparkSession, {"columns": list(columns)}
+    once(spark, output_dir, "scaling", inputs, lambda: store_scaler(spark, output_dir, fit_scaler(rows, columns)))
     return load_scaler(spark, output_dir)
 
 
 def _marker(output_dir: str, stage: str) -> str:
     return f"{output_dir}/_finished/{stage}"
+
+
+def _described(inputs: Mapping[str, object]) -> bytes:
+    return json.dumps(inputs, sort_keys=True).encode()
