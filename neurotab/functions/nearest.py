@@ -10,6 +10,9 @@ from neurotab.functions.arrays import squared_lengths
 
 # Points times units per matrix product, so that the scores stay in the processor's cache.
 SCORES_PER_CHUNK = 200_000
+# A multiple of the rows that matrix kernels take at once.
+CHUNK_MULTIPLE = 192
+SLACK = 1.1**2
 
 
 def nearest_units(points: np.ndarray, weights: np.ndarray, count: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -20,9 +23,7 @@ def nearest_units(points: np.ndarray, weights: np.ndarray, count: int = 1) -> tu
     """
     step = max(16, SCORES_PER_CHUNK // len(weights))
     with np.errstate(over="ignore", invalid="ignore"):
-        basis = np.vstack([-2 * weights.T, squared_lengths(weights)]).astype(np.float32, order="C")
-        lifted = np.ones((len(points), len(basis)), np.float32)
-        lifted[:, :-1] = points
+        lifted, basis = _factors(points, weights, len(points))
         units, scores = np.empty((count + 1, len(points)), np.intp), np.empty((count + 1, len(points)), np.float32)
         for start in range(0, len(points), step):
             chunk = slice(start, start + step)
@@ -36,12 +37,37 @@ def nearest_units(points: np.ndarray, weights: np.ndarray, count: int = 1) -> tu
             chunk = unsure[start : start + step]
             beaten = lifted[chunk] @ basis > (scores[count - 1, chunk] + rounding[chunk])[:, None]
             row, unit = np.divmod(np.flatnonzero(~beaten), len(weights))
-            exact = np.full(beaten.shape, np.inf)
-            exact[row, unit] = squared_lengths(points[chunk[row]] - weights[unit])
-            units[:, chunk], squares[:, chunk] = _lowest(exact, count)
+            exact = squared_lengths(points[chunk[row]] - weights[unit])
+            ranked = np.lexsort((exact, row))[np.searchsorted(row, np.arange(len(chunk))) + np.arange(count)[:, None]]
+            units[:, chunk], squares[:, chunk] = unit[ranked], exact[ranked]
     return units, squares
 
 
+def nearly_nearest_unit(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unit with the best score and its squared distance, which is at most `SLACK` times that of the nearest.
+
+    This saves looking for the runner-up and settling close calls. Only a point so near its unit that rounding could
+    use up the slack is searched exactly. Chunks are padded to one shape, so equal points are rounded alike.
+    """
+    distinct = np.sort(np.unique(weights, axis=0, return_index=True)[1])
+    step = CHUNK_MULTIPLE * max(1, SCORES_PER_CHUNK // len(distinct) // CHUNK_MULTIPLE)
+    with np.errstate(over="ignore", invalid="ignore"):
+        lifted, basis = _factors(points, weights[distinct], step * (len(points) // step + 1))
+        best = np.concatenate([(chunk @ basis).argmin(axis=1) for chunk in lifted.reshape(-1, step, len(basis))])
+        units = distinct[None, best[: len(points)]]
+        squares = squared_lengths(points - weights.take(units, axis=0))
+        unsure = ~(_rounding(points, squares) < squares[0] * (1 - 1 / SLACK))
+    units[:, unsure], squares[:, unsure] = nearest_units(points[unsure], weights)
+    return units, squares
+
+
+def _factors(points: np.ndarray, weights: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two single-precision matrices whose product holds the scores; the first is padded to `n_rows`."""
+    lifted = np.ones((n_rows, points.shape[1] + 1), np.float32)
+    lifted[: len(points), :-1] = points
+    return lifted, np.vstack([-2 * weights.T, squared_lengths(weights)]).astype(np.float32, order="C")
+
+
 def _rounding(points: np.ndarray, squares: np.ndarray) -> np.ndarray:
     """Twice the largest rounding error in the score of any unit that is as near as those found."""
     single = np.finfo(np.float32)

@@ -71,31 +71,20 @@ def compare_sizes(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train square maps in shared passes, and return the table `summary` of their final errors."""
-    _, histories = _train(examples, output_dir, [(side, side) for side in sides], schedule, seed, every_epoch=False)
+    _, histories = _train(examples, output_dir, [(side, side) for side in sides], schedule, seed)
     rows = ((side, side * side, *histories[grid_name(side, side)][-1].errors) for side in sides)
     summary = small_table(examples.rows.sparkSession, rows, f"side int, n_units int, {ERRORS_SCHEMA}")
     return write_table(summary, output_dir, "summary")
 
 
 def _train(
-    examples: Examples,
-    output_dir: str,
-    grids: Sequence[tuple[int, int]],
-    schedule: MapSchedule,
-    seed: int,
-    every_epoch: bool = True,
+    examples: Examples, output_dir: str, grids: Sequence[tuple[int, int]], schedule: MapSchedule, seed: int
 ) -> tuple[Scaler, dict[str, list[MapEpoch]]]:
     spark, rows = examples.rows.sparkSession, examples.complete()
     scaler = stored_scaler(rows, examples.features, output_dir)
     starts = random_codebooks(spark, {grid_name(*grid): grid for grid in grids}, len(examples.features), seed)
-    histories = train_maps(
-        scaler.apply(rows),
-        examples.features,
-        starts,
-        schedule,
-        progress_dir=f"{output_dir}/progress",
-        every_epoch=every_epoch,
-    )
+    progress = f"{output_dir}/progress"
+    histories = train_maps(scaler.apply(rows), examples.features, starts, schedule, progress_dir=progress)
     store_codebooks(spark, output_dir, {name: own[-1].codebook for name, own in histories.items()})
     return scaler, histories
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from neurotab.functions.arrays import complete_matrix, squared_lengths, to_lists
 from neurotab.functions.draws import DEFAULT_SEED, uniform
-from neurotab.functions.nearest import nearest_units
+from neurotab.functions.nearest import nearest_units, nearly_nearest_unit
 from neurotab.sources.tables import collect_small, small_table
 
 MAX_UNITS = 250_000
+MAX_LISTED_UNITS = 100
 
 
 @dataclass(frozen=True)
@@ -87,13 +88,17 @@ def random_codebooks(
     return collect_codebooks(random_units(small_table(spark, shapes, schema), seed))
 
 
-def assign(rows: DataFrame, codebook: Codebook, inputs: Column) -> DataFrame:
-    """Add the nearest `unit`, its `grid_x` and `grid_y`, and the Euclidean `distance`; null for a non-finite input."""
+def assign(rows: DataFrame, codebook: Codebook, inputs: Column, exact: bool = True) -> DataFrame:
+    """Add the nearest `unit`, its `grid_x` and `grid_y`, and the Euclidean `distance`; null for a non-finite input.
+
+    Unless `exact`, a close call may go to a unit that is up to a tenth farther away, which costs less.
+    """
+    search = nearest_units if exact else nearly_nearest_unit
 
     @F.arrow_udf("unit int, distance double")
     def nearest_unit(vectors: pa.Array) -> pa.Array:
         points, incomplete = complete_matrix(vectors, codebook.weights.shape[1])
-        return _matches(*nearest_units(points, codebook.weights), incomplete, [""])
+        return _matches(*search(points, codebook.weights), incomplete, [""])
 
     grid_x, grid_y = codebook.cell("_match.unit")
     added = {"unit": F.col("_match.unit"), "grid_x": grid_x, "grid_y": grid_y, "distance": F.col("_match.distance")}
@@ -117,8 +122,10 @@ def assign_two(rows: DataFrame, codebook: Codebook, inputs: Column) -> DataFrame
     return matched.withColumn("adjacent", F.expr("abs(best_x - second_x) + abs(best_y - second_y) = 1"))
 
 
-def unit_distances(rows: DataFrame, codebook: Codebook, inputs: Column) -> DataFrame:
+def unit_distances(rows: DataFrame, codebook: Codebook, inputs: Column, max_units: int = MAX_LISTED_UNITS) -> DataFrame:
     """Repeat each row for every `unit` of a small map, with its cell, `squared_distance` and `distance`."""
+    if codebook.n_units > max_units:
+        raise ValueError(f"This would repeat every row {codebook.n_units} times; raise max_units if that is meant.")
 
     @F.arrow_udf("array<double>")
     def squared_unit_distances(vectors: pa.Array) -> pa.Array:

@@ -10,7 +10,7 @@ it, however many executors take part.
 import logging
 import math
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,12 +18,11 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from neurotab.functions.arrays import squared_lengths
 from neurotab.functions.columns import named
 from neurotab.functions.draws import DEFAULT_SEED, draw
 from neurotab.functions.nearest import nearest_units
 from neurotab.operators.blocks import Blocks, packed
-from neurotab.operators.folding import add, fold_columns
+from neurotab.operators.folding import fold_columns
 from neurotab.operators.som import Codebook
 from neurotab.sources.progress import ProgressLog
 
@@ -31,7 +30,6 @@ log = logging.getLogger(__name__)
 
 # Keeps the Gaussian defined when the radius has shrunk to nothing.
 RADIUS_GUARD = 1e-9
-SLICES_PER_EPOCH = 8
 ERRORS_SCHEMA = (
     "n_rows long, empty_units int, quantization_error double, squared_quantization_error double, "
     "topographic_error double"
@@ -43,8 +41,7 @@ class MapSchedule:
     """The learning rate `eta` and the radius `sigma` fall by a factor of e every `*_decay` epochs.
 
     A `batch_size` of 1 is the online rule. None is the batch map (Kohonen, 2013), which moves each unit all the way to
-    its weighted mean. Once no weight has moved by more than `rematch_distance` since the last pass, further epochs
-    keep that pass's nearest units, so the long tail of a schedule costs one pass and not hundreds.
+    its weighted mean. An epoch of very many batches also gets all the way there, whatever its learning rate.
     """
 
     epochs: int
@@ -53,7 +50,6 @@ class MapSchedule:
     sigma: float = 5.0
     eta_decay: float = 5.0
     sigma_decay: float = 5.0
-    rematch_distance: float = 0.0
 
     def __post_init__(self) -> None:
         sizes = self.epochs, self.eta_decay, self.sigma_decay, 1 if self.batch_size is None else self.batch_size
@@ -70,7 +66,7 @@ class MapSchedule:
 
 
 ONLINE = MapSchedule(epochs=60, batch_size=1, eta_decay=200.0, sigma_decay=200.0)
-MINI_BATCH = MapSchedule(epochs=200, batch_size=32, rematch_distance=1e-3)
+MINI_BATCH = MapSchedule(epochs=200, batch_size=32)
 WHOLE_TABLE = MapSchedule(epochs=10, batch_size=None)
 
 
@@ -110,9 +106,8 @@ class MapEpoch(NamedTuple):
 
 def map_errors(rows: DataFrame, columns: Sequence[str], codebooks: Mapping[str, Codebook]) -> dict[str, MapErrors]:
     """Measure any number of maps in one scan of finite rows."""
-    maps = {name: [codebook] for name, codebook in codebooks.items()}
-    tallies = _completed(maps, fold_columns(rows, columns, partial(_tally_maps, maps)))
-    return {name: tally.errors() for name, (tally,) in tallies.items()}
+    tallies = _completed(codebooks, fold_columns(rows, columns, partial(_tally_maps, codebooks)))
+    return {name: tally.errors() for name, tally in tallies.items()}
 
 
 def train_maps(
@@ -123,26 +118,21 @@ def train_maps(
     *,
     progress_dir: str | None = None,
     stop_after: int | None = None,
-    every_epoch: bool = True,
 ) -> dict[str, list[MapEpoch]]:
     """Train maps in shared passes, and return each one's epochs.
 
-    The pass that trains an epoch also measures the one before. Epochs that needed no pass of their own are measured
-    and returned only with `every_epoch`. With `progress_dir` each measured epoch is stored and a later call carries on
-    from there; `stop_after` ends the work once that many epochs are finished.
+    Every epoch matches every row anew, in a pass that also measures the epoch before. With `progress_dir` each epoch is
+    stored and a later call carries on from there; `stop_after` ends the work once that many epochs are finished.
     """
     goal = schedule.epochs if stop_after is None else min(stop_after, schedule.epochs)
     with packed(rows, columns) as blocks:
         run = _Run(blocks, starts, schedule, progress_dir)
-        tallies = None
-        while due := [name for name in starts if run.finished(name) < goal]:
-            tallies = tallies or _scan(blocks, {name: [run.codebook(name)] for name in due})
-            trained = {}
-            for name in due:
-                epochs = list(_epochs_from(run.codebook(name), tallies[name][-1], schedule, run.finished(name)))
-                trained[name] = dict(epochs if every_epoch else epochs[-1:])
-            tallies = _scan(blocks, {name: list(own.values()) for name, own in trained.items()})
-            run.advance(trained, tallies)
+        maps, tallies = run.codebooks(), None
+        for epoch in range(run.finished, goal):
+            tallies = tallies or _scan(blocks, maps)
+            maps = {name: _moved(maps[name], tallies[name], schedule, epoch, blocks.n_rows) for name in maps}
+            tallies = _scan(blocks, maps)
+            run.advance(maps, tallies)
     return run.histories
 
 
@@ -154,17 +144,17 @@ def train_one_epoch(
     schedule: MapSchedule,
     epoch: int = 0,
     seed: int = DEFAULT_SEED,
+    slices: int = 8,
 ) -> Codebook:
     """Move a map by a single pass at the rates of `epoch`.
 
-    With no further epoch to correct them, nearest units must not go stale. The rows come in random slices of at least
-    a batch each, and each slice meets the map as the slice before left it.
+    With no further epoch to correct them, nearest units must not go stale. So the rows come in `slices` random parts,
+    each meeting the map as the part before left it. More slices follow the sequential rule more closely, at a job each.
     """
     ticket = draw(seed, f"slices {epoch}", named(row_id))
-    with packed(rows, columns, ticket, SLICES_PER_EPOCH, spread=False) as blocks:
-        slices = min(SLICES_PER_EPOCH, max(1, blocks.n_rows // schedule.batch_size)) if schedule.batch_size else 1
-        for first in range(slices):
-            (tally,) = _scan(blocks, {"map": [codebook]}, range(first, SLICES_PER_EPOCH, slices))["map"]
+    with packed(rows, columns, ticket, slices, spread=False) as blocks:
+        for part in range(slices):
+            tally = _scan(blocks, {"map": codebook}, [part])["map"]
             codebook = _moved(codebook, tally, schedule, epoch, blocks.n_rows)
     return codebook
 
@@ -174,7 +164,7 @@ class _Run:
 
     def __init__(self, blocks: Blocks, starts: Mapping[str, Codebook], schedule: MapSchedule, progress_dir: str | None):
         self.histories: dict[str, list[MapEpoch]] = {name: [] for name in starts}
-        self._starts, self._progress, self._step = starts, None, 0
+        self.finished, self._starts, self._progress = 0, starts, None
         if progress_dir:
             identity = {
                 "rows": [blocks.n_rows, blocks.checksum],
@@ -182,26 +172,22 @@ class _Run:
                 "starts": {name: [start.width, zlib.crc32(start.weights.tobytes())] for name, start in starts.items()},
             }
             self._progress = ProgressLog(blocks.table.sparkSession, progress_dir, identity)
-            while self._progress.has(self._step):
-                self._remember(self._progress.read(self._step))
+            while self._progress.has(self.finished):
+                self._remember(self._progress.read(self.finished))
 
-    def finished(self, name: str) -> int:
-        return self.histories[name][-1].epoch + 1 if self.histories[name] else 0
+    def codebooks(self) -> dict[str, Codebook]:
+        return {name: own[-1].codebook if own else self._starts[name] for name, own in self.histories.items()}
 
-    def codebook(self, name: str) -> Codebook:
-        return self.histories[name][-1].codebook if self.histories[name] else self._starts[name]
-
-    def advance(self, trained: Mapping[str, Mapping[int, Codebook]], tallies: Mapping[str, Sequence[Tally]]) -> None:
+    def advance(self, maps: Mapping[str, Codebook], tallies: Mapping[str, Tally]) -> None:
         records = [
-            {"codebook": name, "epoch": epoch, "weights": codebook.weights.ravel(), **tally.errors()._asdict()}
-            for name, own in trained.items()
-            for (epoch, codebook), tally in zip(own.items(), tallies[name], strict=True)
+            {"codebook": name, "epoch": self.finished, "weights": maps[name].weights.ravel(), **own.errors()._asdict()}
+            for name, own in tallies.items()
         ]
         if self._progress:
-            self._progress.commit(self._step, records)
+            self._progress.commit(self.finished, records)
         self._remember(records)
-        for name in trained:
-            log.info("Map %s has done %d epochs, with %s", name, self.finished(name), self.histories[name][-1].errors)
+        for name, history in self.histories.items():
+            log.info("Map %s has done %d epochs, with %s", name, self.finished, history[-1].errors)
 
     def _remember(self, records: Sequence[Mapping]) -> None:
         for record in records:
@@ -209,17 +195,7 @@ class _Run:
             codebook = Codebook(start.width, np.reshape(record["weights"], start.weights.shape))
             errors = MapErrors(*(record[field] for field in MapErrors._fields))
             self.histories[record["codebook"]].append(MapEpoch(record["epoch"], codebook, errors))
-        self._step += 1
-
-
-def _epochs_from(codebook: Codebook, tally: Tally, schedule: MapSchedule, first: int) -> Iterator[tuple[int, Codebook]]:
-    """The maps after epoch `first` and after each further epoch for which `tally` still holds."""
-    matched = codebook.weights
-    for epoch in range(first, schedule.epochs):
-        codebook = _moved(codebook, tally, schedule, epoch, int(tally.hits.sum()))
-        yield epoch, codebook
-        if np.abs(codebook.weights - matched).max() > schedule.rematch_distance:
-            return
+        self.finished += 1
 
 
 def _moved(codebook: Codebook, tally: Tally, schedule: MapSchedule, epoch: int, epoch_rows: int) -> Codebook:
@@ -244,46 +220,22 @@ def _moved(codebook: Codebook, tally: Tally, schedule: MapSchedule, epoch: int,
     return Codebook(codebook.width, codebook.weights + share * (target - codebook.weights))
 
 
-def _scan(
-    blocks: Blocks, maps: Mapping[str, Sequence[Codebook]], parts: Sequence[int] | None = None
-) -> dict[str, list[Tally]]:
-    """One pass that tallies every listed state of every map."""
+def _scan(blocks: Blocks, maps: Mapping[str, Codebook], parts: Sequence[int] | None = None) -> dict[str, Tally]:
+    """One pass that tallies every map."""
     return _completed(maps, blocks.total(partial(_tally_maps, maps), parts))
 
 
-def _completed(maps: Mapping[str, Sequence[Codebook]], sums: Mapping[str, Sequence] | None) -> dict[str, list[Tally]]:
+def _completed(maps: Mapping[str, Codebook], sums: Mapping[str, Sequence] | None) -> dict[str, Tally]:
     """The tallies of a pass, which are all zero if it met no rows."""
-    if sums is None:
-        sums = {name: list(_tally_states(own, own[0].weights[:0])) for name, own in maps.items()}
-    return {name: [Tally(*parts) for parts in sums[name]] for name in maps}
+    return {name: Tally(*(sums[name] if sums else _tally(own, own.weights[:0]))) for name, own in maps.items()}
 
 
-def _tally_maps(maps: Mapping[str, Sequence[Codebook]], points: np.ndarray) -> dict[str, list]:
-    return {name: list(_tally_states(states, points)) for name, states in maps.items()}
+def _tally_maps(maps: Mapping[str, Codebook], points: np.ndarray) -> dict[str, tuple]:
+    return {name: _tally(codebook, points) for name, codebook in maps.items()}
 
 
-def _tally_states(states: Sequence[Codebook], points: np.ndarray) -> Iterator[Sequence]:
-    """The exact tally of each state of one map.
-
-    The many states of a schedule's tail barely differ. A point whose three nearest units lie further apart than any
-    weight moves has the same first two in all of them, so only the other points are searched again for each.
-    """
-    last = states[-1]
-    if min(len(states), last.n_units) < 3:
-        yield from (_tally(state, points, *nearest_units(points, state.weights, 2)) for state in states)
-        return
-    units, squares = nearest_units(points, last.weights, 3)
-    movement = np.sqrt(squared_lengths(np.stack([state.weights for state in states]) - last.weights).max())
-    settled = np.diff(np.sqrt(squares), axis=0).min(axis=0) > 2 * movement + 1e-9 * np.sqrt(squares[-1])
-    calm, restless, best = points[settled], points[~settled], units[0, settled]
-    hits, sums, _, _, torn = _tally(last, calm, units[:, settled], squares[:, settled])
-    for state in states:
-        own = squared_lengths(calm - state.weights.take(best, axis=0))
-        searched = _tally(state, restless, *nearest_units(restless, state.weights, 2))
-        yield add((hits, sums, np.sqrt(own).sum(), own.sum(), torn), searched)
-
-
-def _tally(codebook: Codebook, points: np.ndarray, units: np.ndarray, squares: np.ndarray) -> tuple:
+def _tally(codebook: Codebook, points: np.ndarray) -> tuple:
+    units, squares = nearest_units(points, codebook.weights, 2)
     grid_y, grid_x = np.divmod(np.arange(codebook.n_units), codebook.width)
     grid_steps = sum(np.abs(axis[units[0]] - axis[units[1]]) for axis in (grid_x, grid_y))
     hits = np.bincount(units[0], minlength=codebook.n_units)

@@ -32,6 +32,12 @@ def som_online_train_and_profile(spark: SparkSession, data_dir: str) -> DataFram
     return maps.train_and_profile(stored_examples(spark, data_dir), run_folder(spark, "map"))
 
 
+def som_online_error_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 by 20 online map after each of its 60 epochs, with its mean distance and its topographic error."""
+    history = maps.train_with_history(stored_examples(spark, data_dir), run_folder(spark, "map"), (20, 20), ONLINE)
+    return history.select("epoch", "sigma", "eta", "weights", "quantization_error", "topographic_error")
+
+
 def som_minibatch_train_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 5 by 5 map after each of 200 mini-batch epochs, with its mean squared distance and its topographic error."""
     history = maps.train_with_history(stored_examples(spark, data_dir), run_folder(spark, "map"))
@@ -75,7 +81,7 @@ def som_fit_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, columns = embedding_rows(spark, data_dir)
     scaled = fit_scaler(rows, columns).apply(rows)
     starts = random_codebooks(spark, {"vectors": (5, 5)}, len(columns))
-    codebook = train_maps(scaled, columns, starts, MINI_BATCH, every_epoch=False)["vectors"][-1].codebook
+    codebook = train_maps(scaled, columns, starts, MINI_BATCH)["vectors"][-1].codebook
     hits = hit_map(assign(scaled, codebook, vector(columns)), codebook)
     return codebook.table(spark).join(hits.select("unit", "hits"), "unit")
 

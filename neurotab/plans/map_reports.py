@@ -1,5 +1,7 @@
 """Placing snapshots on stored maps, and reading the game from where they land. A unit is a kind of game situation."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +40,8 @@ def som_top2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_som_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete snapshot's unit and distance on the large map.
-
-    A nearly nearest unit would do, but the exact search already ranks in single precision. Pruning units is slower at
-    this size, and skipping the close calls would let equal rows land on different units.
-    """
-    placed, _ = place(complete(read_archive(spark, data_dir)), data_dir, LARGE)
+    """Every complete snapshot's nearly nearest unit on the large map, at most a tenth farther than the nearest."""
+    placed, _ = place(complete(read_archive(spark, data_dir)), data_dir, LARGE, partial(som.assign, exact=False))
     return placed.select(ROW_ID, "unit", "distance")
 
 

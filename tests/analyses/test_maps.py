@@ -7,6 +7,7 @@ from numpy.testing import assert_allclose
 from neurotab.plans import live, map_fits
 from tests.brute_force import (
     FEATURES,
+    Tables,
     batch_map,
     map_errors,
     sequential_map,
@@ -61,6 +62,13 @@ def test_online_job(spark, data_dir, tables):
     expected, _, _ = map_errors(points, sequential_from_scratch(points, 20, rates, 1), 20)
     assert distances.mean() == pytest.approx(expected, rel=0.1)
 
+    history = map_fits.som_online_error_history(spark, data_dir).toPandas().sort_values("epoch")
+    assert_allclose(history[["eta", "sigma"]], np.outer(np.exp(-np.arange(60) / 200), [0.1, 5]))
+    assert_allclose(history.weights.iloc[-1], weights.ravel())
+    for epoch in history.iloc[[0, 1, 10, 59]].itertuples():
+        errors = map_errors(points, np.reshape(epoch.weights, (400, 8)), 20)
+        assert_allclose([epoch.quantization_error, epoch.topographic_error], errors[::2], rtol=1e-9)
+
 
 def test_mini_batch_job(spark, data_dir, tables):
     points = standardize(tables.rows()[1], 1)
@@ -75,7 +83,8 @@ def test_mini_batch_job(spark, data_dir, tables):
     assert history.topographic_error.iloc[-1] <= topographic + 0.15
 
 
-def test_grid_sizes(spark, data_dir, tables):
+def test_grid_sizes(spark, data_dir, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(map_fits, "run_folder", lambda spark, purpose: str(tmp_path))
     points = standardize(tables.rows()[1], 1)
     summary = map_fits.som_grid_size_comparison(spark, data_dir).orderBy("side").collect()
     assert [row[:3] for row in summary] == [(side, side * side, len(points)) for side in (5, 10, 20)]
@@ -83,6 +92,8 @@ def test_grid_sizes(spark, data_dir, tables):
         distance, _, topographic = map_errors(points, sequential_from_scratch(points, row.side), row.side)
         assert row.quantization_error == pytest.approx(distance, rel=0.1)
         assert row.topographic_error <= topographic + 0.15
+        best, _, _ = two_nearest(points, Tables(tmp_path).codebook(f"grid_{row.side}x{row.side}"))
+        assert row.empty_units == row.n_units - len(set(best))
 
 
 def test_one_online_pass(spark, data_dir, tables):

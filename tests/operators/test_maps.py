@@ -8,9 +8,9 @@ from hypothesis.extra.numpy import arrays
 from numpy.testing import assert_allclose, assert_array_equal
 
 from neurotab.functions.columns import vector
-from neurotab.functions.nearest import nearest_units
-from neurotab.operators import som_maps
-from neurotab.operators.som import Codebook, assign, assign_two, random_codebooks
+from neurotab.functions.nearest import nearest_units, nearly_nearest_unit
+from neurotab.operators import som_maps, som_training
+from neurotab.operators.som import Codebook, assign, assign_two, random_codebooks, unit_distances
 from neurotab.operators.som_training import MINI_BATCH, MapSchedule, map_errors, train_maps, train_one_epoch
 from tests import brute_force
 from tests.building import NAN, matrix_table, noisy_examples, tuples
@@ -47,6 +47,27 @@ def test_the_search_is_exact_with_ties_and_at_any_scale(points, weights, scale,
     assert_allclose(np.sqrt(squares[0]), distances)
 
 
+def test_the_second_unit_is_another_one_even_if_distances_overflow():
+    assert nearest_units(np.array([[1e200, 0.0]]), GRID.weights, 2)[0].tolist() == [[0], [1]]
+
+
+@pytest.mark.parametrize("offset", [0, 1e4])
+def test_the_quick_search_is_nearly_exact_and_treats_equal_points_alike(offset):
+    weights = noisy_examples(500, 8, seed=1)[0].repeat(2, axis=0) + offset
+    points = np.tile(np.vstack([noisy_examples(301, 8)[0] + offset, weights[:30] + 1e-7]), (3, 1))
+    (units,), (squares,) = nearly_nearest_unit(points, weights)
+    best, _, distances = brute_force.two_nearest(points, weights)
+    assert_allclose(squares, ((points - weights[units]) ** 2).sum(axis=1))
+    assert (np.sqrt(squares) <= 1.1 * distances).all() and np.mean(units == best) > 0.99
+    assert (units.reshape(3, -1) == units[:331]).all()
+
+
+def test_all_distances_are_listed_for_small_maps_only(spark):
+    rows, columns = matrix_table(spark, POINTS)
+    with pytest.raises(ValueError, match="every row 6 times"):
+        unit_distances(rows, GRID, vector(columns), max_units=5)
+
+
 def test_ties_go_to_the_lowest_unit_and_diagonals_are_not_adjacent(spark):
     rows, columns = matrix_table(spark, [*POINTS, [NAN, 0]])
     matched = assign_two(rows, GRID, vector(columns)).select("id", "best_unit", "second_unit", "adjacent")
@@ -101,7 +122,7 @@ def test_one_row_moves_the_map_by_the_online_rule(spark):
 
 def test_one_batch_moves_the_map_by_the_mini_batch_rule(spark):
     rows, columns = matrix_table(spark, POINTS)
-    moved = train_one_epoch(rows, "id", columns, GRID, MapSchedule(1, batch_size=32, sigma=1.0))
+    moved = train_one_epoch(rows, "id", columns, GRID, MapSchedule(1, batch_size=32, sigma=1.0), slices=1)
     assert_allclose(moved.weights, brute_force.sequential_map(np.array(POINTS), GRID.weights, 3, [(0.1, 1)], 32))
     assert_allclose(moved.weights[0], [0.030100, 0.027632], atol=1e-6)
 
@@ -112,14 +133,20 @@ def test_a_unit_out_of_every_rows_reach_stays(spark):
     assert_allclose(epoch.codebook.weights, [[1 / 6, 1 / 3], [1, 0], [5, 1], [0, 3], [1, 1], [4, 3]])
 
 
-def test_epochs_that_share_a_pass_are_measured_exactly_and_barely_differ(spark):
-    quick = replace(MINI_BATCH, epochs=30, eta_decay=1.5, sigma_decay=1.5)
-    history = train(spark, quick)
-    assert [epoch for epoch, _, _ in history] == list(range(30))
-    for _, codebook, errors in history:
+def test_every_epoch_matches_every_row_anew_however_little_the_map_moves(spark, monkeypatch):
+    scan, tallied = som_training._scan, []
+
+    def watched_scan(blocks, maps):
+        tallies = scan(blocks, maps)
+        tallied.append((maps["map"].weights, tallies["map"].hits.sum()))
+        return tallies
+
+    monkeypatch.setattr(som_training, "_scan", watched_scan)
+    history = train(spark, replace(MINI_BATCH, epochs=12, eta_decay=0.5, sigma_decay=0.5))
+    assert [epoch for epoch, _, _ in history] == list(range(12))
+    for (_, codebook, errors), (weights, n_rows) in zip(history, tallied[1:], strict=True):
+        assert n_rows == 600 and np.array_equal(weights, codebook.weights)
         assert_allclose(errors[2:], brute_force.map_errors(noisy_examples(600)[0], codebook.weights, 4), rtol=1e-12)
-    strict = train(spark, replace(quick, rematch_distance=0.0))
-    assert_allclose(history[-1].codebook.weights, strict[-1].codebook.weights, atol=1e-4)
 
 
 def test_stopped_training_resumes_to_the_same_map(spark, tmp_path):
