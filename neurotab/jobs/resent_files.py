@@ -51,4 +51,5 @@ def current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, table_dir: str) -> UpsertTable:
-    return UpsertTable(spark, table_dir, StructType([*StructType.fromDDL(_PLACE), *CSV_SCHEMA]), ["file_name"])
+    schema = StructType([*StructType.fromDDL(_PLACE), *CSV_SCHEMA])
+    return UpsertTable(spark, table_dir, schema, ["file_name"], salt_by="line_no")

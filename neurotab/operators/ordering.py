@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from neurotab.functions.columns import named, quoted
+from neurotab.functions.columns import named, quoted, vector
 from neurotab.functions.draws import DEFAULT_SEED, draw
 from neurotab.session import materialize
 from neurotab.sources.tables import small_table, task_count
@@ -70,6 +70,25 @@ def shuffled_batches(
     )
 
 
+def in_random_order(rows: DataFrame, ticket: Column) -> DataFrame:
+    """Add to distinct rows their `row_pos` in the order of a random 64-bit `ticket`."""
+    bucket = F.shiftrightunsigned(ticket, 64 - MAX_TICKET_BITS)
+    return with_position(rows, bucket, [ticket, *map(named, rows.columns)])[0]
+
+
+def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
+    """Each finite column's distinct values at the places ceil(k * n / parts) of n sorted rows, for 0 < k < parts."""
+    order = [F.col("column_no"), F.col("value")]
+    counts = rows.select(F.posexplode(vector(columns)).alias("column_no", "value")).groupBy(*order).count()
+    numbered, total = with_position(_in_ranges(counts, order), F.col("_range"), order, F.col("count"))
+    n_rows, found = total // len(columns), {name: [] for name in columns}
+    places = ", ".join(f"{-(-k * n_rows // parts)}L" for k in range(1, parts))
+    covers = f"place -> column_no * {n_rows}L + place BETWEEN row_pos + 1 AND row_pos + count"
+    for column_no, value in sorted(numbered.where(f"exists(array({places}), {covers})").select(*order).collect()):
+        found[columns[column_no]].append(value)
+    return found
+
+
 def with_row_ids(rows: DataFrame, row_id: str) -> DataFrame:
     """Give a table without a key the ids 0 to n-1, which follow from its content and not from its order.
 
@@ -94,22 +113,25 @@ def _leading_bits(rows: DataFrame) -> int:
     return min(MAX_TICKET_BITS, 6 + task_count(rows).bit_length())
 
 
-def consecutive(
-    rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value: str, slice_seconds: int = 300
-) -> DataFrame:
+def _in_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Cut distinct rows into evenly filled ranges of `order`, by `_range`. Cuts are sampled, so they are stored."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+
+
+def consecutive(rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value: str) -> DataFrame:
     """Pair each row with the `previous` value of its key in time; a key's first row is left out.
 
-    Of the rows of one moment only the lowest id counts. Windows cover a slice of time and not a whole key, and the
-    slices are then linked through their end rows, so a hot key is spread over the cluster.
+    Of the rows of one moment only the lowest id counts. Windows cover an evenly filled range of keys and times, and
+    the ranges are then linked through their end rows, so a hot key is spread over the cluster however dense it is.
     """
     moments = rows.groupBy(*keys, time).agg(F.min(row_id).alias(row_id), F.min_by(value, row_id).alias(value))
-    seconds = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {quoted(time)})"
-    in_slice = Window.partitionBy(*keys, F.expr(f"{seconds} DIV {slice_seconds}")).orderBy(time)
+    moments = _in_ranges(moments, [named(name) for name in (*keys, time)])
+    in_range = Window.partitionBy(*keys, "_range").orderBy(time)
     linked = moments.withColumns(
         {
-            "previous": F.lag(value).over(in_slice),
-            "opens": F.lag(time).over(in_slice).isNull(),
-            "closes": F.lead(time).over(in_slice).isNull(),
+            "previous": F.lag(value).over(in_range),
+            "opens": F.lag(time).over(in_range).isNull(),
+            "closes": F.lead(time).over(in_range).isNull(),
         }
     )
     ends = Window.partitionBy(*keys).orderBy(time)

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from neurotab.operators.joins import salted_join
 from neurotab.sources import folders
 from neurotab.sources.tables import small_table
 
 VERSION = "table_version"
+BUCKET = "table_bucket"
 MARKER = "_COMMITTED"
 
 
@@ -20,16 +22,28 @@ class UpsertTable:
     A version counts once its marker exists, and writing it again does nothing, so a replayed load is harmless. Every
     `merge_every`-th version also takes in those since the last merge, and so on for its powers. A reader therefore
     opens few folders and a row is rewritten only a logarithmic number of times. Keys must not be null.
+
+    `bucket` is SQL for a small integer that never changes for a key. Versions are then stored by bucket, and a reader
+    can ask for some only. If one key can hold very many rows, `salt_by` names a column that varies within it.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str], merge_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        merge_every: int = 16,
+        bucket: str | None = None,
+        salt_by: str | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.merge_every = merge_every
+        self.bucket = bucket
+        self.salt_by = salt_by
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "UpsertTable":
@@ -37,7 +51,7 @@ class UpsertTable:
         marker = f"{folder}/{_name(0)}/{MARKER}"
         folders.require(spark, marker, "a committed table")
         layout = json.loads(folders.read_bytes(spark, marker))
-        return cls(spark, folder, StructType.fromJson(layout["schema"]), layout["keys"], layout["merge_every"])
+        return cls(spark, folder, StructType.fromJson(layout.pop("schema")), **layout)
 
     def has(self, version: int) -> bool:
         """Whether `version` is committed."""
@@ -56,20 +70,27 @@ class UpsertTable:
         merged = self._covering(version - 1, first=version + 1 - self._span(version))
         if merged:
             rows = self._without_replaced(self._scan(merged).union(rows), self._scan(merged[:-1]).union(rows))
-        rows.write.mode("overwrite").parquet(self._path(version))
-        layout = {"schema": self.schema.jsonValue(), "keys": self.keys, "merge_every": self.merge_every}
-        folders.publish(self.spark, f"{self._path(version)}/{MARKER}", json.dumps(layout).encode())
-
-    def read(self, version: int | None = None, among: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The rows as of `version`, by default the latest.
+        writer = rows.withColumn(BUCKET, F.expr(self.bucket)).write.partitionBy(BUCKET) if self.bucket else rows.write
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._path(version))
+        layout = {name: getattr(self, name) for name in ("keys", "merge_every", "bucket", "salt_by")}
+        content = json.dumps({"schema": self.schema.jsonValue(), **layout}).encode()
+        folders.publish(self.spark, f"{self._path(version)}/{MARKER}", content)
+
+    def read(
+        self,
+        version: int | None = None,
+        among: Callable[[DataFrame], DataFrame] | None = None,
+        buckets: Sequence[int] | None = None,
+    ) -> DataFrame:
+        """The rows as of `version`, by default the latest, from all buckets or only from the given `buckets`.
 
         `among` narrows the stored rows before versions are compared, so it must keep all versions of a key or none.
         """
         versions = self._covering(self.latest() if version is None else version)
         narrow = among or (lambda rows: rows)
-        rows = narrow(self._scan(versions))
+        rows = narrow(self._scan(versions, buckets))
         if len(versions) > 1:
-            rows = self._without_replaced(rows, narrow(self._scan(versions[:-1])))
+            rows = self._without_replaced(rows, narrow(self._scan(versions[:-1], buckets)))
         return rows.select(*self.schema.names)
 
     def changes(self, version: int) -> DataFrame:
@@ -78,7 +99,11 @@ class UpsertTable:
 
     def _without_replaced(self, rows: DataFrame, later: DataFrame) -> DataFrame:
         newest = later.groupBy(*self.keys).agg(F.max(VERSION).alias("newest"))
-        return rows.join(newest, self.keys, "left").where(f"newest IS NULL OR newest = {VERSION}").drop("newest")
+        if self.salt_by:
+            rows = salted_join(rows, newest, self.keys, self.salt_by, "left")
+        else:
+            rows = rows.join(newest, self.keys, "left")
+        return rows.where(f"newest IS NULL OR newest = {VERSION}").drop("newest")
 
     def _span(self, version: int) -> int:
         """How many versions, itself included, the folder of `version` holds."""
@@ -95,11 +120,14 @@ class UpsertTable:
             last -= self._span(last)
         return versions
 
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
-        stored = StructType(list(self.schema)).add(VERSION, "long")
-        if not versions:
+    def _scan(self, versions: Sequence[int], buckets: Sequence[int] | None = None) -> DataFrame:
+        stored, paths = StructType(list(self.schema)).add(VERSION, "long"), list(map(self._path, versions))
+        if buckets is not None:
+            wanted = f"{BUCKET}={{{','.join(map(str, buckets))}}}"
+            paths = [f"{path}/{name}" for path in paths for name in folders.list_names(self.spark, path, wanted)]
+        if not paths:
             return small_table(self.spark, [], stored)
-        return self.spark.read.schema(stored).parquet(*map(self._path, versions))
+        return self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/{_name(version)}"

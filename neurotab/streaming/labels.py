@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from neurotab.operators.joins import salted_join
 from neurotab.snapshots import ROUND, winner_label
 from neurotab.sources.upsert import UpsertTable
 from neurotab.streaming.feeds import first_deliveries
 
+# Live matches have neighbouring ids, so a batch touches few buckets, and a late ruling adds one.
+MATCH_BUCKET = "pmod(shiftright(match_id, 8), 1024)"
+
 
 class LabelledFeed:
     """Stores each message once with the `label` of its round's latest ruling (ties go to the highest `result_id`).
@@ -23,8 +27,8 @@ class LabelledFeed:
         stored = StructType([*messages.schema, *StructType.fromDDL("label int, previous_label int, is_new boolean")])
         self._message_columns = messages.columns
         self.arrivals = first_deliveries(messages).unionByName(rulings, allowMissingColumns=True)
-        self.rulings = UpsertTable(spark, f"{output_dir}/rulings", rulings.schema, ROUND)
-        self.messages = UpsertTable(spark, f"{output_dir}/messages", stored, ["message_id"])
+        self.rulings = UpsertTable(spark, f"{output_dir}/rulings", rulings.schema, ROUND, bucket=MATCH_BUCKET)
+        self.messages = UpsertTable(spark, f"{output_dir}/messages", stored, ["message_id"], bucket=MATCH_BUCKET)
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch of `arrivals`, and return the messages that are new (`is_new`) or whose label has changed.
@@ -36,23 +40,23 @@ class LabelledFeed:
         return self.messages.changes(batch_id)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        # Live matches have neighbouring ids, so this range lets Parquet statistics skip most of the history.
-        live = F.col("match_id").between(*batch.agg(F.min("match_id"), F.max("match_id")).first())
+        buckets = [bucket for (bucket,) in batch.selectExpr(MATCH_BUCKET).distinct().collect()]
         ruled = batch.where("ruling IS NOT NULL").select(*ROUND, "ruling")
 
-        def stored(table: UpsertTable, version: int, rounds: DataFrame) -> DataFrame:
-            return table.read(version, lambda rows: rows.where(live).join(rounds.distinct(), list(ROUND), "semi"))
+        def rulings_of(rows: DataFrame, version: int) -> DataFrame:
+            rounds = rows.select(*ROUND).distinct()
+            return self.rulings.read(version, lambda stored: stored.join(rounds, list(ROUND), "semi"), buckets)
+
+        def newly_ruled(stored: DataFrame) -> DataFrame:
+            return salted_join(stored, ruled.select(*ROUND).distinct(), ROUND, "message_id")
 
-        candidates = stored(self.rulings, batch_id - 1, ruled.select(*ROUND)).unionByName(ruled)
+        candidates = rulings_of(ruled, batch_id - 1).unionByName(ruled)
         self.rulings.write(candidates.groupBy(*ROUND).agg(F.max("ruling").alias("ruling")), batch_id)
 
-        new = batch.where("ruling IS NULL")
-        earlier = stored(self.messages, batch_id - 1, ruled.select(*ROUND))
-        changed = (
-            new.selectExpr(*self._message_columns, "int(NULL) AS previous_label", "true AS is_new")
-            .union(earlier.selectExpr(*self._message_columns, "label", "false"))
-            .join(stored(self.rulings, batch_id, batch.select(*ROUND)), list(ROUND), "left")
-            .withColumn("label", F.col("ruling.label"))
-            .where("is_new OR label IS DISTINCT FROM previous_label")
+        new, earlier = batch.where("ruling IS NULL"), self.messages.read(batch_id - 1, newly_ruled, buckets)
+        affected = new.selectExpr(*self._message_columns, "int(NULL) AS previous_label", "true AS is_new").union(
+            earlier.selectExpr(*self._message_columns, "label", "false")
         )
-        self.messages.write(changed, batch_id)
+        judged = salted_join(affected, rulings_of(batch, batch_id), ROUND, "message_id", "left")
+        labelled = judged.withColumn("label", F.col("ruling.label"))
+        self.messages.write(labelled.where("is_new OR label IS DISTINCT FROM previous_label"), batch_id)

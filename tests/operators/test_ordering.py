@@ -46,15 +46,28 @@ def test_derived_ids_keep_every_copy(spark, monkeypatch):
     assert str(tuples(with_row_ids(rows.repartition(7), "id"))) == str(numbered)
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 7, 10_000])
-def test_consecutive_rows_are_linked_across_time_slices(spark, slice_seconds):
+def test_consecutive_rows_are_linked_across_ranges(spark, unmerged_partitions):
     start = datetime(1969, 12, 31, 23, 59)
     drawn = enumerate(np.random.default_rng(1).integers([40, 150], size=(400, 2)).tolist())
     rows = [(min(key, 20), start + timedelta(seconds=second), no, no % 5 or None) for no, (key, second) in drawn]
     moments = [next(same) for _, same in groupby(sorted(rows), lambda row: row[:2])]
     expected = [(*later, earlier[3]) for earlier, later in pairwise(moments) if earlier[0] == later[0]]
     table = small_table(spark, rows, "key int, at timestamp_ntz, id long, value int")
-    assert tuples(consecutive(table, ["key"], "at", "id", "value", slice_seconds)) == expected
+    assert tuples(consecutive(table, ["key"], "at", "id", "value")) == expected
+
+
+def test_a_million_moments_in_two_minutes_are_paired_by_several_tasks(spark, unmerged_partitions):
+    moment = "timestampadd(MICROSECOND, id * 120, TIMESTAMP_NTZ '2025-01-01') AS at"
+    steps = consecutive(spark.range(10**6).selectExpr("1 AS key", moment, "id", "id AS no"), ["key"], "at", "id", "no")
+    by_task = steps.withColumn("task", F.spark_partition_id()).groupBy("task", F.expr("no - previous AS step")).count()
+    _, strides, sizes = zip(*by_task.collect(), strict=True)
+    assert set(strides) == {1} and sum(sizes) == 10**6 - 1 and max(sizes) < 550_000
+
+
+def test_quantiles_are_values_at_exact_places(spark, unmerged_partitions):
+    rows = spark.range(1, 11).selectExpr("id", "IF(id > 7, id, 0) AS hot")
+    assert ordering.exact_quantiles(rows, ["id", "hot"], 4) == {"id": [3, 5, 8], "hot": [0, 8]}
+    assert ordering.exact_quantiles(rows.limit(0), ["id"], 4) == {"id": []}
 
 
 def test_top_rows_of_each_group(spark):

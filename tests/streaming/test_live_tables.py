@@ -4,6 +4,7 @@ from datetime import datetime
 
 from neurotab.plans import live
 from neurotab.sources.tables import small_table, table_path
+from neurotab.sources.upsert import UpsertTable
 from neurotab.streaming.feeds import FEED_SCHEMA, RESULT_SCHEMA, round_results, snapshot_feed
 from neurotab.streaming.prepare import prepare_with_results
 from neurotab.streaming.sinks import STATE_SETTINGS, Output
@@ -54,3 +55,22 @@ def test_rejected_lines_land_beside_the_kept_ones(spark, data_dir, tmp_path):
 def test_a_stream_leaves_the_sessions_settings_alone(spark, small_data_dir):
     live.stream_feature_stats(spark, small_data_dir)
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
+
+
+def test_a_late_ruling_reads_only_the_bucket_of_its_match(spark, tmp_path):
+    folder, matches = str(tmp_path), (1, 1000, 2000)
+
+    def deliver(messages, rulings):
+        small_table(spark, messages, FEED_SCHEMA).write.mode("append").parquet(table_path(folder, "snapshot_feed"))
+        small_table(spark, rulings, RESULT_SCHEMA).write.mode("append").parquet(table_path(folder, "round_results"))
+        feeds = snapshot_feed(spark, folder), round_results(spark, folder)
+        prepare_with_results(*feeds, Output(f"{folder}/out")).query.awaitTermination()
+
+    deliver([(match, None, match, *message(0, 1)[3:]) for match in matches], [])
+    # These files are corrupted on purpose: reading the bucket between the oldest and the newest match would fail.
+    between = list(tmp_path.glob("out/messages/*/table_bucket=3/*.parquet"))
+    for file in between:
+        file.write_bytes(b"not Parquet")
+    deliver([], [(match, match, *ruling(0, 1, 5, "CT")[2:]) for match in matches[::2]])
+    changes = UpsertTable.open(spark, f"{folder}/out/messages").changes(1)
+    assert between and tuples(changes.select("message_id", "label")) == [(1, 1), (2000, 1)]
