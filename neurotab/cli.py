@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from neurotab.functions.draws import DEFAULT_SEED
 from neurotab.jobs import components, maps, networks, prepare, resent_files, scoring
+from neurotab.jobs.cross_validation import FOLDS, cross_validate
 from neurotab.jobs.run_all import run_all
+from neurotab.operators.blocks import Sharding
 from neurotab.operators.network_training import NetworkSettings
 from neurotab.operators.pca import VARIANCE_TO_KEEP
 from neurotab.operators.som_training import MINI_BATCH, ONLINE, MapSchedule
@@ -19,11 +21,16 @@ from neurotab.snapshot_files import read_deliveries
 from neurotab.snapshots import read_archive
 from neurotab.sources.models import load_settings
 from neurotab.sources.processed import Examples, read_examples, read_rows
-from neurotab.sources.tables import write_table
+from neurotab.sources.tables import read_table, write_table
 from neurotab.streaming.sinks import Output
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 SHOWN_ROWS = 60
+FIELD_HELP = {
+    "eta": "the learning rate; it has no effect once an epoch has so many updates that every unit reaches its target",
+    "shards": "random samples that train apart and are averaged after each epoch",
+    "max_shard_rows": "beyond this the number of shards is multiplied",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -61,24 +68,31 @@ def _apply_deliveries(spark: SparkSession, options: argparse.Namespace) -> DataF
 
 def _train_network(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Split, scale, train and test a neural classifier."""
-    choices = _from_options(NetworkSettings, options), options.name, options.seed, options.shares
+    choices = _from_options(NetworkSettings, options), options.name, *_study_options(options)
     return networks.train_and_test(_examples(spark, options), options.output, *choices).orderBy("epoch")
 
 
 def _compare_networks(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train several network settings on one split and rank them."""
     settings = load_settings(spark, options.settings, options.networks, "true" if options.networks else "compared")
-    summary = networks.compare(_examples(spark, options), options.output, settings, options.seed, options.shares)
+    summary = networks.compare(_examples(spark, options), options.output, settings, *_study_options(options))
     return summary.orderBy("accuracy_rank")
 
 
 def _retrain_best(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train the settings without momentum, and the best of them again with it."""
     settings = load_settings(spark, options.settings, options.networks, "momentum = 0")
-    choices = settings, options.momentum, options.seed, options.shares
+    choices = settings, options.momentum, *_study_options(options)
     return networks.retrain_best(_examples(spark, options), options.output, *choices)
 
 
+def _cross_validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Measure a network on groups of rows, such as matches, that it never saw."""
+    choices = _from_options(NetworkSettings, options), options.folds, options.seed, _from_options(Sharding, options)
+    cross_validate(_examples(spark, options), options.group, options.output, *choices)
+    return read_table(spark, options.output, "fold_metrics").orderBy("fold")
+
+
 def _components(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Reduce to principal components and classify on them."""
     choices = options.variance, options.test_share, options.fit_on_train, options.seed
@@ -130,14 +144,19 @@ def _examples(spark: SparkSession, options: argparse.Namespace) -> Examples:
     return read_examples(spark, options.input, options.label, options.row_id)
 
 
+def _study_options(options: argparse.Namespace) -> tuple:
+    return options.seed, options.shares, _from_options(Sharding, options)
+
+
 def _from_options(kind: type, options: argparse.Namespace):
     return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
 
 
-def _add_fields(command: argparse.ArgumentParser, defaults: NetworkSettings | MapSchedule) -> None:
+def _add_fields(command: argparse.ArgumentParser, defaults: NetworkSettings | MapSchedule | Sharding) -> None:
     for name, value in asdict(defaults).items():
         kind = {"type": int, "nargs": "*"} if isinstance(value, tuple) else {"type": type(value)}
-        command.add_argument(f"--{name.replace('_', '-')}", default=value, help="default: %(default)s", **kind)
+        explained = "; ".join(filter(None, [FIELD_HELP.get(name), "default: %(default)s"]))
+        command.add_argument(f"--{name.replace('_', '-')}", default=value, help=explained, **kind)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -175,11 +194,18 @@ def _parser() -> argparse.ArgumentParser:
     retraining = model_command("retrain-best", _retrain_best)
     for sub in (training, comparing, retraining):
         sub.add_argument("--shares", type=float, nargs=2, default=networks.SHARES, metavar=("TRAIN", "VALIDATION"))
+        _add_fields(sub, Sharding())
     for sub in (comparing, retraining):
         sub.add_argument("--settings", required=True, help="the folder of the table network_configs")
         sub.add_argument("--networks", nargs="+", help="the names of the settings to train")
     retraining.add_argument("--momentum", type=float, default=0.9)
 
+    sub = model_command("cross-validate", _cross_validate)
+    sub.add_argument("--group", required=True, help="the column whose equal values stay in one fold; it is no feature")
+    sub.add_argument("--folds", type=int, default=FOLDS)
+    _add_fields(sub, NetworkSettings())
+    _add_fields(sub, Sharding())
+
     sub = model_command("components", _components)
     sub.add_argument("--variance", type=float, default=VARIANCE_TO_KEEP, help="the share of variance to keep")
     sub.add_argument("--test-share", type=float, default=0.3)

@@ -29,9 +29,9 @@ def array_of(elements: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(elements)})")
 
 
-def vector(columns: Iterable[str], kind: str = "double") -> Column:
+def vector(columns: Iterable[str]) -> Column:
     """The columns as one array. It reaches a task several times faster than the separate columns would."""
-    return array_of(f"{kind}({quoted(name)})" for name in columns)
+    return array_of(f"double({quoted(name)})" for name in columns)
 
 
 def finite_sql(value: str) -> str:
@@ -93,6 +93,6 @@ def with_computed(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
 
 
-def as_vectors(rows: DataFrame, columns: Iterable[str], kind: str = "double", keep: Sequence[str] = ()) -> DataFrame:
+def as_vectors(rows: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """The `keep` columns, and last an array of the `columns` for a task to take as a matrix."""
-    return with_computed(rows, {"_values": vector(columns, kind)}).select(*map(named, keep), "_values")
+    return with_computed(rows, {"_values": vector(columns)}).select(*map(named, keep), "_values")

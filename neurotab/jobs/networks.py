@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from neurotab.functions.columns import vector
 from neurotab.functions.draws import DEFAULT_SEED
 from neurotab.jobs.stages import stored_scaler
+from neurotab.operators.blocks import Sharding
 from neurotab.operators.metrics import accuracy_ranking
 from neurotab.operators.network import Loss, Network, losses, predict_each
-from neurotab.operators.network_training import UPDATES_PER_PASS, Histories, NetworkSettings, train_networks
+from neurotab.operators.network_training import Histories, NetworkSettings, train_networks
 from neurotab.operators.splits import Split, split_exact
 from neurotab.sources.models import store_networks
 from neurotab.sources.processed import Examples
@@ -34,22 +35,22 @@ def train_and_test(
     name: str = DEFAULT_NETWORK,
     seed: int = DEFAULT_SEED,
     shares: tuple[float, float] = SHARES,
+    sharding: Sharding = Sharding(),
 ) -> DataFrame:
     """Train one network, storing its state after every epoch.
 
     Returns the table `loss_history`: both losses per epoch, with the sizes of the sets and the final test accuracy.
     """
-    study = _Study.prepare(examples, output_dir, seed, shares)
-    histories = study.train({name: settings}, "progress", updates_per_pass=1)
+    study = _Study.prepare(examples, output_dir, seed, shares, sharding)
+    histories = study.train({name: settings}, "progress")
     store_networks(study.spark, output_dir, _final(histories))
-    sizes = study.split.sizes
-    history = study.loss_curves(histories, {name: settings}).select(
+    history = study.loss_curves(histories, study.validate_epochs(histories, {name: settings})).select(
         "epoch",
         "train_loss",
         "val_loss",
-        F.lit(sizes["train"]).cast("long").alias("n_train"),
-        F.lit(sizes["validation"]).cast("long").alias("n_val"),
-        F.lit(sizes["test"]).cast("long").alias("n_test"),
+        "n_train",
+        "n_val",
+        F.lit(study.split.sizes["test"]).cast("long").alias("n_test"),
         F.lit(study.test(_final(histories)).first().test_accuracy).cast("double").alias("test_accuracy"),
     )
     return write_table(history, output_dir, "loss_history")
@@ -61,14 +62,16 @@ def compare(
     settings: Mapping[str, NetworkSettings],
     seed: int = DEFAULT_SEED,
     shares: tuple[float, float] = SHARES,
+    sharding: Sharding = Sharding(),
 ) -> DataFrame:
     """Train a network per setting on one split. Writes their `loss_history` and returns the ranked `summary`."""
-    study = _Study.prepare(examples, output_dir, seed, shares)
+    study = _Study.prepare(examples, output_dir, seed, shares, sharding)
     histories = study.train(settings, "progress")
     networks = _final(histories)
     store_networks(study.spark, output_dir, networks)
-    write_table(study.loss_curves(histories, settings), output_dir, "loss_history")
-    figures = ((name, networks[name].parameters.size, loss) for name, loss in study.validate(networks).items())
+    validated = study.validate_epochs(histories, settings)
+    write_table(study.loss_curves(histories, validated), output_dir, "loss_history")
+    figures = ((name, networks[name].parameters.size, epochs[-1].row_mean) for name, epochs in validated.items())
     summary = (
         small_table(study.spark, figures, "network string, n_parameters int, val_loss double")
         .join(study.test(networks), "network")
@@ -84,6 +87,7 @@ def retrain_best(
     momentum: float = 0.9,
     seed: int = DEFAULT_SEED,
     shares: tuple[float, float] = SHARES,
+    sharding: Sharding = Sharding(),
 ) -> DataFrame:
     """Train the candidates, then train the best once more from the same starting weights with `momentum`.
 
@@ -92,7 +96,7 @@ def retrain_best(
     """
     if not settings:
         raise ValueError("There are no settings to choose from.")
-    study = _Study.prepare(examples, output_dir, seed, shares)
+    study = _Study.prepare(examples, output_dir, seed, shares, sharding)
     networks = _final(study.train(settings, "progress"))
     val_losses = study.validate(networks)
     best = min(settings, key=lambda name: (math.inf if val_losses[name] is None else val_losses[name], name))
@@ -122,20 +126,22 @@ class _Study:
     features: Sequence[str]
     output_dir: str
     seed: int
+    sharding: Sharding
 
     @classmethod
-    def prepare(cls, examples: Examples, output_dir: str, seed: int, shares: tuple[float, float]) -> "_Study":
+    def prepare(
+        cls, examples: Examples, output_dir: str, seed: int, shares: tuple[float, float], sharding: Sharding
+    ) -> "_Study":
         split = split_exact(examples.labelled(), examples.row_id, *shares, seed)
         scaler = stored_scaler(split.part("train"), examples.features, output_dir)
-        return cls(replace(split, rows=scaler.apply(split.rows)), examples.row_id, examples.features, output_dir, seed)
+        scaled = replace(split, rows=scaler.apply(split.rows))
+        return cls(scaled, examples.row_id, examples.features, output_dir, seed, sharding)
 
     @property
     def spark(self) -> SparkSession:
         return self.split.rows.sparkSession
 
-    def train(
-        self, settings: Mapping[str, NetworkSettings], progress: str, updates_per_pass: int = UPDATES_PER_PASS
-    ) -> Histories:
+    def train(self, settings: Mapping[str, NetworkSettings], progress: str) -> Histories:
         return train_networks(
             self.split.part("train"),
             self.row_id,
@@ -143,7 +149,8 @@ class _Study:
             "label",
             settings,
             seed=self.seed,
-            updates_per_pass=updates_per_pass,
+            sharding=self.sharding,
+            n_rows=self.split.sizes["train"],
             progress_dir=f"{self.output_dir}/{progress}",
         )
 
@@ -152,16 +159,25 @@ class _Study:
         measured = self._losses(list(networks.values()), batch_size=1)
         return {name: loss.row_mean for name, loss in zip(networks, measured, strict=True)}
 
-    def loss_curves(self, histories: Histories, settings: Mapping[str, NetworkSettings]) -> DataFrame:
-        """Both losses per network and epoch, as means of batch means. All epochs share the scan of validation rows."""
-        points = []
+    def validate_epochs(self, histories: Histories, settings: Mapping[str, NetworkSettings]) -> dict[str, list[Loss]]:
+        """Each network's validation loss after every epoch. All epochs share the scan of the validation rows."""
+        validated = {}
         for batch_size in sorted({rule.batch_size for rule in settings.values()}):
-            alike = (name for name, rule in settings.items() if rule.batch_size == batch_size)
-            epochs = [(name, epoch, state) for name in alike for epoch, state in enumerate(histories[name])]
-            measured = self._losses([state.network for _, _, state in epochs], batch_size)
-            for (name, epoch, state), loss in zip(epochs, measured, strict=True):
-                points.append((name, epoch, state.train_loss, loss.batch_mean))
-        return small_table(self.spark, points, "network string, epoch int, train_loss double, val_loss double")
+            alike = [name for name, rule in settings.items() if rule.batch_size == batch_size]
+            measured = iter(self._losses([state.network for name in alike for state in histories[name]], batch_size))
+            validated |= {name: [next(measured) for _ in histories[name]] for name in alike}
+        return validated
+
+    def loss_curves(self, histories: Histories, validated: Mapping[str, Sequence[Loss]]) -> DataFrame:
+        """Both losses per network and epoch, as means of batch means, with the number of rows behind each."""
+        sizes = self.split.sizes["train"], self.split.sizes["validation"]
+        points = (
+            (name, epoch, *sizes, state.train_loss, validated[name][epoch].batch_mean)
+            for name, history in histories.items()
+            for epoch, state in enumerate(history)
+        )
+        schema = "network string, epoch int, n_train long, n_val long, train_loss double, val_loss double"
+        return small_table(self.spark, points, schema)
 
     def test(self, networks: Mapping[str, Network]) -> DataFrame:
         scored = predict_each(self.split.part("test"), networks, vector(self.features))

@@ -23,11 +23,30 @@ from neurotab.sources.tables import core_count, task_count
 BLOCK_SCHEMA = "part long, values binary"
 MIN_TASK_VALUES = 1 << 17
 MAX_TASK_VALUES = 1 << 27
-MIN_SHARDS = 4
-MAX_SHARD_ROWS = 1 << 15
 MAX_SHARD_VALUES = 1 << 20
 
 
+@dataclass(frozen=True)
+class Sharding:
+    """Rows are dealt into `shards` random samples, or a multiple of that if one would hold over `max_shard_rows`.
+
+    Fewer and larger shards make more sequential updates per epoch, and more shards occupy more cores. Very wide rows
+    lower the bound on a shard, so that a task's memory stays fixed.
+    """
+
+    shards: int = 4
+    max_shard_rows: int = 20_000
+
+    def __post_init__(self) -> None:
+        if min(self.shards, self.max_shard_rows) < 1:
+            raise ValueError(f"The number and the size of shards must be positive: {self}")
+
+    def count(self, n_rows: int, width: int) -> int:
+        """The number of shards for a table."""
+        most_rows = min(self.max_shard_rows, max(1, MAX_SHARD_VALUES // width))
+        return self.shards * max(1, math.ceil(n_rows / most_rows / self.shards))
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Cached matrices, each belonging to one of `n_parts` parts of the table.
@@ -37,7 +56,6 @@ class Blocks:
 
     table: DataFrame
     width: int
-    dtype: type
     tasks: int
     n_parts: int
     n_rows: int = 0
@@ -56,12 +74,12 @@ class Blocks:
 
     def total_by_task(self, summarize: Callable[[Iterator[tuple[int, np.ndarray]]], Iterable]) -> Any:
         """The sum of what `summarize` yields when given each task's part numbers and matrices."""
-        width, dtype = self.width, self.dtype
+        width = self.width
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
             for batch in batches:
                 for part, values in zip(batch["part"], batch["values"], strict=True):
-                    yield part.as_py(), np.frombuffer(values.as_buffer(), dtype).reshape(-1, width)
+                    yield part.as_py(), np.frombuffer(values.as_buffer()).reshape(-1, width)
 
         return fold(self.table, lambda batches: summarize(unpack(batches)), tasks=self.tasks)
 
@@ -90,26 +108,28 @@ def packed(
         if wanted >= 2 * tasks > 0:
             vectors, tasks = vectors.repartition(wanted), wanted
     with cached(vectors.mapInArrow(pack, BLOCK_SCHEMA)) as table:
-        yield _counted(Blocks(table, len(columns), np.float64, tasks, n_parts), columns)
+        yield _counted(Blocks(table, len(columns), tasks, n_parts), columns)
 
 
 @contextmanager
-def sharded(rows: DataFrame, row_id: str, columns: Sequence[str]) -> Iterator[Blocks]:
-    """Cache the finite `columns` for stochastic training: each part is one single-precision random sample in id order.
+def sharded(
+    rows: DataFrame, row_id: str, columns: Sequence[str], sharding: Sharding = Sharding(), n_rows: int | None = None
+) -> Iterator[Blocks]:
+    """Cache the finite `columns` for stochastic training: each part is one random sample in id order.
 
-    Shards go by a hash of the unique id, so no value of any column can make one large. Their number follows from the
-    table alone, so they are the same under any partitioning and on any cluster.
+    Shards go by a hash of the unique id, so no value of any column can make one large, and they are the same under any
+    partitioning and on any cluster. A known `n_rows` saves a scan.
     """
-    n_rows, cores = rows.count(), core_count(rows)
-    n_shards = shard_count(n_rows, len(columns))
+    n_rows, cores = rows.count() if n_rows is None else n_rows, core_count(rows)
+    n_shards = sharding.count(n_rows, len(columns))
     tasks = min(n_shards, cores * max(1, math.ceil(n_rows * len(columns) / MAX_TASK_VALUES / cores)))
 
     def pack(shard: pa.Table) -> pa.Table:
         matrix = to_matrix(shard["values"].combine_chunks())[np.argsort(shard["id"].to_numpy())]
-        return pa.table({"part": shard["part"][:1], "values": [matrix.astype(np.float32).tobytes()]})
+        return pa.table({"part": shard["part"][:1], "values": [matrix.tobytes()]})
 
     table = (
-        as_vectors(rows, columns, "float", keep=[row_id])
+        as_vectors(rows, columns, keep=[row_id])
         .toDF("id", "values")
         .withColumn("part", F.expr(f"pmod(xxhash64('shard', id), {n_shards})"))
         .withColumn("task", F.expr(f"int(part % {tasks})"))
@@ -118,14 +138,7 @@ def sharded(rows: DataFrame, row_id: str, columns: Sequence[str]) -> Iterator[Bl
         .applyInArrow(pack, BLOCK_SCHEMA)
     )
     with cached(table):
-        yield _counted(Blocks(table, len(columns), np.float32, tasks, n_shards), columns)
-
-
-def shard_count(n_rows: int, width: int) -> int:
-    """Both the number and the size of the shards grow with the root of the row count until the size meets its bound."""
-    most_rows = min(MAX_SHARD_ROWS, max(1, MAX_SHARD_VALUES // width))
-    count = max(math.sqrt(n_rows) / 48, n_rows / most_rows, 1)
-    return MIN_SHARDS * math.ceil(count / MIN_SHARDS)
+        yield _counted(Blocks(table, len(columns), tasks, n_shards), columns)
 
 
 def _counted(blocks: Blocks, columns: Sequence[str]) -> Blocks:
@@ -133,7 +146,7 @@ def _counted(blocks: Blocks, columns: Sequence[str]) -> Blocks:
 
     def census(matrix: np.ndarray) -> tuple:
         incomplete = int(np.sum(~np.isfinite(matrix).all(axis=1)))
-        bits = matrix.view(f"u{matrix.itemsize}").astype(np.uint64)
+        bits = matrix.view(np.uint64)
         mixed = (bits ^ (bits >> np.uint64(29))) @ np.arange(1, 2 * matrix.shape[1], 2, dtype=np.uint64)
         return len(matrix), incomplete, int(mixed @ mixed), [int(np.sum(matrix[:, -1] == label)) for label in (0, 1)]
 

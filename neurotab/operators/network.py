@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from neurotab.functions.arrays import TILE_ROWS, by_tile, complete_matrix, sigmoid, to_lists
 from neurotab.functions.columns import named, predicted_label, text_array
 from neurotab.functions.draws import DEFAULT_SEED
+from neurotab.operators.blocks import packed
 from neurotab.operators.folding import fold_columns
-from neurotab.operators.ordering import BATCH_SIZE
-from neurotab.operators.scaling import fit_scaler
+from neurotab.operators.ordering import BATCH_SIZE, exact_quantiles
+from neurotab.operators.scaling import Scaler, fit_scaler
 from neurotab.sources.tables import small_table
 
 
@@ -145,6 +146,30 @@ def feature_importance(rows: DataFrame, columns: Sequence[str], label: str, netw
     return small_table(rows.sparkSession, report, schema)
 
 
+def feature_effects(rows: DataFrame, scaler: Scaler, network: Network, parts: int = 20) -> DataFrame:
+    """Partial dependence: the `mean_probability` over all finite rows with one feature set to one of its quantiles."""
+    quantiles = exact_quantiles(rows, scaler.columns, parts)
+    points = [(place, *point) for place, name in enumerate(scaler.columns) for point in enumerate(quantiles[name], 1)]
+
+    def summarize(values: np.ndarray) -> np.ndarray:
+        totals = np.zeros(len(points))
+        for chunk in np.array_split(values, len(values) // TILE_ROWS + 1):
+            for no, (place, _, value) in enumerate(points):
+                tile = chunk.T.copy()
+                tile[place] = (value - scaler.centers[place]) / scaler.spreads[place]
+                totals[no] += network.output(tile).sum()
+        return totals
+
+    with packed(scaler.apply(rows), scaler.columns) as blocks:
+        means = (blocks.total(summarize) / blocks.n_rows).tolist() if points else []
+    report = (
+        (scaler.columns[place], point_no, value, blocks.n_rows, mean)
+        for (place, point_no, value), mean in zip(points, means, strict=True)
+    )
+    schema = "feature string, point_no int, feature_value double, n_rows long, mean_probability double"
+    return small_table(rows.sparkSession, report, schema)
+
+
 def _squared_errors(
     rows: DataFrame, columns: Sequence[str], label: str, outputs: Sequence[Callable[[np.ndarray], np.ndarray]]
 ) -> tuple[int, np.ndarray]:

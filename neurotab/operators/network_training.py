@@ -1,12 +1,11 @@
 """Training networks on squared error across a cluster.
 
 `train_networks` is local SGD (McDonald, Hall and Mann, 2010; Stich, 2019): every shard runs the mini-batch rule on its
-own rows from the same weights, and the results are averaged by row count. `train_full_batch` sums the gradient of all
-rows for each update. Both advance any number of networks in the same passes.
+own rows from the same weights, and after every epoch the results are averaged by row count. `train_full_batch` sums
+the gradient of all rows for each update. Both advance any number of networks in the same passes.
 """
 
 import logging
-import math
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -18,15 +17,13 @@ from pyspark.sql import DataFrame
 
 from neurotab.functions.draws import DEFAULT_SEED
 from neurotab.operators.backpropagation import Gradient, inputs_and_targets
-from neurotab.operators.blocks import Blocks, packed, sharded
+from neurotab.operators.blocks import Blocks, Sharding, packed, sharded
 from neurotab.operators.network import Network
 from neurotab.operators.ordering import BATCH_SIZE
 from neurotab.sources.progress import ProgressLog
 
 log = logging.getLogger(__name__)
 
-# Shards stay close enough to be averaged for about this many updates, so small ones run several epochs per pass.
-UPDATES_PER_PASS = 2048
 SHARDS_PER_STACK = 32
 GRADIENT_CHUNK_ROWS = 512
 
@@ -79,8 +76,8 @@ class TrainingState:
 
 # Each network's state after every finished epoch.
 Histories = dict[str, list[TrainingState]]
-# What a pass does for each network: its rule, the state to start from and the epochs to run.
-_Work = Mapping[str, tuple[NetworkSettings, TrainingState, range]]
+# What a pass needs of each network: its rule and the state to start from.
+_Work = Mapping[str, tuple[NetworkSettings, TrainingState]]
 
 
 def train_networks(
@@ -92,25 +89,25 @@ def train_networks(
     *,
     starts: Mapping[str, TrainingState] | None = None,
     seed: int = DEFAULT_SEED,
-    updates_per_pass: int = UPDATES_PER_PASS,
+    sharding: Sharding = Sharding(),
+    n_rows: int | None = None,
     progress_dir: str | None = None,
     stop_after: int | None = None,
 ) -> Histories:
     """Train a network for each setting by shuffled mini-batches, from random weights unless `starts` has its state.
 
     No network's result depends on the others, on the partitioning or on the size of the cluster. With `progress_dir`
-    each pass is stored and a later call carries on from there; `stop_after` ends the work after that many epochs.
+    each epoch is stored and a later call carries on from there; `stop_after` ends the work after that many epochs. A
+    known `n_rows` saves a scan.
     """
     fresh = {name: Network.random(len(columns), rule.hidden_sizes, seed) for name, rule in settings.items()}
     starts = {name: TrainingState.at_rest(network) for name, network in fresh.items()} | dict(starts or {})
-    with sharded(rows, row_id, [*columns, label]) as shards:
-        shard_updates = math.ceil(shards.n_rows / shards.n_parts / BATCH_SIZE)
-        epochs_per_pass = max(1, round(updates_per_pass / max(1, shard_updates)))
-        run = _Run(shards, settings, starts, progress_dir, {"seed": seed, "epochs_per_pass": epochs_per_pass})
-        while due := run.due(epochs_per_pass, stop_after):
-            work = {name: (settings[name], run.state(name), epochs) for name, epochs in due.items()}
-            sums = shards.total_by_task(partial(_local_training, work, seed))
-            run.advance({name: _averaged(run.state(name), sums and sums[name], len(due[name])) for name in due})
+    with sharded(rows, row_id, [*columns, label], sharding, n_rows) as shards:
+        run = _Run(shards, settings, starts, progress_dir, {"seed": seed, "shards": shards.n_parts})
+        while due := run.due(stop_after):
+            work = {name: (settings[name], state) for name, state in due.items()}
+            sums = shards.total_by_task(partial(_local_training, work, seed, run.epoch))
+            run.advance({name: _averaged(state, *sums[name]) if sums else state for name, state in due.items()})
     return run.histories
 
 
@@ -130,15 +127,14 @@ def train_full_batch(
     starts = {name: TrainingState.at_rest(networks[name]) for name in settings}
     with packed(rows, [*columns, label]) as blocks:
         run = _Run(blocks, settings, starts, progress_dir, {"batch": "all rows"})
-        while due := run.due(1, stop_after):
-            states = {name: run.state(name) for name in due}
+        while states := run.due(stop_after):
             sums = blocks.total(partial(_gradient_sums, {name: state.network for name, state in states.items()}))
             for name, (loss, gradient) in (sums or {}).items():
                 parameters, velocity = states[name].network.parameters.copy(), states[name].velocity.copy()
                 _update(settings[name], parameters, velocity, gradient / blocks.n_rows)
                 network = Network(states[name].network.sizes, parameters)
                 states[name] = TrainingState(network, velocity, float(loss / blocks.n_rows))
-            run.advance({name: [state] for name, state in states.items()})
+            run.advance(states)
     return run.histories
 
 
@@ -167,63 +163,58 @@ class _Run:
                 for record in self._progress.read(step):
                     self.histories[record["network"]].append(TrainingState.from_record(record))
 
-    def state(self, name: str) -> TrainingState:
-        return self.histories[name][-1] if self.histories[name] else self._starts[name]
+    @property
+    def epoch(self) -> int:
+        return max(map(len, self.histories.values()), default=0)
 
-    def due(self, count: int, stop_after: int | None) -> dict[str, range]:
-        """The next `count` epochs of each network that has not reached its end or `stop_after`."""
+    def due(self, stop_after: int | None) -> dict[str, TrainingState]:
+        """The state of each network that has reached neither its end nor `stop_after`."""
         return {
-            name: range(len(history), min(len(history) + count, self._settings[name].epochs))
+            name: history[-1] if history else self._starts[name]
             for name, history in self.histories.items()
-            if len(history) < min(self._settings[name].epochs, math.inf if stop_after is None else stop_after)
+            if len(history) < self._settings[name].epochs and (stop_after is None or len(history) < stop_after)
         }
 
-    def advance(self, finished: Histories) -> None:
-        records = []
-        for name, states in finished.items():
-            if not np.isfinite(states[-1].network.parameters).all():
+    def advance(self, states: Mapping[str, TrainingState]) -> None:
+        epoch, records = self.epoch, []
+        for name, state in states.items():
+            if not np.isfinite(state.network.parameters).all():
                 raise FloatingPointError(f"Training {name} diverged. Scale the inputs or lower the learning rate.")
-            for state in states:
-                records.append({"network": name, "epoch": len(self.histories[name]), **state.record()})
-                self.histories[name].append(state)
-            log.info("Network %s has done %d epochs, with loss %s", name, len(self.histories[name]), state.train_loss)
+            records.append({"network": name, "epoch": epoch, **state.record()})
+            self.histories[name].append(state)
+            log.info("Network %s has done %d epochs, with loss %s", name, epoch + 1, state.train_loss)
         if self._progress:
-            self._progress.commit(max(record["epoch"] for record in records), records)
+            self._progress.commit(epoch, records)
 
 
-def _averaged(before: TrainingState, sums: Sequence | None, n_epochs: int) -> list[TrainingState]:
-    """The states that the shards' sums stand for; without rows the state stays."""
-    if not sums:
-        return [before] * n_epochs
-    return [
-        TrainingState(Network(before.network.sizes, parameters / n_rows), velocity / n_rows, float(loss / n_batches))
-        for n_rows, parameters, velocity, n_batches, loss in sums
-    ]
+def _averaged(
+    before: TrainingState, n_rows: int, parameters: np.ndarray, velocity: np.ndarray, n_batches: int, loss: float
+) -> TrainingState:
+    """The state that the shards' sums stand for."""
+    return TrainingState(Network(before.network.sizes, parameters / n_rows), velocity / n_rows, float(loss / n_batches))
 
 
-def _local_training(work: _Work, seed: int, shards: Iterator[tuple[int, np.ndarray]]) -> Iterator[dict[str, list]]:
-    """Train a copy of each network on each of a task's shards, and yield what `_averaged` needs for every epoch.
+def _local_training(work: _Work, seed: int, epoch: int, shards: Iterator[tuple[int, np.ndarray]]) -> Iterator[dict]:
+    """Train a copy of each network for one epoch on each of a task's shards, and yield what `_averaged` needs.
 
     Only one stack of shards is in memory at a time, however many the task has.
     """
     for stack in batched(shards, SHARDS_PER_STACK):
         counts = np.array([len(matrix) for _, matrix in stack])
-        copies = {name: _Copies(rule, state, len(stack)) for name, (rule, state, _) in work.items()}
-        sums = {name: [] for name in work}
-        for epoch in sorted({epoch for _, _, epochs in work.values() for epoch in epochs}):
-            seeds = [[seed, epoch, shard] for shard, _ in stack]
-            inputs, targets = inputs_and_targets(_shuffled([matrix for _, matrix in stack], seeds))
-            for name, (rule, _, epochs) in work.items():
-                if epoch in epochs:
-                    loss = copies[name].run_epoch(inputs, targets, counts, seeds)
-                    weighted = counts @ copies[name].parameters, counts @ copies[name].velocity
-                    sums[name].append((counts.sum(), *weighted, np.ceil(counts / rule.batch_size).sum(), loss))
+        seeds = [[seed, epoch, shard] for shard, _ in stack]
+        inputs, targets = inputs_and_targets(_shuffled([matrix for _, matrix in stack], seeds))
+        sums = {}
+        for name, (rule, state) in work.items():
+            copies = _Copies(rule, state, len(stack))
+            loss = copies.run_epoch(inputs, targets, counts, seeds)
+            n_batches = np.ceil(counts / rule.batch_size).sum()
+            sums[name] = counts.sum(), counts @ copies.parameters, counts @ copies.velocity, n_batches, loss
         yield sums
 
 
 def _shuffled(matrices: Sequence[np.ndarray], seeds: Sequence[list]) -> np.ndarray:
     """The matrices as one stack, each in a random row order and padded to the length of the longest."""
-    stack = np.zeros((len(matrices), max(map(len, matrices)), matrices[0].shape[1]), np.float32)
+    stack = np.zeros((len(matrices), max(map(len, matrices)), matrices[0].shape[1]))
     for own, matrix, seed in zip(stack, matrices, seeds, strict=True):
         own[: len(matrix)] = matrix.take(np.random.default_rng(seed).permutation(len(matrix)), axis=0)
     return stack
@@ -234,8 +225,8 @@ class _Copies:
 
     def __init__(self, rule: NetworkSettings, state: TrainingState, count: int):
         self.rule, self.sizes = rule, state.network.sizes
-        self.parameters = np.tile(state.network.parameters.astype(np.float32), (count, 1))
-        self.velocity = np.tile(state.velocity.astype(np.float32), (count, 1))
+        self.parameters = np.tile(state.network.parameters, (count, 1))
+        self.velocity = np.tile(state.velocity, (count, 1))
 
     def run_epoch(self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, seeds: Sequence[list]) -> float:
         """Update each copy batch by batch, and return the sum of the batches' mean squared errors.
@@ -263,7 +254,7 @@ class _Copies:
     def _gates(self, count: int, noise: Sequence[np.random.Generator]) -> np.ndarray:
         """Zero for each dropped hidden output, and for the others the factor that keeps their expected sum."""
         keep, shape = 1 - self.rule.dropout, (sum(self.sizes[1:-1]), count)
-        return (np.array([generator.random(shape, np.float32) for generator in noise]) < keep) * np.float32(1 / keep)
+        return (np.array([generator.random(shape) for generator in noise]) < keep) / keep
 
 
 def _gradient_sums(networks: Mapping[str, Network], examples: np.ndarray) -> dict[str, tuple[float, np.ndarray]]:

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from neurotab.functions.columns import named
 from neurotab.functions.draws import DEFAULT_SEED, draw
+from neurotab.operators.joins import salted_join
+from neurotab.operators.ordering import in_random_order
+from neurotab.session import materialize
 from neurotab.sources.tables import collect_small
 
 SPLIT = "split_name"
 FIRST_BITS = 10
 REFINING_BITS = 16
+MAX_BROADCAST_GROUPS = 500_000
 
 
 @dataclass(frozen=True)
@@ -64,6 +68,21 @@ def split_stratified(rows: DataFrame, row_id: str, label: str, test: float = 0.3
     return Split(marked, {"train": count - n_test, "test": n_test}, tuple(sorted(quotas.keys() - {None})))
 
 
+def folds_by_group(rows: DataFrame, row_id: str, group: str, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add a `fold` that all rows of a group share. The folds' numbers of groups differ by at most one.
+
+    Null is a group like any other. Only if the groups are too many to broadcast are the rows shuffled to meet theirs.
+    """
+    if folds < 2:
+        raise ValueError("There must be at least two folds.")
+    keyed = rows.withColumn("_group", F.struct(named(group)))
+    dealt = in_random_order(keyed.select("_group").distinct(), draw(seed, "folds", F.col("_group")))
+    dealt = materialize(dealt.selectExpr("_group", f"int(row_pos % {folds}) AS fold"), "group-folds")
+    if dealt.count() <= MAX_BROADCAST_GROUPS:
+        return keyed.join(F.broadcast(dealt), "_group").drop("_group")
+    return salted_join(keyed, dealt, ["_group"], row_id).drop("_group")
+
+
 def largest_remainder(counts: Mapping[Hashable, int], seats: int) -> dict[Hashable, int]:
     """Share `seats` in proportion to `counts`. Leftovers go to the largest remainders, ties to the lowest key."""
     total = sum(counts.values())

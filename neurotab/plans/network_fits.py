@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurotab.jobs import networks
+from neurotab.jobs.cross_validation import cross_validate
 from neurotab.jobs.networks import DEFAULT_NETWORK
 from neurotab.ml import ExactSplitter, NetworkClassifier, PrincipalComponents
 from neurotab.operators.network import predict
@@ -17,8 +18,10 @@ from neurotab.operators.scaling import fit_scaler
 from neurotab.operators.splits import SPLIT, split_exact
 from neurotab.plans.inputs import stored_examples
 from neurotab.session import run_folder
-from neurotab.snapshots import FEATURES, ROW_ID, labelled, measures, read_archive
+from neurotab.snapshots import FEATURES, PROCESSED_LABEL, ROW_ID, labelled, measures, processed, read_archive
 from neurotab.sources.models import load_networks, load_scaler, load_settings, network_table
+from neurotab.sources.processed import Examples
+from neurotab.sources.tables import read_table
 
 
 def mlp_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,21 @@ def mlp_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.compare(stored_examples(spark, data_dir), run_folder(spark, "comparison"), settings)
 
 
+def mlp_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training and validation loss of every compared setting after each epoch, to see which overfit or stall."""
+    folder = run_folder(spark, "comparison")
+    networks.compare(stored_examples(spark, data_dir), folder, load_settings(spark, data_dir, where="compared"))
+    return read_table(spark, folder, "loss_history")
+
+
+def mlp_cross_validate_by_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled snapshot's prediction from a network that saw nothing of its match, in five folds of matches."""
+    rows = processed(read_archive(spark, data_dir), [ROW_ID, "match_id"])
+    settings = load_settings(spark, data_dir, [DEFAULT_NETWORK])[DEFAULT_NETWORK]
+    examples = Examples(rows, ROW_ID, FEATURES, PROCESSED_LABEL)
+    return cross_validate(examples, "match_id", run_folder(spark, "cross-validation"), settings)
+
+
 def mlp_retrain_best_with_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """All settings without momentum, and the best of them trained again with it."""
     settings = load_settings(spark, data_dir, where="momentum = 0")

@@ -9,9 +9,9 @@ from neurotab.functions.columns import all_finite
 from neurotab.jobs.networks import DEFAULT_NETWORK
 from neurotab.jobs.scoring import with_prediction
 from neurotab.operators import metrics
-from neurotab.operators.network import feature_importance, losses, predict_each
+from neurotab.operators.network import feature_effects, feature_importance, losses, predict_each
 from neurotab.operators.ordering import consecutive, top_per_group
-from neurotab.snapshots import BOMB, FEATURES, ROUND, ROW_ID, labelled, read_archive
+from neurotab.snapshots import BOMB, FEATURES, ROUND, ROW_ID, complete, labelled, read_archive
 from neurotab.sources.models import load_network, load_networks, load_scaler
 from neurotab.sources.tables import small_table
 
@@ -66,6 +66,12 @@ def network_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_importance(rows, scaler.columns, "label", load_network(spark, data_dir, DEFAULT_NETWORK))
 
 
+def network_feature_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feature moves the main network's mean chance of a CT win, across the twentieths of its values."""
+    network = load_network(spark, data_dir, DEFAULT_NETWORK)
+    return feature_effects(complete(read_archive(spark, data_dir)), load_scaler(spark, data_dir), network)
+
+
 def network_accuracy_by_situation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main network's accuracy and error by arena, bomb state and the side with more players."""
     more_players = """CASE WHEN ct_players_alive > t_players_alive THEN 'CT'

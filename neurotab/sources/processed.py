@@ -56,10 +56,11 @@ class Examples:
         """The rows whose features are all finite."""
         return self.rows.where(all_finite(self.features))
 
-    def labelled(self) -> DataFrame:
-        """The id, the features and the `label` of the complete rows that have one."""
+    def labelled(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The id, the `keep` columns, the features and the `label` of the complete rows that have one."""
         rows = self.complete().dropna(subset=[self.label])
-        return rows.select(*map(named, [self.row_id, *self.features]), named(self.label).alias("label"))
+        names = dict.fromkeys([self.row_id, *keep, *self.features])
+        return rows.select(*map(named, names), named(self.label).alias("label"))
 
 
 def read_examples(spark: SparkSession, path: str, label: str | None = None, row_id: str | None = None) -> Examples:

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from neurotab.operators import blocks, folding
-from neurotab.operators.blocks import MAX_SHARD_ROWS, packed, shard_count, sharded
+from neurotab.operators.blocks import MAX_SHARD_VALUES, Sharding, packed, sharded
 from neurotab.operators.folding import fold_columns
 from tests.building import INF, matrix_table, noisy_examples
 
@@ -48,7 +48,12 @@ def test_shards_do_not_depend_on_the_partitioning(spark):
 
 @pytest.mark.parametrize("n_rows", [0, 10**4, 10**8, 10**12])
 def test_shards_stay_bounded(n_rows):
-    assert n_rows / shard_count(n_rows, 9) <= MAX_SHARD_ROWS
+    assert n_rows / Sharding(max_shard_rows=500).count(n_rows, 9) <= 500
+    assert n_rows * 5000 / Sharding().count(n_rows, 5000) <= MAX_SHARD_VALUES
+
+
+def test_the_number_of_shards_is_a_setting_until_they_grow_too_large():
+    assert [Sharding(3, 100).count(n_rows, 9) for n_rows in (0, 5, 300, 301)] == [3, 3, 3, 6]
 
 
 def test_incomplete_rows_are_counted_and_refused(spark):

@@ -18,7 +18,7 @@ def logistic_weights(rows, columns):
 
 def network_weights(rows, columns):
     settings = {"net": NetworkSettings(hidden_sizes=(4,), dropout=0.2, epochs=3)}
-    return train_networks(rows, "id", columns, "label", settings, updates_per_pass=1)["net"][-1].network.parameters
+    return train_networks(rows, "id", columns, "label", settings)["net"][-1].network.parameters
 
 
 def map_weights(rows, columns):

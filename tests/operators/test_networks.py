@@ -72,19 +72,31 @@ def test_the_gradient_matches_finite_differences(spark):
     assert_allclose(start.parameters - moved, slopes, atol=1e-7)
 
 
-def test_a_single_shard_follows_the_sequential_rule(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "MIN_SHARDS", 1)
+def test_a_single_shard_follows_the_sequential_rule(spark):
     inputs, labels = noisy_examples(700)
     orders = [np.random.default_rng([42, epoch, 0]).permutation(700) for epoch in range(SMALL.epochs)]
     batches = [(inputs[own], labels[own]) for order in orders for own in np.split(order, range(32, 700, 32))]
     layers, batch_losses = network_updates(plain(Network.random(3, [5, 3])), batches, 0.01, 0.9, 0.01)
 
-    histories = train(spark, {"net": SMALL}, updates_per_pass=1)
-    assert_allclose(final(histories), flat(layers), atol=1e-5)
+    histories = train(spark, {"net": SMALL}, sharding=blocks.Sharding(shards=1))
+    assert_allclose(final(histories), flat(layers), atol=1e-12)
     epoch_losses = np.reshape(batch_losses, (SMALL.epochs, -1)).mean(axis=1)
     assert_allclose([state.train_loss for state in histories["net"]], epoch_losses, atol=1e-6)
 
 
+def test_every_epoch_starts_from_the_average_of_the_one_before(spark):
+    # With one batch per shard, the average of the shards' steps is one step on the whole table.
+    rule, start = replace(SMALL, batch_size=700), {"net": Network.random(3, [5, 3])}
+    whole = train_full_batch(*matrix_table(spark, *noisy_examples(700)), "label", {"net": rule}, start)
+    assert_allclose(final(train(spark, {"net": rule})), final(whole), rtol=1e-12)
+
+
+def test_a_huge_finite_value_is_trained_on(spark):
+    inputs, labels = noisy_examples(700)
+    inputs[5, 1] = 1e45
+    assert np.isfinite(final(train(spark, {"net": SMALL}, examples=(inputs, labels)))).all()
+
+
 def test_results_owe_nothing_to_partitions_cores_or_other_networks(spark, monkeypatch):
     rule = replace(SMALL, dropout=0.25)
     alone = final(train(spark, {"net": rule}, partitions=1))
@@ -109,10 +121,10 @@ def test_a_hidden_layer_learns_what_no_line_separates(spark):
 
 
 def test_stopped_training_resumes_to_the_same_weights(spark, tmp_path):
-    options = {"updates_per_pass": 1, "progress_dir": str(tmp_path)}
+    options = {"progress_dir": str(tmp_path)}
     assert len(train(spark, {"net": SMALL}, stop_after=2, **options)["net"]) == 2
     resumed = train(spark, {"net": SMALL}, partitions=5, **options)
-    assert_array_equal(final(resumed), final(train(spark, {"net": SMALL}, updates_per_pass=1)))
+    assert_array_equal(final(resumed), final(train(spark, {"net": SMALL})))
     stored = spark.read.parquet(str(tmp_path)).orderBy("epoch").collect()
     assert [row.train_loss for row in stored] == [state.train_loss for state in resumed["net"]]
 

@@ -66,3 +66,12 @@ def test_quotas_fill_the_seats_in_proportion(counts, share):
     quotas = largest_remainder(dict(enumerate(counts)), seats)
     assert sum(quotas.values()) == seats
     assert all(abs(quotas[key] * sum(counts) - count * seats) < sum(counts) for key, count in enumerate(counts))
+
+
+def test_folds_keep_groups_whole_and_even_under_either_join(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("id", "IF(id < 200, NULL, id % 10) AS team")
+    folded = tuples(splits.folds_by_group(rows, "id", "team", 3))
+    teams = {(team, fold) for _, team, fold in folded}
+    assert len(folded) == 300 and sorted(fold for _, fold in teams) == [0] * 4 + [1] * 4 + [2] * 3
+    monkeypatch.setattr(splits, "MAX_BROADCAST_GROUPS", 0)
+    assert tuples(splits.folds_by_group(rows.repartition(5), "id", "team", 3)) == folded
