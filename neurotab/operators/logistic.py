@@ -26,6 +26,7 @@ from neurotab.sources.tables import collect_small, small_table
 INTERCEPT = "intercept"
 MAX_CLASSES = 1000
 MAX_PASSES = 100
+MAX_MULTICLASS_STEPS = 1000
 # Newton's method converges quadratically, so the error after a step this small is near its square.
 STEP_TOLERANCE = 1e-4
 # A group is fitted inside one task only below a limit that lies between these row counts.
@@ -161,9 +162,12 @@ def fit_multiclass(rows: DataFrame, columns: Sequence[str], label: str, classes:
         regParam=1 / rows.count(),
         standardization=False,
         tol=1e-10,
-        maxIter=1000,
+        maxIter=MAX_MULTICLASS_STEPS,
     )
-    return MulticlassModel(tuple(columns), tuple(classes), estimator.fit(examples))
+    fitted = estimator.fit(examples)
+    if fitted.summary.totalIterations >= MAX_MULTICLASS_STEPS:
+        raise RuntimeError(f"Multinomial regression did not converge in {MAX_MULTICLASS_STEPS} steps.")
+    return MulticlassModel(tuple(columns), tuple(classes), fitted)
 
 
 def classify(train: DataFrame, test: DataFrame, columns: Sequence[str], label: str, classes: Sequence) -> DataFrame:

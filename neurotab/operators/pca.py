@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurotab.functions.arrays import by_tile, complete_matrix, to_lists
-from neurotab.functions.columns import quoted, weighted_sum
+from neurotab.functions.columns import finite_or_null, quoted, weighted_sum
 from neurotab.operators.folding import fold_columns
 from neurotab.operators.scaling import Scaler
 from neurotab.sources.tables import small_table
@@ -127,11 +127,12 @@ def score_names(count: int) -> list[str]:
 
 
 def linear_map(rows: DataFrame, inputs: Column, matrix: np.ndarray, names: Sequence[str]) -> DataFrame:
-    """Add a column for each row of `matrix`: its dot product with the array `inputs`."""
+    """Add a column per row of `matrix`: its dot product with the array `inputs`, or null unless that is finite."""
     if matrix.size <= MAX_INLINE_TERMS:
         held = {f"_input_{place}": inputs[place] for place in range(matrix.shape[1])}
         sums = {name: weighted_sum(list(held), weights) for name, weights in zip(names, matrix, strict=True)}
-        return rows.withColumns(held).withColumns(sums).drop(*held)
+        finite = {name: finite_or_null(F.col(name)) for name in held}
+        return rows.withColumns(held).withColumns(finite).withColumns(sums).drop(*held)
 
     @F.arrow_udf("array<double>")
     def products(vectors: pa.Array) -> pa.Array:

@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neurotab.functions.columns import array_of, number, quoted
-from neurotab.operators.profiling import running_stats
+from neurotab.functions.columns import array_of, finite_sql, number, quoted
 
 
 @dataclass(frozen=True)
@@ -38,8 +37,10 @@ def fit_scaler(rows: DataFrame, columns: Sequence[str], population: bool = False
 
     A zero or undefined deviation becomes 1, so a value unseen in a constant column keeps its distance from the mean.
     """
-    stats = {name: (0.0, 1.0) for name in columns}
-    deviation = "std_population" if population else "std_sample"
-    for name, mean, spread in running_stats(rows, columns).select("feature", "mean", deviation).collect():
-        stats[name] = mean or 0.0, spread or 1.0
-    return Scaler(tuple(columns), *zip(*stats.values(), strict=True))
+    values = rows.selectExpr(*(f"double({quoted(name)}) AS _{place}" for place, name in enumerate(columns)))
+    finite = values.selectExpr(*(f"IF({finite_sql(name)}, {name}, NULL) AS {name}" for name in values.columns))
+    deviation = "stddev_pop" if population else "stddev_samp"
+    # Merging partial aggregates can leave rounding noise in a constant column, so constants are recognised outright.
+    fitted = (f"IF(min({x}) = max({x}), array(min({x}), 0), array(avg({x}), {deviation}({x})))" for x in values.columns)
+    means, spreads = zip(*finite.selectExpr(*fitted).first(), strict=True)
+    return Scaler(tuple(columns), tuple(mean or 0.0 for mean in means), tuple(spread or 1.0 for spread in spreads))

@@ -50,3 +50,10 @@ def test_any_number_of_named_classes(spark, n_classes):
     rows = rows.withColumn("label", F.expr("array('oak', 'elm', 'ash')[label]"))
     classes = distinct_classes(rows, "label")
     assert classify(rows, rows, columns, "label", classes).where("predicted = label").count() == 90
+
+
+def test_a_multiclass_fit_that_runs_out_of_steps_says_so(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_MULTICLASS_STEPS", 2)
+    rows, columns = matrix_table(spark, noisy_examples(60)[0], np.arange(60) % 3)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        classify(rows, rows, columns, "label", [0, 1, 2])
