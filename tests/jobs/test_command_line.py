@@ -1,14 +1,17 @@
 """Each command runs its job and leaves the promised tables."""
 
+import shutil
 from pathlib import Path
 
+import numpy as np
 import pytest
+from numpy.testing import assert_allclose
 
 from neurotab.cli import main
 from neurotab.jobs import maps, run_all
 from neurotab.sources.progress import ProgressLog
 from neurotab.sources.tables import read_table
-from tests.brute_force import Tables
+from tests.brute_force import FEATURES, Tables, principal_components, standardize
 from tests.building import tuples
 
 NETWORK = {"feature_scales", "network_weights"}
@@ -32,6 +35,7 @@ def tables_in(folder):
         ("train-network --epochs 2 --hidden-sizes 4 2", {"loss_history", *NETWORK}),
         ("compare-networks --settings {tables} --networks linear h4", {"loss_history", "summary", *NETWORK}),
         ("retrain-best --settings {tables} --networks linear h4", {"summary", *NETWORK}),
+        ("cross-validate --group t_money --folds 2 --epochs 1", {"predictions", "fold_metrics"}),
         ("components --fit-on-train", {"preview", "variance", "loadings", "projection_2d", "confusion_matrix"}),
         ("train-map --grid 4 3 --epochs 2", {"error_history", "component_planes", "cell_maps", *MAP}),
         ("train-map-batches --epochs 2", {"error_history", *MAP}),
@@ -44,6 +48,29 @@ def test_model_jobs(processed, small_data_dir, tmp_path, command, expected):
     assert tables_in(tmp_path) == expected
 
 
+def test_the_side_tables_of_the_component_job(processed, small_data_dir, tmp_path):
+    main(["components", processed, str(tmp_path)])
+    written = Tables(tmp_path)
+    rows, values = Tables(small_data_dir).rows(labelled=True)
+    variances, loadings, _ = principal_components(standardize(values, 0))
+    spectrum = written.read("variance").sort_values("component")
+    assert_allclose(spectrum.cumulative_share, np.cumsum(variances) / variances.sum())
+    projection = written.read("projection_2d").sort_values("snapshot_id")
+    assert_allclose(projection[["pc1", "pc2"]], standardize(values, 0) @ loadings[:2].T, atol=1e-9)
+    assert projection.label.tolist() == rows.label.tolist()
+    stored, preview = Tables(Path(processed).parent).read("processed"), written.read("preview")
+    assert sorted(preview.snapshot_id) == sorted(stored.snapshot_id)[:5] and set(preview.n_rows) == {len(stored)}
+
+
+def test_the_planes_of_a_trained_map_are_its_weights_by_feature(processed, small_data_dir, tmp_path):
+    main(["train-map", processed, str(tmp_path), "--grid", "4", "3", "--epochs", "2"])
+    written, (_, values) = Tables(tmp_path), Tables(small_data_dir).rows()
+    planes = written.read("component_planes").pivot(index=["grid_y", "grid_x"], columns="feature")
+    weights = written.codebook("grid_4x3")
+    assert_allclose(planes.weight[FEATURES], weights)
+    assert_allclose(planes.raw_value[FEATURES], weights * values.std(axis=0, ddof=1) + values.mean(axis=0))
+
+
 def test_a_trained_network_scores_new_rows(spark, processed, tmp_path):
     model = str(tmp_path / "model")
     main(["train-network", processed, model, "--epochs", "10", "--name", "mine"])
@@ -109,3 +136,18 @@ def test_running_everything_skips_finished_stages(spark, small_data_dir, tmp_pat
     report = {(stage, metric): value for stage, metric, value in read_table(spark, output, "report").collect()}
     assert (report["network", "epochs"], report["map", "epochs"]) == (3, 60)
     assert 0 < report["components", "test_rows"] < report["network", "train_rows"] < report["prepare", "processed_rows"]
+
+    monkeypatch.setattr(maps, "train_and_profile", crash)
+    main(command)
+    copy = shutil.copytree(raw, tmp_path / "copy")
+    for changed, complaint in [
+        (["run-all", str(copy), output, "--epochs", "3"], "stage prepare of other input"),
+        (["run-all", str(tmp_path / "absent"), output, "--epochs", "3"], "Cannot find"),
+        ([*command, "--momentum", "0.5"], "stage network of other input or settings"),
+    ]:
+        with pytest.raises(SystemExit, match=complaint):
+            main(changed)
+    with max(raw.iterdir()).open("a") as file:
+        file.write("\n")
+    with pytest.raises(SystemExit, match="stage prepare of other input"):
+        main(command)
