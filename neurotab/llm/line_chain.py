@@ -17,20 +17,25 @@ MAX_COUPLING = 30.0
 
 @dataclass(frozen=True)
 class Chains:
-    """A row of `features` and a weight per line. Chain c has the lines from `bounds[c]`; its weights add up to 1."""
+    """A row of `features` and a weight per line.
+
+    Text t has the lines from `bounds[t]`, and their weights add up to 1. Labels depend on their neighbours as far as
+    the `ends` of a chain, which holds one text or several.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bounds: np.ndarray
+    ends: np.ndarray
 
     def totals(self, values: np.ndarray) -> np.ndarray:
-        """Add up a value per line for each chain; 0 for a chain without lines."""
+        """Add up a value per line for each text; 0 for a text without lines."""
         return np.bincount(owners(self.bounds), values, len(self.bounds) - 1).astype(float)
 
 
 @dataclass(frozen=True)
 class Beliefs:
-    """Each line's chance of being `good`, each chain's weighted mean of those, and the derivatives of that mean."""
+    """Each line's chance of being `good`, each text's weighted mean of those, and the derivatives of that mean."""
 
     good: np.ndarray
     scores: np.ndarray
@@ -55,7 +60,7 @@ def forward_backward(chains: Chains, parameters: np.ndarray) -> Beliefs:
 
 
 def fit(chains: Chains, labels: np.ndarray, penalty: float, max_steps: int = 100) -> np.ndarray:
-    """The parameters under which the chains' scores best predict their 0/1 `labels`, with an L2 `penalty`.
+    """The parameters under which the texts' scores best predict their 0/1 `labels`, with an L2 `penalty`.
 
     The lines' labels stay hidden, so a bad document may have good lines. Fisher scoring finds the optimum.
     """
@@ -86,8 +91,8 @@ def fit(chains: Chains, labels: np.ndarray, penalty: float, max_steps: int = 100
 def _sweep(chains: Chains, fields: np.ndarray, bond: float, direction: int) -> np.ndarray:
     """The message that each line gets from one side, and its derivatives along the weights and by the coupling."""
     received = np.zeros((3, len(fields)))
-    sender = chains.bounds[:-1] if direction == 1 else chains.bounds[1:] - 1
-    ahead = np.diff(chains.bounds) - 1
+    sender = chains.ends[:-1] if direction == 1 else chains.ends[1:] - 1
+    ahead = np.diff(chains.ends) - 1
     while (going := ahead > 0).any():
         sender, ahead = sender[going], ahead[going] - 1
         message, along_weights, along_coupling = received[:, sender]

@@ -22,6 +22,8 @@ from neurotab.sources.tables import small_table
 WORD_KINDS = (SENTENCE_END, EMPHATIC, CAPITALS, SEPARATOR, SYMBOL, r"[0-9]", r"^\pL{1,3}$")
 # Characters, words, whether the line is a duplicate, stutters and repeated words come before the counts by kind.
 COUNTS_PER_LINE = 5 + len(WORD_KINDS)
+# Under the penalty on weights, this makes the model prefer a line's own evidence to that of its neighbours.
+NEIGHBOUR_SCALE = 0.3
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,8 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "quality",
-    max_documents: int = 10_000,
-    max_lines: int = 200_000,
+    max_documents: int = 5000,
+    max_lines: int = 100_000,
     penalty: float = 0.05,
     seed: int = DEFAULT_SEED,
     doc_id: str = "doc_id",
@@ -65,8 +67,12 @@ def fit_quality_model(
         rows = sorted(_within_budget(usable, max_documents, max_lines).collect())
 
     counts = np.frombuffer(b"".join(row.counts for row in rows), np.int32).reshape(-1, COUNTS_PER_LINE)
-    chains = _chains(counts, np.cumsum([0, *(row.n_lines for row in rows)]))
-    return QualityModel(tuple(line_chain.fit(chains, np.array([row.label for row in rows]), penalty).tolist()))
+    # Most documents are good or bad throughout. So that the model sees labels change, each is shown a second time,
+    # joined to a random other one.
+    bounds = np.cumsum([0, *(row.n_lines for row in rows * 2)])
+    ends = np.concatenate([bounds[: len(rows)], bounds[len(rows) : -1 : 2], bounds[-1:]])
+    chains, targets = _chains(np.tile(counts, (2, 1)), bounds, ends), np.array([row.label for row in rows * 2])
+    return QualityModel(tuple(line_chain.fit(chains, targets, penalty).tolist()))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -79,9 +85,10 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     parameters = np.array(model.parameters)
 
     def score(texts: pa.Array) -> dict:
-        chains = _chains(*_line_counts(texts))
+        counts, bounds = _line_counts(texts)
+        chains = _chains(counts, bounds, ends=bounds)
         beliefs = line_chain.forward_backward(chains, parameters)
-        by_line = pa.ListArray.from_arrays(chains.bounds.astype(np.int32), beliefs.good)
+        by_line = pa.ListArray.from_arrays(bounds.astype(np.int32), beliefs.good)
         return {"line_scores": by_line, "score": beliefs.scores, "predicted": (beliefs.scores >= 0.5).astype(np.int32)}
 
     others = [name for name in docs.columns if name != text]
@@ -111,13 +118,14 @@ def _packed_counts(texts: pa.Array) -> dict:
     return {"n_lines": np.diff(bounds), "counts": [rows.tobytes() for rows in np.split(counts, bounds[1:-1])]}
 
 
-def _chains(counts: np.ndarray, bounds: np.ndarray) -> line_chain.Chains:
+def _chains(counts: np.ndarray, bounds: np.ndarray, ends: np.ndarray) -> line_chain.Chains:
     """Describe each line by its own features, those of the lines before and after it, and whether it has such lines."""
     chars, words, duplicate = counts[:, :3].T
     # A share says little about a line of two or three words, so it is damped there. Sizes are scaled to about 1.
     shares = counts[:, 3:] / (words[:, None] + 1)
     own = np.column_stack([shares, duplicate, np.log(words) / 5, np.log(chars / words) / 2, np.ones(len(counts))])
-    text_no = owners(bounds)
-    before = np.roll(own, 1, axis=0) * (np.diff(text_no, prepend=-1) == 0)[:, None]
-    after = np.roll(own, -1, axis=0) * (np.diff(text_no, append=-1) == 0)[:, None]
-    return line_chain.Chains(np.hstack([own, before, after]), chars / range_sums(chars, bounds)[text_no], bounds)
+    chain_no = owners(ends)
+    before = NEIGHBOUR_SCALE * np.roll(own, 1, axis=0) * (np.diff(chain_no, prepend=-1) == 0)[:, None]
+    after = NEIGHBOUR_SCALE * np.roll(own, -1, axis=0) * (np.diff(chain_no, append=-1) == 0)[:, None]
+    weights = chars / range_sums(chars, bounds)[owners(bounds)]
+    return line_chain.Chains(np.hstack([own, before, after]), weights, bounds, ends)
