@@ -57,7 +57,7 @@ def extract_main_text(
     host = F.nullif(F.regexp_extract(F.lower(text_of(url)), HOST, 1), F.lit(""))
     addressed = pages.select(named(page_id), named(url), host, text_of(html)).toDF("id", "url", "host", "html")
     parsed = map_column(addressed, F.col("html"), _outlines, f"{OUTLINE_TYPE}, content long", ["id", "url", "host"])
-    outlines = materialize(parsed, "page-outlines")
+    outlines = materialize(parsed, "page-outlines", codec="zstd")
 
     templates = materialize(_templates(outlines, recurrence), "site-templates")
     if fits_broadcast(templates, "template"):
