@@ -1,9 +1,12 @@
 """Bringing small findings back to large texts. Texts are shuffled only if the findings are too many to broadcast."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neurotab.llm.columns import document_key, unused_name
+from neurotab.operators.joins import salted_join
 from neurotab.sources.tables import broadcast_if_small
 
 MAX_BROADCAST_KEYS = 500_000
@@ -15,6 +18,13 @@ def key_table(keys: DataFrame) -> DataFrame:
     return broadcast_if_small(keys, MAX_BROADCAST_KEYS)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
+    """Join rows to a table with one narrow row per key: by broadcast if it is short, and else with hot keys split."""
+    if table.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, salt_by, how)
+
+
 def fits_broadcast(rows: DataFrame, array: str) -> bool:
     """Whether a table of keys and arrays of narrow elements is small enough to be sent to every executor."""
     return (rows.agg(F.sum(F.size(array) + 2)).first()[0] or 0) <= MAX_BROADCAST_ELEMENTS

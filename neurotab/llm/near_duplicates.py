@@ -23,10 +23,10 @@ from neurotab.functions.draws import DEFAULT_SEED
 from neurotab.llm.batches import map_column
 from neurotab.llm.columns import text_of, unused_name
 from neurotab.llm.components import connected_components
-from neurotab.llm.lookups import key_table
+from neurotab.llm.lookups import key_table, look_up
 from neurotab.llm.superminhash import band_keys, shingle_sets, signatures
 from neurotab.llm.words import range_sums
-from neurotab.operators.joins import salted_join, with_group_totals
+from neurotab.operators.joins import with_group_totals
 from neurotab.session import materialize
 
 # A document weighs its shingles and this much, so that a block of tiny documents is bounded too.
@@ -69,15 +69,16 @@ def near_duplicate_groups(
     members = _neighbourhoods(linkable.join(key_table(twins), ["id", "set_digest"], "left_anti"), similarity)
 
     links = _confirmed_links(_chained_tiles(members), texts, similarity)
-    components = connected_components(links.union(twins.select("id", "component")))
+    components = key_table(connected_components(links.union(twins.select("id", "component"))))
+    groups = _labelled(signed.select("id", "n_shingles"), components)
     crowded = members.where("blocks > 2").drop("blocks")
     if not crowded.isEmpty():
-        tiles = _remaining_tiles(materialize(_labelled(crowded, components), "crowds"), texts, similarity)
-        late_links = materialize(_confirmed_links(tiles, texts, similarity), "late-links")
-        if not late_links.isEmpty():
-            components = connected_components(components.union(late_links))
+        tiles = _remaining_tiles(_labelled(crowded, components), texts, similarity)
+        merged = connected_components(_confirmed_links(tiles, texts, similarity)).toDF("component", "merged")
+        groups = look_up(groups, merged, ["component"], "id", "left")
+        groups = groups.withColumn("component", F.coalesce("merged", "component"))
 
-    return _labelled(signed.select("id", "n_shingles"), components).select(
+    return groups.select(
         F.col("id").alias(doc_id),
         "n_shingles",
         F.col("component").alias("component_id"),
@@ -137,10 +138,16 @@ def _chained_tiles(members: DataFrame) -> DataFrame:
 
 def _remaining_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair each block of strays, which lie outside their neighbourhood's largest component, with every other block."""
-    sizes = members.groupBy("home", "component").count()
-    cores = sizes.groupBy("home").agg(F.max_by("component", F.struct("count", "component")).alias("core"))
-    members = salted_join(members, cores, ["home"], "id").withColumn("stray", F.expr("component != core"))
-    members = materialize(members.join(_hopeful(members, texts, similarity), ["home", "id"], "left_semi"), "strays")
+    sizes = members.groupBy("home", "component").agg(F.expr("count(*) AS size"), F.expr("min(n_shingles) AS smallest"))
+    cores = sizes.groupBy("home").agg(F.expr("max((size, component)).component core"), F.expr("min(smallest) smallest"))
+    # A link out of a component has its intersection among the shared shingles. That rules out, exactly and in linear
+    # work, the crowds that have only a passage in common.
+    members = (
+        look_up(members, materialize(cores, "cores"), ["home"], "id")
+        .join(key_table(_shared_shingles(members, texts, similarity)), "id")
+        .where(f"100 * shared >= {similarity.min_percent} * (n_shingles + greatest(smallest - shared, 0))")
+        .withColumn("stray", F.expr("component != core"))
+    )
 
     stray = F.col("stray")
     blocks = {"strays": _blocks_for(stray, similarity), "settled": _blocks_for(~stray, similarity)}
@@ -152,33 +159,18 @@ def _remaining_tiles(members: DataFrame, texts: DataFrame, similarity: Similarit
     return materialize(placed.selectExpr("home", "id", "component", tiles), "tiles")
 
 
-def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that may have a link out of their component.
-
-    Such a link's intersection lies among the shingles that occur in several components. That rules out, exactly and
-    in linear work, the crowds that have only a passage in common.
-    """
+def _shared_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each member that has any, how many of its shingles are `shared` with a member of another component."""
 
     def listed(batch: pa.Array) -> dict:
         return {"shingles": [hashes.view(np.int64) for hashes in shingle_sets(batch, similarity.shingle_words)]}
 
-    documents = _with_texts(members.select("id", "component").distinct(), texts)
+    documents = texts.join(key_table(members.select("id", "component").distinct()), "id")
     sets = map_column(documents, F.col("text"), listed, "shingles array<long>", ["id", "component"])
     held = materialize(sets, "shingles").select("id", "component", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.min("component").alias("component"), F.max("component").alias("last"))
     outward = held.join(holders.where("component = last"), ["shingle", "component"], "left_anti")
-    reach = outward.groupBy("id").agg(F.count("*").alias("shared"))
-
-    sized = with_group_totals(members, ["home"], "id", {"smallest": F.min("n_shingles")}).join(reach, "id")
-    smallest_union = "n_shingles + greatest(smallest - shared, 0)"
-    return sized.where(f"100 * shared >= {similarity.min_percent} * ({smallest_union})").select("home", "id")
-
-
-def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give rows the distinct texts of their ids."""
-    wanted = texts.join(key_table(rows.select("id").distinct()), "id", "left_semi")
-    by_id = wanted.groupBy("id").agg(F.collect_set("text").alias("text"))
-    return rows.hint("shuffle_hash").join(by_id, "id").withColumn("text", F.explode("text"))
+    return materialize(outward.groupBy("id").agg(F.count("*").alias("shared")), "shared-shingles")
 
 
 def _confirmed_links(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -188,8 +180,9 @@ def _confirmed_links(placed: DataFrame, texts: DataFrame, similarity: Similarity
         united = unite_similar(sets, known, similarity.min_percent)
         return pa.table({"id": known[united != known], "component": united[united != known]})
 
-    shipped = _with_texts(placed, texts).select("home", F.explode("tiles").alias("tile"), "component", "text")
-    return shipped.groupBy("home", "tile").applyInArrow(confirm, "id long, component long")
+    shipped = texts.join(key_table(placed), "id").select("home", F.explode("tiles").alias("tile"), "component", "text")
+    tiles = shipped.repartition("home", "tile").distinct().groupBy("home", "tile")
+    return tiles.applyInArrow(confirm, "id long, component long")
 
 
 def unite_similar(sets: list[np.ndarray], labels: np.ndarray, min_percent: int) -> np.ndarray:
