@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from neurotab.functions.columns import named
 from neurotab.llm.batches import map_column
 from neurotab.llm.columns import WHITE_SPACE, chunks, keyed_texts
-from neurotab.llm.lookups import key_table, with_findings
+from neurotab.llm.lookups import key_table, store, with_findings
 from neurotab.operators.joins import salt_of, with_group_totals
-from neurotab.session import materialize
 
 MAX_CHUNK_CHARS = 1 << 20
 
@@ -129,11 +128,11 @@ def _verdicts(docs: DataFrame, method: Fingerprinting, doc_id: str, text: str) -
     texts = keyed_texts(docs, doc_id, text)
     best = F.min_by("doc", F.struct(-F.col("n_chars"), "doc"))
     totals = {"keeper": best, "group_size": F.sum("n_rows")}
-    pending, confirmed = materialize(fingerprints(texts, method), "fingerprints"), []
+    pending, confirmed = store(fingerprints(texts, method), "fingerprints"), []
     while True:
         alike = with_group_totals(pending, ["fingerprint", "n_bytes"], "doc", totals, having="group_size > 1")
-        claims = materialize(alike, "equal-fingerprints")
-        refuted = materialize(_differing(claims, texts, method.chunk_chars), "collisions")
+        claims = store(alike, "equal-fingerprints")
+        refuted = store(_differing(claims, texts, method.chunk_chars), "collisions")
         if refuted.isEmpty():
             return reduce(DataFrame.unionByName, confirmed, claims.select("doc", "n_rows", "keeper", "group_size"))
         upheld = claims.join(refuted, "doc", "left_anti").select("doc", "n_rows", "keeper")

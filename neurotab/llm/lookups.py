@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from neurotab.llm.columns import document_key, unused_name
 from neurotab.operators.joins import salted_join
-from neurotab.sources.tables import broadcast_if_small
+from neurotab.session import materialize
+from neurotab.sources.tables import broadcast_if_small, core_count
 
 MAX_BROADCAST_KEYS = 500_000
 MAX_BROADCAST_ELEMENTS = 1_000_000
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` narrow rows in a file per core. Partitions that are sized for texts would give many tiny files."""
+    return materialize(rows.repartition(core_count(rows)), purpose)
+
+
 def key_table(keys: DataFrame) -> DataFrame:
     """Mark a table of narrow rows as the lookup side of a join."""
     return broadcast_if_small(keys, MAX_BROADCAST_KEYS)

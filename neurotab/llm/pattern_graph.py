@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from neurotab.llm.lookups import store
 from neurotab.operators.joins import with_group_totals
-from neurotab.session import materialize
 
 # Confidence is counted in whole millionths, so that sums do not depend on their order.
 CERTAIN = 1_000_000
@@ -37,16 +37,16 @@ def discover(sightings: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFra
     """
     edges = sightings.groupBy("pattern", "instance").agg(F.bool_or("is_seed").alias("seen_as_seed"))
     edges = with_group_totals(edges, ["instance"], "pattern", {"is_seed": F.bool_or("seen_as_seed")})
-    edges = materialize(edges.drop("seen_as_seed"), "pattern-graph")
+    edges = store(edges.drop("seen_as_seed"), "pattern-graph")
     # Only a pattern with enough instances, not all of them seeds, can ever discover one.
     counts = {"n_instances": F.count("*"), "only_seeds": F.bool_and("is_seed")}
     useful = f"n_instances > {settings.min_support} AND NOT only_seeds"
     edges = with_group_totals(edges, ["pattern"], "instance", counts, having=useful).drop("only_seeds")
     start = {"trust": F.expr(f"if(is_seed, {CERTAIN}L, 0)"), "source": F.col("pattern")}
-    edges = materialize(edges.withColumns(start), "pattern-graph")
+    edges = store(edges.withColumns(start), "pattern-graph")
 
     for _ in range(settings.iterations):
-        edges = materialize(_score_once(edges, settings), "pattern-graph")
+        edges = store(_score_once(edges, settings), "pattern-graph")
     found = edges.where("trust > 0 AND NOT is_seed AND pattern = source")
     return found.select("instance", (F.col("trust") / CERTAIN).alias("confidence"), "pattern")
 

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from neurotab.functions.columns import named
 from neurotab.llm.columns import keyed_texts, let, running, text_of
-from neurotab.llm.lookups import fits_broadcast, with_findings
+from neurotab.llm.lookups import fits_broadcast, store, with_findings
 from neurotab.llm.pattern_graph import Bootstrap, discover
 from neurotab.operators.joins import salted_join
-from neurotab.session import materialize
 
 
 class Format(NamedTuple):
@@ -110,7 +109,7 @@ def redact_personal_data(
 
 def _with_spans(docs: DataFrame, bootstrap: Bootstrap, doc_id: str, text: str) -> tuple[DataFrame, str]:
     texts = keyed_texts(docs.where(named(text).cast("string").rlike("[0-9@]")), doc_id, text)
-    mentions = materialize(_without_overlaps(_mentions(texts)), "mentions")
+    mentions = store(_without_overlaps(_mentions(texts)), "mentions")
     sightings = mentions.select(F.explode("patterns").alias("pattern"), "instance", "is_seed")
     trusted = salted_join(mentions.where("NOT is_seed"), discover(sightings, bootstrap), ["instance"], "doc")
     accepted = mentions.where("is_seed").withColumn("confidence", F.lit(1.0)).unionByName(trusted.drop("pattern"))
@@ -121,7 +120,7 @@ def _with_spans(docs: DataFrame, bootstrap: Bootstrap, doc_id: str, text: str) -
 
     in_order = F.array_sort(F.collect_list(F.struct("start", "format_no", "end", "confidence")))
     by_document = accepted.groupBy("doc").agg(F.transform(in_order, span).cast(SPANS_TYPE).alias("spans"))
-    spans = materialize(by_document, "spans")
+    spans = store(by_document, "spans")
     return with_findings(docs, spans.hint("broadcast" if fits_broadcast(spans, "spans") else "merge"), doc_id, text)
 
 

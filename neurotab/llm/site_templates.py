@@ -15,7 +15,7 @@ from neurotab.functions.columns import named
 from neurotab.llm.batches import map_column
 from neurotab.llm.columns import let, text_of
 from neurotab.llm.html_outline import ARTICLE, OUTLINE_TYPE, PAGE, long_hash, outline
-from neurotab.llm.lookups import fits_broadcast
+from neurotab.llm.lookups import fits_broadcast, store
 from neurotab.operators.joins import salted_join
 from neurotab.session import materialize
 
@@ -59,7 +59,7 @@ def extract_main_text(
     parsed = map_column(addressed, F.col("html"), _outlines, f"{OUTLINE_TYPE}, content long", ["id", "url", "host"])
     outlines = materialize(parsed, "page-outlines", codec="zstd")
 
-    templates = materialize(_templates(outlines, recurrence), "site-templates")
+    templates = store(_templates(outlines, recurrence), "site-templates")
     if fits_broadcast(templates, "template"):
         matched = outlines.join(F.broadcast(templates), "host", "left")
     else:
@@ -92,7 +92,7 @@ def _templates(outlines: DataFrame, recurrence: Recurrence) -> DataFrame:
         .groupBy("host", "slot", "hash", "in_article", "n_chars")
         .agg(F.count_distinct("content").alias("pages"))
     )
-    counts = materialize(counts, "subtree-counts")
+    counts = store(counts, "subtree-counts")
     hosts = hosted.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
     rotates = f"100 * sum(IF(pages > 1, pages * n_chars, 0)) >= {recurrence.min_percent} * sum(pages * n_chars)"
     slots = counts.groupBy("host", "slot").agg(F.expr(rotates).alias("rotates"))
@@ -105,7 +105,7 @@ def _templates(outlines: DataFrame, recurrence: Recurrence) -> DataFrame:
     )
     recurring = salted_join(counts.where(F.col("pages") >= least_pages), slots, ["host", "slot"], "hash")
     return (
-        salted_join(materialize(recurring, "recurring-subtrees"), hosts, ["host"], "hash")
+        salted_join(store(recurring, "recurring-subtrees"), hosts, ["host"], "hash")
         .where(100 * F.col("pages") >= least_percent * F.col("host_pages"))
         .groupBy("host")
         .agg(F.collect_list("hash").alias("template"))
