@@ -28,9 +28,10 @@ def pack(
 ) -> DataFrame:
     """Append `end_id` to each document's packed ids and cut them into sequences of power-of-two lengths, longest first.
 
-    Returns a row per sequence: the document's id and its `doc_tokens`; the `start`, `length` and `token_ids` of the
-    piece; its `bucket`, the logarithm of its length; and a unique `sequence_id`. Those ids have gaps. They put each
-    bucket in a seeded random order, which the one shuffle also gives the rows.
+    Returns a row per sequence: the document's id and its `doc_tokens`; the `start`, `length`, `token_ids` and
+    `ids_crc32` of the piece; its `bucket`, the logarithm of its length; and a unique `sequence_id`. Those ids have
+    gaps. They put each bucket in a seeded random order, which the one shuffle also gives the rows. A caller that
+    selects only the layout and the checksums does not pay for shuffling the tokens.
 
     A document with null or no ids is the sequence of `end_id` alone. Null ids and repeated rows are packed like any
     others, each row into sequences of its own.
@@ -40,11 +41,12 @@ def pack(
     ended = F.concat(F.coalesce(named(token_ids), F.lit(b"")), F.lit(pack_ids([end_id])))
     pieces = encoded.select(named(doc_id).alias("id"), F.inline(let(ended, lambda ids: _decompose(ids, max_length))))
 
-    dealt = pieces.withColumn("lane", F.pmod(draw(seed, "packing", F.col("id"), F.col("start")), F.lit(LANES)))
-    in_lane = Window.partitionBy("bucket", "lane").orderBy("id", "start", "doc_tokens", "token_ids")
+    lane = F.pmod(draw(seed, "packing", F.col("id"), F.col("start")), F.lit(LANES))
+    dealt = pieces.withColumns({"lane": lane, "ids_crc32": F.crc32("token_ids")})
+    in_lane = Window.partitionBy("bucket", "lane").orderBy("id", "start", "doc_tokens", "ids_crc32")
     in_bucket = (F.row_number().over(in_lane) - 1).cast("long") * LANES + F.col("lane")
     sequence_id = (in_bucket * max_length.bit_length() + F.col("bucket")).alias("sequence_id")
-    return dealt.select(F.col("id").alias(doc_id), "doc_tokens", "start", "length", "token_ids", "bucket", sequence_id)
+    return dealt.select(F.col("id").alias(doc_id), *pieces.columns[1:], "ids_crc32", sequence_id)
 
 
 def write_buckets(sequences: DataFrame, folder: str) -> None:

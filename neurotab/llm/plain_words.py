@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
+from neurotab.llm.words import split_words
+
 # Latin, Greek, Cyrillic, punctuation, kana, Han and Hangul that NFC leaves alone and that lower-case one to one.
 PLAIN_CHARACTER = r"[!-~¡-įı-ɏΆΈ-ΊΌΎ-ΡΣ-ώЀ-џ‐-‧、。ぁ-ゖァ-ー一-龥가-힣]"
 # Merging takes quadratic time in the length of a word.
@@ -43,7 +45,7 @@ class PlainWords:
         spelled = [token.replace(WORD_END, " ").translate(as_bytes).encode("latin-1") for token in tokens]
         ranks = {token: rank for rank, token in enumerate(spelled)}
         self._encoding = tiktoken.Encoding("plain words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
-        self._token_bytes = np.array(list(map(len, spelled)))
+        self._ends_word = np.array([token.endswith(b" ") for token in spelled])
         self._added_tokens = added_tokens
 
     @classmethod
@@ -64,13 +66,15 @@ class PlainWords:
             plain = pc.and_not(plain, pc.match_substring(words, token))
         return np.asarray(plain) & (np.asarray(pc.binary_length(words)) <= MAX_WORD_BYTES)
 
-    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the words in a row, and where each word's ids begin."""
-        pieces = pc.replace_substring_regex(pc.utf8_lower(words), PIECES, r"\0 ")
-        text = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), pa.scalar("", pieces.type))
-        ids = self._encoding.encode_to_numpy(text[0].as_py())
-        word_ends = np.cumsum(pc.binary_length(pieces))
-        return ids, np.append(0, np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right"))
+    def encode(self, words: pa.Array) -> pa.BinaryArray:
+        """The ids of each word, as little-endian 32-bit integers."""
+        spaced = pc.replace_substring_regex(pc.utf8_lower(words), PIECES, r"\0 ")
+        pieces = split_words(pc.ascii_rtrim_whitespace(spaced))
+        distinct = pa.ListArray.from_arrays([0, len(pieces.vocabulary)], pieces.vocabulary.cast(pa.string()))
+        ids = self._encoding.encode_to_numpy(pc.binary_join(distinct, " ")[0].as_py() + " ").astype("<u4")
+        ends = ids.itemsize * np.flatnonzero(np.append(True, self._ends_word[ids])).astype(np.int32)
+        by_piece = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+        return pieces.concatenated(by_piece)
 
 
 def _is_of_the_kind(definition: Mapping) -> bool:

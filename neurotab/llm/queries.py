@@ -91,16 +91,9 @@ def main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def training_sequences(docs: DataFrame) -> DataFrame:
     """Encode and pack documents. A piece is a whole sequence, so its `offset` there is 0."""
+    offset = F.lit(0).cast("long").alias("offset")
     return pack(bpe.encode(docs, tokenizer_file(DOCUMENT_TOKENIZER)), END_OF_DOCUMENT).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32("token_ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        F.lit(0).cast("long").alias("offset"),
-        "bucket",
-        "token_ids",
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", offset, "bucket", "token_ids"
     )
 
 

@@ -69,13 +69,9 @@ class Vocabulary:
             return self._encode_each(texts)
         words = split_words(texts)
         plain = self._plain_words.accepts(words.vocabulary)
-        ids, bounds = self._plain_words.encode(words.vocabulary.filter(plain))
-        buffers = [None, pa.py_buffer((bounds * ID_BYTES).astype(np.int32)), pa.py_buffer(pack_ids(ids))]
-        encoded = [pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)]
-        encoded.append(self._encode_each(words.vocabulary.filter(~plain)))
-        place = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
-        by_word = pa.concat_arrays(encoded).take(place[words.codes])
-        return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, by_word), b"")
+        quick, careful = words.vocabulary.filter(plain), words.vocabulary.filter(~plain)
+        encoded = pa.concat_arrays([self._plain_words.encode(quick), self._encode_each(careful)])
+        return words.concatenated(encoded.take(np.where(plain, np.cumsum(plain), len(quick) + np.cumsum(~plain)) - 1))
 
     def decode_all(self, packed: pa.Array) -> pa.Array:
         """The text of each packed value, special tokens included and unknown ids left out."""

@@ -23,6 +23,10 @@ class Words:
         """A value per word, from a value per entry of the vocabulary."""
         return by_spelling.to_numpy(zero_copy_only=False)[self.codes]
 
+    def concatenated(self, by_spelling: pa.BinaryArray) -> pa.BinaryArray:
+        """For each text its words' values in a row, from a value per entry of the vocabulary."""
+        return pc.binary_join(pa.LargeListArray.from_arrays(self.bounds, by_spelling.take(self.codes)), b"")
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word, the same in every batch."""
         spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
