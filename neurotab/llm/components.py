@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from neurotab.llm.lookups import store
 from neurotab.operators.joins import with_group_totals
-from neurotab.session import materialize
 
 NODES_PER_FOREST = 500_000
 
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, nodes_per_forest: int = NODES_PER_FOR
     while True:
         by_node = links.repartition("id").sortWithinPartitions("id")
         united = by_node.mapInArrow(partial(_unite, most_nodes=nodes_per_forest), "id long, component long")
-        links = materialize(united, "components")
+        links = store(united, "components")
         both_ways = links.selectExpr("stack(2, id, component, component, id) AS (node, neighbour)")
         # All is settled once every node that points at a smaller one has no other link.
         degrees = both_ways.groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))

@@ -23,7 +23,7 @@ from neurotab.functions.draws import DEFAULT_SEED
 from neurotab.llm.batches import map_column
 from neurotab.llm.columns import text_of, unused_name
 from neurotab.llm.components import connected_components
-from neurotab.llm.lookups import key_table, look_up
+from neurotab.llm.lookups import key_table, look_up, store
 from neurotab.llm.superminhash import band_keys, shingle_sets, signatures
 from neurotab.llm.words import range_sums
 from neurotab.operators.joins import with_group_totals
@@ -65,7 +65,7 @@ def near_duplicate_groups(
     # Of the documents with one and the same set, only the first is compared with others.
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
     same_set = _with_first(linkable.select("id", "set_digest"), "set_digest", "component")
-    twins = materialize(same_set.where("id != component"), "equal-sets")
+    twins = store(same_set.where("id != component"), "equal-sets")
     members = _neighbourhoods(linkable.join(key_table(twins), ["id", "set_digest"], "left_anti"), similarity)
 
     links = _confirmed_links(_chained_tiles(members), texts, similarity)
@@ -92,7 +92,7 @@ def drop_near_duplicates(
     """The unchanged rows of the documents that `near_duplicate_groups` keeps: the smallest id of each group."""
     name = unused_name(docs, "_dropped")
     dropped = near_duplicate_groups(docs, similarity, doc_id, text).where("NOT kept").select(named(doc_id).alias(name))
-    return docs.join(key_table(materialize(dropped, "near-duplicates")), named(doc_id) == F.col(name), "left_anti")
+    return docs.join(key_table(store(dropped, "near-duplicates")), named(doc_id) == F.col(name), "left_anti")
 
 
 def _sign(texts: pa.Array, similarity: Similarity) -> dict:
@@ -124,9 +124,9 @@ def _blocks_for(chosen: Column, similarity: Similarity) -> Column:
 def _neighbourhoods(signed: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per neighbourhood (`home`) and member, with the number of `blocks` that the neighbourhood fills."""
     buckets = _with_first(signed.select("id", "n_shingles", F.explode("bands").alias("bucket")), "bucket", "home")
-    members = materialize(buckets.select("home", "id", "n_shingles").distinct(), "candidates")
+    members = store(buckets.select("home", "id", "n_shingles").distinct(), "candidates")
     blocks = {"blocks": _blocks_for(F.lit(True), similarity)}
-    return materialize(with_group_totals(members, ["home"], "id", blocks), "neighbourhoods")
+    return store(with_group_totals(members, ["home"], "id", blocks), "neighbourhoods")
 
 
 def _chained_tiles(members: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def _remaining_tiles(members: DataFrame, texts: DataFrame, similarity: Similarit
     # A link out of a component has its intersection among the shared shingles. That rules out, exactly and in linear
     # work, the crowds that have only a passage in common.
     members = (
-        look_up(members, materialize(cores, "cores"), ["home"], "id")
+        look_up(members, store(cores, "cores"), ["home"], "id")
         .join(key_table(_shared_shingles(members, texts, similarity)), "id")
         .where(f"100 * shared >= {similarity.min_percent} * (n_shingles + greatest(smallest - shared, 0))")
         .withColumn("stray", F.expr("component != core"))
@@ -156,7 +156,7 @@ def _remaining_tiles(members: DataFrame, texts: DataFrame, similarity: Similarit
     partners = "array_remove(sequence(0, strays - 1 + if(stray, greatest(settled, 1), 0)), block)"
     tiles = f"transform({partners}, other -> array_sort(array(block, other))) AS tiles"
     placed = with_group_totals(members, ["home"], "id", blocks, having="strays > 0").withColumn("block", F.expr(block))
-    return materialize(placed.selectExpr("home", "id", "component", tiles), "tiles")
+    return store(placed.selectExpr("home", "id", "component", tiles), "tiles")
 
 
 def _shared_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -170,7 +170,7 @@ def _shared_shingles(members: DataFrame, texts: DataFrame, similarity: Similarit
     held = materialize(sets, "shingles").select("id", "component", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.min("component").alias("component"), F.max("component").alias("last"))
     outward = held.join(holders.where("component = last"), ["shingle", "component"], "left_anti")
-    return materialize(outward.groupBy("id").agg(F.count("*").alias("shared")), "shared-shingles")
+    return store(outward.groupBy("id").agg(F.count("*").alias("shared")), "shared-shingles")
 
 
 def _confirmed_links(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
