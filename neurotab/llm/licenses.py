@@ -4,6 +4,7 @@ Dice(A, B) = 2 |A ∩ B| / (|A| + |B|). It reaches t only if each set has at lea
 other, so a passage meets only the templates of about its size. Texts are never shuffled; only matches are.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,6 @@ from neurotab.llm.columns import keyed_texts, let, once
 from neurotab.llm.license_templates import TEMPLATES, Template
 from neurotab.llm.lookups import fits_broadcast, with_findings
 from neurotab.session import materialize
-from neurotab.sources.tables import small_table
 
 MIN_DICE_PERCENT = 80
 MAX_TEMPLATE_CHARS = 5_000_000
@@ -80,7 +80,8 @@ def _template_index(spark: SparkSession, templates: Sequence[Template], percent:
     """The templates' bigrams under each size class that can match them, and a test for being one of those bigrams."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"Templates are sent to every task, so they may hold at most {MAX_TEMPLATE_CHARS} characters.")
-    given = small_table(spark, templates, "license string, text string")
+    listed = F.lit(json.dumps([template._asdict() for template in templates]))
+    given = spark.tvf.inline(F.from_json(listed, "array<struct<license: string, text: string>>"))
     prepared = given.select("license", _bigrams(_folded(F.col("text"))).alias("bigrams")).where("size(bigrams) > 0")
     vocabulary = sorted({bigram for row in prepared.collect() for bigram in row.bigrams})
     bounds = {

@@ -14,7 +14,7 @@ from neurotab.llm.quality_model import fit_quality_model, score_quality
 from neurotab.llm.quality_rules import clean_lines
 from neurotab.llm.site_templates import extract_main_text
 from neurotab.llm.vocabulary import tokenizer_file
-from neurotab.sources.tables import core_count, read_table, task_count
+from neurotab.sources.tables import core_count, read_table
 
 DOCUMENT_TOKENIZER = "word_bpe_49k.json"
 CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
@@ -38,7 +38,9 @@ FROM texts
 def read_texts(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a table. One that is too small to give every other core a file split is dealt out by its first column."""
     rows = read_table(spark, folder, table)
-    return rows.repartition(core_count(rows), rows.columns[0]) if 2 * task_count(rows) <= core_count(rows) else rows
+    # This reads no column, and stops at the first split that shows the table to be large enough.
+    later_splits = rows.select(F.spark_partition_id().alias("split")).where(F.col("split") >= core_count(rows) // 2)
+    return rows.repartition(core_count(rows), rows.columns[0]) if later_splits.isEmpty() else rows
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
