@@ -18,12 +18,14 @@ from neurotab.functions.columns import named
 from neurotab.llm.batches import record_batches, records
 from neurotab.llm.chat_template import ChatCodec, ChatTemplate, Turn
 from neurotab.llm.columns import text_of
+from neurotab.llm.lookups import look_up, store
 from neurotab.llm.vocabulary import pack_ids, per_worker, unpack_ids
 
 TURNS_PER_PART = 1024
 CHARS_PER_PIECE = 4 << 20
 UNNUMBERED_PART = (1 << 63) - 1
-FORMATTED = "part long, piece long, n_turns long, token_ids binary, loss_mask binary, formatted string"
+PIECE = "part long, piece long, is_whole boolean, token_ids binary, loss_mask binary"
+FORMATTED = f"{PIECE}, n_turns long, formatted string"
 DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_tokens long"
 
 
@@ -40,9 +42,10 @@ def format_conversations(
 ) -> DataFrame:
     """Return each conversation's packed `token_ids`, a `loss_mask` byte per id, and the same as `formatted` text.
 
-    `ranks` is a `tiktoken` file. A conversation of ordinary size is one row. A longer one continues over rows, in the
-    order of `part` and `piece`, each opening with the template's start: a part is a range of `turns_per_part` turn
-    numbers and goes to a task of its own, which closes a piece whenever it holds `chars_per_piece` characters.
+    `ranks` is a `tiktoken` file. A conversation of ordinary size is one row that `is_whole`. A longer one continues
+    over rows, in the order of `part` and `piece`, each opening with the template's start: a part is a range of
+    `turns_per_part` turn numbers and goes to a task of its own, which closes a piece whenever it holds
+    `chars_per_piece` characters.
 
     Null texts and roles are empty, and rows with a null id form one conversation. Turns without a number come last.
     Turns of one number are ordered by role and text, and repeated rows are all kept.
@@ -51,16 +54,17 @@ def format_conversations(
     rows = turns.select(named(conv_id), named(turn).cast("long"), text_of(role), text_of(text))
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(UNNUMBERED_PART))
     parted = rows.toDF("id", "turn", "role", "text").withColumn("part", part)
-    in_order = parted.repartition("id", "part").sortWithinPartitions("id", "part", "turn", "role", "text")
+    in_order = _with_spread(parted).repartition("id", "part").sortWithinPartitions("id", "part", "turn", "role", "text")
 
     def assemble(sorted_rows: Iterator[dict]) -> Iterator[dict]:
-        for (conversation, part_no), members in groupby(sorted_rows, itemgetter("id", "part")):
-            for piece_no, piece in enumerate(_pieces(members, chars_per_piece)):
+        for (conversation, part_no, spread), members in groupby(sorted_rows, itemgetter("id", "part", "spread")):
+            for piece_no, (piece, is_last) in enumerate(_pieces(members, chars_per_piece)):
                 ids, mask = codec().assemble(piece)
                 yield {
                     "id": conversation,
                     "part": part_no,
                     "piece": piece_no,
+                    "is_whole": piece_no == 0 and is_last and not spread,
                     "n_turns": len(piece),
                     "token_ids": pack_ids(ids),
                     "loss_mask": mask.tobytes(),
@@ -76,18 +80,31 @@ def read_back_digests(
     """Audit `format_conversations`: decode its ids and masks again, and sum up each conversation in one row.
 
     `turns_sha256` covers every turn's role and text, each followed by a line feed. `loss_sha256` and `loss_chars`
-    cover the text under the mask. A digest runs through its conversation in order, holding one piece at a time.
+    cover the text under the mask. A row that `is_whole` is summed up where it lies. Only the pieces of longer
+    conversations are shuffled; their digest runs through them in order, holding one piece at a time.
     """
     codec = per_worker(formatted.sparkSession, ranks, partial(ChatCodec, template=template))
     chars = F.length("formatted").alias("chars")
-    pieces = formatted.select(named(conv_id).alias("id"), "part", "piece", "token_ids", "loss_mask", chars)
+    pieces = formatted.select(named(conv_id).alias("id"), "part", "piece", "is_whole", "token_ids", "loss_mask", chars)
 
-    def audit(sorted_rows: Iterator[dict]) -> Iterator[dict]:
-        for conversation, members in groupby(sorted_rows, itemgetter("id")):
-            yield {"id": conversation} | _digests(members, codec())
+    def audit_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            yield {"id": row["id"], "is_whole": True} | _digests([row], codec()) if row["is_whole"] else row
 
-    in_order = pieces.repartition("id").sortWithinPartitions("id", "part", "piece")
-    return _stream(in_order, audit, DIGESTS).withColumnRenamed("id", conv_id)
+    def audit_rest(sorted_rows: Iterator[dict]) -> Iterator[dict]:
+        for (conversation, is_whole), members in groupby(sorted_rows, itemgetter("id", "is_whole")):
+            yield from members if is_whole else [{"id": conversation} | _digests(members, codec())]
+
+    audited = _stream(pieces, audit_whole, f"{PIECE}, chars long, {DIGESTS}")
+    in_order = audited.repartition("id").sortWithinPartitions("id", "part", "piece")
+    return _stream(in_order, audit_rest, DIGESTS).withColumnRenamed("id", conv_id)
+
+
+def _with_spread(parted: DataFrame) -> DataFrame:
+    """Mark the turns of conversations that are `spread` over several parts. Inside a struct, a null id joins too."""
+    keyed = parted.withColumn("conversation", F.struct("id"))
+    spread = keyed.groupBy("conversation").agg(F.expr("min(part) < max(part) AS spread")).where("spread")
+    return look_up(keyed, store(spread, "long-conversations"), ["conversation"], "turn", "left").drop("conversation")
 
 
 def _stream(rows: DataFrame, transform, made: str) -> DataFrame:
@@ -101,15 +118,16 @@ def _stream(rows: DataFrame, transform, made: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def _pieces(rows: Iterable[dict], most_chars: int) -> Iterator[list[Turn]]:
+def _pieces(rows: Iterable[dict], most_chars: int) -> Iterator[tuple[list[Turn], bool]]:
+    """The turns of each piece of a part, and whether that piece is the last."""
     piece, size = [], 0
     for row in rows:
         if size >= most_chars:
-            yield piece
+            yield piece, False
             piece, size = [], 0
         piece.append(Turn(row["role"], row["text"]))
         size += len(row["role"]) + len(row["text"]) + 16
-    yield piece
+    yield piece, True
 
 
 def _digests(pieces: Iterable[dict], codec: ChatCodec) -> dict:

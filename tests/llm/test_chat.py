@@ -97,3 +97,14 @@ def test_a_hot_conversation_is_spread_over_bounded_rows(spark, ranks):
     assert max(piece.n_turns for piece in pieces) < 200 and len({piece.task for piece in pieces}) > 4
     assert all(len(unpack_ids(piece.token_ids)) == len(piece.loss_mask) for piece in pieces)
     assert found_digests(formatted, ranks) == expected_digests(rows)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_only_a_conversation_in_one_row_is_whole(spark, ranks):
+    rows = [(1, 0, "user", "a"), (1, 9, "assistant", "b"), (2, 50, "assistant", "late start")]
+    rows += [(conv_id, turn, "assistant", f"part of {turn}") for conv_id in (3, None) for turn in (9, 10)]
+    rows += [(4, turn, "assistant", "a long turn " * 9) for turn in (0, 1)]
+    formatted = format_conversations(small_table(spark, rows, SCHEMA), ranks, turns_per_part=10, chars_per_piece=100)
+    marks = {(piece.conv_id, piece.is_whole) for piece in formatted.collect()}
+    assert marks == {(1, True), (2, True), (3, False), (None, False), (4, False)}
+    assert found_digests(formatted, ranks) == expected_digests(rows)
