@@ -5,7 +5,7 @@ other, so a passage meets only the templates of about its size. Texts are never
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from neurotab.session import materialize
 
 MIN_DICE_PERCENT = 80
 MAX_TEMPLATE_CHARS = 5_000_000
+# How many foreign bigrams in a row a quotation may hold: none in a notice, a holder's name in a full licence.
+QUOTATION_GAPS = (0, 6)
 # Holders and years differ from copy to copy, so a copyright statement is left out up to the end of its sentence.
 COPYRIGHT = r"(?:copyright(?= *+(?:\(c\)|©|[0-9]{4}))|©)[^.\n]*+"
 MATCHES_TYPE = "array<struct<license: string, dice: double>>"
@@ -35,6 +37,10 @@ def scan_licenses(
     digits, without copyright statements and with one spelling of "license". A passage names the licence whose template
     is most like it, from `min_dice_percent` on; ties go to the first name in the alphabet.
 
+    A quotation, which is a run of bigrams from any templates, is a passage too. That finds a notice in the middle of a
+    line, and a licence of several paragraphs in a longer text. Since it is trimmed to fit, a quotation counts as at
+    least as large as the template that it is compared with.
+
     A text without a match, such as a null or empty one, has no `licenses` and a null `license` and `dice`. Equal texts
     get equal results whatever their ids, which may be null or repeated.
     """
@@ -56,23 +62,25 @@ def scan_licenses(
 def _matches(texts: DataFrame, templates: Sequence[Template], percent: int) -> DataFrame:
     """A row for each passage and each template that it is like."""
     by_size, in_any_template = _template_index(texts.sparkSession, templates, percent)
-    passages = texts.select("doc", F.posexplode(let(_folded(F.col("text")), _passages)).alias("passage_no", "text"))
+    cut = let(_folded(F.col("text")), lambda text: _passages(text, in_any_template))
+    passages = texts.select("doc", F.posexplode(cut)).select("doc", F.col("pos").alias("passage_no"), "col.*")
 
     def measure(bigrams: Column) -> Column:
         return F.struct(F.size(bigrams).alias("size"), F.filter(bigrams, in_any_template).alias("known"))
 
     # The same bound holds for the bigrams that are in any template at all, which rules out nearly all other prose.
     plausible = (
-        passages.select("doc", "passage_no", once(let(_bigrams(F.col("text")), measure)).alias("passage"))
-        .select("doc", "passage_no", "passage.*")
+        passages.withColumn("passage", once(let(_bigrams(F.col("text")), measure)))
+        .select("doc", "passage_no", "is_quotation", "passage.*")
         .where(f"size > 0 AND size(known) * {200 - percent}L >= size * {percent}L")
     )
     candidates = plausible.withColumn("size_class", F.floor(F.log2("size"))).join(F.broadcast(by_size), "size_class")
     return (
         candidates.where("size BETWEEN min_size AND max_size")
         .withColumn("shared", once(F.size(F.array_intersect("bigrams", "known"))))
-        .where(f"200L * shared >= {percent}L * (size + size(bigrams))")
-        .selectExpr("doc", "passage_no", "license", "2 * shared / (size + size(bigrams)) AS dice")
+        .withColumn("sizes", F.expr("size(bigrams) + if(is_quotation, greatest(size, size(bigrams)), size)"))
+        .where(f"200L * shared >= {percent}L * sizes")
+        .selectExpr("doc", "passage_no", "license", "2 * shared / sizes AS dice")
     )
 
 
@@ -96,15 +104,47 @@ def _folded(text: Column) -> Column:
     return F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), COPYRIGHT, "")
 
 
-def _passages(text: Column) -> Column:
-    """The text, its paragraphs and its lines. Any line without a word ends a paragraph, as in a comment block."""
-    paragraphs = F.split(text, r"\n[^\p{L}\p{N}\n]*+\n")
-    return F.array_distinct(F.concat(F.array(text), paragraphs, F.split(text, "\n")))
+def _passages(text: Column, in_any_template: Callable[[Column], Column]) -> Column:
+    """The text, its paragraphs, lines and quotations; none if it has no bigram of any template.
 
+    Any line without a word ends a paragraph, as in a comment block.
+    """
+    laid_out = F.concat(F.array(text), F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"), F.split(text, "\n"))
 
-def _bigrams(text: Column) -> Column:
-    def pair_up(words: Column) -> Column:
-        seconds = F.slice(words, 2, F.size(words))
-        return F.array_distinct(F.transform(seconds, lambda word, at: F.concat_ws(" ", words[at], word)))
+    def marked(texts: Column, is_quotation: bool) -> Column:
+        mark = F.lit(is_quotation).alias("is_quotation")
+        return F.transform(F.array_distinct(texts), lambda passage: F.struct(passage.alias("text"), mark))
+
+    def listed(words: Column, places: Column) -> Column:
+        quotations = F.concat(*(_quotations(words, places, gap) for gap in QUOTATION_GAPS))
+        return F.when(F.size(places) > 0, F.concat(marked(laid_out, False), marked(quotations, True)))
+
+    def search(words: Column) -> Column:
+        places = F.transform(_pairs(words), lambda bigram, at: F.when(in_any_template(bigram), at))
+        return let(F.array_compact(places), lambda found: listed(words, found))
+
+    return let(_words(text), search)
+
+
+def _quotations(words: Column, places: Column, gap: int) -> Column:
+    """The words of each longest run of bigrams at `places` in which no more than `gap` others follow each other."""
+
+    def run_ends(side: int) -> Column:
+        return F.filter(places, lambda at, no: F.coalesce(F.abs(F.get(places, no + side) - at) > gap + 1, F.lit(True)))
 
-    return let(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]++"), 0), pair_up)
+    def quoted(first: Column, last: Column) -> Column:
+        return F.array_join(F.slice(words, first + 1, last - first + 2), " ")
+
+    return F.zip_with(run_ends(-1), run_ends(1), quoted)
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]++"), 0)
+
+
+def _pairs(words: Column) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.concat_ws(" ", words[at], word))
+
+
+def _bigrams(text: Column) -> Column:
+    return F.array_distinct(let(_words(text), _pairs))

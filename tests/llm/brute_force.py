@@ -73,15 +73,27 @@ def checked_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def word_pairs(text):
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+
+
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+    return set(word_pairs(text))
+
+
+def quotations(text, templates):
+    """The bigrams of each run of template bigrams, without gaps and with gaps of up to six others."""
+    pairs, known = word_pairs(text), set().union(*(other for _, other in templates))
+    marks = "".join("x" if pair in known else "-" for pair in pairs)
+    return [set(pairs[slice(*run.span())]) for shape in ("x+", "x(?:-{0,6}x)*") for run in re.finditer(shape, marks)]
 
 
 def licenses(text, templates, least):
     """Each licence that is the closest to some passage, with its best Dice coefficient, against all `templates`."""
     text, found = text or "", {}
-    for own in map(bigrams, {text, *text.split("\n\n"), *text.split("\n")}):
-        shared = ((name, len(own & other), len(own) + len(other)) for name, other in templates)
+    laid_out = {(frozenset(bigrams(passage)), False) for passage in {text, *text.split("\n\n"), *text.split("\n")}}
+    for own, quoted in laid_out | {(frozenset(own), True) for own in quotations(text, templates)}:
+        shared = ((name, len(own & its), max(len(own), quoted * len(its)) + len(its)) for name, its in templates)
         distances = ((-Fraction(2 * both, sizes), name) for name, both, sizes in shared if both)
         distance, name = min(distances, default=(0, ""))
         if -distance >= least:

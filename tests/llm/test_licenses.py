@@ -60,6 +60,23 @@ def test_reworded_wrapped_and_embedded_licences_are_found(spark, either_join):
     assert [[match.license for match in rows[no].licenses] for no in range(len(cases))] == list(cases.values())
 
 
+def test_quotations_are_found_inside_lines_and_across_paragraphs(spark):
+    longest = {name: text for name, text in sorted(TEMPLATES, key=lambda template: len(template.text))}
+    # The holder's name is made up.
+    clauses = re.sub(r" (?=[12]\. |THIS SOFTWARE IS)", "\n\n", longest["BSD-2-Clause"])
+    clauses = clauses.replace("HOLDER OR", "ACME LTD OR")
+    before, after = sentence(300, 4), sentence(300, 5)
+    cases = {
+        f"{before}\n\n{clauses}\n\n{after}": ["BSD-2-Clause"],
+        f"{before} Released under the MIT License. {after}": ["MIT"],
+        f"{before} Licensed under the Apache\nLicense, Version 2.0. {after}": ["Apache-2.0"],
+        f"{before} Licensed under the Apache License, Version 1.1. {after}": [],
+        f"{before} It was licensed under the old rules. {after}": [],
+    }
+    rows = by_id(scan_licenses(documents(spark, list(cases))))
+    assert [[match.license for match in rows[no].licenses] for no in range(len(cases))] == list(cases.values())
+
+
 def test_ties_null_ids_repeated_rows_and_clashing_columns(spark):
     templates = [Template("B", "free for all"), Template("A", "Free, for all!"), Template("wordless", "...")]
     docs = documents(spark, [(None, None), (None, "free for all"), (1, ""), *[(1, "free for all")] * 2, (2, "free")])
