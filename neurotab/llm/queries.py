@@ -6,18 +6,23 @@ from pyspark.sql import functions as F
 from neurotab.llm import bpe
 from neurotab.llm.columns import text_of
 from neurotab.llm.exact_duplicates import mark_exact_copies, normalized
+from neurotab.llm.language_id import fit_language_model, identify_languages
 from neurotab.llm.licenses import scan_licenses
+from neurotab.llm.merkle import DOCUMENT_FIELDS, build_manifest, fold_proof, leaf_hash
 from neurotab.llm.near_duplicates import near_duplicate_groups
 from neurotab.llm.packing import pack
 from neurotab.llm.personal_data import CONTEXTUAL, SEED_FORMATS, find_personal_data
 from neurotab.llm.quality_model import fit_quality_model, score_quality
 from neurotab.llm.quality_rules import clean_lines
 from neurotab.llm.site_templates import extract_main_text
+from neurotab.llm.token_alignment import align_tokens, count_pairs, score_links
 from neurotab.llm.vocabulary import tokenizer_file
+from neurotab.session import materialize
 from neurotab.sources.tables import core_count, read_table
 
 DOCUMENT_TOKENIZER = "word_bpe_49k.json"
 CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_OF_DOCUMENT = 2
 
 EXACT_DUPLICATES_SQL = r"""
@@ -124,5 +129,33 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mark_exact_copies(digested).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its language, from a model that never sees the `held_out` fifth, and how often that changes."""
+    docs = read_texts(spark, sf_dir, "documents")
+    held_out = F.expr("crc32(string(doc_id)) % 5 = 0")
+    identified = identify_languages(docs.select("doc_id", "text"), fit_language_model(docs.where(~held_out)))
+    switches = F.greatest(F.size("language_spans") - 1, F.lit(0)).alias("n_switches")
+    return identified.select("doc_id", held_out.alias("held_out"), F.expr("language AS lang_pred"), "score", switches)
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how the tokens of two tokenizers group and link, and how usual its links are in the corpus."""
+    totals = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    aligned = align_tokens(_documents(spark, sf_dir), *map(tokenizer_file, ALIGNED_TOKENIZERS))
+    digested = aligned.selectExpr(*totals, "pairs", "pair_links", "if(n_a > 0, sha2(groups, 256), '') AS groups_sha256")
+    linked = materialize(digested, "token-links")
+    return score_links(linked, count_pairs(linked)).select(*totals, "n_best", "count_sum", "groups_sha256")
+
+
+def manifest_audit(docs: DataFrame, received_text: str) -> DataFrame:
+    """Per document: its hashes in the manifest, and whether its proof holds for the text in `received_text`."""
+    received = leaf_hash([F.col(received_text if name == "text" else name) for name in DOCUMENT_FIELDS])
+    manifest = build_manifest(docs.select(*DOCUMENT_FIELDS, received.alias("received")), carry=["received"])
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    folded = fold_proof(F.col("received"), F.col("proof")).alias("folded_root")
+    audited = manifest.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded)
+    return audited.withColumn("verified", F.expr("folded_root = root"))
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_texts(spark, sf_dir, "documents").select("doc_id", "text")

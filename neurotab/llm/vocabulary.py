@@ -19,6 +19,9 @@ from neurotab.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
+# How byte-level vocabularies in the style of GPT-2 split text before merging. Possessive quantifiers and the branch for
+# the end of a text change no match; they keep long runs off the stack.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
