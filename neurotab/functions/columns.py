@@ -84,6 +84,12 @@ def require_columns(rows: DataFrame, needed: Iterable[str]) -> None:
         raise ValueError(f"Missing columns {missing}. The available columns are {rows.columns}.")
 
 
+def checksum(rows: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which depend on neither their order nor their partitioning."""
+    count, total = rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(38)))").first()
+    return f"{count}:{total}"
+
+
 def with_computed(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add costly columns through a generator, so that each is computed once per row and by compiled code.
 

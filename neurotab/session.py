@@ -31,17 +31,27 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder that every executor can reach and that outlives any of them.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach and that outlives any of them.
 
-    It lies under `spark.checkpoint.dir`. Only a local session may leave that unset, and then gets a temporary folder.
+    It is `spark.checkpoint.dir`. Only a local session may leave that unset, and then gets a temporary folder.
     """
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         shared = _local_scratch().name
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return shared.rstrip("/")
+
+
+def run_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder in the `shared_folder`."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of `spark.sql.autoBroadcastJoinThreshold`; negative if the session wants no broadcasts."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:

@@ -1,9 +1,13 @@
 """Small file operations on whatever file system the cluster is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from neurotab.functions.columns import checksum
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -17,6 +21,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"Cannot find {what} at {path}.")
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """`path` as a URI that names its file system."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many levels below the root of its file system `path` lies."""
     files, location = _locate(spark, path)
@@ -48,6 +58,12 @@ def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return addresses
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes when a file at or under `path` is added, removed, moved or rewritten. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return checksum(files.select("path", "length", "modificationTime"))
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     files, location = _locate(spark, path)
@@ -60,14 +76,22 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def publish(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file under a hidden name and rename it, so that nobody sees it half written."""
+    with drafted(spark, path) as draft:
+        files, location = _locate(spark, draft)
+        stream = files.create(location)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+
+@contextmanager
+def drafted(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden name beside `path`. What the block writes there is renamed to `path` if the block succeeds."""
     files, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
-    stream = files.create(draft)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-    if not files.rename(draft, location):
+    draft = f"{files.makeQualified(location).getParent().toString()}/.{uuid.uuid4().hex}"
+    yield draft
+    if files.isDirectory(location) or not files.rename(_locate(spark, draft)[1], location):
         raise OSError(f"Cannot create {path}. Is another run writing to the same folder?")
 
 

@@ -14,6 +14,7 @@ from neurotab.session import side_by_side
 from neurotab.sources import folders
 
 MAX_COLLECTED_ROWS = 1_000_000
+ROW_BY_ROW_STEPS = ("Project", "Filter", "SubqueryAlias", "View")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -76,3 +77,22 @@ def core_count(rows: DataFrame) -> int:
 def task_count(rows: DataFrame) -> int:
     """The number of tasks that read `rows`. If they come out of a shuffle, Spark has to run that to know."""
     return rows.rdd.getNumPartitions()
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are computed from. No job runs."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    return sum(source.relation().sizeInBytes() for source in sources if _is_file_source(source))
+
+
+def is_plain_parquet(rows: DataFrame) -> bool:
+    """Whether `rows` are Parquet files that are only projected and filtered, so that each has its place in a file."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ROW_BY_ROW_STEPS and step.deterministic():
+        step = step.child()
+    return _is_file_source(step) and step.relation().toString() == "parquet"
+
+
+def _is_file_source(step) -> bool:
+    return step.nodeName() == "LogicalRelation" and step.relation().getClass().getSimpleName() == "HadoopFsRelation"
