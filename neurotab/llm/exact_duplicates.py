@@ -3,6 +3,8 @@
 Two texts are equal if they are the same without their ASCII white space. The fingerprint reads the remaining bytes as
 the digits of a number modulo a prime, so F(ab) = F(a) * BASE ** len(b) + F(b) wherever the text is cut. That lets the
 chunks of a huge document be hashed in different tasks. A fingerprint only proposes; the texts decide.
+
+The only texts that are ever shuffled are the chunks of long documents, and the copies with their keepers.
 """
 
 from dataclasses import dataclass
@@ -16,9 +18,9 @@ from pyspark.sql import functions as F
 
 from neurotab.functions.columns import named
 from neurotab.llm.batches import map_column
-from neurotab.llm.columns import WHITE_SPACE, chunks, keyed_texts
-from neurotab.llm.lookups import key_table, store, with_findings
-from neurotab.operators.joins import salt_of, with_group_totals
+from neurotab.llm.columns import WHITE_SPACE, chunks, document_key, keyed_texts, text_of
+from neurotab.llm.lookups import store, with_findings
+from neurotab.operators.joins import with_group_totals
 
 MAX_CHUNK_CHARS = 1 << 20
 
@@ -51,7 +53,7 @@ def mark_exact_copies(
     and blank texts are all equal. Rows that repeat both id and text are one document: they share its verdict, and each
     counts in `group_size`. Different texts under one id are different documents.
     """
-    marked, verdict = with_findings(docs, key_table(_verdicts(docs, method, doc_id, text)), doc_id, text)
+    _, marked, verdict = _judged(docs, method, doc_id, text)
     found = F.col(verdict)
     columns = {
         "keep_id": F.when(found.isNull(), named(doc_id)).otherwise(found["keeper"]["id"]),
@@ -65,8 +67,7 @@ def drop_exact_copies(
     docs: DataFrame, method: Fingerprinting = Fingerprinting(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One unchanged row for each document that `mark_exact_copies` keeps."""
-    verdicts = _verdicts(docs, method, doc_id, text)
-    marked, verdict = with_findings(docs, key_table(verdicts), doc_id, text)
+    verdicts, marked, verdict = _judged(docs, method, doc_id, text)
     kept = marked.where(f"{verdict}.doc <=> {verdict}.keeper")
     if not verdicts.where("n_rows > 1").isEmpty():
         repeated = F.coalesce(F.col(verdict)["n_rows"], F.lit(1)) > 1
@@ -119,36 +120,44 @@ class _ChunkHasher:
         return {"n_bytes": lengths, "residue": residues, "shift": self._powers[lengths]}
 
 
-def _verdicts(docs: DataFrame, method: Fingerprinting, doc_id: str, text: str) -> DataFrame:
-    """`doc`, `n_rows`, `keeper` and `group_size` of the documents whose text stands in more than one row.
+def _judged(docs: DataFrame, method: Fingerprinting, doc_id: str, text: str) -> tuple[DataFrame, DataFrame, str]:
+    """The verdicts on documents whose text stands in several rows, the rows with theirs, and that column's name.
 
-    Documents with one fingerprint are compared with the best of them. Any that differ from it try again among
-    themselves, so a collision costs another pass and nothing else.
+    A verdict has `doc`, `n_rows`, `keeper` and `group_size`. Documents with one fingerprint are compared with the best
+    of them. Any that differ from it try again among themselves, so a collision costs another pass and nothing else.
     """
-    texts = keyed_texts(docs, doc_id, text)
     best = F.min_by("doc", F.struct(-F.col("n_chars"), "doc"))
-    totals = {"keeper": best, "group_size": F.sum("n_rows")}
-    pending, confirmed = store(fingerprints(texts, method), "fingerprints"), []
+    totals, key = {"keeper": best, "group_size": F.sum("n_rows")}, document_key(doc_id, text)
+    pending, confirmed = store(fingerprints(keyed_texts(docs, doc_id, text), method), "fingerprints"), []
     while True:
         alike = with_group_totals(pending, ["fingerprint", "n_bytes"], "doc", totals, having="group_size > 1")
         claims = store(alike, "equal-fingerprints")
-        refuted = store(_differing(claims, texts, method.chunk_chars), "collisions")
+        verdicts = claims.select("doc", "n_rows", *totals)
+        marked, name = with_findings(docs, key, verdicts)
+        claimed = marked.where(F.col(name).isNotNull()).select(f"{name}.*", text_of(text).alias("text"))
+        refuted = store(_differing(claimed, method.chunk_chars), "collisions")
         if refuted.isEmpty():
-            return reduce(DataFrame.unionByName, confirmed, claims.select("doc", "n_rows", "keeper", "group_size"))
+            break
         upheld = claims.join(refuted, "doc", "left_anti").select("doc", "n_rows", "keeper")
         confirmed.append(with_group_totals(upheld, ["keeper"], "doc", {"group_size": F.sum("n_rows")}))
         pending = claims.join(refuted, "doc", "left_semi").drop(*totals)
+    if confirmed:
+        verdicts = store(reduce(DataFrame.unionByName, confirmed, verdicts), "verdicts")
+        marked, name = with_findings(docs, key, verdicts)
+    return verdicts, marked, name
 
 
-def _differing(claims: DataFrame, texts: DataFrame, chunk_chars: int) -> DataFrame:
-    """The documents with a chunk unlike their keeper's. Each salt's copies stream past one chunk of the keeper."""
-    copies = claims.where("doc != keeper").select("doc", "keeper", salt_of("doc").alias("salt"))
-    keepers = copies.select(F.col("keeper").alias("doc"), "keeper", "salt").distinct()
+def _differing(claimed: DataFrame, chunk_chars: int) -> DataFrame:
+    """The documents with a chunk unlike their keeper's. A group of n is dealt out to √n copies of the keeper."""
+    n_salts = F.floor(F.sqrt("group_size"))
 
-    def chunks_of(wanted: DataFrame, name: str) -> DataFrame:
+    def chunks_of(rows: DataFrame, salt: Column, name: str) -> DataFrame:
         pieces = F.posexplode(chunks(normalized(F.col("text")), chunk_chars)).alias("chunk_no", name)
-        return texts.join(key_table(wanted), "doc").select("doc", "keeper", "salt", pieces)
+        return rows.select("doc", "keeper", "group_size", pieces).withColumn("salt", salt).drop("group_size")
 
-    originals = chunks_of(keepers, "original").drop("doc")
-    compared = chunks_of(copies, "chunk").join(originals.hint("merge"), ["keeper", "salt", "chunk_no"], "left")
+    copies = chunks_of(claimed.where("doc != keeper"), F.pmod(F.xxhash64("doc"), n_salts), "chunk")
+    originals = chunks_of(claimed.where("doc = keeper"), F.explode(F.sequence(F.lit(0), n_salts - 1)), "original")
+    # A keeper may be a repeated row, and must meet each copy only once.
+    place = ["keeper", "salt", "chunk_no"]
+    compared = copies.join(originals.drop("doc").dropDuplicates(place).hint("merge"), place, "left")
     return compared.where("NOT chunk <=> original").select("doc").distinct()

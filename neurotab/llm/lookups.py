@@ -1,43 +1,74 @@
-"""Bringing small findings back to large texts. Texts are shuffled only if the findings are too many to broadcast."""
+"""Bringing small findings back to large rows, without moving the rows that have none.
+
+Findings whose counted size is within `spark.sql.autoBroadcastJoinThreshold` are broadcast. Larger ones are stored by
+the position of their rows and read alongside them (`row_positions`). Where that cannot be done, a Bloom filter picks
+out the rows that may have a finding, and only those go through a join (`key_filter`).
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neurotab.llm.columns import document_key, unused_name
+from neurotab.llm.columns import unused_name
+from neurotab.llm.key_filter import split_by_filter
+from neurotab.llm.row_positions import can_read_alongside, read_alongside
 from neurotab.operators.joins import salted_join
-from neurotab.session import materialize
-from neurotab.sources.tables import broadcast_if_small, core_count
+from neurotab.session import broadcast_limit, materialize
+from neurotab.sources.tables import broadcast_if_small, core_count, source_bytes
 
 MAX_BROADCAST_KEYS = 500_000
-MAX_BROADCAST_ELEMENTS = 1_000_000
+SOURCE_BYTES_PER_FILE = 512 << 20
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """`materialize` narrow rows in a file per core. Partitions that are sized for texts would give many tiny files."""
-    return materialize(rows.repartition(core_count(rows)), purpose)
+    """`materialize` narrow rows in a file per core, or in more if their sources are large.
+
+    Partitions that are sized for texts would give many tiny files.
+    """
+    return materialize(rows.repartition(max(core_count(rows), source_bytes(rows) // SOURCE_BYTES_PER_FILE)), purpose)
 
 
 def key_table(keys: DataFrame) -> DataFrame:
-    """Mark a table of narrow rows as the lookup side of a join."""
+    """Mark a table of a few numbers per row as the lookup side of a join with other narrow rows."""
     return broadcast_if_small(keys, MAX_BROADCAST_KEYS)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
-    """Join rows to a table with one narrow row per key: by broadcast if it is short, and else with hot keys split."""
-    if table.count() <= MAX_BROADCAST_KEYS:
+    """Join rows to a stored table with one row per key: by broadcast if it is small, and else with hot keys split."""
+    if _measure(table)[1] <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, salt_by, how)
 
 
-def fits_broadcast(rows: DataFrame, array: str) -> bool:
-    """Whether a table of keys and arrays of narrow elements is small enough to be sent to every executor."""
-    return (rows.agg(F.sum(F.size(array) + 2)).first()[0] or 0) <= MAX_BROADCAST_ELEMENTS
+def with_findings(rows: DataFrame, key: Column, findings: DataFrame, built_in: bool = False) -> tuple[DataFrame, str]:
+    """Add to each row its row of `findings`, as a struct or null; also return the name of that column.
+
+    The first column of the stored `findings` holds each `key` at most once. With `built_in`, no task runs Python.
+    """
+    name, key_name = unused_name(rows, "_findings"), unused_name(rows, "_key")
+    packed = findings.select(findings[0].alias(key_name), F.struct(*findings.columns).alias(name))
+    keyed, (n_findings, n_bytes) = rows.withColumn(key_name, key), _measure(findings)
+    if n_bytes <= broadcast_limit(rows.sparkSession):
+        return _joined(keyed, F.broadcast(packed)), name
+    if not built_in and can_read_alongside(rows):
+        return read_alongside(rows, key, packed, n_findings), name
+    possible, others = split_by_filter(keyed, packed.select(key_name), n_findings)
+    return _joined(possible, packed).union(others.drop(key_name).withColumn(name, F.lit(None))), name
+
+
+def only_with_findings(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
+    """The rows for which `with_findings` finds something, followed by the findings' columns other than their key."""
+    joined, name = with_findings(rows, key, findings)
+    found = (F.col(name)[column].alias(column) for column in findings.columns[1:])
+    return joined.where(F.col(name).isNotNull()).select("*", *found).drop(name)
+
+
+def _joined(keyed: DataFrame, packed: DataFrame) -> DataFrame:
+    return keyed.join(packed, packed.columns[0], "left").drop(packed.columns[0])
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, str]:
-    """Add to the documents their row of `findings`, by its key `doc`, as a struct or null; also return its name."""
-    name = unused_name(docs, "_findings")
-    packed = findings.select(F.struct(*findings.columns).alias(name))
-    return docs.join(packed, document_key(doc_id, text) == F.col(name)["doc"], "left"), name
+def _measure(table: DataFrame) -> tuple[int, int]:
+    """The rows of a table and their bytes as JSON, which unlike the size of compressed files follows their memory."""
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return n_rows, n_bytes or 0

@@ -1,6 +1,7 @@
 """Small corpora for tests. All texts are made up."""
 
 import random
+import uuid
 
 from neurotab.sources.tables import small_table
 
@@ -22,6 +23,15 @@ def sentence(count, seed):
     return " ".join(words(count, seed)).capitalize() + "."
 
 
+def form_letters(count):
+    """Texts of 200 words that differ only in 12 places, each of which has one of 8 words."""
+    generator, form, fillings = random.Random(0), words(200, 0), words(8, 1)
+    return [
+        " ".join(generator.choice(fillings) if place % 16 == 9 else word for place, word in enumerate(form))
+        for _ in range(count)
+    ]
+
+
 def by_id(rows, key="doc_id"):
     """The rows of a result by their id, which must be unique."""
     collected = rows.collect()
@@ -42,3 +52,15 @@ def plans_of(spark, work):
     work()
     newest = executions().last().executionId()
     return [store.execution(no).get().physicalPlanDescription() for no in range(last + 1, newest + 1)]
+
+
+def shuffled_bytes(spark, work):
+    """The bytes that all jobs of `work` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    work()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))

@@ -25,13 +25,18 @@ def tokenizer():
     return Tokenizer.from_file(str(tokenizer_file(DOCUMENT_TOKENIZER)))
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_join(request, monkeypatch, spark):
-    """Run a test as is, and again as if no lookup table were small enough to broadcast."""
+@pytest.fixture
+def no_broadcasts(monkeypatch, spark):
+    """Plan as if no lookup table were small enough to broadcast."""
     setting = "spark.sql.autoBroadcastJoinThreshold"
-    if request.param == "shuffled":
-        monkeypatch.setattr("neurotab.llm.lookups.MAX_BROADCAST_KEYS", -1)
-        monkeypatch.setattr("neurotab.llm.lookups.MAX_BROADCAST_ELEMENTS", -1)
-        spark.conf.set(setting, "-1")
+    monkeypatch.setattr("neurotab.llm.lookups.MAX_BROADCAST_KEYS", -1)
+    spark.conf.set(setting, "-1")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    """Run a test as is, and again with `no_broadcasts`."""
+    if request.param == "shuffled":
+        request.getfixturevalue("no_broadcasts")

@@ -1,5 +1,6 @@
 """Fingerprints compose, and only equal texts are ever merged."""
 
+import hashlib
 from collections import defaultdict
 
 import duckdb
@@ -27,6 +28,14 @@ def test_the_given_documents_equal_the_sql(spark, data_dir):
     assert_same_rows(queries.exact_duplicates(spark, data_dir).toArrow(), expected)
 
 
+def test_the_given_documents_equal_a_dictionary_of_texts(spark, data_dir, given_texts):
+    ids, rows = sorted(given_texts), by_id(queries.exact_duplicates(spark, data_dir))
+    assert len(rows) == len(ids)
+    for no, keeper, size, kept in expected_verdicts([given_texts[doc_id] for doc_id in ids]):
+        digest = hashlib.sha256("".join(words_of(given_texts[ids[no]])).encode()).hexdigest()
+        assert tuple(rows[ids[no]]) == (ids[no], ids[keeper], size, kept, digest)
+
+
 @pytest.mark.parametrize("chunk_chars", [3, 64, 10_000])
 def test_chunk_hashes_combine_into_the_polynomial_of_the_whole(spark, chunk_chars):
     texts = ["", "\0\0a", "😀" * 70 + " \n" * 70 + "é", sentence(200, 1)]
