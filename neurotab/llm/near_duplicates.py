@@ -1,8 +1,10 @@
 """Near duplicates: SuperMinHash bands propose, full shingle sets confirm, and union-find groups.
 
 Candidates are never listed as pairs. Documents that share a band key form a bucket, and the buckets with the same
-smallest member form a *neighbourhood*, so that a text is shipped once and not once per band. A neighbourhood is cut
-into blocks of bounded weight. A task confirms the links among two blocks and returns only a spanning forest of them.
+smallest member form a *neighbourhood*, which is cut into blocks of bounded weight. Two blocks make a *tile*. A tile
+gets only its members' small sketches, and rules out by them nearly every pair that is not linked, but never one that
+is. The pairs left over form *meetings*. A meeting is named by its members, so it takes place once however many tiles
+ask for it. Only then do full sets move; they give a spanning forest of the true links. No text is ever shuffled.
 
 Most neighbourhoods fit one task. A larger one is first chained block to block, which unites a group of copies of any
 size in linear work. Its largest component then needs no more comparisons with itself. Each other document is compared
@@ -21,9 +23,10 @@ from pyspark.sql import functions as F
 from neurotab.functions.columns import named
 from neurotab.functions.draws import DEFAULT_SEED
 from neurotab.llm.batches import map_column
-from neurotab.llm.columns import text_of, unused_name
+from neurotab.llm.columns import text_of
 from neurotab.llm.components import connected_components
-from neurotab.llm.lookups import key_table, look_up, store
+from neurotab.llm.lookups import key_table, look_up, only_with_findings, store, with_findings
+from neurotab.llm.set_sketches import meetings, possible_pairs, sketch
 from neurotab.llm.superminhash import band_keys, shingle_sets, signatures
 from neurotab.llm.words import range_sums
 from neurotab.operators.joins import with_group_totals
@@ -67,14 +70,15 @@ def near_duplicate_groups(
     same_set = _with_first(linkable.select("id", "set_digest"), "set_digest", "component")
     twins = store(same_set.where("id != component"), "equal-sets")
     members = _neighbourhoods(linkable.join(key_table(twins), ["id", "set_digest"], "left_anti"), similarity)
+    sets = _candidate_sets(texts, members, similarity)
 
-    links = _confirmed_links(_chained_tiles(members), texts, similarity)
+    links = _confirmed_links(_chained_tiles(members), sets, similarity)
     components = key_table(connected_components(links.union(twins.select("id", "component"))))
     groups = _labelled(signed.select("id", "n_shingles"), components)
     crowded = members.where("blocks > 2").drop("blocks")
     if not crowded.isEmpty():
-        tiles = _remaining_tiles(_labelled(crowded, components), texts, similarity)
-        merged = connected_components(_confirmed_links(tiles, texts, similarity)).toDF("component", "merged")
+        tiles = _remaining_tiles(_labelled(crowded, components), sets, similarity)
+        merged = connected_components(_confirmed_links(tiles, sets, similarity)).toDF("component", "merged")
         groups = look_up(groups, merged, ["component"], "id", "left")
         groups = groups.withColumn("component", F.coalesce("merged", "component"))
 
@@ -90,9 +94,9 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The unchanged rows of the documents that `near_duplicate_groups` keeps: the smallest id of each group."""
-    name = unused_name(docs, "_dropped")
-    dropped = near_duplicate_groups(docs, similarity, doc_id, text).where("NOT kept").select(named(doc_id).alias(name))
-    return docs.join(key_table(store(dropped, "near-duplicates")), named(doc_id) == F.col(name), "left_anti")
+    dropped = near_duplicate_groups(docs, similarity, doc_id, text).where("NOT kept").select(named(doc_id).alias("id"))
+    marked, name = with_findings(docs, named(doc_id).cast("long"), store(dropped.distinct(), "near-duplicates"))
+    return marked.where(F.col(name).isNull()).drop(name)
 
 
 def _sign(texts: pa.Array, similarity: Similarity) -> dict:
@@ -129,6 +133,24 @@ def _neighbourhoods(signed: DataFrame, similarity: Similarity) -> DataFrame:
     return store(with_group_totals(members, ["home"], "id", blocks), "neighbourhoods")
 
 
+def _candidate_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Store the `shingles` and the `sketch` of each row of a member, under a `set_no`, so that they are made once."""
+
+    def describe(batch: pa.Array) -> dict:
+        sets = shingle_sets(batch, similarity.shingle_words)
+        return {
+            "n_shingles": list(map(len, sets)),
+            "set_digest": [xxhash.xxh3_128_digest(hashes.tobytes()) for hashes in sets],
+            "sketch": list(map(sketch, sets)),
+            "shingles": [hashes.view(np.int64) for hashes in sets],
+        }
+
+    candidates = only_with_findings(texts, F.col("id"), store(members.select("id").distinct(), "candidate-ids"))
+    schema = "n_shingles long, set_digest binary, sketch binary, shingles array<long>"
+    described = map_column(candidates, F.col("text"), describe, schema, ["id"]).where("n_shingles > 0")
+    return materialize(described.withColumn("set_no", F.monotonically_increasing_id()), "candidate-sets")
+
+
 def _chained_tiles(members: DataFrame) -> DataFrame:
     """Pair each block with the next. That is the whole of a neighbourhood of one or two blocks."""
     pairs = "sequence(greatest(block - 1, 0), least(block, greatest(blocks - 2, 0)))"
@@ -136,7 +158,7 @@ def _chained_tiles(members: DataFrame) -> DataFrame:
     return placed.selectExpr("home", "id", "id AS component", f"{pairs} AS tiles")
 
 
-def _remaining_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _remaining_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair each block of strays, which lie outside their neighbourhood's largest component, with every other block."""
     sizes = members.groupBy("home", "component").agg(F.expr("count(*) AS size"), F.expr("min(n_shingles) AS smallest"))
     cores = sizes.groupBy("home").agg(F.expr("max((size, component)).component core"), F.expr("min(smallest) smallest"))
@@ -144,7 +166,7 @@ def _remaining_tiles(members: DataFrame, texts: DataFrame, similarity: Similarit
     # work, the crowds that have only a passage in common.
     members = (
         look_up(members, store(cores, "cores"), ["home"], "id")
-        .join(key_table(_shared_shingles(members, texts, similarity)), "id")
+        .join(key_table(_shared_shingles(members, sets)), "id")
         .where(f"100 * shared >= {similarity.min_percent} * (n_shingles + greatest(smallest - shared, 0))")
         .withColumn("stray", F.expr("component != core"))
     )
@@ -159,30 +181,39 @@ def _remaining_tiles(members: DataFrame, texts: DataFrame, similarity: Similarit
     return store(placed.selectExpr("home", "id", "component", tiles), "tiles")
 
 
-def _shared_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     """For each member that has any, how many of its shingles are `shared` with a member of another component."""
+    labels = store(members.select("id", "component").distinct(), "crowded")
+    held = only_with_findings(sets, F.col("id"), labels).selectExpr("id", "component", "explode(shingles) AS shingle")
+    ends = {"lowest": F.min("component"), "highest": F.max("component")}
+    outward = with_group_totals(held, ["shingle"], "id", ends, having="lowest < highest")
+    return store(outward.groupBy("id").agg(F.count("*").alias("shared")), "shared-shingles")
 
-    def listed(batch: pa.Array) -> dict:
-        return {"shingles": [hashes.view(np.int64) for hashes in shingle_sets(batch, similarity.shingle_words)]}
 
-    documents = texts.join(key_table(members.select("id", "component").distinct()), "id")
-    sets = map_column(documents, F.col("text"), listed, "shingles array<long>", ["id", "component"])
-    held = materialize(sets, "shingles").select("id", "component", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.min("component").alias("component"), F.max("component").alias("last"))
-    outward = held.join(holders.where("component = last"), ["shingle", "component"], "left_anti")
-    return store(outward.groupBy("id").agg(F.count("*").alias("shared")), "shared-shingles")
+def _confirmed_links(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between components that span all the links within the `tiles` of the `placed` members."""
 
+    def screen(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("n_shingles", "ascending"), ("set_no", "ascending")])
+        sizes, numbers, known = (tile[name].to_numpy() for name in ("n_shingles", "set_no", "component"))
+        groups = meetings(possible_pairs(tile["sketch"].to_numpy(), sizes, known, similarity.min_percent))
+        names = np.array([xxhash.xxh3_64_intdigest(numbers[group].tobytes()) for group in groups], np.uint64)
+        places = np.concatenate([np.empty(0, np.intp), *groups])
+        meeting = np.repeat(names.view(np.int64), [len(group) for group in groups])
+        return pa.table({"set_no": numbers[places], "component": known[places], "meeting": meeting})
 
-def _confirmed_links(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def confirm(tile: pa.Table) -> pa.Table:
-        known = tile["component"].to_numpy()
-        sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
-        united = unite_similar(sets, known, similarity.min_percent)
+    def confirm(meeting: pa.Table) -> pa.Table:
+        known = meeting["component"].to_numpy()
+        united = unite_similar(list(meeting["shingles"].to_numpy()), known, similarity.min_percent)
         return pa.table({"id": known[united != known], "component": united[united != known]})
 
-    shipped = texts.join(key_table(placed), "id").select("home", F.explode("tiles").alias("tile"), "component", "text")
-    tiles = shipped.repartition("home", "tile").distinct().groupBy("home", "tile")
-    return tiles.applyInArrow(confirm, "id long, component long")
+    sketches = sets.groupBy("id", "set_digest", "n_shingles", "sketch").agg(F.min("set_no").alias("set_no"))
+    tiles = placed.join(sketches, "id").select("*", F.explode("tiles").alias("tile")).drop("id", "tiles", "set_digest")
+    invited = tiles.groupBy("home", "tile").applyInArrow(screen, "set_no long, component long, meeting long")
+    by_set = store(invited.groupBy("set_no", "component").agg(F.collect_set("meeting").alias("meetings")), "meetings")
+    attending = only_with_findings(sets.select("set_no", "shingles"), F.col("set_no"), by_set)
+    shipped = attending.select(F.explode("meetings").alias("meeting"), "component", "shingles")
+    return shipped.groupBy("meeting").applyInArrow(confirm, "id long, component long")
 
 
 def unite_similar(sets: list[np.ndarray], labels: np.ndarray, min_percent: int) -> np.ndarray:
