@@ -19,29 +19,39 @@ OPENINGS = (
     "This work is licensed under",
     "This project is licensed under",
 )
+# The Creative Commons licences by their conditions, and how each version names its reach.
+CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _creative_commons_names(code: str, version: str) -> tuple[str, ...]:
+    conditions = CC_CONDITIONS[code] if version == "4.0" else CC_CONDITIONS[code].replace("NoDerivatives", "NoDerivs")
+    title = f"a Creative Commons {conditions} {version}"
+    return f"CC {code} {version}", f"{title} License", f"{title} {CC_VERSIONS[version]} License"
+
+
 NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the GNU AGPL v3"),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-NC-ND-4.0": (
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    **{f"CC-{code}-{no}": _creative_commons_names(code, no) for code in CC_CONDITIONS for no in CC_VERSIONS},
     "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
     "GPL-2.0": ("the GNU General Public License, version 2", "the GNU GPL v2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "the GNU GPL v3"),
     "ISC": ("the ISC License",),
+    "LGPL-2.0": ("the GNU Lesser General Public License, version 2", "the GNU LGPL v2"),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1", "the GNU LGPL v2.1"),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the GNU LGPL v3"),
     "MIT": ("the MIT License",),
+    "MPL-1.1": ("the Mozilla Public License, version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
     "Unlicense": ("the Unlicense",),
 }
@@ -97,6 +107,8 @@ TEMPLATES = (
     Template("GPL-3.0", _GNU_HEADER.format("General", 3)),
     Template("ISC", f"{_ISC_GRANT} {_ISC_TERMS}"),
     Template("ISC", _ISC_GRANT),
+    Template("LGPL-2.0", _GNU_HEADER.format("Library General", 2)),
+    Template("LGPL-2.1", _GNU_HEADER.format("Lesser General", 2.1)),
     Template("LGPL-3.0", _GNU_HEADER.format("Lesser General", 3)),
     Template("MIT", f"{_MIT_GRANT} {_MIT_TERMS}"),
     Template("MIT", _MIT_GRANT),

@@ -1,7 +1,7 @@
 """Licence scans by the Dice coefficient over word bigrams, in built-in DataFrame functions only.
 
 Dice(A, B) = 2 |A ∩ B| / (|A| + |B|). It reaches t only if each set has at least t / (2 - t) times the size of the
-other, so a passage meets only the templates of about its size. Texts are never shuffled; only matches are.
+other, so a passage meets only the templates of about its size. Matching shuffles no text.
 """
 
 import json
@@ -10,9 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurotab.llm.columns import keyed_texts, let, once
+from neurotab.llm.columns import document_key, keyed_texts, let, once
 from neurotab.llm.license_templates import TEMPLATES, Template
-from neurotab.llm.lookups import fits_broadcast, with_findings
+from neurotab.llm.lookups import with_findings
 from neurotab.session import materialize
 
 MIN_DICE_PERCENT = 80
@@ -21,6 +21,8 @@ MAX_TEMPLATE_CHARS = 5_000_000
 QUOTATION_GAPS = (0, 6)
 # Holders and years differ from copy to copy, so a copyright statement is left out up to the end of its sentence.
 COPYRIGHT = r"(?:copyright(?= *+(?:\(c\)|©|[0-9]{4}))|©)[^.\n]*+"
+# A version number is one word, without a leading "v" or a trailing ".0": "v2.0" is "2", and "2.1" is something else.
+WORD = r"(?:v(?=[0-9]))?+([\p{L}\p{N}]++(?:(?<=[0-9])\.0*+[1-9][0-9]*+)*+)(?:(?<=[0-9])\.0++)*+"
 MATCHES_TYPE = "array<struct<license: string, dice: double>>"
 
 
@@ -35,11 +37,12 @@ def scan_licenses(
 
     The whole text, each paragraph and each line is a passage. It is normalized to lower-case words of letters and
     digits, without copyright statements and with one spelling of "license". A passage names the licence whose template
-    is most like it, from `min_dice_percent` on; ties go to the first name in the alphabet.
+    is most like it, from `min_dice_percent` on; ties go to the first name in the alphabet. If a licence's name ends in
+    a version that its template states, the passage must state it too, so an unknown version matches nothing.
 
     A quotation, which is a run of bigrams from any templates, is a passage too. That finds a notice in the middle of a
-    line, and a licence of several paragraphs in a longer text. Since it is trimmed to fit, a quotation counts as at
-    least as large as the template that it is compared with.
+    line or of a copyright statement, and a licence of several paragraphs in a longer text. Since it is trimmed to fit,
+    a quotation counts as at least as large as the template that it is compared with.
 
     A text without a match, such as a null or empty one, has no `licenses` and a null `license` and `dice`. Equal texts
     get equal results whatever their ids, which may be null or repeated.
@@ -52,8 +55,7 @@ def scan_licenses(
     ranked = F.transform(F.array_sort(F.collect_list("best")), lambda best: F.struct(best["license"], -best["col1"]))
     found = materialize(best_of_license.groupBy("doc").agg(ranked.cast(MATCHES_TYPE).alias("licenses")), "licenses")
 
-    lookup = found.hint("broadcast" if fits_broadcast(found, "licenses") else "merge")
-    joined, name = with_findings(docs, lookup, doc_id, text)
+    joined, name = with_findings(docs, document_key(doc_id, text), found, built_in=True)
     licenses = F.coalesce(F.col(name)["licenses"], F.array().cast(MATCHES_TYPE))
     first = F.get(licenses, 0)
     return joined.withColumns({"license": first["license"], "dice": first["dice"], "licenses": licenses}).drop(name)
@@ -77,6 +79,7 @@ def _matches(texts: DataFrame, templates: Sequence[Template], percent: int) -> D
     candidates = plausible.withColumn("size_class", F.floor(F.log2("size"))).join(F.broadcast(by_size), "size_class")
     return (
         candidates.where("size BETWEEN min_size AND max_size")
+        .where("size(versioned) = 0 OR arrays_overlap(versioned, known)")
         .withColumn("shared", once(F.size(F.array_intersect("bigrams", "known"))))
         .withColumn("sizes", F.expr("size(bigrams) + if(is_quotation, greatest(size, size(bigrams)), size)"))
         .where(f"200L * shared >= {percent}L * sizes")
@@ -90,18 +93,22 @@ def _template_index(spark: SparkSession, templates: Sequence[Template], percent:
         raise ValueError(f"Templates are sent to every task, so they may hold at most {MAX_TEMPLATE_CHARS} characters.")
     listed = F.lit(json.dumps([template._asdict() for template in templates]))
     given = spark.tvf.inline(F.from_json(listed, "array<struct<license: string, text: string>>"))
-    prepared = given.select("license", _bigrams(_folded(F.col("text"))).alias("bigrams")).where("size(bigrams) > 0")
+    wording = _bigrams(F.regexp_replace(_folded(F.col("text")), COPYRIGHT, ""))
+    version = _words(F.regexp_extract("license", r"-([0-9.]+)$", 1))
+    versioned = F.filter("bigrams", lambda bigram: F.arrays_overlap(F.split(bigram, " "), version))
+    prepared = given.select("license", wording.alias("bigrams")).where("size(bigrams) > 0")
     vocabulary = sorted({bigram for row in prepared.collect() for bigram in row.bigrams})
     bounds = {
         "min_size": F.ceil(F.size("bigrams") * percent / (200 - percent)),
         "max_size": F.floor(F.size("bigrams") * (200 - percent) / percent),
     }
     size_classes = F.explode(F.sequence(F.floor(F.log2("min_size")), F.floor(F.log2("max_size"))))
-    return prepared.withColumns(bounds).withColumn("size_class", size_classes), lambda bigram: bigram.isin(vocabulary)
+    index = prepared.withColumns(bounds | {"versioned": versioned}).withColumn("size_class", size_classes)
+    return index, lambda bigram: bigram.isin(vocabulary)
 
 
 def _folded(text: Column) -> Column:
-    return F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), COPYRIGHT, "")
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
 
 
 def _passages(text: Column, in_any_template: Callable[[Column], Column]) -> Column:
@@ -109,7 +116,11 @@ def _passages(text: Column, in_any_template: Callable[[Column], Column]) -> Colu
 
     Any line without a word ends a paragraph, as in a comment block.
     """
-    laid_out = F.concat(F.array(text), F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"), F.split(text, "\n"))
+
+    def split(rest: Column) -> Column:
+        return F.concat(F.array(rest), F.split(rest, r"\n[^\p{L}\p{N}\n]*+\n"), F.split(rest, "\n"))
+
+    laid_out = let(F.regexp_replace(text, COPYRIGHT, ""), split)
 
     def marked(texts: Column, is_quotation: bool) -> Column:
         mark = F.lit(is_quotation).alias("is_quotation")
@@ -139,7 +150,7 @@ def _quotations(words: Column, places: Column, gap: int) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]++"), 0)
+    return F.regexp_extract_all(text, F.lit(WORD), 1)
 
 
 def _pairs(words: Column) -> Column:

@@ -73,8 +73,14 @@ def checked_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def license_words(text):
+    text = text.lower().replace("licence", "license")
+    words = re.findall(r"[^\W_]+(?:(?<=[0-9])\.[0-9]+)*", text)
+    return [re.sub(r"^v(?=[0-9])|(\.0+)+$", "", word) for word in words]
+
+
 def word_pairs(text):
-    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+    return list(pairwise(license_words(text)))
 
 
 def bigrams(text):
@@ -90,12 +96,64 @@ def quotations(text, templates):
 
 def licenses(text, templates, least):
     """Each licence that is the closest to some passage, with its best Dice coefficient, against all `templates`."""
+
+    def states_version(own, name, its):
+        version = set(license_words(name.rpartition("-")[2])) if re.search(r"-[0-9.]+$", name) else set()
+        stating = {pair for pair in its if version & set(pair)}
+        return not stating or stating & own
+
     text, found = text or "", {}
-    laid_out = {(frozenset(bigrams(passage)), False) for passage in {text, *text.split("\n\n"), *text.split("\n")}}
+    rest = re.sub(r"(?i)(copyright *(\(c\)|©|[0-9]{4})|©)[^.\n]*", "", text)
+    laid_out = {(frozenset(bigrams(passage)), False) for passage in {rest, *rest.split("\n\n"), *rest.split("\n")}}
     for own, quoted in laid_out | {(frozenset(own), True) for own in quotations(text, templates)}:
-        shared = ((name, len(own & its), max(len(own), quoted * len(its)) + len(its)) for name, its in templates)
-        distances = ((-Fraction(2 * both, sizes), name) for name, both, sizes in shared if both)
-        distance, name = min(distances, default=(0, ""))
+        fitting = ((name, its) for name, its in templates if own & its and states_version(own, name, its))
+        shared = ((name, len(own & its), max(len(own), quoted * len(its)) + len(its)) for name, its in fitting)
+        distance, name = min(((-Fraction(2 * both, sizes), name) for name, both, sizes in shared), default=(0, ""))
         if -distance >= least:
             found[name] = max(found.get(name, 0), -distance)
     return [(name, float(dice)) for name, dice in sorted(found.items(), key=lambda match: (-match[1], match[0]))]
+
+
+def trusted_instances(edges, seeds, settings):
+    """The confidence in millionths of each instance that earns trust in a graph of patterns and instances."""
+    trust = {instance: 10**6 * (instance in seeds) for _, instance in edges}
+
+    def offer(pattern, instance):
+        others = [trust[other] for own, other in edges if own == pattern and other != instance]
+        confidence, support = sum(others) // max(len(others) + settings.doubt, 1), sum(map(bool, others))
+        return confidence * (support >= settings.min_support and confidence >= round(settings.min_confidence * 10**6))
+
+    for _ in range(settings.iterations):
+        offers = [(instance, offer(pattern, instance)) for pattern, instance in edges if instance not in seeds]
+        trust |= dict(sorted(offers))
+    return {instance: value for instance, value in trust.items() if value and instance not in seeds}
+
+
+def survives_line_rules(text, rules):
+    """Whether a text keeps enough of its characters once its bad lines are gone."""
+
+    def is_bad(line):
+        words = words_of(line)
+
+        def many(count, share, least):
+            return count >= least and count > share * len(words)
+
+        def matching(pattern):
+            return sum(bool(re.search(pattern, word)) for word in words)
+
+        control = re.fullmatch(rf"(?i)[\W\d_]*({'|'.join(rules.navigation_phrases)})[\W\d_]*", line)
+        notice = re.search(rf"(?i)\b({'|'.join(rules.boilerplate_phrases)})\b", line)
+        loud = sum(word.isupper() and any(a.isupper() and b.isupper() for a, b in pairwise(word)) for word in words)
+        return (
+            (len(words) <= rules.max_notice_words and (control or notice))
+            or (len(words) < rules.min_unpunctuated_words and not matching(r"""[.!?…؟।]["'”’»)\]]*$|[。！？]"""))
+            or many(matching(r"^([|>›•·/]+|::)$"), rules.max_separator_share, 2)
+            or many(matching("[!?]{2}"), rules.max_emphatic_share, 2)
+            or many(sum(character in "#*$%&|<>" for character in line), rules.max_symbols_per_word, 3)
+            or many(loud, rules.max_capitals_share, 3)
+            or many(sum(a == b for a, b in pairwise(words)), rules.max_stutter_share, 3)
+        )
+
+    _, word_chars, *_, failed = word_measures(text)
+    lost = sum(len(word) for line in (text or "").split("\n") if is_bad(line) for word in words_of(line))
+    return not failed and 100 * lost <= rules.max_lost_percent * word_chars

@@ -84,3 +84,25 @@ def test_ties_null_ids_repeated_rows_and_clashing_columns(spark):
     found = [(None, None, None), (None, "A", 1.0), (1, None, None), *[(1, "A", 1.0)] * 2, (2, None, None)]
     assert tuples(scanned.select("doc_id", "license", "dice")) == found
     assert scan_licenses(docs, templates=[]).where("license IS NULL").count() == 6
+
+
+def test_versions_must_agree_and_notices_survive_their_copyright_line(spark):
+    # The holder's name is made up.
+    cases = {
+        "This library is licensed under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "This work is licensed under a Creative Commons Attribution 3.0 International License": ["CC-BY-3.0"],
+        "This work is licensed under CC BY-NC-SA 3.0": ["CC-BY-NC-SA-3.0"],
+        "This project is licensed under the Mozilla Public License, version 1.1": ["MPL-1.1"],
+        "Copyright (c) 2020 Acme - All rights reserved": ["All-Rights-Reserved"],
+        "© 2021 Acme | Licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "Copyright 2020 Acme, released under the MIT License.": ["MIT"],
+        "Released under the GNU GPL 3.0": ["GPL-3.0"],
+        "This project is licensed under the GNU Lesser General Public License, version 2.5": [],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 5.0 International License": [],
+        "This project is licensed under the GNU General Public License": [],
+        TEMPLATES[0].text.replace("version 3", "version 4"): [],
+    }
+    rows = by_id(scan_licenses(documents(spark, list(cases))))
+    assert [[match.license for match in rows[no].licenses] for no in range(len(cases))] == list(cases.values())
+    for no, text in enumerate(cases):
+        assert list(map(tuple, rows[no].licenses)) == brute_force.licenses(text, prepared(TEMPLATES), Fraction(4, 5))
