@@ -45,7 +45,11 @@ def discover(sightings: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFra
     start = {"trust": F.expr(f"if(is_seed, {CERTAIN}L, 0)"), "source": F.col("pattern")}
     edges = store(edges.withColumns(start), "pattern-graph")
 
+    # Trust never falls, so an unchanged total means that nothing will change again.
+    total = None
     for _ in range(settings.iterations):
+        if total == (total := edges.agg(F.sum("trust")).first()[0]):
+            break
         edges = store(_score_once(edges, settings), "pattern-graph")
     found = edges.where("trust > 0 AND NOT is_seed AND pattern = source")
     return found.select("instance", (F.col("trust") / CERTAIN).alias("confidence"), "pattern")

@@ -1,19 +1,21 @@
 """Finding and masking personal data, in built-in DataFrame functions only.
 
-Checked formats find e-mail addresses, IP addresses, card numbers and phone numbers. Those are the seeds. The words
-around them are lexical patterns, which `pattern_graph` scores over the whole corpus. Where a reliable pattern stands
-around something else that is shaped like an identifier, such as a local phone number or a key, that is found too.
+Checked formats find e-mail addresses, IP addresses, card numbers, phone numbers and secret keys. Those are the seeds,
+with any that the caller adds. The words around them are lexical patterns, which `pattern_graph` scores over the whole
+corpus. Where a reliable pattern stands around something else that is shaped like an identifier, such as a local phone
+number or a short key, that is found too.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neurotab.functions.columns import named
-from neurotab.llm.columns import keyed_texts, let, running, text_of
-from neurotab.llm.lookups import fits_broadcast, store, with_findings
+from neurotab.llm.columns import document_key, keyed_texts, let, running, text_of
+from neurotab.llm.lookups import look_up, store, with_findings
 from neurotab.llm.pattern_graph import Bootstrap, discover
 from neurotab.operators.joins import salted_join
 
@@ -49,6 +51,11 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(10, 15)
 
 
+def _is_key(value: Column) -> Column:
+    """Letters and digits take turns as often as in random text, and unlike in a long name, path or number."""
+    return 8 * F.regexp_count(value, F.lit("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")) >= F.length(value)
+
+
 def _is_candidate(value: Column) -> Column:
     """Long and numeric enough to identify someone, and not an IP address or card number that fails its check."""
     distinctive = (F.length(value) >= 6) & (value.contains("@") | (F.length(_digits(value)) >= 3))
@@ -57,7 +64,7 @@ def _is_candidate(value: Column) -> Column:
 
 # Possessive quantifiers and look-behinds change no match. They keep the search linear and off the call stack in a long
 # run of letters or digits: a match starts where its run starts, or else where the match before it ended (\G).
-SEED_FORMATS = (
+CONTACT_FORMATS = (
     Format(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -68,6 +75,8 @@ SEED_FORMATS = (
     Format("card", r"[0-9](?:[ -]?[0-9])++", "", _is_card),
     Format("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", _is_phone),
 )
+# A long token that is quoted or assigned. A bare one is more often a checksum, and is left to its context.
+KEY = Format("key", r"""(?<=["'`=]|[=:] )[A-Za-z0-9_+/-]{32,}+={0,2}+""", "", _is_key)
 # Groups of digits such as "(414) 555-7134", or one token that holds a digit or an at sign.
 CONTEXTUAL = Format(
     "contextual",
@@ -76,56 +85,80 @@ CONTEXTUAL = Format(
     "",
     _is_candidate,
 )
-FORMATS = (*SEED_FORMATS, CONTEXTUAL)
 CONTEXT_CHARS = 64
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, confidence: double>>"
 
 
+@dataclass(frozen=True)
+class Seeds:
+    """What is trusted from the start: the matches of `formats`, and the values in the first column of `known`.
+
+    A known value, such as a customer number, is found wherever it is a whole candidate of the format `CONTEXTUAL`.
+    """
+
+    formats: Sequence[Format] = (*CONTACT_FORMATS, KEY)
+    known: DataFrame | None = None
+
+
 def find_personal_data(
-    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    bootstrap: Bootstrap = Bootstrap(),
+    seeds: Seeds = Seeds(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Add to every row its `spans`: `kind`, `start` and exclusive `end` in code points, and `confidence`.
 
-    Spans are ordered by start and then as in `FORMATS`. Each seed format gives its leftmost matches that do not
+    Spans are ordered by start and then as the formats are. Each seed format gives its leftmost matches that do not
     overlap each other and that pass its check. `contextual` spans are the discovered ones; they overlap no other.
 
     Null and empty texts have no spans. Equal texts have equal spans whatever their ids, which may be null or repeated.
     """
-    joined, found = _with_spans(docs, bootstrap, doc_id, text)
+    joined, found = _with_spans(docs, bootstrap, seeds, doc_id, text)
     return joined.withColumn("spans", F.coalesce(F.col(found)["spans"], F.array().cast(SPANS_TYPE))).drop(found)
 
 
 def redact_personal_data(
-    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    bootstrap: Bootstrap = Bootstrap(),
+    seeds: Seeds = Seeds(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Every row, with each span of `find_personal_data` replaced by its kind, as in "[EMAIL]".
 
     Spans that overlap are masked together under the first one's kind. A text without spans stays as it is, even null.
     """
-    joined, found = _with_spans(docs, bootstrap, doc_id, text)
+    joined, found = _with_spans(docs, bootstrap, seeds, doc_id, text)
     masked = F.when(F.col(found).isNull(), named(text)).otherwise(_masked(text_of(text), F.col(found)["spans"]))
     return joined.withColumn(text, masked).drop(found)
 
 
-def _with_spans(docs: DataFrame, bootstrap: Bootstrap, doc_id: str, text: str) -> tuple[DataFrame, str]:
-    texts = keyed_texts(docs.where(named(text).cast("string").rlike("[0-9@]")), doc_id, text)
-    mentions = store(_without_overlaps(_mentions(texts)), "mentions")
+def _with_spans(docs: DataFrame, bootstrap: Bootstrap, seeds: Seeds, doc_id: str, text: str) -> tuple[DataFrame, str]:
+    formats = (*seeds.formats, CONTEXTUAL)
+    # Every valid match of the built-in formats holds a digit or an at sign.
+    hint = "[0-9@]" if set(seeds.formats) <= set(Seeds.formats) else ""
+    texts = keyed_texts(docs.where(named(text).cast("string").rlike(hint)), doc_id, text)
+    mentions = store(_without_overlaps(_mentions(texts, formats)), "mentions")
+    if seeds.known is not None:
+        known = seeds.known.select(seeds.known[0].cast("string").alias("instance"), F.lit(True).alias("is_known"))
+        marked = look_up(mentions, store(known.distinct(), "known-seeds"), ["instance"], "doc", "left")
+        mentions = store(marked.withColumn("is_seed", F.coalesce("is_known", "is_seed")).drop("is_known"), "mentions")
     sightings = mentions.select(F.explode("patterns").alias("pattern"), "instance", "is_seed")
     trusted = salted_join(mentions.where("NOT is_seed"), discover(sightings, bootstrap), ["instance"], "doc")
     accepted = mentions.where("is_seed").withColumn("confidence", F.lit(1.0)).unionByName(trusted.drop("pattern"))
 
     def span(mention: Column) -> Column:
-        kind = F.lit([entry.kind for entry in FORMATS])[mention["format_no"]]
+        kind = F.lit([entry.kind for entry in formats])[mention["format_no"]]
         return F.struct(kind, mention["start"], mention["end"], mention["confidence"])
 
     in_order = F.array_sort(F.collect_list(F.struct("start", "format_no", "end", "confidence")))
     by_document = accepted.groupBy("doc").agg(F.transform(in_order, span).cast(SPANS_TYPE).alias("spans"))
-    spans = store(by_document, "spans")
-    return with_findings(docs, spans.hint("broadcast" if fits_broadcast(spans, "spans") else "merge"), doc_id, text)
+    return with_findings(docs, document_key(doc_id, text), store(by_document, "spans"), built_in=True)
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
-    """A row per valid match of any format, with its place and the patterns around it."""
+def _mentions(texts: DataFrame, formats: Sequence[Format]) -> DataFrame:
+    """A row per valid match of any format, with its place and the patterns around it. All but the last are seeds."""
     text = F.col("text")
 
     def search(format_no: int, entry: Format) -> Column:
@@ -135,7 +168,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
         return F.when(text.contains(entry.needs), let(F.regexp_extract_all(text, F.lit(entry.pattern), 0), with_gaps))
 
-    searches = F.array_compact(F.array(*(search(*numbered) for numbered in enumerate(FORMATS))))
+    searches = F.array_compact(F.array(*(search(*numbered) for numbered in enumerate(formats))))
     # Spark reports no positions of matches, but the matches and the gaps between them add up to the text.
     before, after = (F.slice("gaps", first, F.size("hits")) for first in (1, 2))
     strides = F.zip_with(before, "hits", lambda gap, hit: (F.length(gap) + F.length(hit)).cast("long"))
@@ -145,8 +178,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
     return (
         texts.select("doc", F.inline(searches))
         .select("doc", "format_no", matches)
-        .where(F.coalesce(*(F.when(format_no == no, entry.is_valid(value)) for no, entry in enumerate(FORMATS))))
-        .withColumns({"start": F.col("end") - F.length(value), "is_seed": format_no < len(SEED_FORMATS)})
+        .where(F.coalesce(*(F.when(format_no == no, entry.is_valid(value)) for no, entry in enumerate(formats))))
+        .withColumns({"start": F.col("end") - F.length(value), "is_seed": format_no < len(formats) - 1})
         .withColumn("patterns", _patterns(F.col("before"), F.col("after")))
         .drop("before", "after")
         .distinct()

@@ -5,13 +5,14 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from neurotab.llm import queries
 from neurotab.llm.pattern_graph import Bootstrap, discover
-from neurotab.llm.personal_data import find_personal_data, redact_personal_data
+from neurotab.llm.personal_data import Format, Seeds, find_personal_data, redact_personal_data
 from neurotab.sources.tables import small_table
 from tests.building import tuples
-from tests.llm.brute_force import checked_spans
+from tests.llm.brute_force import checked_spans, trusted_instances
 from tests.llm.building import by_id, documents, plans_of
 
 NO_DISCOVERY = Bootstrap(iterations=0)
@@ -31,6 +32,9 @@ def test_the_given_documents_equal_plain_regular_expressions_without_python_task
         assert re.findall(r"(?:email|ip|card|phone):\d+:\d+", row.spans) == listed
         for kind in ("email", "ip", "card", "phone"):
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
+        keys = [f"key:{found.start()}:{found.end()}" for found in re.finditer("[0-9a-fA-F]{40}", text)]
+        assert re.findall(r"key:\d+:\d+", row.spans) == keys
+    assert any(row.n_key for row in rows.values())
 
 
 def test_random_mixtures_equal_plain_regular_expressions(spark):
@@ -89,3 +93,36 @@ def test_masking_overlaps_null_ids_repeated_rows_and_clashing_columns(spark):
     docs = documents(spark, [case[:2] for case in cases]).selectExpr("*", "1 AS spans", "2 AS doc", "text AS before")
     masked = redact_personal_data(docs, NO_DISCOVERY)
     assert tuples(masked, "doc_id", "before") == [(no, after, 1, 2, before) for no, before, after in cases]
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_discovery_equals_a_plain_iteration_on_random_graphs(spark, seed):
+    generator, settings = random.Random(seed), Bootstrap(iterations=4, min_confidence=0.45, min_support=2)
+    edges = {(f"p{generator.randrange(60)}", f"i{generator.randrange(150)}") for _ in range(400)}
+    seeds = {f"i{no}" for no in range(45)}
+    rows = [(*edge, edge[1] in seeds) for edge in edges] * 2
+    found = discover(small_table(spark, rows, "pattern string, instance string, is_seed boolean"), settings)
+    expected = trusted_instances(edges, seeds, settings)
+    assert len(expected) > len(trusted_instances(edges, seeds, Bootstrap(1, 0.45, 2))) > 0
+    assert {name: round(row.confidence * 10**6) for name, row in by_id(found, "instance").items()} == expected
+
+
+def test_keys_seed_the_discovery_of_keys_of_another_shape(spark):
+    digests = [hashlib.sha256(bytes([no])).hexdigest() for no in range(21)]
+    seeds = [f"export API_SECRET='{digest}' # keep safe" for digest in digests[:20]]
+    clean = [f"See commit {digests[20]}.", 'slug: "a-long-title-about-the-summer-of-2020-in-rome"', f'n = "{"7" * 40}"']
+    rows = by_id(redact_personal_data(documents(spark, ["export API_SECRET='tk-77.a913' now", *clean, *seeds])))
+    assert [rows[no].text for no in range(len(rows))] == [
+        "export API_SECRET='[CONTEXTUAL]' now",
+        *clean,
+        *["export API_SECRET='[KEY]' # keep safe"] * 20,
+    ]
+
+
+def test_the_callers_own_formats_and_values_are_seeds(spark):
+    known = small_table(spark, [*zip(f"C-{no:05d}" for no in range(9)), (None,), ("C-00000",)], "number string")
+    seeds = Seeds([Format("badge", "BADGE-[A-Z]{4}", "BADGE", F.isnotnull)], known)
+    texts = ["Wear BADGE-WXYZ, x@y.zz", "Aisle 123456", *(f"Our customer C-{no:05d} wrote." for no in range(10))]
+    rows = by_id(redact_personal_data(documents(spark, texts), seeds=seeds))
+    expected = ["Wear [BADGE], x@y.zz", "Aisle 123456", *["Our customer [CONTEXTUAL] wrote."] * 10]
+    assert [rows[no].text for no in range(len(rows))] == expected
