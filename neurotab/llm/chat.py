@@ -24,9 +24,11 @@ from neurotab.llm.vocabulary import pack_ids, per_worker, unpack_ids
 TURNS_PER_PART = 1024
 CHARS_PER_PIECE = 4 << 20
 UNNUMBERED_PART = (1 << 63) - 1
-PIECE = "part long, piece long, is_whole boolean, token_ids binary, loss_mask binary"
-FORMATTED = f"{PIECE}, n_turns long, formatted string"
+PART_KEY = ("id", "part", "opens", "closes")
+PIECE = "part long, piece long, is_whole boolean"
+FORMATTED = f"{PIECE}, token_ids binary, loss_mask binary, n_turns long, formatted string"
 DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_tokens long"
+COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
 
 
 def format_conversations(
@@ -42,10 +44,10 @@ def format_conversations(
 ) -> DataFrame:
     """Return each conversation's packed `token_ids`, a `loss_mask` byte per id, and the same as `formatted` text.
 
-    `ranks` is a `tiktoken` file. A conversation of ordinary size is one row that `is_whole`. A longer one continues
-    over rows, in the order of `part` and `piece`, each opening with the template's start: a part is a range of
-    `turns_per_part` turn numbers and goes to a task of its own, which closes a piece whenever it holds
-    `chars_per_piece` characters.
+    `ranks` is a `tiktoken` file. A conversation of up to `turns_per_part` turns and about `chars_per_piece` characters
+    is one row that `is_whole`, however its turns are numbered. A longer one is spread over tasks by ranges of turn
+    numbers, and continues over rows. Joined in the order of `part` and `piece`, those give exactly the ids, mask and
+    text of the whole conversation, so neither setting changes what is trained on.
 
     Null texts and roles are empty, and rows with a null id form one conversation. Turns without a number come last.
     Turns of one number are ordered by role and text, and repeated rows are all kept.
@@ -54,17 +56,18 @@ def format_conversations(
     rows = turns.select(named(conv_id), named(turn).cast("long"), text_of(role), text_of(text))
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(UNNUMBERED_PART))
     parted = rows.toDF("id", "turn", "role", "text").withColumn("part", part)
-    in_order = _with_spread(parted).repartition("id", "part").sortWithinPartitions("id", "part", "turn", "role", "text")
+    dealt = _spread_if_long(parted, turns_per_part).repartition("id", "part")
+    in_order = dealt.sortWithinPartitions("id", "part", "turn", "role", "text")
 
     def assemble(sorted_rows: Iterator[dict]) -> Iterator[dict]:
-        for (conversation, part_no, spread), members in groupby(sorted_rows, itemgetter("id", "part", "spread")):
+        for (conversation, part_no, opens, closes), members in groupby(sorted_rows, itemgetter(*PART_KEY)):
             for piece_no, (piece, is_last) in enumerate(_pieces(members, chars_per_piece)):
-                ids, mask = codec().assemble(piece)
+                ids, mask = codec().assemble(piece, opens and piece_no == 0)
                 yield {
                     "id": conversation,
                     "part": part_no,
                     "piece": piece_no,
-                    "is_whole": piece_no == 0 and is_last and not spread,
+                    "is_whole": opens and closes and piece_no == 0 and is_last,
                     "n_turns": len(piece),
                     "token_ids": pack_ids(ids),
                     "loss_mask": mask.tobytes(),
@@ -80,31 +83,36 @@ def read_back_digests(
     """Audit `format_conversations`: decode its ids and masks again, and sum up each conversation in one row.
 
     `turns_sha256` covers every turn's role and text, each followed by a line feed. `loss_sha256` and `loss_chars`
-    cover the text under the mask. A row that `is_whole` is summed up where it lies. Only the pieces of longer
-    conversations are shuffled; their digest runs through them in order, holding one piece at a time.
+    cover the text under the mask. Every row is decoded where it lies, and one that `is_whole` is digested there too.
+    A digest cannot be split, so the decoded pieces of a longer conversation stream through one task, one at a time.
     """
     codec = per_worker(formatted.sparkSession, ranks, partial(ChatCodec, template=template))
     chars = F.length("formatted").alias("chars")
     pieces = formatted.select(named(conv_id).alias("id"), "part", "piece", "is_whole", "token_ids", "loss_mask", chars)
 
-    def audit_whole(rows: Iterator[dict]) -> Iterator[dict]:
+    def decode(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            yield {"id": row["id"], "is_whole": True} | _digests([row], codec()) if row["is_whole"] else row
+            place, decoded = {name: row[name] for name in ("id", "part", "piece", "is_whole")}, _decoded(row, codec())
+            yield place | (_digests([decoded]) if row["is_whole"] else decoded)
 
-    def audit_rest(sorted_rows: Iterator[dict]) -> Iterator[dict]:
+    def digest_rest(sorted_rows: Iterator[dict]) -> Iterator[dict]:
         for (conversation, is_whole), members in groupby(sorted_rows, itemgetter("id", "is_whole")):
-            yield from members if is_whole else [{"id": conversation} | _digests(members, codec())]
+            yield from members if is_whole else [{"id": conversation} | _digests(members)]
 
-    audited = _stream(pieces, audit_whole, f"{PIECE}, chars long, {DIGESTS}")
-    in_order = audited.repartition("id").sortWithinPartitions("id", "part", "piece")
-    return _stream(in_order, audit_rest, DIGESTS).withColumnRenamed("id", conv_id)
+    decoded = _stream(pieces, decode, f"{PIECE}, said binary, learned binary, {DIGESTS}")
+    in_order = decoded.repartition("id").sortWithinPartitions("id", "part", "piece")
+    return _stream(in_order, digest_rest, DIGESTS).withColumnRenamed("id", conv_id)
 
 
-def _with_spread(parted: DataFrame) -> DataFrame:
-    """Mark the turns of conversations that are `spread` over several parts. Inside a struct, a null id joins too."""
+def _spread_if_long(parted: DataFrame, turns_per_part: int) -> DataFrame:
+    """Put all turns of a short conversation in one part, and mark the part that `opens` and that `closes` each one."""
+    # Inside a struct, a null id joins too.
     keyed = parted.withColumn("conversation", F.struct("id"))
-    spread = keyed.groupBy("conversation").agg(F.expr("min(part) < max(part) AS spread")).where("spread")
-    return look_up(keyed, store(spread, "long-conversations"), ["conversation"], "turn", "left").drop("conversation")
+    ends = F.min("part").alias("first"), F.max("part").alias("last")
+    sizes = keyed.groupBy("conversation").agg(F.count("*").alias("size"), *ends)
+    long_ones = store(sizes.where(F.col("size") > turns_per_part), "long-conversations")
+    marks = "if(size IS NULL, 0, part) part", "(part = first) IS NOT FALSE opens", "(part = last) IS NOT FALSE closes"
+    return look_up(keyed, long_ones, ["conversation"], "turn", "left").selectExpr("id", "turn", "role", "text", *marks)
 
 
 def _stream(rows: DataFrame, transform, made: str) -> DataFrame:
@@ -130,17 +138,18 @@ def _pieces(rows: Iterable[dict], most_chars: int) -> Iterator[tuple[list[Turn],
     yield piece, True
 
 
-def _digests(pieces: Iterable[dict], codec: ChatCodec) -> dict:
-    said, learned = hashlib.sha256(), hashlib.sha256()
-    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens"], 0)
-    for piece in pieces:
-        ids = unpack_ids(piece["token_ids"])
-        for role, text in codec.turns(ids):
-            said.update(f"{role}\n{text}\n".encode())
-            counts["n_turns"] += 1
-        for text in codec.learned_texts(ids, np.frombuffer(piece["loss_mask"], np.int8)):
-            learned.update(text.encode())
-            counts["loss_chars"] += len(text)
-        counts["formatted_chars"] += piece["chars"]
-        counts["n_tokens"] += len(ids)
+def _decoded(piece: dict, codec: ChatCodec) -> dict:
+    ids = unpack_ids(piece["token_ids"])
+    said = [f"{role}\n{text}\n" for role, text in codec.turns(ids)]
+    learned = "".join(codec.learned_texts(ids, np.frombuffer(piece["loss_mask"], np.int8)))
+    counts = zip(COUNTS, (len(said), len(learned), piece["chars"], len(ids)), strict=True)
+    return dict(counts, said="".join(said).encode(), learned=learned.encode())
+
+
+def _digests(decoded_pieces: Iterable[dict]) -> dict:
+    said, learned, counts = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(COUNTS, 0)
+    for piece in decoded_pieces:
+        said.update(piece["said"])
+        learned.update(piece["learned"])
+        counts = {name: count + piece[name] for name, count in counts.items()}
     return counts | {"turns_sha256": said.hexdigest(), "loss_sha256": learned.hexdigest()}

@@ -9,13 +9,12 @@ from typing import NamedTuple
 import numpy as np
 import tiktoken
 
-from neurotab.llm.vocabulary import ID_TYPE
+from neurotab.llm.vocabulary import BYTE_LEVEL_PATTERN, ID_TYPE
 
-# How byte-level vocabularies in the style of GPT-2 split text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The encoder's stack and time do not hold out on an endless run, so one is cut into segments of this many characters.
-MAX_RUN_CHARS = 20_000
-LONG_RUN = re.compile(rf"(?<!\S)\S{{{MAX_RUN_CHARS},}}|(?<!\s)\s{{{MAX_RUN_CHARS},}}")
+# The encoder splits a run of white space before its last character, but finding that place in a very long run exhausts
+# its stack. Such a run is split there beforehand, which changes no id. U+001C to U+001F are white space to Python only.
+SPACE = r"[^\S\x1c-\x1f]"
+LONG_SPACE = re.compile(rf"(?<!{SPACE}){SPACE}{{1000,}}+(?!\Z)")
 ROLE_MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANSWER]", "</s>")}
 
 
@@ -63,7 +62,7 @@ class ChatCodec:
         self._roles = {self.reserved[opener]: role for role, (opener, _) in template.markers.items()}
         self._unsafe = re.compile(f"&(?=#)|(?={'|'.join(map(re.escape, template.controls))}).", re.DOTALL)
         self._encoding = tiktoken.Encoding(
-            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=self.reserved
+            "chat", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=merges, special_tokens=self.reserved
         )
 
     def escape(self, text: str) -> str:
@@ -75,9 +74,9 @@ class ChatCodec:
         """The inverse of `escape`."""
         return re.sub(r"&#([0-9]+);", lambda found: chr(int(found[1])), text)
 
-    def assemble(self, turns: Sequence[Turn]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a conversation, and its loss mask of one 0 or 1 per id."""
-        segments, learned = [[self.reserved[self._template.start]]], []
+    def assemble(self, turns: Sequence[Turn], opens: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a run of turns, after the start if it `opens` its conversation, and a loss mask of 0 and 1."""
+        segments, learned = [[self.reserved[self._template.start]] * opens], []
         for role, text in turns:
             if role in self._template.markers:
                 opener, closer = self._template.markers[role]
@@ -102,7 +101,8 @@ class ChatCodec:
 
     def turns(self, ids: np.ndarray) -> Iterator[Turn]:
         """Read the turns back from assembled ids."""
-        pieces = iter(np.split(ids, np.flatnonzero(ids >= self.first_reserved))[2:])
+        opens = int(len(ids) > 0 and ids[0] == self.reserved[self._template.start])
+        pieces = iter(np.split(ids, np.flatnonzero(ids >= self.first_reserved))[1 + opens :])
         for opened in pieces:
             if opened[0] in self._roles:
                 yield Turn(self._roles[opened[0]], self._content(opened))
@@ -119,7 +119,6 @@ class ChatCodec:
 
     def _encode(self, text: str) -> list[int]:
         text = self.escape(text)
-        runs = LONG_RUN.finditer(text) if len(text) > MAX_RUN_CHARS else ()
-        cuts = [cut for run in runs for cut in range(run.start() + MAX_RUN_CHARS, run.end(), MAX_RUN_CHARS)]
+        cuts = [run.end() - 1 for run in LONG_SPACE.finditer(text)]
         segments = (text[start:end] for start, end in zip([0, *cuts], [*cuts, None], strict=True))
         return [token for segment in segments for token in self._encoding.encode_ordinary(segment)]

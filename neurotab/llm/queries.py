@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurotab.llm import bpe
+from neurotab.llm.chat import format_conversations, read_back_digests
 from neurotab.llm.columns import text_of
 from neurotab.llm.exact_duplicates import mark_exact_copies, normalized
 from neurotab.llm.language_id import fit_language_model, identify_languages
@@ -11,7 +12,7 @@ from neurotab.llm.licenses import scan_licenses
 from neurotab.llm.merkle import DOCUMENT_FIELDS, build_manifest, fold_proof, leaf_hash
 from neurotab.llm.near_duplicates import near_duplicate_groups
 from neurotab.llm.packing import pack
-from neurotab.llm.personal_data import CONTEXTUAL, SEED_FORMATS, find_personal_data
+from neurotab.llm.personal_data import CONTACT_FORMATS, CONTEXTUAL, KEY, find_personal_data
 from neurotab.llm.quality_model import fit_quality_model, score_quality
 from neurotab.llm.quality_rules import clean_lines
 from neurotab.llm.site_templates import extract_main_text
@@ -49,7 +50,7 @@ def read_texts(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: its checked spans counted by kind and as a digest, and all spans as "kind:start:end"."""
+    """Per document: its spans counted by kind, a digest of the first four kinds, and all as "kind:start:end"."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
@@ -57,13 +58,15 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    checked = F.filter("spans", lambda span: span["kind"] != CONTEXTUAL.kind)
+    checked = F.filter("spans", lambda span: span["kind"].isin([entry.kind for entry in CONTACT_FORMATS]))
     return find_personal_data(_documents(spark, sf_dir)).select(
         "doc_id",
-        *(count(entry.kind) for entry in SEED_FORMATS),
+        *(count(entry.kind) for entry in CONTACT_FORMATS),
         F.sha2(listed(checked), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        count(KEY.kind),
         count(CONTEXTUAL.kind),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
@@ -96,6 +99,14 @@ def main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def chat_round_trip(spark: SparkSession, sf_dir: str, extra_turns: DataFrame | None = None) -> DataFrame:
+    """Per conversation: digests of its turns and of its learned text, as read back from the ids and the mask."""
+    turns, ranks = read_table(spark, sf_dir, "conversations"), tokenizer_file(CHAT_TOKENIZER)
+    if extra_turns is not None:
+        turns = turns.select(*extra_turns.columns).union(extra_turns)
+    return read_back_digests(format_conversations(turns, ranks), ranks)
+
+
 def training_sequences(docs: DataFrame) -> DataFrame:
     """Encode and pack documents. A piece is a whole sequence, so its `offset` there is 0."""
     offset = F.lit(0).cast("long").alias("offset")

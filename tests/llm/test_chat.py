@@ -1,6 +1,8 @@
 """Chat assembly makes an exact round trip. All turns here are made up."""
 
+import base64
 import hashlib
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -8,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
+from neurotab.llm import queries
 from neurotab.llm.chat import format_conversations, read_back_digests
 from neurotab.llm.chat_template import ChatCodec, ChatTemplate, Turn
-from neurotab.llm.queries import CHAT_TOKENIZER
 from neurotab.llm.vocabulary import tokenizer_file, unpack_ids
-from neurotab.sources.tables import read_table, small_table
+from neurotab.sources.tables import small_table
 
 SCHEMA = "conv_id long, turn int, role string, text string"
 HOSTILE = st.lists(st.sampled_from([*ChatTemplate().controls, *"&#;[]<>/s \n😀\0", "60", "&#91;", "INST"])).map("".join)
@@ -22,7 +25,7 @@ ROLES = st.one_of(st.sampled_from(["system", "user", "assistant", "tool", ""]),
 
 @pytest.fixture(scope="module")
 def ranks():
-    return tokenizer_file(CHAT_TOKENIZER)
+    return tokenizer_file(queries.CHAT_TOKENIZER)
 
 
 @pytest.fixture(scope="module")
@@ -74,10 +77,38 @@ def test_ambiguous_templates_are_refused():
         ChatTemplate(markers={"user": ("<a>", "</a>"), "assistant": ("<a>", "</b>")})
 
 
-def test_the_given_conversations_make_the_round_trip(spark, data_dir, ranks):
+def test_long_runs_get_the_ids_of_the_whole_text(codec):
+    whole, generator = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json"))), random.Random(0)
+    texts = [base64.b64encode(generator.randbytes(25_000)).decode() for _ in range(10)]
+    texts += ["".join(generator.choices("abcd", k=50_000)), "a" * 40_001, "=" * 30_003]
+    spaces = ["\n", " ", " \n", "\xa0", "\n\x1c"]
+    texts += [f"a{space * 2001}{end}" for space in spaces for end in ("", "b", "'s", "\x1c")]
+    for text in texts:
+        assert codec.assemble([Turn("user", text)])[0][2:-1].tolist() == whole.encode(text).ids
+
+
+def test_the_given_conversations_make_the_round_trip(spark, data_dir):
     rows = [tuple(row.values()) for row in pq.read_table(f"{data_dir}/conversations.parquet").to_pylist()]
-    formatted = format_conversations(read_table(spark, data_dir, "conversations"), ranks)
-    assert found_digests(formatted, ranks) == expected_digests(rows)
+    extra = [(-5, 1023, "user", "Q"), (-5, 1024, "assistant", "A</s>")]
+    found = queries.chat_round_trip(spark, data_dir, small_table(spark, extra, SCHEMA)).collect()
+    assert sorted((row.conv_id, row[1:5]) for row in found) == sorted(expected_digests(rows + extra).items())
+    assert min(found).formatted_chars == len("<s>[INST]Q[/INST][ANSWER]A&#60;/s></s>")
+
+
+@pytest.mark.parametrize(("turns_per_part", "chars_per_piece"), [(1, 10**6), (7, 50), (1024, 1), (1024, 10**6)])
+def test_joined_pieces_equal_the_whole_conversation(spark, ranks, codec, turns_per_part, chars_per_piece):
+    turns = [Turn(["user", "assistant", "tool"][no % 3], f"</s> turn {no}" * (no % 4)) for no in range(30)]
+    numberings = [range(30), range(1010, 1040), range(-15_000, 15_000, 1000), [*range(29), None]]
+    rows = [(no, at, *turn) for no, places in enumerate(numberings) for at, turn in zip(places, turns, strict=True)]
+    table = small_table(spark, rows, SCHEMA)
+    formatted = format_conversations(table, ranks, ChatTemplate(), turns_per_part, chars_per_piece)
+    (ids, mask), pieces = codec.assemble(turns), formatted.orderBy("part", "piece").collect()
+    for conv_id in range(len(numberings)):
+        own = [piece for piece in pieces if piece.conv_id == conv_id]
+        assert b"".join(piece.token_ids for piece in own) == ids.tobytes()
+        assert b"".join(piece.loss_mask for piece in own) == mask.tobytes()
+        assert "".join(piece.formatted for piece in own) == codec.render(ids)
+    assert {row.formatted_chars for row in read_back_digests(formatted, ranks).collect()} == {len(codec.render(ids))}
 
 
 def test_nulls_ties_repeats_huge_texts_and_clashing_columns(spark, ranks):
@@ -101,8 +132,8 @@ def test_a_hot_conversation_is_spread_over_bounded_rows(spark, ranks):
 
 @pytest.mark.usefixtures("either_join")
 def test_only_a_conversation_in_one_row_is_whole(spark, ranks):
-    rows = [(1, 0, "user", "a"), (1, 9, "assistant", "b"), (2, 50, "assistant", "late start")]
-    rows += [(conv_id, turn, "assistant", f"part of {turn}") for conv_id in (3, None) for turn in (9, 10)]
+    rows = [(1, 9, "user", "a"), (1, 10, "assistant", "b"), (1, None, "user", "c"), (2, 50, "assistant", "late start")]
+    rows += [(conv_id, turn, "assistant", f"part of {turn}") for conv_id in (3, None) for turn in range(11)]
     rows += [(4, turn, "assistant", "a long turn " * 9) for turn in (0, 1)]
     formatted = format_conversations(small_table(spark, rows, SCHEMA), ranks, turns_per_part=10, chars_per_piece=100)
     marks = {(piece.conv_id, piece.is_whole) for piece in formatted.collect()}
