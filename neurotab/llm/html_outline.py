@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import xxhash
 
@@ -27,47 +29,85 @@ ENDED_BY = {
     "tr": {"tr"},
 }
 # What markup calls the furniture of a site: by element, by ARIA role, and by a word of its class or id.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related share sidebar social sponsor "
+    "sponsored subscribe".split()
 )
+DISCUSSION_WORDS = frozenset("comment comments replies reply".split())
 # Class names that describe the page or its topic, not the element, as in "has-sidebar".
 DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 CLASS_STEM = re.compile(r"[^\s0-9]*")
-
-# Where a block stands, from the least to the most likely place for the main text.
-FURNITURE, PAGE, MAIN, ARTICLE = range(4)
+SENTENCE = re.compile(r"(?:\S+ ){4}.*[.!?]")
+# Without a class, these elements are told apart by their number among their like.
+LAYOUT_TAGS = frozenset("div table td".split())
 
 OUTLINE_TYPE = (
-    "blocks array<struct<text: string, zone: int, is_links: boolean>>, "
-    "subtrees array<struct<hash: long, slot: long, in_article: boolean, n_chars: int, first: int, last: int>>"
+    "blocks array<struct<text: string, is_links: boolean, holder: int>>, "
+    "subtrees array<struct<hash: long, slot: long, marks: int, n_blocks: int, n_chars: int, prose: int, parent: int>>"
 )
 
 
-def outline(html: str) -> tuple[list[tuple], list[tuple]]:
-    """A page's blocks and its subtrees with text, each covering the blocks `first` to `last`; see `OUTLINE_TYPE`.
+class Mark:
+    """Bits for what markup says of an element. A `HINT` is a name that is only partly about furniture."""
+
+    ARTICLE, MAIN, HEADLINE, HEADER, FORM, HINT, FURNITURE, DISCUSSION = (1 << bit for bit in range(8))
+    STORY = ARTICLE | MAIN
+    ASIDE = FURNITURE | DISCUSSION
+    BY_TAG = {"article": ARTICLE, "header": HEADER, "form": FORM} | dict.fromkeys(FURNITURE_TAGS, FURNITURE)
+
+
+class Block(NamedTuple):
+    """A block of text, whether it is mostly links and no sentence, and the number of the subtree that holds it."""
+
+    text: str
+    is_links: bool
+    holder: int
+
+
+class Subtree(NamedTuple):
+    """An element with text. `prose` counts the characters of its own blocks, other than those of links.
 
-    A subtree's `slot` is its place in the layout: the path of elements and first class names that leads to it. Its
-    `hash` covers that and its block elements and text. Attributes and inline markup within are left out, since a menu
-    marks the current page with them. Unclosed elements end with their parent, and stray end tags are ignored.
+    Its `slot` is its place in the layout: the path of elements and first class names that leads to it. Its `hash`
+    covers that path, without the numbers of nameless siblings, and its block elements and text. Attributes and inline
+    markup within are left out, since a menu marks the current page with them.
+    """
+
+    hash: int
+    slot: int
+    marks: int
+    n_blocks: int
+    n_chars: int
+    prose: int
+    parent: int
+
+
+def outline(html: str) -> tuple[list[Block], list[Subtree]]:
+    """A page's blocks and its subtrees, each before its `parent`. The last is the whole page, and its own parent.
+
+    Unclosed elements end with their parent, and stray end tags are ignored.
     """
     reader = _Outliner()
     reader.feed(html.removeprefix("\ufeff"))
     reader.close()
-    return reader.blocks, reader.subtrees
+    blocks = [Block(text, is_links, holder.number) for text, is_links, holder in reader.blocks]
+    return blocks, [Subtree(*described, parent.number) for *described, parent in reader.subtrees]
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
     tag: str
-    slot: int
-    zone: int
-    silent: bool
-    first_block: int
+    path: int = 0
+    slot: int = 0
+    marks: int = 0
+    silent: bool = False
+    first_block: int = 0
     n_chars: int = 0
+    prose: int = 0
+    nameless_children: int = 0
+    number: int = 0
     parts: list[bytes] = field(default_factory=list)
 
 
@@ -76,7 +116,7 @@ class _Outliner(HTMLParser):
         super().__init__()
         self.blocks: list[tuple] = []
         self.subtrees: list[tuple] = []
-        self._path = [_Element("", 0, PAGE, False, 0)]
+        self._path = [_Element("")]
         self._open_tags = Counter()
         self._text: list[str] = []
         self._link_chars = 0
@@ -93,8 +133,8 @@ class _Outliner(HTMLParser):
         silent = tag in SILENT_TAGS or _is_hidden(attributes)
         if tag not in VOID_TAGS and (silent or tag in BLOCK_TAGS or self._open_tags[tag]):
             parent = self._path[-1]
-            slot, zone = _slot(tag, attributes, parent.slot), _zone(tag, attributes, parent.zone)
-            self._path.append(_Element(tag, slot, zone, silent or parent.silent, len(self.blocks)))
+            place, marks = _place(tag, attributes, parent), _marks(tag, attributes)
+            self._path.append(_Element(tag, *place, marks, silent or parent.silent, len(self.blocks)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -121,13 +161,14 @@ class _Outliner(HTMLParser):
         if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
             super().close()
         self._end_block()
-        while len(self._path) > 1:
+        while self._path:
             self._end_element()
 
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
-            holder = self._path[-1]
-            self.blocks.append((text, holder.zone, 2 * self._link_chars > len(text)))
+            holder, is_links = self._path[-1], 2 * self._link_chars > len(text) and not SENTENCE.fullmatch(text)
+            self.blocks.append((text, is_links and holder.tag != "h1", holder))
+            holder.prose += 0 if is_links else len(text)
             holder.parts.append(text.encode())
             holder.n_chars += len(text)
             self._in_link = False
@@ -138,10 +179,11 @@ class _Outliner(HTMLParser):
         self._open_tags[element.tag] -= 1
         if element.parts:
             digest = xxhash.xxh3_64_digest(b"\0".join([element.tag.encode(), *element.parts]))
-            self._path[-1].parts.append(digest)
-            self._path[-1].n_chars += element.n_chars
-            extent = element.n_chars, element.first_block, len(self.blocks) - 1
-            self.subtrees.append((long_hash(digest, element.slot), element.slot, element.zone == ARTICLE, *extent))
+            element.number, parent = len(self.subtrees), self._path[-1] if self._path else element
+            sizes = len(self.blocks) - element.first_block, element.n_chars, element.prose
+            self.subtrees.append((long_hash(digest, element.path), element.slot, element.marks, *sizes, parent))
+            parent.parts.append(digest)
+            parent.n_chars += element.n_chars
 
 
 def long_hash(content: bytes, seed: int = 0) -> int:
@@ -153,26 +195,37 @@ def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
 
 
-def _slot(tag: str, attributes: dict, around: int) -> int:
+def _place(tag: str, attributes: dict, parent: _Element) -> tuple[int, int]:
+    """The hashes of the path to a new child of `parent`, without and with the numbers of nameless layout elements."""
     if tag in ("html", "body"):
-        return around
+        return parent.path, parent.slot
     # Numbers in a class name, as in "post-1234", vary from page to page.
     stem = CLASS_STEM.match(attributes.get("class") or "")[0]
-    return long_hash(f"{tag}.{stem}".encode(), around)
+    step, is_nameless = f"{tag}.{stem}".encode(), not stem and tag in LAYOUT_TAGS
+    parent.nameless_children += is_nameless
+    return long_hash(step, parent.path), long_hash(step, parent.slot + is_nameless * parent.nameless_children)
 
 
-def _zone(tag: str, attributes: dict, around: int) -> int:
+def _marks(tag: str, attributes: dict) -> int:
     role = attributes.get("role")
     if tag == "main" or role == "main":
-        return max(around, MAIN)
-    if around == FURNITURE or tag in ("html", "body"):
-        return around
-    marks = {tag} & FURNITURE_TAGS
-    if attributes:
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
-        plain = " ".join(name for name in names if not DESCRIPTIVE_NAME.search(name))
-        marks |= FURNITURE_WORDS.intersection(re.split(r"[\W_]+", plain)) | ({role} & FURNITURE_ROLES)
-    # The header of an article holds its title.
-    if marks - ({"header"} if around == ARTICLE else set()):
-        return FURNITURE
-    return ARTICLE if tag == "article" or attributes.get("itemprop") == "articleBody" else around
+        return Mark.MAIN
+    marks = Mark.BY_TAG.get(tag, 0)
+    if attributes and tag not in ("html", "body"):
+        marks |= Mark.ARTICLE * (attributes.get("itemprop") == "articleBody")
+        marks |= Mark.FURNITURE * (role in FURNITURE_ROLES)
+        for name in (attributes.get("class") or "").split():
+            marks |= _name_marks(name, tag)
+        # The id of a section, heading or paragraph is an anchor for its topic, and hints at nothing.
+        marks |= _name_marks(attributes.get("id") or "", tag) & ~(Mark.HINT * (tag not in LAYOUT_TAGS))
+    return marks or Mark.HEADLINE * (tag == "h1")
+
+
+@lru_cache(4096)
+def _name_marks(name: str, tag: str) -> int:
+    words = set() if DESCRIPTIVE_NAME.search(name.lower()) else set(re.findall(r"[^\W\d_]+", name.lower()))
+    if words & DISCUSSION_WORDS:
+        return Mark.HINT if tag == "article" and words - DISCUSSION_WORDS else Mark.DISCUSSION
+    if words & FURNITURE_WORDS:
+        return Mark.HINT if words - FURNITURE_WORDS else Mark.FURNITURE
+    return Mark.HEADER * ("header" in words)

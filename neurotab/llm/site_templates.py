@@ -1,25 +1,36 @@
 """The main text of web pages, by removing each site's template.
 
-Tasks parse pages into blocks and hashed subtrees. Spark counts the subtrees per host, and those that recur on many of
-a host's pages are its template. What no count can reveal, such as comments that are new on every page or the frame of
-a host with one page, is recognized by its markup.
+Tasks parse pages into blocks and hashed subtrees. Spark counts the subtrees per host. Those that recur on many of a
+host's pages are its template, and the slots whose text changes are where its stories stand; `story` applies both.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from neurotab.functions.columns import named
 from neurotab.llm.batches import map_column
-from neurotab.llm.columns import let, text_of
-from neurotab.llm.html_outline import ARTICLE, OUTLINE_TYPE, PAGE, long_hash, outline
-from neurotab.llm.lookups import fits_broadcast, store
+from neurotab.llm.columns import text_of
+from neurotab.llm.html_outline import OUTLINE_TYPE, Block, Subtree, long_hash, outline
+from neurotab.llm.lookups import look_up, store
+from neurotab.llm.story import Site, story_text
 from neurotab.operators.joins import salted_join
+from neurotab.operators.ordering import top_per_group
 from neurotab.session import materialize
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:]*)"
+# The numbers in a block this short, such as a date or a count of views, do not make a page another page.
+COUNTER_CHARS = 40
+NO_NUMBERS = str.maketrans("", "", "0123456789,.")
+# A host's average is kept for its slots with the most changing prose. In any other, each page's own prose counts.
+SLOTS_PER_HOST = 32
+PAGES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -27,8 +38,12 @@ class Recurrence:
     """A subtree is template if it is on `min_pages` and `min_percent` of its host's pages.
 
     Menus and adverts may take turns in a slot of the layout. If `min_percent` of a slot's text recurs, a subtree there
-    needs only `min_rotating_percent` of the pages. Articles can share a sentence, so inside an element marked as one
-    only the last two settings apply. Pages with the same content count once, so a much-copied story is no template.
+    needs only `min_rotating_percent` of the pages. Stories can share a sentence, so in their places it needs
+    `min_article_pages` and `min_article_percent`.
+
+    A much-copied story is no template: pages with the same text count once, and a host with less than
+    `min_changing_chars` of changing prose per page holds one story. That host, like one with too few pages, is judged
+    by its markup alone.
     """
 
     min_pages: int = 3
@@ -36,6 +51,7 @@ class Recurrence:
     min_rotating_percent: float = 0.5
     min_article_pages: int = 5
     min_article_percent: float = 90
+    min_changing_chars: int = 30
 
 
 def extract_main_text(
@@ -47,9 +63,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Return each row's id and address, its main `text`, its `n_blocks` of text and how many were `template_blocks`.
 
-    After the template and marked furniture are gone, the text is that of the page's articles if it marks any, else
-    that of its main element, else all that is left. Outside articles, blocks that are mostly links go too. Character
-    references are decoded, white space in a block becomes one space, and blocks are joined by line feeds.
+    The story is the element that holds most of the changing prose, widened to its headline or to an article or main
+    element around it. Its text is what remains of it without template, comments, marked boxes and lists of links.
+    Character references are decoded, white space in a block becomes one space, and blocks are joined by line feeds.
 
     Null, empty and textless pages give the empty text. An address that is null or names no host has no template. Null
     ids and repeated rows each give their own row.
@@ -59,18 +75,12 @@ def extract_main_text(
     parsed = map_column(addressed, F.col("html"), _outlines, f"{OUTLINE_TYPE}, content long", ["id", "url", "host"])
     outlines = materialize(parsed, "page-outlines", codec="zstd")
 
-    templates = store(_templates(outlines, recurrence), "site-templates")
-    if fits_broadcast(templates, "template"):
-        matched = outlines.join(F.broadcast(templates), "host", "left")
-    else:
-        matched = salted_join(outlines.withColumn("page", F.xxhash64("id", "url")), templates, ["host"], "page", "left")
-    return matched.withColumn("deleted", _template_blocks(F.col("subtrees"), F.col("template"))).select(
-        F.col("id").alias(page_id),
-        F.col("url").alias(url),
-        let(_without(F.col("blocks"), F.col("deleted")), _main_text).alias("text"),
-        F.size("blocks").alias("n_blocks"),
-        F.size("deleted").alias("template_blocks"),
-    )
+    sites = store(_sites(outlines, recurrence), "site-templates")
+    matched = look_up(outlines.withColumn("page", F.xxhash64("id", "url")), sites, ["host"], "page", "left")
+    schema = StructType([*outlines["id", "url"].schema, *StructType.fromDDL("text string, n_blocks int, template int")])
+    extracted = matched.select("id", "url", "host", "blocks", "subtrees", "site")
+    stories = extracted.mapInArrow(partial(_stories, recurrence=recurrence), schema)
+    return stories.toDF(page_id, url, "text", "n_blocks", "template_blocks")
 
 
 def _outlines(pages: pa.Array) -> dict:
@@ -78,58 +88,81 @@ def _outlines(pages: pa.Array) -> dict:
     return {"blocks": blocks, "subtrees": subtrees, "content": list(map(_content_hash, blocks))}
 
 
-def _content_hash(blocks: list[tuple]) -> int:
-    """Equal for pages that differ only outside the likeliest place of their main text."""
-    likeliest = max((zone for _, zone, _ in blocks), default=PAGE)
-    return long_hash("\n".join(text for text, zone, _ in blocks if zone == likeliest).encode())
+def _content_hash(blocks: list[Block]) -> int:
+    texts = (text if len(text) > COUNTER_CHARS else text.translate(NO_NUMBERS) for text, _, _ in blocks)
+    return long_hash("\n".join(texts).encode())
 
 
-def _templates(outlines: DataFrame, recurrence: Recurrence) -> DataFrame:
-    """Each host's `template`. As every member needs a share of the pages, its size does not grow with their number."""
+def _sites(outlines: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """For each host that counts can judge, its `site`: `host_pages`, the `changing` slots and the `template`.
+
+    Every member of a template needs a share of the pages, so its size does not grow with their number.
+    """
     hosted = outlines.where("host IS NOT NULL AND size(subtrees) > 0")
+    # Slot 0 is the page as a whole, which is counted only for any loose text of its own.
     counts = (
         hosted.select("host", "content", F.inline("subtrees"))
-        .groupBy("host", "slot", "hash", "in_article", "n_chars")
-        .agg(F.count_distinct("content").alias("pages"))
+        .where("slot != 0 OR prose > 0")
+        .groupBy("host", "hash", "n_chars")
+        .agg(F.count_distinct("content").alias("pages"), F.min("slot").alias("slot"), F.max("prose").alias("prose"))
     )
     counts = store(counts, "subtree-counts")
     hosts = hosted.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
-    rotates = f"100 * sum(IF(pages > 1, pages * n_chars, 0)) >= {recurrence.min_percent} * sum(pages * n_chars)"
-    slots = counts.groupBy("host", "slot").agg(F.expr(rotates).alias("rotates"))
+    hosts = store(hosts.where(F.col("host_pages") >= recurrence.min_pages), "hosts")
+    repeated = look_up(counts.where(F.col("pages") >= recurrence.min_pages), hosts, ["host"], "hash")
+    repeated = store(repeated.withColumn("percent", F.expr("100 * pages / host_pages")), "recurring-subtrees")
+    is_common = F.col("percent") >= recurrence.min_percent
 
-    least_pages = F.when(F.col("in_article"), recurrence.min_article_pages).otherwise(recurrence.min_pages)
-    least_percent = (
-        F.when(F.col("in_article"), recurrence.min_article_percent)
-        .when(F.col("rotates"), recurrence.min_rotating_percent)
-        .otherwise(recurrence.min_percent)
+    # A slot's changing prose is that of its distinct subtrees, less the common ones.
+    rotates = f"100 * sum(IF(pages > 1, pages * n_chars, 0)) >= {recurrence.min_percent} * sum(pages * n_chars)"
+    constant = repeated.where(is_common).selectExpr("host", "slot", "-prose AS prose")
+    slots = counts.unionByName(constant, allowMissingColumns=True).groupBy("host", "slot")
+    slots = store(slots.agg(F.expr(rotates).alias("rotates"), F.sum("prose").alias("changing")), "slots")
+    templates = (
+        salted_join(repeated, slots, ["host", "slot"], "hash")
+        .where(is_common | (F.col("rotates") & (F.col("percent") >= recurrence.min_rotating_percent)))
+        .groupBy("host")
+        .agg(F.collect_list(F.struct("hash", "pages")).alias("template"))
     )
-    recurring = salted_join(counts.where(F.col("pages") >= least_pages), slots, ["host", "slot"], "hash")
     return (
-        salted_join(store(recurring, "recurring-subtrees"), hosts, ["host"], "hash")
-        .where(100 * F.col("pages") >= least_percent * F.col("host_pages"))
+        top_per_group(slots.where("changing > 0"), "host", [F.desc("changing"), F.col("slot")], SLOTS_PER_HOST, "place")
         .groupBy("host")
-        .agg(F.collect_list("hash").alias("template"))
+        .agg(F.collect_list(F.struct("slot", "changing")).alias("changing"), F.sum("changing").alias("total"))
+        .join(hosts, "host")
+        .where(F.col("total") >= recurrence.min_changing_chars * F.col("host_pages"))
+        .join(templates, "host", "left")
+        .select("host", F.struct("host_pages", "changing", "template").alias("site"))
     )
 
 
-def _template_blocks(subtrees: Column, template: Column) -> Column:
-    """The numbers of the blocks that lie in a subtree of the template."""
-
-    def covered(on_page: Column) -> Column:
-        recurring = F.filter(subtrees, lambda subtree: F.array_contains(on_page, subtree["hash"]))
-        return F.array_distinct(F.flatten(F.transform(recurring, lambda tree: F.sequence(tree["first"], tree["last"]))))
+def _site(counted: dict | None, recurrence: Recurrence) -> Site:
+    if counted is None:
+        return Site()
+    n_pages = counted["host_pages"]
 
-    return let(F.array_intersect(template, subtrees["hash"]), covered)
+    def on_at_least(percent: float, pages: int = 0) -> frozenset[int]:
+        least = max(percent * n_pages, 100 * pages)
+        return frozenset(subtree["hash"] for subtree in counted["template"] or () if 100 * subtree["pages"] >= least)
 
+    everywhere = on_at_least(recurrence.min_article_percent, recurrence.min_article_pages)
+    changing = {slot["slot"]: slot["changing"] / n_pages for slot in counted["changing"]}
+    return Site(on_at_least(0), on_at_least(recurrence.min_percent), everywhere, changing)
 
-def _without(blocks: Column, deleted: Column) -> Column:
-    return F.transform(F.array_except(F.transform(blocks, lambda _, no: no), deleted), lambda no: blocks[no])
 
+def _stories(batches: Iterator[pa.RecordBatch], recurrence: Recurrence) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            ids, urls, hosts, blocks, subtrees, counted = batch.slice(start, PAGES_AT_ONCE).columns
+            places = {host: place for place, host in enumerate(hosts.to_pylist())}
+            sites = {host: _site(counted[place].as_py(), recurrence) for host, place in places.items()}
+            pages = _tuples(blocks, Block), _tuples(subtrees, Subtree), map(sites.get, hosts.to_pylist())
+            texts, recurring = zip(*map(story_text, *pages), strict=True)
+            columns = [ids, urls, pa.array(texts, pa.string()), blocks.value_lengths(), pa.array(recurring, pa.int32())]
+            yield pa.record_batch(columns, names=["id", "url", "text", "n_blocks", "template"])
 
-def _main_text(blocks: Column) -> Column:
-    def text_in(zone: Column) -> Column:
-        chosen = F.filter(blocks, lambda block: (block["zone"] == zone) & (~block["is_links"] | (zone == ARTICLE)))
-        return F.array_join(chosen["text"], "\n")
 
-    prose = F.filter(blocks, lambda block: ~block["is_links"])
-    return let(F.greatest(F.array_max(prose["zone"]), F.lit(PAGE)), text_in)
+def _tuples[T](lists: pa.ListArray, kind: type[T]) -> Iterator[list[T]]:
+    """Each list of structs as named tuples. Going field by field is many times faster than row by row."""
+    tuples = list(map(kind, *(field.to_numpy(zero_copy_only=False).tolist() for field in lists.flatten().flatten())))
+    bounds = lists.offsets.to_numpy()
+    return (tuples[start:end] for start, end in pairwise(bounds - bounds[0]))

@@ -1,14 +1,18 @@
 """Outlining pages, and removing what recurs on a host. The pages are made up."""
 
 import html
+import random
 import re
+from collections import Counter
+from itertools import product
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
 
 from neurotab.llm import queries
 from neurotab.llm.html_outline import outline
-from neurotab.llm.site_templates import extract_main_text
+from neurotab.llm.site_templates import Recurrence, extract_main_text
 from neurotab.sources.tables import small_table
 from tests.building import tuples
 from tests.llm.building import by_id, sentence
@@ -23,15 +27,82 @@ def main_texts(spark, addressed):
     return [rows[no].text for no in range(len(addressed))]
 
 
-def test_the_given_pages_give_their_articles(spark, data_dir):
+def article_of(page):
+    article = (page["html"] or "").partition("<article>")[2].partition("</article>")[0]
+    blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
+    return "\n".join(filter(None, blocks))
+
+
+@pytest.fixture(scope="module")
+def given_pages(data_dir):
+    rows = pq.read_table(f"{data_dir}/pages.parquet").to_pylist()
+    return [page | {"host": urlsplit(page["url"] or "").hostname} for page in rows]
+
+
+def test_the_given_pages_give_their_articles(spark, data_dir, given_pages):
     rows = by_id(queries.main_text(spark, data_dir), "page_id")
-    given = pq.read_table(f"{data_dir}/pages.parquet").to_pylist()
-    assert len(rows) == len(given)
-    for page in given:
-        article = (page["html"] or "").partition("<article>")[2].partition("</article>")[0]
-        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
-        text = "\n".join(filter(None, blocks))
-        assert rows[page["page_id"]][1:4] == (page["url"], text, len(text))
+    assert len(rows) == len(given_pages)
+    for page in given_pages:
+        assert rows[page["page_id"]][1:4] == (page["url"], article_of(page), len(article_of(page)))
+
+
+def test_counts_alone_find_the_given_articles_of_larger_hosts(spark, given_pages):
+    sizes = Counter(page["host"] for page in given_pages)
+    chosen = [page for page in given_pages if page["host"] and sizes[page["host"]] >= 5]
+    neutral = [re.sub(r"<(/?)(nav|footer|article|div)[^>]*>", r"<\1div>", page["html"] or "") for page in chosen]
+    untitled = [body.replace("h1>", "p>") for body in neutral]
+    urls, articles = [page["url"] for page in chosen], list(map(article_of, chosen))
+    others = [f"//untitled.{page['host']}" for page in chosen] + [None] * len(chosen)
+    found = main_texts(spark, list(zip(urls + others, neutral + untitled * 2, strict=True)))
+    assert found[: 2 * len(chosen)] == articles * 2
+    # Without a host nothing is counted, and nothing else tells these articles from their surroundings.
+    assert not set(found[2 * len(chosen) :]) & set(filter(None, articles))
+
+
+def test_template_blocks_equal_a_plain_count_per_host(spark):
+    generator, boxes = random.Random(0), [sentence(6, no) for no in range(8)]
+    sites = [(host, [sentence(30, 100 * host + no)]) for host in range(1, 12) for no in range(host)]
+    for _, blocks in sites:
+        blocks += (box for rank, box in enumerate(boxes) if generator.random() < rank / 7)
+    seen = Counter((host, block) for host, blocks in sites for block in blocks)
+    kept = [[block for block in blocks if seen[host, block] < max(3, host / 2)] for host, blocks in sites]
+    rows = [(no, f"//h{host}", f"<p>{own}<ul><li>{'<li>'.join(rest)}") for no, (host, (own, *rest)) in enumerate(sites)]
+    extracted = extract_main_text(pages(spark, rows), Recurrence(min_rotating_percent=50))
+    assert tuples(extracted.select("page_id", "text", "template_blocks")) == [
+        (no, "\n".join(blocks), len(sites[no][1]) - len(blocks)) for no, blocks in enumerate(kept)
+    ]
+
+
+def test_counts_find_the_story_whatever_its_surroundings_are_called(spark):
+    story = "<h1>{title}</h1><p>{first}</p><p>{second}</p>"
+    layouts = [
+        f'<div class="content-sidebar-wrap"><article>{story}</article><aside>{{other}}</aside></div>',
+        f"<form><article>{story}</article><footer>{{other}}</footer></form>",
+        f'<article class="post comments-open">{story}</article>',
+        '<article><h1>{title}</h1><p>{first}</p><section id="social-history">{second}</section></article>',
+        '<article><h1>{title}</h1><p>{first}<div class="social-history">{second}</div><div class="ad">{other}</div>',
+        "<main><header><h1>{title}</h1></header><p>{first}</p><p>{second}</p></main>",
+        f"<div>{story}</div><article><p>{{other}}</p></article>",
+        '<main><h1>{title}</h1><p>{first}</p><p><a href="/">{second}</a></p></main>',
+        f'<div class="sidebar">{story}</div>',
+        '<div class="top"><h1>{title}</h1></div><article><p>{first}</p><p>{second}</p></article>',
+        f'<div>{story}</div><div id="comments">{"<p>{other} {other}" * 12}</div>',
+        f"<div>{story}</div><div><p>{{other}}</p></div>",
+    ]
+    frame = "<div>Welcome to our site.</div><header><h1>Our site</h1></header>{}<div>All about us.</div>"
+    site, expected = [], []
+    for (host, layout), no in product(enumerate(layouts), range(20)):
+        title, first, second, other = (sentence(length, 100 * no + length) for length in (5, 40, 20, 15))
+        body = layout.format(title=title, first=first, second=second, other=other)
+        site.append((f"http://host{host}.example/{no}", frame.format(body)))
+        expected.append(f"{title}\n{first}\n{second}")
+    assert main_texts(spark, site) == expected
+
+
+def test_one_story_at_several_addresses_is_not_lost_to_a_counter(spark):
+    story, counters = sentence(60, 1), [["9 views", "1,204 views", "77 views"], ["Seen once", "Seen twice", "Unseen"]]
+    site = [(f"//h{no}", f"<div><p>{story}</div><div>{each}</div>") for no in (0, 1) for each in counters[no]]
+    assert main_texts(spark, site) == [f"{story}\n{each}" for host in counters for each in host]
 
 
 @pytest.mark.parametrize(
