@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from neurotab.llm.chain_scan import messages
 from neurotab.llm.words import owners
 
 SMALLEST_CHANCE = 1e-9
@@ -32,6 +33,10 @@ class Chains:
         """Add up a value per line for each text; 0 for a text without lines."""
         return np.bincount(owners(self.bounds), values, len(self.bounds) - 1).astype(float)
 
+    def means(self, chances: np.ndarray) -> np.ndarray:
+        """Each text's weighted mean of a chance per line."""
+        return np.clip(self.totals(self.weights * chances), 0, 1)
+
 
 @dataclass(frozen=True)
 class Beliefs:
@@ -43,17 +48,25 @@ class Beliefs:
     by_coupling: np.ndarray
 
 
+def marginals(chains: Chains, parameters: np.ndarray) -> np.ndarray:
+    """Each line's exact chance of being good under `parameters`: a weight per feature, then the coupling."""
+    return _chance(sum(_log_odds(chains, parameters)))
+
+
 def forward_backward(chains: Chains, parameters: np.ndarray) -> Beliefs:
-    """The exact marginals under `parameters`: a weight per feature, then the coupling."""
-    fields = np.einsum("lf,f->l", chains.features, parameters[:-1])
+    """The `marginals`, with the scores and the derivatives that a fit needs."""
+    fields, from_before, from_after = _log_odds(chains, parameters)
     bond = np.tanh(np.clip(parameters[-1], -MAX_COUPLING, MAX_COUPLING) / 2)
-    messages, along_weights, along_coupling = _sweep(chains, fields, bond, 1) + _sweep(chains, fields, bond, -1)
-    good = (1 + np.tanh((fields + messages) / 2)) / 2
+    chain_no = owners(chains.ends)
+    onward = _message_slopes(fields + from_before, chains.weights, chain_no, bond)
+    backward = _message_slopes((fields + from_after)[::-1], chains.weights[::-1], chain_no[::-1], bond)
+    along_weights, along_coupling = onward + backward[:, ::-1]
+    good = _chance(fields + from_before + from_after)
     variance = good * (1 - good)
     # Covariances are symmetric: a field moves the weighted mean as much as the weights, added to all fields, move it.
     return Beliefs(
         good,
-        scores=np.clip(chains.totals(chains.weights * good), 0, 1),
+        scores=chains.means(good),
         by_field=variance * (chains.weights + along_weights),
         by_coupling=chains.totals(chains.weights * variance * along_coupling),
     )
@@ -62,7 +75,8 @@ def forward_backward(chains: Chains, parameters: np.ndarray) -> Beliefs:
 def fit(chains: Chains, labels: np.ndarray, penalty: float, max_steps: int = 100) -> np.ndarray:
     """The parameters under which the texts' scores best predict their 0/1 `labels`, with an L2 `penalty`.
 
-    The lines' labels stay hidden, so a bad document may have good lines. Fisher scoring finds the optimum.
+    The lines' labels stay hidden, so a bad document may have good lines. Fisher scoring finds the optimum; it is an
+    error if `max_steps` do not suffice.
     """
 
     def evaluate(parameters: np.ndarray) -> tuple[float, np.ndarray, Beliefs]:
@@ -83,26 +97,36 @@ def fit(chains: Chains, labels: np.ndarray, penalty: float, max_steps: int = 100
             step /= 2
         gain, parameters = loss - trial[0], parameters + step
         loss, chances, beliefs = trial
-        if gain < 1e-4 * loss:
-            break
-    return parameters
-
-
-def _sweep(chains: Chains, fields: np.ndarray, bond: float, direction: int) -> np.ndarray:
-    """The message that each line gets from one side, and its derivatives along the weights and by the coupling."""
-    received = np.zeros((3, len(fields)))
-    sender = chains.ends[:-1] if direction == 1 else chains.ends[1:] - 1
-    ahead = np.diff(chains.ends) - 1
-    while (going := ahead > 0).any():
-        sender, ahead = sender[going], ahead[going] - 1
-        message, along_weights, along_coupling = received[:, sender]
-        leaning = np.tanh((fields[sender] + message) / 2)
-        damping = 1 - (bond * leaning) ** 2
-        slope = bond * (1 - leaning**2) / damping
-        received[:, sender + direction] = (
-            2 * np.arctanh(bond * leaning),
-            slope * (along_weights + chains.weights[sender]),
-            slope * along_coupling + leaning * (1 - bond**2) / damping,
-        )
-        sender = sender + direction
-    return received
+        if gain <= 1e-4 * loss:
+            return parameters
+    raise RuntimeError(f"The quality model did not converge in {max_steps} steps.")
+
+
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _log_odds(chains: Chains, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What speaks for each line being good: its own field, and the messages from the lines before and after it."""
+    fields = np.einsum("lf,f->l", chains.features, parameters[:-1])
+    transitions = np.exp(np.clip(parameters[-1], -MAX_COUPLING, MAX_COUPLING) * np.eye(2))
+    sides = messages(np.exp(np.minimum(0, [-fields, fields])), transitions, chains.ends)
+    return fields, *(np.log(good / bad) for bad, good in sides)
+
+
+def _message_slopes(sent: np.ndarray, weights: np.ndarray, chain_no: np.ndarray, bond: float) -> np.ndarray:
+    """The derivatives of the message that each line gets from the one before, along the weights and by the coupling.
+
+    Each is a multiple of the one before plus a term of its own, so doubling the reach adds them up in log n steps.
+    """
+    leaning, linked = np.tanh(sent[:-1] / 2), chain_no[1:] == chain_no[:-1]
+    damping = 1 - (bond * leaning) ** 2
+    factors, slopes = np.zeros(len(sent)), np.zeros((2, len(sent)))
+    factors[1:] = linked * bond * (1 - leaning**2) / damping
+    slopes[:, 1:] = factors[1:] * weights[:-1], linked * leaning * (1 - bond**2) / damping
+    reach = 1
+    while factors.any():
+        slopes[:, reach:] += factors[reach:] * slopes[:, :-reach]
+        factors[reach:] = factors[reach:] * factors[:-reach]
+        reach *= 2
+    return slopes

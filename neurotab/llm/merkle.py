@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neurotab.functions.columns import named
-from neurotab.llm.columns import let
 from neurotab.llm.lookups import look_up, store
 from neurotab.session import materialize
 

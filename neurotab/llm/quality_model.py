@@ -87,9 +87,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     def score(texts: pa.Array) -> dict:
         counts, bounds = _line_counts(texts)
         chains = _chains(counts, bounds, ends=bounds)
-        beliefs = line_chain.forward_backward(chains, parameters)
-        by_line = pa.ListArray.from_arrays(bounds.astype(np.int32), beliefs.good)
-        return {"line_scores": by_line, "score": beliefs.scores, "predicted": (beliefs.scores >= 0.5).astype(np.int32)}
+        good = line_chain.marginals(chains, parameters)
+        by_line, scores = pa.ListArray.from_arrays(bounds.astype(np.int32), good), chains.means(good)
+        return {"line_scores": by_line, "score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
     others = [name for name in docs.columns if name != text]
     return map_column(docs, text_of(text), score, "line_scores array<double>, score double, predicted int", others)

@@ -1,16 +1,17 @@
 """The stages from documents to sequences, and every report on empty tables. The addresses are made up."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from neurotab.llm import queries
-from neurotab.llm.chat import format_conversations, read_back_digests
-from neurotab.llm.vocabulary import tokenizer_file, unpack_ids
+from neurotab.llm.vocabulary import unpack_ids
 from neurotab.session import materialize
-from neurotab.sources.tables import read_table, small_table
+from neurotab.sources.tables import small_table
 from tests.llm.building import sentence
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -24,6 +25,9 @@ REPORTS = [
     queries.near_duplicates,
     queries.quality_scores,
     queries.exact_duplicates,
+    queries.chat_round_trip,
+    queries.language_predictions,
+    queries.token_alignment,
     corpus_pipeline.run,
 ]
 FIRST, SECOND, THIRD = (sentence(80, seed) for seed in range(3))
@@ -37,6 +41,13 @@ TEXTS = {
     7: f"{THIRD} Write to someone@mail.example today.",
 }
 SURVIVORS = {4: TEXTS[4], 5: SECOND, 7: f"{THIRD} Write to [EMAIL] today."}
+ODD_ROWS = [(1, sentence(170_000, 3)), (2, FIRST), (2, FIRST), (None, SECOND), (3, None), (4, "")]
+CLASHING = ["kept", "spans", "id", "doc", "row", "token_ids", "length", "_findings", "_key"]
+
+
+def odd_documents(spark):
+    docs = small_table(spark, [(*row, None, None, len(row[1] or "")) for row in ODD_ROWS], SCHEMA)
+    return docs.withColumns({name: F.lit(name) for name in CLASHING})
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +71,54 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     assert sorted(docs.collect()) == expected
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.apply_quality_rules, [0, 1, 2, 3]),
+        (corpus_pipeline.remove_exact_copies, [0, 1, 3, 4]),
+        (corpus_pipeline.remove_near_copies, range(6)),
+        (corpus_pipeline.mask_personal_data, range(6)),
+    ],
+)
+def test_odd_rows_pass_through_each_filtering_stage(spark, stage, kept):
+    result = stage(spark, odd_documents(spark), "")
+    expected = Counter((*ODD_ROWS[no], None, None, len(ODD_ROWS[no][1] or ""), *CLASHING) for no in kept)
+    assert Counter(map(tuple, result.collect())) == expected
+
+
+def test_odd_rows_are_packed(spark, tokenizer):
+    expected = Counter()
+    for doc_id, text in ODD_ROWS:
+        expected[doc_id] += len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
+    packed = corpus_pipeline.pack_sequences(spark, odd_documents(spark), "")
+    assert dict(packed.groupBy("doc_id").sum("length").collect()) == expected
+
+
+def test_a_stopped_run_carries_on_and_other_input_is_refused(spark, tmp_path, monkeypatch):
+    docs = small_table(spark, [(no, text, "en", None, 0) for no, text in TEXTS.items()], SCHEMA)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    started, output = [], str(tmp_path / "sequences")
+
+    def watched(name, stage, *arguments):
+        started.append(name)
+        if started.count("personal_data") == 1:
+            return arguments[1].withColumn("text", F.raise_error("stopped").cast("string"))
+        return stage(*arguments)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, partial(watched, n, f)) for n, f in corpus_pipeline.STAGES])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), output).collect()} == set(SURVIVORS)
+    assert corpus_pipeline.run(spark, str(tmp_path), output).count()
+    assert started == ["quality_rules", "exact_dedup", "near_dedup", "personal_data", "personal_data", "packing"]
+
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "documents.parquet"))
+    docs.write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+
+
 def test_the_command_stores_the_survivors_as_sequences(spark, tmp_path, tokenizer):
     rows = [(no, text, "en", None, 0) for no, text in TEXTS.items()]
     small_table(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
@@ -73,9 +132,3 @@ def test_the_command_stores_the_survivors_as_sequences(spark, tmp_path, tokenize
 @pytest.mark.parametrize("report", REPORTS)
 def test_empty_tables_give_empty_reports(spark, empty_dir, report):
     assert report(spark, empty_dir).collect() == []
-
-
-def test_no_conversations_give_no_rows(spark, empty_dir):
-    ranks = tokenizer_file(queries.CHAT_TOKENIZER)
-    formatted = format_conversations(read_table(spark, empty_dir, "conversations"), ranks)
-    assert read_back_digests(formatted, ranks).collect() == []

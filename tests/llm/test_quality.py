@@ -1,7 +1,8 @@
 """The line rules, and the conditional random field that scores lines. The junk texts are made up."""
 
+import math
 import zlib
-from itertools import pairwise, product
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from neurotab.llm import line_chain, queries
 from neurotab.llm.quality_model import fit_quality_model, score_quality
 from neurotab.llm.quality_rules import QualityRules, clean_lines, keep_clean
-from neurotab.sources.tables import small_table
+from neurotab.sources.tables import read_table, small_table, write_table
 from tests.llm import brute_force
 from tests.llm.building import by_id, documents, sentence, words
 
@@ -28,6 +29,7 @@ def test_the_given_documents_are_measured_exactly_and_judged_as_labelled(spark,
         no: brute_force.word_measures(text) for no, text in given_texts.items()
     }
     assert not any(row.kept and row.base_failed for row in rows.values())
+    assert all(row.kept == brute_force.survives_line_rules(given_texts[no], QualityRules()) for no, row in rows.items())
     for label in (0, 1):
         judged = [rows[no].kept for no, mark in given_quality.items() if mark == label and not rows[no].base_failed]
         assert np.mean(judged) == pytest.approx(label, abs=0.02 if label else 0.1)
@@ -129,6 +131,30 @@ def test_held_out_documents_are_classified_accurately(spark, data_dir, given_tex
         assert np.mean(predicted) == pytest.approx(label, abs=0.1)
 
 
+def test_flipping_the_held_out_labels_changes_no_score(spark, small_data_dir, tmp_path):
+    flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)")
+    write_table(read_table(spark, small_data_dir, "labels").withColumn("quality", flipped), str(tmp_path), "labels")
+    write_table(read_table(spark, small_data_dir, "documents"), str(tmp_path), "documents")
+    assert by_id(queries.quality_scores(spark, str(tmp_path))) == by_id(queries.quality_scores(spark, small_data_dir))
+
+
+def test_a_chain_of_very_many_lines_equals_a_sweep_line_by_line():
+    chains, parameters = random_chains([200_000])
+    fields, bond = (chains.features @ parameters[:-1]).tolist(), math.tanh(parameters[-1] / 2)
+
+    def received(in_order):
+        sent = accumulate(in_order, lambda told, own: 2 * math.atanh(bond * math.tanh((told + own) / 2)), initial=0)
+        return np.fromiter(sent, float, len(in_order))
+
+    log_odds = received(fields) + fields + received(fields[::-1])[::-1]
+    np.testing.assert_allclose(line_chain.marginals(chains, parameters), 1 / (1 + np.exp(-log_odds)), atol=1e-12)
+
+
+def test_a_fit_that_does_not_converge_is_refused():
+    with pytest.raises(RuntimeError, match="did not converge"):
+        line_chain.fit(random_chains([3, 4, 2])[0], np.array([1, 0, 1]), penalty=0.05, max_steps=1)
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     good = ["\n".join(sentence(5 + (no + line) % 30, 10 * no + line) for line in range(1 + no % 4)) for no in range(80)]
