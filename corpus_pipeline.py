@@ -4,44 +4,70 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns of `documents`, with `n_chars` brought up to date where they change the text.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
+
+The same command carries on after a stop, from the last finished stage in OUTPUT-stages.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from neurotab.jobs.stages import finished, once
 from neurotab.llm.exact_duplicates import drop_exact_copies
 from neurotab.llm.near_duplicates import drop_near_duplicates
-from neurotab.llm.packing import write_buckets
 from neurotab.llm.personal_data import redact_personal_data
 from neurotab.llm.quality_rules import keep_clean
 from neurotab.llm.queries import read_texts, training_sequences
-from neurotab.session import build_session, materialize
+from neurotab.session import build_session, run_folder
+from neurotab.sources import folders
+from neurotab.sources.tables import table_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and the documents that the rules reject; null and empty texts are among those."""
+    """Remove bad lines, and the documents that the rules reject; null and empty texts are among those.
+
+    Each row is judged alone and whole, however long, so repeated rows stay or go together. Other columns pass through
+    whatever their names, and an empty table stays empty.
+    """
     return _recounted(keep_clean(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that are equal but for white space: the longest, then the smallest id."""
+    """Keep one row of the texts that are equal but for white space: the longest, then the smallest id, null last.
+
+    Null, empty and blank texts are all equal, and a repeated row stays once. Long texts are compared whole, in chunks.
+    Other columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and every row without an id or without words."""
+    """Keep the smallest id of each group of near duplicates, and every row with a null id or without words.
+
+    Rows that share an id, repeated ones too, stay or go together. Long texts count with all their shingles. Other
+    columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind. Every row stays, and texts without any are unchanged."""
+    """Replace personal data and keys by their kind. Every row stays; a text without any is unchanged, even if null.
+
+    Long texts are searched whole, and repeated rows are masked alike. Other columns pass through whatever their names,
+    and an empty table stays empty.
+    """
     return _recounted(redact_personal_data(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row and cut it into sequences of power-of-two lengths; a null text gives the end token alone."""
+    """Encode every row and cut it into sequences of power-of-two lengths; a null or empty text is the end token alone.
+
+    A long text gives as many sequences as it needs, and null ids and repeated rows each give their own. Other columns
+    are ignored whatever their names, and an empty table gives no sequences.
+    """
     return training_sequences(docs)
 
 
@@ -54,21 +80,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written to the shared folder and read from there."""
-    docs = read_texts(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`, and return the sequences as stored in `output`.
+
+    That is a new folder, by default in the shared one. Each earlier result is written to the folder of its stage in
+    `output` + "-stages" and read from there. A second run skips the finished stages, and refuses other input files.
+    """
+    output = (output or run_folder(spark, "sequences")).rstrip("/")
+    work_dir, docs = f"{output}-stages", read_texts(spark, sf_dir, "documents")
+    inputs = {"files": folders.fingerprint(spark, table_path(sf_dir, "documents"))}
+    if not finished(spark, work_dir, "input", inputs) and folders.exists(spark, output):
+        raise FileExistsError(f"{output} was not made by this pipeline. Choose a new folder.")
+    once(spark, work_dir, "input", inputs, lambda: None)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = output if name == STAGES[-1][0] else f"{work_dir}/{name}"
+        once(spark, work_dir, name, inputs, partial(_write_whole, spark, partial(stage, spark, docs, sf_dir), folder))
+        docs = spark.read.parquet(folder)
     return docs
 
 
 def main(arguments: list[str] | None = None) -> None:
-    """Run the pipeline and store its sequences by bucket."""
+    """Run the pipeline, or carry on with it."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
     chosen = parser.parse_args(arguments)
-    write_buckets(run(build_session("corpus pipeline"), chosen.tables), chosen.output)
+    run(build_session("corpus pipeline"), chosen.tables, chosen.output)
+
+
+def _write_whole(spark: SparkSession, compute: Callable[[], DataFrame], folder: str) -> None:
+    """Make `folder` appear complete or not at all, so that a stopped run leaves nothing that has to be deleted."""
+    if not folders.exists(spark, folder):
+        with folders.drafted(spark, folder) as draft:
+            compute().write.parquet(draft)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
