@@ -46,7 +46,7 @@ def cross_validate(
         n_rows = sum(sizes.values()) - sizes.get(fold, 0)
         if not n_rows:
             return test.selectExpr("*", "double(NULL) AS probability", "int(NULL) AS predicted")
-        scaler = stored_scaler(train, features, folder)
+        scaler = stored_scaler(train, features, folder, seed)
         options = {"seed": seed, "sharding": sharding, "n_rows": n_rows, "progress_dir": f"{folder}/progress"}
         trained = train_networks(scaler.apply(train), row_id, features, "label", {DEFAULT_NETWORK: settings}, **options)
         network = trained[DEFAULT_NETWORK][-1].network

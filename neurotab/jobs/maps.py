@@ -81,7 +81,7 @@ def _train(
     examples: Examples, output_dir: str, grids: Sequence[tuple[int, int]], schedule: MapSchedule, seed: int
 ) -> tuple[Scaler, dict[str, list[MapEpoch]]]:
     spark, rows = examples.rows.sparkSession, examples.complete()
-    scaler = stored_scaler(rows, examples.features, output_dir)
+    scaler = stored_scaler(rows, examples.features, output_dir, seed)
     starts = random_codebooks(spark, {grid_name(*grid): grid for grid in grids}, len(examples.features), seed)
     progress = f"{output_dir}/progress"
     histories = train_maps(scaler.apply(rows), examples.features, starts, schedule, progress_dir=progress)

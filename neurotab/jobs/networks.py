@@ -133,7 +133,7 @@ class _Study:
         cls, examples: Examples, output_dir: str, seed: int, shares: tuple[float, float], sharding: Sharding
     ) -> "_Study":
         split = split_exact(examples.labelled(), examples.row_id, *shares, seed)
-        scaler = stored_scaler(split.part("train"), examples.features, output_dir)
+        scaler = stored_scaler(split.part("train"), examples.features, output_dir, seed)
         scaled = replace(split, rows=scaler.apply(split.rows))
         return cls(scaled, examples.row_id, examples.features, output_dir, seed, sharding)
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from neurotab.functions.columns import checksum, named
 from neurotab.operators.scaling import Scaler, fit_scaler
 from neurotab.sources import folders
 from neurotab.sources.models import load_scaler, store_scaler
@@ -34,9 +35,14 @@ def once(
     folders.publish(spark, _marker(output_dir, stage), _described(inputs))
 
 
-def stored_scaler(rows: DataFrame, columns: Sequence[str], output_dir: str) -> Scaler:
-    """Fit and store the scaling once. A fresh fit could differ in the last bit, and resumed training must not."""
-    spark, inputs = rows.sparkSession, {"columns": list(columns)}
+def stored_scaler(rows: DataFrame, columns: Sequence[str], output_dir: str, seed: int) -> Scaler:
+    """Fit and store the scaling once. A fresh fit could differ in the last bit, and resumed training must not.
+
+    Its marker holds the count and checksum of the rows and the job's `seed`. So a folder refuses other ones even if
+    its job stopped before the first epoch was stored.
+    """
+    spark = rows.sparkSession
+    inputs = {"columns": list(columns), "rows": checksum(rows.select(*map(named, columns))), "seed": seed}
     once(spark, output_dir, "scaling", inputs, lambda: store_scaler(spark, output_dir, fit_scaler(rows, columns)))
     return load_scaler(spark, output_dir)
 

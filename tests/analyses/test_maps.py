@@ -69,6 +69,13 @@ def test_online_job(spark, data_dir, tables):
         errors = map_errors(points, np.reshape(epoch.weights, (400, 8)), 20)
         assert_allclose([epoch.quantization_error, epoch.topographic_error], errors[::2], rtol=1e-9)
 
+    sequential = sequential_from_scratch(points, 20, history[["eta", "sigma"]].to_numpy()[:10], 1)
+    for epoch in history.iloc[[10, 11, 20, 30, 45, 59]].itertuples():
+        sequential = sequential_map(points, sequential, 20, [(epoch.eta, epoch.sigma)], 1, seed=epoch.epoch)
+        distance, _, topographic = map_errors(points, sequential, 20)
+        assert epoch.quantization_error == pytest.approx(distance, rel=0.1)
+        assert epoch.topographic_error <= topographic + 0.15
+
 
 def test_mini_batch_job(spark, data_dir, tables):
     points = standardize(tables.rows()[1], 1)

@@ -117,6 +117,28 @@ def test_a_crashed_job_resumes_from_its_last_epoch(spark, processed, tmp_path, m
     assert attempts == [0, 1, 2, 2, 3]
 
 
+@pytest.mark.parametrize("command", ["train-network", "train-map"])
+def test_a_job_stopped_before_its_first_epoch_refuses_other_rows_and_seeds(
+    spark, processed, tmp_path, monkeypatch, command
+):
+    def crash(*arguments):
+        raise OSError("the storage is gone")
+
+    def run(source, *options):
+        main([command, source, str(tmp_path / "model"), "--epochs", "1", *options])
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="gone"):
+        patch.setattr(ProgressLog, "commit", crash)
+        run(processed)
+    rows, larger, moved = spark.read.parquet(processed), str(tmp_path / "larger"), str(tmp_path / "moved")
+    rows.withColumn("ct_money", 1000 * rows.ct_money).write.parquet(larger)
+    for other in ([larger], [processed, "--seed", "7"]):
+        with pytest.raises(SystemExit, match="stage scaling of other input or settings"):
+            run(*other)
+    rows.repartition(3).write.parquet(moved)
+    run(moved)
+
+
 def test_running_everything_skips_finished_stages(spark, small_data_dir, tmp_path, monkeypatch):
     raw, output = tmp_path / "raw", str(tmp_path / "out")
     raw.mkdir()
