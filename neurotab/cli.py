@@ -8,7 +8,7 @@ from dataclasses import asdict, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from neurotab.functions.draws import DEFAULT_SEED
-from neurotab.jobs import components, maps, networks, prepare, resent_files, scoring
+from neurotab.jobs import components, features, maps, networks, prepare, resent_files, scoring
 from neurotab.jobs.cross_validation import FOLDS, cross_validate
 from neurotab.jobs.run_all import run_all
 from neurotab.operators.blocks import Sharding
@@ -51,8 +51,8 @@ def _prepare_files(spark: SparkSession, options: argparse.Namespace) -> DataFram
 
 def _prepare_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Encode, project and filter the snapshot archive."""
-    archive = read_archive(spark, options.input)
-    return prepare.prepare_table(archive, options.output, not options.keep_full_health, options.csv)
+    archive, layout = read_archive(spark, options.input), (options.csv, options.all_measures)
+    return prepare.prepare_table(archive, options.output, not options.keep_full_health, *layout)
 
 
 def _load_typed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -66,6 +66,17 @@ def _apply_deliveries(spark: SparkSession, options: argparse.Namespace) -> DataF
     return resent_files.current_rows(spark, options.output)
 
 
+def _choose_features(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Pick the features that predict the label best together, and write the processed data of those."""
+    return features.choose_features(_examples(spark, options), options.output, options.count).orderBy("step_no")
+
+
+def _fill_missing(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fill missing features from the most similar unit of a stored map."""
+    rows = read_rows(spark, options.input)
+    return features.fill_missing(rows, options.models, options.output, options.map, options.flags)
+
+
 def _train_network(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Split, scale, train and test a neural classifier."""
     choices = _from_options(NetworkSettings, options), options.name, *_study_options(options)
@@ -125,6 +136,12 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return scoring.score(read_rows(spark, options.input), options.models, options.output, options.network, options.map)
 
 
+def _explain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Tell how much each feature of each row contributes to a stored network's prediction."""
+    explained = scoring.with_explanation(read_rows(spark, options.input), options.models, options.network)
+    return write_table(explained, options.output, "explained")
+
+
 def _run_all(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Go from raw CSV files to the network, component and map reports, skipping finished stages."""
     return run_all(spark, options.input, options.output, _from_options(NetworkSettings, options))
@@ -172,11 +189,17 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("output", help="the folder for this job's tables")
         return sub
 
-    def model_command(name: str, job: Job) -> argparse.ArgumentParser:
+    def model_command(name: str, job: Job, seeded: bool = True) -> argparse.ArgumentParser:
         sub = command(name, job, "processed data: a path that ends in .csv, or else Parquet")
         sub.add_argument("--label", help="default: the last column")
         sub.add_argument("--row-id", help="a unique integer column; default: snapshot_id, or derived from the rows")
-        sub.add_argument("--seed", type=int, default=DEFAULT_SEED)
+        if seeded:
+            sub.add_argument("--seed", type=int, default=DEFAULT_SEED)
+        return sub
+
+    def applying_command(name: str, job: Job) -> argparse.ArgumentParser:
+        sub = command(name, job, "the rows: a path that ends in .csv, or else Parquet")
+        sub.add_argument("--models", required=True, help="the output folder of a training job")
         return sub
 
     raw_folder, tables = "the folder of raw CSV files", "the folder of the snapshot tables"
@@ -184,9 +207,16 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("prepare-table", _prepare_table, tables)
     sub.add_argument("--keep-full-health", action="store_true")
     sub.add_argument("--csv", action="store_true", help="write CSV without ids instead of Parquet")
+    sub.add_argument("--all-measures", action="store_true", help="keep scores, armor and equipment as features too")
     command("load-typed", _load_typed, tables)
     command("apply-deliveries", _apply_deliveries, tables).add_argument("--loads", type=int, default=1)
 
+    sub = model_command("choose-features", _choose_features, seeded=False)
+    sub.add_argument("--count", type=int, default=features.CHOSEN_FEATURES, help="default: %(default)s")
+    sub = applying_command("fill-missing", _fill_missing)
+    sub.add_argument("--map", required=True, help="the name of a stored map")
+    sub.add_argument("--flags", nargs="+", default=(), help="the features that can only be 0 or 1")
+
     training = model_command("train-network", _train_network)
     training.add_argument("--name", default=networks.DEFAULT_NETWORK, help="the name to store the network under")
     _add_fields(training, NetworkSettings())
@@ -222,8 +252,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--sides", type=int, nargs="+", default=(5, 10, 20))
     _add_fields(sub, MINI_BATCH)
 
-    sub = command("score", _score, "the rows: a path that ends in .csv, or else Parquet")
-    sub.add_argument("--models", required=True, help="the output folder of a training job")
+    sub = applying_command("explain", _explain)
+    sub.add_argument("--network", default=networks.DEFAULT_NETWORK, help="default: %(default)s")
+    sub = applying_command("score", _score)
     sub.add_argument("--network", help="the name of a stored network")
     sub.add_argument("--map", help="the name of a stored map")
     _add_fields(command("run-all", _run_all, raw_folder), NetworkSettings())

@@ -25,13 +25,14 @@ def prepare_files(spark: SparkSession, raw_dir: str, output_dir: str, drop_full_
 
 
 def prepare_table(
-    archive: DataFrame, output_dir: str, drop_full_health: bool = True, as_csv: bool = False
+    archive: DataFrame, output_dir: str, drop_full_health: bool = True, as_csv: bool = False, all_measures: bool = False
 ) -> DataFrame:
     """Encode, project and filter archived snapshots, and return the rows as written.
 
-    `processed.parquet` keeps each row's id; `processed.csv` has the features and the label only.
+    `processed.parquet` keeps each row's id; `processed.csv` has the features and the label only. With `all_measures`,
+    scores, armor and equipment are features too.
     """
-    rows = snapshots.processed(archive, () if as_csv else [snapshots.ROW_ID], drop_full_health)
+    rows = snapshots.processed(archive, () if as_csv else [snapshots.ROW_ID], drop_full_health, all_measures)
     return (write_csv if as_csv else write_table)(rows, output_dir, PROCESSED)
 
 

@@ -6,23 +6,35 @@ from pyspark.sql import Column, DataFrame
 
 from neurotab.functions.columns import require_columns
 from neurotab.jobs.networks import DEFAULT_NETWORK
+from neurotab.operators.explanation import explain_predictions
 from neurotab.operators.network import predict
+from neurotab.operators.scaling import Scaler
 from neurotab.operators.som import Codebook, assign
 from neurotab.sources.models import load_codebook, load_network, load_scaler
-from neurotab.sources.tables import write_table
+from neurotab.sources.tables import core_count, task_count, write_table
 
 Search = Callable[[DataFrame, Codebook, Column], DataFrame]
 
 
 def with_prediction(rows: DataFrame, model_dir: str, name: str = DEFAULT_NETWORK) -> DataFrame:
     """Add a stored network's `probability` of label 1 and its `predicted` label."""
-    return predict(rows, load_network(rows.sparkSession, model_dir, name), _inputs(rows, model_dir))
+    return predict(rows, load_network(rows.sparkSession, model_dir, name), scaler_for(rows, model_dir).vector())
+
+
+def with_explanation(rows: DataFrame, model_dir: str, name: str = DEFAULT_NETWORK) -> DataFrame:
+    """Add a stored network's `probability`, its `base_probability`, and what each feature contributes between them.
+
+    That is hundreds of predictions per row, so a table in too few pieces to occupy the cluster is dealt out first.
+    """
+    if not rows.isStreaming and task_count(rows) < core_count(rows):
+        rows = rows.repartition(core_count(rows))
+    return explain_predictions(rows, scaler_for(rows, model_dir), load_network(rows.sparkSession, model_dir, name))
 
 
 def place(rows: DataFrame, model_dir: str, name: str, search: Search = assign) -> tuple[DataFrame, Codebook]:
     """Match rows with the units of a stored map, by default each with its nearest. Also returns the map."""
     codebook = load_codebook(rows.sparkSession, model_dir, name)
-    return search(rows, codebook, _inputs(rows, model_dir)), codebook
+    return search(rows, codebook, scaler_for(rows, model_dir).vector()), codebook
 
 
 def score(
@@ -38,7 +50,8 @@ def score(
     return write_table(rows, output_dir, "scored")
 
 
-def _inputs(rows: DataFrame, model_dir: str) -> Column:
+def scaler_for(rows: DataFrame, model_dir: str) -> Scaler:
+    """The scaling of the stored models. It is an error if the rows lack one of its features."""
     scaler = load_scaler(rows.sparkSession, model_dir)
     require_columns(rows, scaler.columns)
-    return scaler.vector()
+    return scaler

@@ -8,6 +8,7 @@ from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,15 @@ MAX_BROADCAST_GROUPS = 1 << 21
 
 # The summed log loss of some rows, with its gradient and Hessian.
 Terms = tuple[float, np.ndarray, np.ndarray]
+# One pass over the rows, which gives the terms of several models at their points.
+Evaluation = Callable[[Mapping[Hashable, np.ndarray]], Mapping[Hashable, Terms]]
+
+
+class Optimum(NamedTuple):
+    """The weights and then the intercept of a fitted model, and its summed and penalized `loss`."""
+
+    point: np.ndarray
+    loss: float
 
 
 @dataclass(frozen=True)
@@ -101,7 +111,7 @@ def fit_logistic_subsets(rows: DataFrame, subsets: Sequence[Sequence[str]], labe
         blocks.require_binary_label()
         if not all(blocks.zeros_and_ones):
             return []
-        fitted = _minimize(lambda points: blocks.total(partial(terms, points)), dict(enumerate(map(len, subsets))))
+        fitted = _from_zero(lambda points: blocks.total(partial(terms, points)), dict(enumerate(map(len, subsets))))
     return [LogisticModel(tuple(subset), tuple(fitted[no].tolist())) for no, subset in enumerate(subsets)]
 
 
@@ -193,7 +203,7 @@ def _fit_small_groups(rows: DataFrame, schema: StructType) -> DataFrame:
             raise ValueError("Some rows have a label that is neither 0 nor 1.")
         coefficients = None
         if labels.min() < labels.max():
-            coefficients = _minimize(lambda points: {0: _terms(inputs, labels, points[0])}, {0: inputs.shape[1]})[0]
+            coefficients = _from_zero(lambda points: {0: _terms(inputs, labels, points[0])}, {0: inputs.shape[1]})[0]
         fitted = pa.array([coefficients], pa.list_(pa.float64()))
         return pa.table({"key": table["key"][:1], "n_rows": [len(labels)], "coefficients": fitted})
 
@@ -212,7 +222,7 @@ def _fit_large_groups(rows: DataFrame, large: DataFrame, inputs: Sequence[str],
         with packed(rows.join(F.broadcast(numbers), "key"), ["model", *inputs, "label"], spread=False) as blocks:
             blocks.require_binary_label()
             widths = dict.fromkeys(range(len(wave)), len(inputs))
-            fitted = _minimize(lambda points: blocks.total(partial(_terms_by_model, points)), widths)
+            fitted = _from_zero(lambda points: blocks.total(partial(_terms_by_model, points)), widths)
         models = ((group.key, group.n_rows, fitted[no].tolist()) for no, group in enumerate(wave))
         small_table(spark, models, schema).write.mode("append").parquet(folder)
     return spark.read.schema(schema).parquet(folder)
@@ -235,19 +245,20 @@ def _terms(inputs: np.ndarray, labels: np.ndarray, point: np.ndarray) -> Terms:
     return loss, design @ (chances - labels), (design * (chances * (1 - chances))) @ design.T
 
 
-def _minimize(
-    evaluate: Callable[[dict[Hashable, np.ndarray]], Mapping[Hashable, Terms]], widths: Mapping[Hashable, int]
-) -> dict[Hashable, np.ndarray]:
+def _from_zero(evaluate: Evaluation, widths: Mapping[Hashable, int]) -> dict[Hashable, np.ndarray]:
+    optima = minimize(evaluate, {key: np.zeros(width + 1) for key, width in widths.items()})
+    return {key: optimum.point for key, optimum in optima.items()}
+
+
+def minimize(evaluate: Evaluation, starts: Mapping[Hashable, np.ndarray]) -> dict[Hashable, Optimum]:
     """Damped Newton steps for several models at once. Each call of `evaluate` covers all that are still moving."""
-    points = {key: np.zeros(width + 1) for key, width in widths.items()}
-    lowest = dict.fromkeys(widths, np.inf)
-    steps = {}
-    moving = set(widths)
+    points, lowest = dict(starts), dict.fromkeys(starts, np.inf)
+    steps, optima = {}, {}
     for _ in range(MAX_PASSES):
-        if not moving:
-            return points
-        for key, (loss, gradient, hessian) in evaluate({key: points[key] for key in moving}).items():
-            penalized = np.append(np.ones(widths[key]), 0.0)
+        if not points:
+            return optima
+        for key, (loss, gradient, hessian) in evaluate(points).items():
+            penalized = np.append(np.ones(len(gradient) - 1), 0.0)
             objective = loss + penalized @ points[key] ** 2 / 2
             if objective > lowest[key] * (1 + 1e-12):
                 steps[key] /= 2
@@ -259,5 +270,5 @@ def _minimize(
             points[key] = points[key] + steps[key]
             gain = steps[key] @ curvature @ steps[key]
             if np.abs(steps[key]).max() < STEP_TOLERANCE and gain < STEP_TOLERANCE**2 * objective:
-                moving.remove(key)
+                optima[key] = Optimum(points.pop(key), float(objective - gain / 2))
     raise RuntimeError(f"Logistic regression did not converge in {MAX_PASSES} passes.")

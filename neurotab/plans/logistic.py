@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from neurotab.functions.columns import logistic, predicted_label, vector
 from neurotab.jobs.components import reduce_and_classify
+from neurotab.jobs.features import choose_features
 from neurotab.jobs.networks import DEFAULT_NETWORK
 from neurotab.operators.logistic import (
     distinct_classes,
@@ -21,8 +22,9 @@ from neurotab.operators.scaling import fit_scaler
 from neurotab.operators.splits import SPLIT, split_exact, split_stratified
 from neurotab.plans.inputs import embedding_rows, stored_examples
 from neurotab.session import run_folder
-from neurotab.snapshots import FEATURES, ROW_ID, labelled, read_archive
+from neurotab.snapshots import FEATURES, PROCESSED_LABEL, ROW_ID, labelled, measures, processed, read_archive
 from neurotab.sources.models import coefficient_table, load_logistic, load_scaler, load_settings, store_logistic
+from neurotab.sources.processed import Examples
 from neurotab.sources.tables import read_table, small_table
 
 
@@ -55,6 +57,13 @@ def logreg_per_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_logistic_per_group(rows, "tournament_id", FEATURES, "label")
 
 
+def feature_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight of all the measures, picked one by one for what they predict together, with the cost after each."""
+    archive = read_archive(spark, data_dir)
+    examples = Examples(processed(archive, all_measures=True), ROW_ID, measures(archive), PROCESSED_LABEL)
+    return choose_features(examples, run_folder(spark, "selection"))
+
+
 def pca_logreg_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix and accuracy of the component analysis job on the processed archive."""
     return reduce_and_classify(stored_examples(spark, data_dir), run_folder(spark, "components"))

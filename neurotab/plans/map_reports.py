@@ -5,12 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from neurotab.jobs.features import fill_missing
 from neurotab.jobs.scoring import place, with_prediction
 from neurotab.operators import metrics, som, som_maps
 from neurotab.operators.ordering import consecutive, top_per_group
 from neurotab.operators.profiling import distinct_estimate, quantile_estimates
 from neurotab.operators.som_training import ERRORS_SCHEMA, MINI_BATCH, map_errors
-from neurotab.snapshots import ROUND, ROW_ID, complete, labelled, measures, read_archive
+from neurotab.session import run_folder
+from neurotab.snapshots import BOMB, ROUND, ROW_ID, complete, labelled, measures, processed, read_archive
 from neurotab.sources.models import CODEBOOKS, SCALES, load_codebooks, load_scaler, read_model_table
 from neurotab.sources.tables import small_table
 
@@ -26,6 +28,12 @@ def som_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(ROW_ID, "unit", "grid_x", "grid_y", "distance")
 
 
+def som_fill_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived snapshot, with its missing features taken from the unit that is most like its other ones."""
+    rows = processed(read_archive(spark, data_dir), drop_full_health=False)
+    return fill_missing(rows, data_dir, run_folder(spark, "completed"), MAIN, flags=[BOMB])
+
+
 def som_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance from every complete snapshot to each unit of the six-unit map."""
     pairs, _ = place(complete(read_archive(spark, data_dir)), data_dir, TINY, som.unit_distances)

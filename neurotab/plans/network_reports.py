@@ -5,11 +5,12 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurotab.functions.columns import all_finite
+from neurotab.functions.columns import all_finite, predicted_label
 from neurotab.jobs.networks import DEFAULT_NETWORK
-from neurotab.jobs.scoring import with_prediction
+from neurotab.jobs.scoring import with_explanation, with_prediction
 from neurotab.operators import metrics
-from neurotab.operators.network import feature_effects, feature_importance, losses, predict_each
+from neurotab.operators.comparison import paired_comparison
+from neurotab.operators.network import feature_effects, feature_importance, losses, predict_each, probabilities
 from neurotab.operators.ordering import consecutive, top_per_group
 from neurotab.snapshots import BOMB, FEATURES, ROUND, ROW_ID, complete, labelled, read_archive
 from neurotab.sources.models import load_network, load_networks, load_scaler
@@ -23,12 +24,27 @@ def mlp_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_prediction(read_archive(spark, data_dir), data_dir).select(ROW_ID, "probability", "predicted")
 
 
+def network_explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature of every archived snapshot adds to or takes from the main network's chance of a CT win."""
+    return with_explanation(read_archive(spark, data_dir).select(ROW_ID, *FEATURES), data_dir).drop(*FEATURES)
+
+
 def network_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored networks ranked by the share of winners that they predict."""
     scored, names = _scored_by_all(spark, data_dir)
     return metrics.accuracy_ranking(scored, "network", names)
 
 
+def network_paired_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two stored networks, whether the gap in accuracy is beyond chance when matches are the samples."""
+    networks, rows = load_networks(spark, data_dir), labelled(read_archive(spark, data_dir))
+    outputs = probabilities(list(networks.values()), load_scaler(spark, data_dir).vector())
+    compared = paired_comparison(rows, F.transform(outputs, predicted_label), list(networks), "match_id")
+    return compared.withColumnsRenamed(
+        {"model_a": "network_a", "model_b": "network_b", "n_groups": "n_matches", "better_model": "better_network"}
+    )
+
+
 def network_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored network's predictions counted by actual and predicted winner."""
     scored, names = _scored_by_all(spark, data_dir)

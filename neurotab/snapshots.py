@@ -69,9 +69,14 @@ def labelled(snapshots: DataFrame, columns: Sequence[str] = FEATURES) -> DataFra
     return complete(snapshots, columns).where("label IS NOT NULL")
 
 
-def processed(snapshots: DataFrame, keep: Sequence[str] = (ROW_ID,), drop_full_health: bool = True) -> DataFrame:
-    """The `keep` columns, the features with the bomb as 0 or 1, and the label last. Odd values pass through."""
+def processed(
+    snapshots: DataFrame, keep: Sequence[str] = (ROW_ID,), drop_full_health: bool = True, all_measures: bool = False
+) -> DataFrame:
+    """The `keep` columns, the features or `all_measures` with the bomb as 0 or 1, and the label last.
+
+    Odd values pass through.
+    """
     require_columns(snapshots, [*keep, *FEATURES, WINNER])
     rows = contested(snapshots) if drop_full_health else snapshots
     encoded = rows.withColumns({BOMB: F.col(BOMB).cast("int"), PROCESSED_LABEL: winner_label()})
-    return encoded.select(*keep, *FEATURES, PROCESSED_LABEL)
+    return encoded.select(*keep, *(measures(snapshots) if all_measures else FEATURES), PROCESSED_LABEL)

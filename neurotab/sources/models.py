@@ -85,7 +85,7 @@ def store_networks(spark: SparkSession, folder: str, networks: Mapping[str, Netw
 
 
 def load_networks(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> dict[str, Network]:
-    """The named networks, or all of them."""
+    """The named networks, or all of them, in the order of their names."""
     neurons = _only(read_model_table(spark, folder, NETWORKS), "network", names)
     networks = {}
     for name, own in groupby(sorted(collect_small(neurons, "neurons", MAX_MODEL_ROWS)), lambda row: row.network):

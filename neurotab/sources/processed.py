@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, IntegralType, StructField, StructType
 
 from neurotab.functions.columns import all_finite, named, require_columns
+from neurotab.operators.imputation import FILL_RECORD
 from neurotab.operators.ordering import with_row_ids
 from neurotab.operators.prepare import numeric_features
 from neurotab.session import materialize
@@ -64,7 +65,7 @@ class Examples:
 
 
 def read_examples(spark: SparkSession, path: str, label: str | None = None, row_id: str | None = None) -> Examples:
-    """Read stored CSV or Parquet rows. All numeric columns but the id and the label are features.
+    """Read stored CSV or Parquet rows. All numeric columns but the id, the label and a `FILL_RECORD` are features.
 
     The label is the last column unless it is named. Without a unique integer `row_id`, or a `snapshot_id`, ids are
     derived from the rows' content, so that seeded splits and shuffles are still repeatable.
@@ -72,7 +73,7 @@ def read_examples(spark: SparkSession, path: str, label: str | None = None, row_
     rows = read_rows(spark, path)
     label = label or rows.columns[-1]
     row_id = row_id or next((name for name in (ROW_ID, DERIVED_ID) if name in rows.columns), None)
-    features = numeric_features(rows, label, [row_id])
+    features = numeric_features(rows, label, [row_id, *FILL_RECORD])
     if not features:
         raise ValueError(f"There is no numeric feature among the columns {rows.columns}.")
     if row_id is None:

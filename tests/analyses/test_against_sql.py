@@ -20,3 +20,9 @@ def test_analysis_equals_its_sql(spark, data_dir, capsys, name):
     assert_same_rows(result.toArrow(), expected)
     result.explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("data_dir", ["odd"], indirect=True)
+@pytest.mark.parametrize("name", ["network_paired_comparison", "som_fill_missing_features"])
+def test_analysis_equals_its_sql_on_odd_rows(spark, data_dir, name):
+    assert_same_rows(analyses()[name](spark, data_dir).toArrow(), run_sql(defining_sql(name), data_dir))

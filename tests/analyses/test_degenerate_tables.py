@@ -40,6 +40,7 @@ def folders(small_data_dir, tmp_path_factory):
         "feature_stats",
         "network_accuracy",
         "network_confusion_matrix",
+        "network_paired_comparison",
         "network_roc_auc",
         "network_validation_loss",
         "som_classifier_holdout",
@@ -57,6 +58,9 @@ def test_reports_keep_their_rows_without_input(spark, folders, name):
 @pytest.mark.parametrize(
     ("kind", "name"),
     [
+        ("no rows", "feature_forward_selection"),
+        ("no variance", "feature_forward_selection"),
+        ("one winner", "feature_forward_selection"),
         ("no variance", "pca_variance"),
         ("no variance", "pca_loadings"),
         ("no variance", "pca_reduce"),
@@ -79,6 +83,11 @@ def test_the_confusion_matrix_always_has_four_cells(spark, folders, kind, cells)
     assert [row[2] for row in tuples(analyses()["pca_logreg_classify"](spark, folders[kind]))] == cells
 
 
+@pytest.mark.parametrize("name", ["network_explain_predictions", "som_fill_missing_features"])
+def test_results_per_row_are_empty_without_rows(spark, folders, name):
+    assert analyses()[name](spark, folders["no rows"]).collect() == []
+
+
 def test_a_map_stays_without_rows(spark, folders):
     refreshed = tuples(analyses()["som_minibatch_epoch"](spark, folders["no rows"]))
     assert_array_equal([weights for *_, weights in refreshed], Tables(folders["no rows"]).codebook("grid_5x5"))

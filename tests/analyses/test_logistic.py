@@ -5,7 +5,15 @@ import pytest
 from numpy.testing import assert_allclose
 
 from neurotab.plans import logistic, sampling
-from tests.brute_force import FEATURES, logistic_fit, logistic_output, principal_components, softmax_fit, standardize
+from tests.brute_force import (
+    FEATURES,
+    forward_selection,
+    logistic_fit,
+    logistic_output,
+    principal_components,
+    softmax_fit,
+    standardize,
+)
 
 TERMS = [*FEATURES, "intercept"]
 
@@ -113,3 +121,13 @@ def test_model_families(spark, data_dir, tables):
         assert result.test_mse[model] == pytest.approx(np.mean((chances - rows.label[test]) ** 2))
         assert result.test_accuracy[model] == pytest.approx(np.mean((chances > 0.5) == rows.label[test]))
     assert result.test_mse["network"] <= 1.03 * result.test_mse["logistic"]
+
+
+@pytest.mark.also_on_odd_rows
+def test_forward_selection_equals_a_fit_of_every_candidate(spark, data_dir, tables):
+    measures = [*tables.doubles, "bomb_planted"]
+    rows, values = tables.rows(measures, labelled=True)
+    names, costs = forward_selection(values, rows.label, measures, 8)
+    steps = logistic.feature_forward_selection(spark, data_dir).orderBy("step_no").collect()
+    assert [step[:3] for step in steps] == [(no, name, len(rows)) for no, name in enumerate(names, start=1)]
+    assert_allclose([step.cost for step in steps], costs, rtol=0, atol=1e-11)

@@ -1,5 +1,8 @@
 """Plain single-machine versions of what the library computes. They share no code with it."""
 
+from collections import Counter
+from itertools import permutations
+
 import numpy as np
 import pandas as pd
 
@@ -82,6 +85,24 @@ def logistic_output(point, inputs):
     return sigmoid(inputs @ point[:-1] + point[-1])
 
 
+def forward_selection(values, labels, names, count):
+    """The names that are chosen one by one, each by a fit of its own, and the cost after each."""
+    inputs, labels, chosen, costs = standardize(values, 0), np.asarray(labels, float), [], []
+
+    def cost_with(place):
+        own = inputs[:, [*chosen, place]]
+        point = logistic_fit(own, labels)
+        log_odds = own @ point[:-1] + point[-1]
+        return (np.sum(np.logaddexp(0, log_odds) - labels * log_odds) + point[:-1] @ point[:-1] / 2) / len(labels)
+
+    for _ in range(count):
+        tried = {place: cost_with(place) for place in np.flatnonzero(np.ptp(values, axis=0)) if place not in chosen}
+        tied = [place for place, cost in tried.items() if cost <= min(tried.values()) + 1e-8]
+        chosen.append(min(tied, key=names.__getitem__))
+        costs.append(tried[chosen[-1]])
+    return [names[place] for place in chosen], costs
+
+
 def softmax_fit(inputs, classes):
     """The fitted probabilities of a penalized multinomial model."""
     design = np.column_stack([inputs, np.ones(len(inputs))])
@@ -110,6 +131,17 @@ def network_output(layers, inputs):
     return sigmoid(inputs @ layers[-1][0].T + layers[-1][1])[:, 0]
 
 
+def shapley_values(layers, inputs):
+    """For each row and input: the change in output when it is switched on from 0, averaged over all orders."""
+    places = range(inputs.shape[1])
+    orders, values = list(permutations(places)), np.zeros(inputs.shape)
+    arrivals = Counter((frozenset(order[:turn]), place) for order in orders for turn, place in enumerate(order))
+    for (before, place), n_orders in arrivals.items():
+        old, new = (network_output(layers, inputs * np.isin(places, on)) for on in ([*before], [*before, place]))
+        values[:, place] += (new - old) * n_orders / len(orders)
+    return values
+
+
 def network_updates(layers, batches, learning_rate, momentum, weight_decay):
     """The layers after one update per batch of inputs and labels, and the loss before each update."""
     layers = [(weights.copy(), bias.copy()) for weights, bias in layers]

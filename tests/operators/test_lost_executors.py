@@ -7,6 +7,7 @@ from numpy.testing import assert_allclose
 from neurotab.operators import blocks
 from neurotab.operators.logistic import fit_logistic
 from neurotab.operators.network_training import NetworkSettings, train_networks
+from neurotab.operators.selection import select_forward
 from neurotab.operators.som import Codebook
 from neurotab.operators.som_training import MapSchedule, train_maps
 from tests.building import matrix_table, noisy_examples
@@ -16,6 +17,10 @@ def logistic_weights(rows, columns):
     return fit_logistic(rows, columns, "label").coefficients
 
 
+def selection_costs(rows, columns):
+    return [step.cost for step in select_forward(rows, columns, "label", 2)]
+
+
 def network_weights(rows, columns):
     settings = {"net": NetworkSettings(hidden_sizes=(4,), dropout=0.2, epochs=3)}
     return train_networks(rows, "id", columns, "label", settings)["net"][-1].network.parameters
@@ -26,7 +31,7 @@ def map_weights(rows, columns):
     return train_maps(rows, columns, {"map": start}, MapSchedule(epochs=3, batch_size=32))["map"][-1].codebook.weights
 
 
-@pytest.mark.parametrize("fit", [logistic_weights, network_weights, map_weights])
+@pytest.mark.parametrize("fit", [logistic_weights, selection_costs, network_weights, map_weights])
 def test_cached_rows_are_made_again(spark, monkeypatch, fit):
     monkeypatch.setattr(blocks, "MIN_TASK_VALUES", 100)
     table = matrix_table(spark, *noisy_examples(600), partitions=1)
