@@ -57,7 +57,7 @@ def format_conversations(
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(UNNUMBERED_PART))
     parted = rows.toDF("id", "turn", "role", "text").withColumn("part", part)
     dealt = _spread_if_long(parted, turns_per_part).repartition("id", "part")
-    in_order = dealt.sortWithinPartitions("id", "part", "turn", "role", "text")
+    in_order = dealt.sortWithinPartitions("id", "part", F.asc_nulls_last("turn"), "role", "text")
 
     def assemble(sorted_rows: Iterator[dict]) -> Iterator[dict]:
         for (conversation, part_no, opens, closes), members in groupby(sorted_rows, itemgetter(*PART_KEY)):
