@@ -36,7 +36,16 @@ FURNITURE_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pagination popup promo related share sidebar social sponsor "
     "sponsored subscribe".split()
 )
-DISCUSSION_WORDS = frozenset("comment comments replies reply".split())
+DISCUSSION_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
+# Headings that open reader comments. The bare word could also open a section of a story.
+COMMENTS_HEADING = re.compile(
+    r"(?P<bare>comments|replies|responses):?|leave a (?:comment|reply)"
+    r"|(?:[0-9,]+|one|no|readers?'?) (?:comments?|repl(?:y|ies)|responses?)|(?:comments|replies) \([0-9,]+\)",
+    re.IGNORECASE,
+)
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A footer in one of these names its source.
+QUOTING_TAGS = frozenset("blockquote figure".split())
 # Class names that describe the page or its topic, not the element, as in "has-sidebar".
 DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 CLASS_STEM = re.compile(r"[^\s0-9]*")
@@ -51,12 +60,18 @@ OUTLINE_TYPE = (
 
 
 class Mark:
-    """Bits for what markup says of an element. A `HINT` is a name that is only partly about furniture."""
+    """Bits for what markup says of an element.
+
+    A `HINT` is a name that is only partly about furniture, and an `INVITATION` a heading that may open comments.
+    """
 
-    ARTICLE, MAIN, HEADLINE, HEADER, FORM, HINT, FURNITURE, DISCUSSION = (1 << bit for bit in range(8))
+    ARTICLE, MAIN, HEADLINE, HEADER, FORM, HINT, FURNITURE, DISCUSSION, SUBHEADING, INVITATION = (
+        1 << bit for bit in range(10)
+    )
     STORY = ARTICLE | MAIN
     ASIDE = FURNITURE | DISCUSSION
     BY_TAG = {"article": ARTICLE, "header": HEADER, "form": FORM} | dict.fromkeys(FURNITURE_TAGS, FURNITURE)
+    BY_PROPERTY = {"articleBody": ARTICLE, "comment": DISCUSSION}
 
 
 class Block(NamedTuple):
@@ -123,22 +138,22 @@ class _Outliner(HTMLParser):
         self._in_link = False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        attributes = dict(attrs)
-        if tag in BLOCK_TAGS:
+        attributes, is_block = dict(attrs), _is_block(tag)
+        if is_block:
             self._end_block()
             while tag in ENDED_BY.get(self._path[-1].tag, ()):
                 self._end_element()
         elif tag == "a":
             self._in_link = "href" in attributes
         silent = tag in SILENT_TAGS or _is_hidden(attributes)
-        if tag not in VOID_TAGS and (silent or tag in BLOCK_TAGS or self._open_tags[tag]):
+        if tag not in VOID_TAGS and (silent or is_block or self._open_tags[tag]):
             parent = self._path[-1]
-            place, marks = _place(tag, attributes, parent), _marks(tag, attributes)
+            place, marks = _place(tag, attributes, parent), _marks(tag, attributes, parent)
             self._path.append(_Element(tag, *place, marks, silent or parent.silent, len(self.blocks)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
+        if _is_block(tag):
             self._end_block()
         elif tag == "a":
             self._in_link = False
@@ -167,6 +182,8 @@ class _Outliner(HTMLParser):
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
             holder, is_links = self._path[-1], 2 * self._link_chars > len(text) and not SENTENCE.fullmatch(text)
+            if holder.marks == Mark.SUBHEADING and self._path[-2].first_block == len(self.blocks):
+                self._note_comments(text)
             self.blocks.append((text, is_links and holder.tag != "h1", holder))
             holder.prose += 0 if is_links else len(text)
             holder.parts.append(text.encode())
@@ -174,6 +191,13 @@ class _Outliner(HTMLParser):
             self._in_link = False
         self._text, self._link_chars = [], 0
 
+    def _note_comments(self, heading: str) -> None:
+        """Mark the element that the current heading opens if that speaks of comments, or in doubt the heading."""
+        if (found := COMMENTS_HEADING.fullmatch(heading)) and found["bare"]:
+            self._path[-1].marks = Mark.INVITATION
+        elif found:
+            self._path[-2].marks |= Mark.DISCUSSION
+
     def _end_element(self) -> None:
         element = self._path.pop()
         self._open_tags[element.tag] -= 1
@@ -191,6 +215,11 @@ def long_hash(content: bytes, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(content, seed) >> 1
 
 
+def _is_block(tag: str) -> bool:
+    """A custom element is inline, unless its name says what it is, as in "site-footer"."""
+    return tag in BLOCK_TAGS or ("-" in tag and bool(_name_marks(tag, tag)))
+
+
 def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
 
@@ -206,24 +235,29 @@ def _place(tag: str, attributes: dict, parent: _Element) -> tuple[int, int]:
     return long_hash(step, parent.path), long_hash(step, parent.slot + is_nameless * parent.nameless_children)
 
 
-def _marks(tag: str, attributes: dict) -> int:
+def _marks(tag: str, attributes: dict, parent: _Element) -> int:
     role = attributes.get("role")
     if tag == "main" or role == "main":
         return Mark.MAIN
-    marks = Mark.BY_TAG.get(tag, 0)
+    if tag == "footer" and parent.tag in QUOTING_TAGS:
+        return 0
+    marks = _name_marks(tag, tag) if "-" in tag else Mark.BY_TAG.get(tag, 0)
     if attributes and tag not in ("html", "body"):
-        marks |= Mark.ARTICLE * (attributes.get("itemprop") == "articleBody")
+        marks |= Mark.BY_PROPERTY.get(attributes.get("itemprop"), 0)
         marks |= Mark.FURNITURE * (role in FURNITURE_ROLES)
         for name in (attributes.get("class") or "").split():
             marks |= _name_marks(name, tag)
         # The id of a section, heading or paragraph is an anchor for its topic, and hints at nothing.
         marks |= _name_marks(attributes.get("id") or "", tag) & ~(Mark.HINT * (tag not in LAYOUT_TAGS))
-    return marks or Mark.HEADLINE * (tag == "h1")
+    if tag in HEADING_TAGS and not marks:
+        return Mark.HEADLINE if tag == "h1" else Mark.SUBHEADING
+    return marks
 
 
 @lru_cache(4096)
 def _name_marks(name: str, tag: str) -> int:
-    words = set() if DESCRIPTIVE_NAME.search(name.lower()) else set(re.findall(r"[^\W\d_]+", name.lower()))
+    name = re.sub("(?<=[a-z])(?=[A-Z][a-z])", "-", name).lower()
+    words = set() if DESCRIPTIVE_NAME.search(name) else set(re.findall(r"[^\W\d_]+", name))
     if words & DISCUSSION_WORDS:
         return Mark.HINT if tag == "article" and words - DISCUSSION_WORDS else Mark.DISCUSSION
     if words & FURNITURE_WORDS:

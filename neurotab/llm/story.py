@@ -8,11 +8,14 @@ counts cannot: comments, which change just as stories do; boxes within the story
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import compress
 
 from neurotab.llm.html_outline import Block, Mark, Subtree
 
 # A subtree with this share of the weight is the story's core. One with a headline or marked as an article needs half.
 CORE_SHARE = 0.75
+# An article or main element around the page's headline needs only this, since comments may well outweigh it.
+TITLED_CORE_SHARE = 0.25
 # A slot with this share of its host's changing prose is a place for stories.
 STORY_SLOT_SHARE = 0.25
 # A box whose name only hints at furniture stays if it changes and has this share of the weight.
@@ -43,7 +46,14 @@ def story_text(blocks: Sequence[Block], subtrees: Sequence[Subtree], site: Site)
         return "", 0
     page = _Page(subtrees, site)
     kept, keeps_links = page.story()
-    texts = (block.text for block in blocks if kept[block.holder] and (keeps_links or not block.is_links))
+    stays = [kept[block.holder] and (keeps_links or not block.is_links) for block in blocks]
+    # All stories of a host may have the same subheadings. Within a story, one stays with the text that it introduces.
+    first = stays.index(True) if any(stays) else len(blocks)
+    for no in range(len(blocks) - 2, first, -1):
+        holder = subtrees[blocks[no].holder]
+        if holder.marks == Mark.SUBHEADING and kept[holder.parent] and blocks[no + 1].holder <= holder.parent:
+            stays[no] |= stays[no + 1]
+    texts = (block.text for block in compress(blocks, stays))
     return "\n".join(texts), sum(page.recurs[block.holder] for block in blocks)
 
 
@@ -57,8 +67,12 @@ class _Page:
         self.recurs = self._inherited([tree.hash in site.recurring for tree in subtrees])
         titles = [tree.marks == Mark.HEADLINE and tree.hash not in site.common for tree in subtrees]
         self._headlines = self._summed(titles)
-        # Whatever holds the page's headline is not a comment on it.
-        self._marks = [tree.marks & ~(Mark.DISCUSSION * bool(held)) for tree, held in zip(subtrees, self._headlines)]
+        # A heading that may open comments does so if most pages have it. Whatever holds the headline is no comment.
+        invited = {tree.parent for tree in subtrees if tree.marks & Mark.INVITATION and tree.hash in site.common}
+        self._marks = [
+            tree.marks & ~Mark.DISCUSSION if self._headlines[no] else tree.marks | Mark.DISCUSSION * (no in invited)
+            for no, tree in enumerate(subtrees)
+        ]
         self._within = self._inherited(self._marks)
         totals = self._summed(self._weights())
         self._shares = [total / (totals[-1] or 1) for total in totals]
@@ -80,7 +94,7 @@ class _Page:
         kept = [False] * (page_no + 1)
         for no in range(page_no, -1, -1):
             if no in starts or kept[self._trees[no].parent]:
-                is_teaser = self._marks[no] & Mark.ARTICLE and not (in_article or in_core[no])
+                is_teaser = self._marks[no] & Mark.ARTICLE and not (in_article or in_core[no] or self._is_titled(no))
                 leads_there = no == root or self._shares[no] > 0.5
                 kept[no] = leads_there or not (is_teaser or self._is_template(no, changing_slots) or self._is_box(no))
         is_delimited = self._trees[root].n_chars < self._trees[-1].n_chars
@@ -104,7 +118,13 @@ class _Page:
 
         return list(map(weight, self._trees, own, self._within))
 
+    def _is_titled(self, no: int) -> bool:
+        """Whether a subtree is an article or main element that holds every headline of the page."""
+        return bool(self._marks[no] & Mark.STORY) and self._headlines[no] == self._headlines[-1] > 0
+
     def _is_core(self, no: int) -> bool:
+        if self._is_titled(no):
+            return self._shares[no] >= TITLED_CORE_SHARE
         is_announced = self._headlines[no] or self._marks[no] & Mark.ARTICLE
         return self._shares[no] >= CORE_SHARE or bool(self._shares[no] > 0.5 and is_announced)
 
@@ -122,10 +142,21 @@ class _Page:
 
     def _title(self, root: int) -> set[int]:
         """The last headline before a story that has none, if it changes from page to page or is in the main element."""
+        if self._site.changing and not self._headlines[-1]:
+            return self._lesser_title(root)
         before = [] if self._headlines[root] else [no for no in range(root) if self._marks[no] == Mark.HEADLINE]
         titles = [no for no in before if self._headlines[no] and not self._within[no] & (Mark.ASIDE | Mark.ARTICLE)]
         return {no for no in titles[-1:] if self._site.changing or self._within[no] & Mark.MAIN}
 
+    def _lesser_title(self, root: int) -> set[int]:
+        """On a page without a headline: the last changing subheading before the story in the element around both."""
+        around = self._trees[root].parent
+        if self._trees[around].n_chars == self._trees[-1].n_chars:
+            return set()
+        nearby, own = (self._inherited([no == top for no in range(len(self._trees))]) for top in (around, root))
+        before = [no for no in range(root) if self._marks[no] == Mark.SUBHEADING and nearby[no] and not own[no]]
+        return set([no for no in before if not self.recurs[no] and not self._within[no] & Mark.ASIDE][-1:])
+
     def _is_template(self, no: int, changing_slots: set[int]) -> bool:
         """Stories share sentences and are copied whole, so in their places it takes more than mere recurrence."""
         tree = self._trees[no]

@@ -99,6 +99,52 @@ def test_counts_find_the_story_whatever_its_surroundings_are_called(spark):
     assert main_texts(spark, site) == expected
 
 
+def assert_stories(spark, cases, pages_per_host=20):
+    """Each layout, on a host of its own and with other prose on every page, gives its expected blocks."""
+    lengths = {"title": 4, "first": 40, "second": 20, "brief": 3, "one": 41, "two": 42, "three": 43}
+    frame = "<nav>Home</nav><header>Our site</header>{}<footer>All about us.</footer>"
+    site, expected = [], []
+    for (host, (layout, blocks)), no in product(enumerate(cases), range(pages_per_host)):
+        prose = {name: sentence(length, 100 * no + length) for name, length in lengths.items()}
+        site.append((f"http://host{host}.example/{no}", frame.format(layout.format(**prose))))
+        expected.append("\n".join(prose.get(block, block) for block in blocks.split()))
+    assert main_texts(spark, site) == expected
+
+
+@pytest.mark.parametrize("pages_per_host", [1, 20])
+def test_comments_and_sidebars_go_even_if_they_outweigh_the_story(spark, pages_per_host):
+    story, chatter = "<h1>{title}</h1><p>{first}</p><p>{second}</p>", "<p>{one}</p><p>{two}</p><p>{three}</p>"
+    layouts = [
+        f"<article>{story}</article><div>{chatter}</div>",
+        f"<div><main>{story}</main></div><div>{chatter}</div>",
+        f"<article>{story}</article><aside>{chatter}<div>{chatter}</div><ul><li>{chatter}</ul></aside>",
+        f'<div>{story}</div><div class="userComments">{chatter}</div>',
+        f'<main>{story}<div itemprop="comment">{chatter}</div></main>',
+        f"<app-story>{story}</app-story><app-comments>{chatter}</app-comments>",
+        f"<article>{story}<section><h3>3 Comments</h3>{chatter}</section></article>",
+    ]
+    assert_stories(spark, [(layout, "title first second") for layout in layouts], pages_per_host)
+
+
+def test_only_counts_tell_a_section_about_comments_from_comments(spark):
+    layout = "<article><h1>{title}</h1><p>{first}</p><section><h2>Comments</h2><p>{one}</p></section></article>"
+    assert_stories(spark, [(layout, "title first")])
+    assert_stories(spark, [(layout, "title first Comments one")], pages_per_host=1)
+
+
+def test_shared_subheadings_lesser_titles_and_attributions_stay(spark):
+    recipe = "<h1>{title}</h1><h2>Ingredients</h2><ul><li>{second}</ul><h2>Method</h2><p>{first}<h3>Share</h3>"
+    cases = [
+        (f"<h2>Motto</h2><article>{recipe}</article>", "title Ingredients second Method first"),
+        (f"<h2>Motto</h2>{recipe}", "title Ingredients second Method first"),
+        ('<div><h2><a href="/">{title}</a></h2><div><p>{first}<p>{second}</div></div>', "title first second"),
+        ("<div><h2>{brief}</h2></div><div><p>{first}<p>{second}</div>", "first second"),
+        ("<main><h1>{title}</h1><blockquote>{first}<footer>{brief}</footer></blockquote></main>", "title first brief"),
+        ("<article><h1>{title}</h1>{brief}</article><div><p>{first}<p>{second}</div>", "title brief first second"),
+    ]
+    assert_stories(spark, cases)
+
+
 def test_one_story_at_several_addresses_is_not_lost_to_a_counter(spark):
     story, counters = sentence(60, 1), [["9 views", "1,204 views", "77 views"], ["Seen once", "Seen twice", "Unseen"]]
     site = [(f"//h{no}", f"<div><p>{story}</div><div>{each}</div>") for no in (0, 1) for each in counters[no]]
