@@ -83,6 +83,32 @@ def build_manifest(
     return _proven(partitions, paths, shape).withColumnRenamed("node", "subroot").select("row.*", *MANIFEST_COLUMNS)
 
 
+def verify_copy(
+    docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = DOCUMENT_FIELDS, doc_id: str = "doc_id"
+) -> DataFrame:
+    """Compare a copy of a dataset with its manifest, whose rows are believed only if their proofs lead to `root`.
+
+    Each id, null included, gets its `n_intact` rows, the `n_unlisted` ones of the copy, the `n_missing` ones of the
+    manifest, and a `status`: "changed" with both kinds of fault, else "unlisted", "missing" or "intact". A repeated
+    row must be there as often as it is listed. Only hashes are shuffled, after equal ones are counted.
+
+    Proofs show that rows belong to a root, so any part of a dataset can be checked with its part of the manifest. To
+    know that nothing was taken out of both, build the manifest of the copy and compare the roots.
+    """
+    found = docs.select(named(doc_id), leaf_hash([named(name) for name in fields]), F.lit(1), F.lit(0))
+    proven = manifest.where(fold_proof(F.col("leaf"), F.col("proof")) == root)
+    both = found.union(proven.select(named(doc_id), "leaf", F.lit(0), F.lit(1))).toDF("id", "leaf", "found", "listed")
+    by_leaf = both.groupBy("id", "leaf").agg(F.sum("found").alias("found"), F.sum("listed").alias("listed"))
+    by_id = by_leaf.groupBy(F.col("id").alias(doc_id)).agg(
+        F.expr("sum(least(found, listed)) AS n_intact"),
+        F.expr("sum(greatest(found - listed, 0)) AS n_unlisted"),
+        F.expr("sum(greatest(listed - found, 0)) AS n_missing"),
+    )
+    unlisted, missing = F.col("n_unlisted") > 0, F.col("n_missing") > 0
+    faults = F.when(unlisted & missing, "changed").when(unlisted, "unlisted").when(missing, "missing")
+    return by_id.withColumn("status", faults.otherwise("intact"))
+
+
 def _digest(*texts: Column) -> Column:
     return F.sha2(F.concat(*texts), 256)
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from neurotab.llm import queries
-from neurotab.llm.merkle import DOCUMENT_FIELDS, TreeShape, build_manifest, fold_proof
+from neurotab.llm.merkle import DOCUMENT_FIELDS, TreeShape, build_manifest, fold_proof, verify_copy
 from neurotab.sources.tables import read_table, small_table
+from tests.building import tuples
 from tests.llm.building import by_id
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
@@ -97,3 +98,23 @@ def test_an_audit_of_the_given_documents_fails_exactly_the_altered_ones(spark, d
             node = digest(before, node, after)
         siblings = digest(*(before + after for before, after in proof))
         assert tuple(audited[doc_id]) == (doc_id, leaf, subroot, root, siblings, node, doc_id % 3 > 0)
+
+
+def test_a_copy_is_verified_against_nothing_but_the_root(spark):
+    def row(doc_id, text="text"):
+        return doc_id, f"source {(doc_id or 0) % 2}", None, 4, text
+
+    manifest = build_manifest(small_table(spark, map(row, [None, 1, 2, 3, 4, 4, 5]), SCHEMA))
+    copy = small_table(spark, [row(None), row(1), row(2, None), row(4), row(5, "forged"), row(6)], SCHEMA)
+    # The forger has also rewritten that row's leaf in the manifest.
+    forged = manifest.withColumn("leaf", F.expr(f"if(doc_id <=> 5, '{leaf_of(row(5, 'forged'))}', leaf)"))
+    assert tuples(verify_copy(copy.selectExpr("*", "1 AS leaf", "2 AS status"), forged, manifest.first().root)) == [
+        (None, 1, 0, 0, "intact"),
+        (1, 1, 0, 0, "intact"),
+        (2, 0, 1, 1, "changed"),
+        (3, 0, 0, 1, "missing"),
+        (4, 1, 0, 1, "missing"),
+        (5, 0, 1, 0, "unlisted"),
+        (6, 0, 1, 0, "unlisted"),
+    ]
+    assert verify_copy(copy.limit(0), manifest.limit(0), "").collect() == []
