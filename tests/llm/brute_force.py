@@ -1,22 +1,30 @@
 """Plain, slow statements of what the corpus operators compute."""
 
+import math
 import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
+SENTENCE_END, SEPARATOR, EMPHATIC = r"""[.!?…؟।]["'”’»)\]]*$|[。！？]""", r"^([|>›•·/]+|::)$", "[!?]{2}"
+
 
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def repeated_places(words):
+    """The places of the words that lie in a five-word window which occurs twice or more."""
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    seen = Counter(windows)
+    return {start + shift for start, window in enumerate(windows) if seen[window] > 1 for shift in range(5)}
+
+
 def word_measures(text):
     """Words, their characters, symbols, duplicate lines, repeated words, and whether those fail the text."""
     text, words = text or "", words_of(text)
     lines = [line for line in text.split("\n") if words_of(line)]
-    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
-    seen = Counter(windows)
-    repeated = {start + shift for start, window in enumerate(windows) if seen[window] > 1 for shift in range(5)}
+    repeated = repeated_places(words)
     symbols = sum(character in "#*$%&|<>" for character in text)
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
@@ -129,6 +137,23 @@ def trusted_instances(edges, seeds, settings):
     return {instance: value for instance, value in trust.items() if value and instance not in seeds}
 
 
+def is_loud(word):
+    return word.isupper() and any(a.isupper() and b.isupper() for a, b in pairwise(word))
+
+
+def line_features(text):
+    """For each line with a word: the characters in its words, and its own features in the quality model."""
+    lines, repeated, start = [line for line in text.split("\n") if words_of(line)], repeated_places(words_of(text)), 0
+    for no, words in enumerate(map(words_of, lines)):
+        kinds = [re.compile(pattern).search for pattern in (SENTENCE_END, EMPHATIC, SEPARATOR, "[#*$%&|<>]", "[0-9]")]
+        kinds = [*kinds[:2], is_loud, *kinds[2:], lambda word: word.isalpha() and len(word) <= 3]
+        counts = [sum(a == b for a, b in pairwise(words)), len(repeated & set(range(start, start + len(words))))]
+        counts += [len(list(filter(is_of_kind, words))) for is_of_kind in kinds]
+        chars, start = sum(map(len, words)), start + len(words)
+        sizes = math.log(len(words)) / 5, math.log(chars / len(words)) / 2
+        yield chars, [*(count / (len(words) + 1) for count in counts), lines[no] in lines[:no], *sizes, 1]
+
+
 def survives_line_rules(text, rules):
     """Whether a text keeps enough of its characters once its bad lines are gone."""
 
@@ -143,14 +168,13 @@ def survives_line_rules(text, rules):
 
         control = re.fullmatch(rf"(?i)[\W\d_]*({'|'.join(rules.navigation_phrases)})[\W\d_]*", line)
         notice = re.search(rf"(?i)\b({'|'.join(rules.boilerplate_phrases)})\b", line)
-        loud = sum(word.isupper() and any(a.isupper() and b.isupper() for a, b in pairwise(word)) for word in words)
         return (
             (len(words) <= rules.max_notice_words and (control or notice))
-            or (len(words) < rules.min_unpunctuated_words and not matching(r"""[.!?…؟।]["'”’»)\]]*$|[。！？]"""))
-            or many(matching(r"^([|>›•·/]+|::)$"), rules.max_separator_share, 2)
-            or many(matching("[!?]{2}"), rules.max_emphatic_share, 2)
+            or (len(words) < rules.min_unpunctuated_words and not matching(SENTENCE_END))
+            or many(matching(SEPARATOR), rules.max_separator_share, 2)
+            or many(matching(EMPHATIC), rules.max_emphatic_share, 2)
             or many(sum(character in "#*$%&|<>" for character in line), rules.max_symbols_per_word, 3)
-            or many(loud, rules.max_capitals_share, 3)
+            or many(sum(map(is_loud, words)), rules.max_capitals_share, 3)
             or many(sum(a == b for a, b in pairwise(words)), rules.max_stutter_share, 3)
         )
 

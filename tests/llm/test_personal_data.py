@@ -93,6 +93,8 @@ def test_masking_overlaps_null_ids_repeated_rows_and_clashing_columns(spark):
     docs = documents(spark, [case[:2] for case in cases]).selectExpr("*", "1 AS spans", "2 AS doc", "text AS before")
     masked = redact_personal_data(docs, NO_DISCOVERY)
     assert tuples(masked, "doc_id", "before") == [(no, after, 1, 2, before) for no, before, after in cases]
+    found = find_personal_data(docs, NO_DISCOVERY).select("doc_id", "text", "doc", F.size("spans"))
+    assert tuples(found) == [(*case[:2], 2, count) for case, count in zip(cases, [0, 1, 3, 2, 2, 2], strict=True)]
 
 
 @pytest.mark.parametrize("seed", range(2))

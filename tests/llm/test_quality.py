@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from neurotab.llm import line_chain, queries
-from neurotab.llm.quality_model import fit_quality_model, score_quality
+from neurotab.llm.quality_model import NEIGHBOUR_SCALE, QualityModel, fit_quality_model, score_quality
 from neurotab.llm.quality_rules import QualityRules, clean_lines, keep_clean
 from neurotab.sources.tables import read_table, small_table, write_table
 from tests.llm import brute_force
@@ -89,6 +89,8 @@ def test_keeping_leaves_other_columns_as_they_are(spark):
     kept = keep_clean(docs)
     assert kept.columns == docs.columns
     assert list(map(tuple, kept.collect())) == [("mine", None, prose, 7, 8)] * 2
+    judged = clean_lines(docs).select("doc_id", "row", "kept", "clean_text").orderBy("doc_id")
+    assert list(map(tuple, judged.collect())) == [*[(None, 8, True, prose)] * 2, (2, 8, False, "")]
 
 
 def random_chains(lengths, seed=0):
@@ -112,6 +114,20 @@ def test_marginals_equal_the_sum_over_all_labellings(seed):
     np.testing.assert_allclose(beliefs.scores[2], chains.weights[1:8] @ expected[1:8])
 
 
+def test_scores_of_the_given_documents_equal_plain_features_and_all_labellings(spark, given_texts):
+    parameters = np.random.default_rng(0).normal(size=3 * 13 + 1)
+    texts = [text for text in given_texts.values() if text.strip() and text.count("\n") < 10]
+    rows = by_id(score_quality(documents(spark, texts), QualityModel(parameters.tolist())))
+    assert len(texts) > len(given_texts) / 2
+    for no, text in enumerate(texts):
+        chars, own = map(np.array, zip(*brute_force.line_features(text), strict=True))
+        around = NEIGHBOUR_SCALE * np.pad(own, [(1, 1), (0, 0)])
+        fields = np.hstack([own, around[:-2], around[2:]]) @ parameters[:-1]
+        labellings = np.array(list(product([0, 1], repeat=len(own))))
+        odds = np.exp(labellings @ fields + parameters[-1] * (np.diff(labellings) == 0).sum(axis=1))
+        assert rows[no].score == pytest.approx(np.average(odds @ labellings / odds.sum(), weights=chars))
+
+
 def test_derivatives_equal_finite_differences():
     chains, parameters = random_chains([1, 6, 3])
     beliefs = line_chain.forward_backward(chains, parameters)
