@@ -2,11 +2,11 @@
 
 Tasks parse pages into blocks and hashed subtrees. Spark counts the subtrees per host. Those that recur on many of a
 host's pages are its template, and the slots whose text changes are where its stories stand; `story` applies both.
+Only hashes and counts are shuffled: what they say about a page is brought to where its text lies.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from neurotab.functions.columns import named
 from neurotab.llm.batches import map_column
 from neurotab.llm.columns import text_of
 from neurotab.llm.html_outline import OUTLINE_TYPE, Block, Subtree, long_hash, outline
-from neurotab.llm.lookups import look_up, store
+from neurotab.llm.lookups import look_up, store, with_findings
 from neurotab.llm.story import Site, story_text
 from neurotab.operators.joins import salted_join
 from neurotab.operators.ordering import top_per_group
@@ -31,6 +31,8 @@ NO_NUMBERS = str.maketrans("", "", "0123456789,.")
 # A host's average is kept for its slots with the most changing prose. In any other, each page's own prose counts.
 SLOTS_PER_HOST = 32
 PAGES_AT_ONCE = 512
+# How widely the members of a template are spread over the pages of their host.
+SPREADS = ("rotating", "common", "everywhere")
 
 
 @dataclass(frozen=True)
@@ -73,13 +75,12 @@ def extract_main_text(
     host = F.nullif(F.regexp_extract(F.lower(text_of(url)), HOST, 1), F.lit(""))
     addressed = pages.select(named(page_id), named(url), host, text_of(html)).toDF("id", "url", "host", "html")
     parsed = map_column(addressed, F.col("html"), _outlines, f"{OUTLINE_TYPE}, content long", ["id", "url", "host"])
-    outlines = materialize(parsed, "page-outlines", codec="zstd")
+    outlines = materialize(parsed.withColumn("page_no", F.monotonically_increasing_id()), "page-outlines", codec="zstd")
 
     sites = store(_sites(outlines, recurrence), "site-templates")
-    matched = look_up(outlines.withColumn("page", F.xxhash64("id", "url")), sites, ["host"], "page", "left")
+    matched, site = with_findings(outlines, F.col("page_no"), _narrowed_to_pages(sites, outlines))
     schema = StructType([*outlines["id", "url"].schema, *StructType.fromDDL("text string, n_blocks int, template int")])
-    extracted = matched.select("id", "url", "host", "blocks", "subtrees", "site")
-    stories = extracted.mapInArrow(partial(_stories, recurrence=recurrence), schema)
+    stories = matched.select("id", "url", "blocks", "subtrees", site).mapInArrow(_stories, schema)
     return stories.toDF(page_id, url, "text", "n_blocks", "template_blocks")
 
 
@@ -94,7 +95,7 @@ def _content_hash(blocks: list[Block]) -> int:
 
 
 def _sites(outlines: DataFrame, recurrence: Recurrence) -> DataFrame:
-    """For each host that counts can judge, its `site`: `host_pages`, the `changing` slots and the `template`.
+    """Each host that counts can judge: its `slots`, their `changing` prose per page, and its template by spread.
 
     Every member of a template needs a share of the pages, so its size does not grow with their number.
     """
@@ -118,44 +119,48 @@ def _sites(outlines: DataFrame, recurrence: Recurrence) -> DataFrame:
     constant = repeated.where(is_common).selectExpr("host", "slot", "-prose AS prose")
     slots = counts.unionByName(constant, allowMissingColumns=True).groupBy("host", "slot")
     slots = store(slots.agg(F.expr(rotates).alias("rotates"), F.sum("prose").alias("changing")), "slots")
+    on_nearly_all = (F.col("percent") >= recurrence.min_article_percent) & is_common
+    is_everywhere = on_nearly_all & (F.col("pages") >= recurrence.min_article_pages)
+    spreads = zip(SPREADS, (~is_common, is_common & ~is_everywhere, is_everywhere), strict=True)
     templates = (
         salted_join(repeated, slots, ["host", "slot"], "hash")
         .where(is_common | (F.col("rotates") & (F.col("percent") >= recurrence.min_rotating_percent)))
         .groupBy("host")
-        .agg(F.collect_list(F.struct("hash", "pages")).alias("template"))
+        .agg(*(F.collect_list(F.when(is_so, F.col("hash"))).alias(spread) for spread, is_so in spreads))
     )
+    per_page = F.expr("transform(top.changing, chars -> chars / host_pages) AS changing")
     return (
         top_per_group(slots.where("changing > 0"), "host", [F.desc("changing"), F.col("slot")], SLOTS_PER_HOST, "place")
         .groupBy("host")
-        .agg(F.collect_list(F.struct("slot", "changing")).alias("changing"), F.sum("changing").alias("total"))
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "changing"))).alias("top"), F.sum("changing").alias("total"))
         .join(hosts, "host")
         .where(F.col("total") >= recurrence.min_changing_chars * F.col("host_pages"))
         .join(templates, "host", "left")
-        .select("host", F.struct("host_pages", "changing", "template").alias("site"))
+        .select("host", F.col("top.slot").alias("slots"), per_page, *SPREADS)
     )
 
 
-def _site(counted: dict | None, recurrence: Recurrence) -> Site:
-    if counted is None:
-        return Site()
-    n_pages = counted["host_pages"]
+def _narrowed_to_pages(sites: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The row of `sites` for each `page_no` that has one, with only those members of the template that the page has."""
+    hashes = outlines.select("page_no", "host", F.col("subtrees.hash").alias("hashes"))
+    own = (F.array_intersect(spread, "hashes").alias(spread) for spread in SPREADS)
+    narrowed = look_up(hashes, sites, ["host"], "page_no").select("page_no", "slots", "changing", *own)
+    return materialize(narrowed, "page-templates")
 
-    def on_at_least(percent: float, pages: int = 0) -> frozenset[int]:
-        least = max(percent * n_pages, 100 * pages)
-        return frozenset(subtree["hash"] for subtree in counted["template"] or () if 100 * subtree["pages"] >= least)
 
-    everywhere = on_at_least(recurrence.min_article_percent, recurrence.min_article_pages)
-    changing = {slot["slot"]: slot["changing"] / n_pages for slot in counted["changing"]}
-    return Site(on_at_least(0), on_at_least(recurrence.min_percent), everywhere, changing)
+def _site(counted: dict | None) -> Site:
+    if counted is None:
+        return Site()
+    rotating, common, everywhere = (frozenset(counted[spread] or ()) for spread in SPREADS)
+    changing = dict(zip(counted["slots"], counted["changing"], strict=True))
+    return Site(rotating | common | everywhere, common | everywhere, everywhere, changing)
 
 
-def _stories(batches: Iterator[pa.RecordBatch], recurrence: Recurrence) -> Iterator[pa.RecordBatch]:
+def _stories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, PAGES_AT_ONCE):
-            ids, urls, hosts, blocks, subtrees, counted = batch.slice(start, PAGES_AT_ONCE).columns
-            places = {host: place for place, host in enumerate(hosts.to_pylist())}
-            sites = {host: _site(counted[place].as_py(), recurrence) for host, place in places.items()}
-            pages = _tuples(blocks, Block), _tuples(subtrees, Subtree), map(sites.get, hosts.to_pylist())
+            ids, urls, blocks, subtrees, counted = batch.slice(start, PAGES_AT_ONCE).columns
+            pages = _tuples(blocks, Block), _tuples(subtrees, Subtree), map(_site, counted.to_pylist())
             texts, recurring = zip(*map(story_text, *pages), strict=True)
             columns = [ids, urls, pa.array(texts, pa.string()), blocks.value_lengths(), pa.array(recurring, pa.int32())]
             yield pa.record_batch(columns, names=["id", "url", "text", "n_blocks", "template"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from neurotab.llm import key_filter, queries, row_positions
 from neurotab.llm.lookups import with_findings
+from neurotab.llm.site_templates import extract_main_text
 from neurotab.session import materialize
 from neurotab.sources.tables import is_plain_parquet, read_table, write_table
 from tests.llm.building import documents, sentence, shuffled_bytes
@@ -41,6 +42,14 @@ def test_reports_shuffle_no_text_even_if_every_document_has_a_finding(spark, tmp
     assert read_table(spark, str(tmp_path), "report").where(found).count() == len(texts)
 
 
+def test_pages_meet_the_template_of_their_host_without_moving(spark, tmp_path):
+    page = "doc_id AS page_id", "concat('//host', doc_id % 3) AS url", "concat('<p>Welcome!<div>', text) AS html"
+    pages = materialize(documents(spark, PLAIN).selectExpr(*page), "pages")
+    moved = shuffled_bytes(spark, lambda: write_table(extract_main_text(pages), str(tmp_path), "stories"))
+    assert moved < CORPUS_BYTES / 8
+    assert dict(read_table(spark, str(tmp_path), "stories")["page_id", "text"].collect()) == dict(enumerate(PLAIN))
+
+
 @pytest.mark.parametrize("way", ["by position", "by filter", "by full filter", "unreadable folder"])
 def test_every_way_of_bringing_findings_equals_a_join(spark, tmp_path, monkeypatch, way):
     monkeypatch.setattr(row_positions, "BLOCK_BITS", 7)
