@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from neurotab.functions.columns import named
@@ -16,6 +16,7 @@ from neurotab.functions.draws import DEFAULT_SEED, draw
 from neurotab.llm import word_chain
 from neurotab.llm.batches import map_column
 from neurotab.llm.columns import text_of
+from neurotab.llm.lookups import store
 from neurotab.llm.word_chain import LanguageModel, Stretch, Training
 from neurotab.llm.words import Words, owners, split_words
 from neurotab.operators.ordering import top_per_group
@@ -53,15 +54,9 @@ def fit_language_model(
     """
     texts = docs.select(named(label).cast("string").alias("language"), text_of(text).alias("text"))
     labelled = texts.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.withColumn("ticket", draw(sample.seed, "language", F.col("text")))
-    tickets = labelled.select("language", "ticket").distinct()
-    drawn = top_per_group(tickets, "language", [F.col("ticket")], sample.documents, "place").drop("place")
-    chosen = collect_small(drawn, "sampled documents", sample.documents * sample.max_languages)
-    if len({row.language for row in chosen}) > sample.max_languages:
-        raise ValueError(f"There are more than {sample.max_languages} languages.")
-
-    wanted = F.broadcast(small_table(docs.sparkSession, chosen, drawn.schema))
-    examples = labelled.join(wanted, drawn.columns, "left_semi").distinct()
+    labelled = labelled.withColumn("ticket", F.shiftrightunsigned(draw(sample.seed, "language", F.col("text")), 1))
+    drawn = _lowest_tickets(labelled.select("language", "ticket").distinct(), sample)
+    examples = labelled.join(F.broadcast(drawn), drawn.columns, "left_semi").distinct()
     made = "vocabulary array<string>, stretches array<string>"
     with cached(map_column(examples, F.col("text"), partial(_cut, sample=sample), made, drawn.columns)) as cut:
         # Every document gives its first stretch before any gives its second, so long ones do not crowd out the rest.
@@ -94,6 +89,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     return map_column(docs, text_of(text), lambda texts: _identify(texts, shared.value), IDENTIFIED, others)
 
 
+def _lowest_tickets(tickets: DataFrame, sample: Sample) -> DataFrame:
+    """Each language's lowest `sample.documents` tickets.
+
+    They are first counted by their number of bits. Tickets are uniform, so the lengths that are needed hold at most
+    about twice the sample, and only those are ranked in their language's task.
+    """
+    sized = store(tickets, "language-tickets").withColumn("bits", F.length(F.bin("ticket")))
+    shorter = F.sum("count").over(Window.partitionBy("language").orderBy("bits")) - F.col("count")
+    lengths = sized.groupBy("language", "bits").count().withColumn("is_needed", shorter < sample.documents)
+    cuts = lengths.where("is_needed").groupBy("language").agg(F.max("bits").alias("most_bits"))
+    cuts = small_table(tickets.sparkSession, collect_small(cuts, "languages", sample.max_languages), cuts.schema)
+    short = sized.join(F.broadcast(cuts), "language").where("bits <= most_bits")
+    return top_per_group(short, "language", [F.col("ticket")], sample.documents, "place").select(*tickets.columns)
+
+
 def _lettered_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words with a letter, in lower case and trimmed to their outer letters; also their places among all words."""
     words = split_words(texts)
