@@ -25,6 +25,7 @@ from neurotab.functions.draws import DEFAULT_SEED
 from neurotab.llm.batches import map_column
 from neurotab.llm.columns import text_of
 from neurotab.llm.components import connected_components
+from neurotab.llm.key_filter import split_by_filter
 from neurotab.llm.lookups import key_table, look_up, only_with_findings, store, with_findings
 from neurotab.llm.set_sketches import meetings, possible_pairs, sketch
 from neurotab.llm.superminhash import band_keys, shingle_sets, signatures
@@ -134,7 +135,11 @@ def _neighbourhoods(signed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _candidate_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Store the `shingles` and the `sketch` of each row of a member, under a `set_no`, so that they are made once."""
+    """Store the `shingles` and the `sketch` of each row of a member, under a `set_no`, so that they are made once.
+
+    A Bloom filter picks the rows, since an exact lookup would take a shuffle or a second Python worker in each task.
+    The few others that pass are stored too, and never asked for.
+    """
 
     def describe(batch: pa.Array) -> dict:
         sets = shingle_sets(batch, similarity.shingle_words)
@@ -145,7 +150,8 @@ def _candidate_sets(texts: DataFrame, members: DataFrame, similarity: Similarity
             "shingles": [hashes.view(np.int64) for hashes in sets],
         }
 
-    candidates = only_with_findings(texts, F.col("id"), store(members.select("id").distinct(), "candidate-ids"))
+    ids = store(members.select("id").distinct(), "candidate-ids")
+    candidates, _ = split_by_filter(texts, ids, ids.count())
     schema = "n_shingles long, set_digest binary, sketch binary, shingles array<long>"
     described = map_column(candidates, F.col("text"), describe, schema, ["id"]).where("n_shingles > 0")
     return materialize(described.withColumn("set_no", F.monotonically_increasing_id()), "candidate-sets")
