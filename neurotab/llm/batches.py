@@ -35,7 +35,7 @@ def map_column(
     schema = StructType([StructField(f"_{at}", field.dataType) for at, field in enumerate(fields)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for *others, values in (piece.columns for piece in _slices(batch, slice_bytes)):
                 results = compute(values)
                 columns = [pa.array(results[field.name], field.type) for field in types]
@@ -45,6 +45,22 @@ def map_column(
     return mapped.toDF(*(field.name for field in fields))
 
 
+def releasing_memory[T](batches: Iterable[T]) -> Iterator[T]:
+    """The batches of a task. Before the first and after each, what Arrow and NumPy have freed goes back to the system.
+
+    Workers outlive their tasks, and both allocators would otherwise keep the most that any earlier stage needed.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    release()
+    for batch in batches:
+        yield batch
+        release()
+
+
 def records(batches: Iterable[pa.RecordBatch], at_once: int = 256) -> Iterator[dict]:
     """The rows of a task as dictionaries, converted a few at a time."""
     for batch in batches:

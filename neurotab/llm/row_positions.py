@@ -17,6 +17,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from neurotab.llm.batches import releasing_memory
 from neurotab.llm.columns import once
 from neurotab.session import run_folder, shared_folder
 from neurotab.sources import folders
@@ -60,7 +61,7 @@ def read_alongside(rows: DataFrame, key: Column, findings: DataFrame, n_findings
             shard = f"{path}/shard={number % n_shards}"
             return pq.read_table(shard, filesystem=files, filters=pc.field("block") == number, use_threads=False)
 
-        for blocks, places in batches:
+        for blocks, places in releasing_memory(batches):
             numbers, found = blocks.to_numpy(), []
             for start, end in pairwise([0, *np.flatnonzero(numbers[1:] != numbers[:-1]) + 1, len(numbers)]):
                 known = of_block(int(numbers[start]))
