@@ -1,5 +1,6 @@
 """Running Arrow code over a column of texts in slices of bounded size."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
@@ -53,7 +54,9 @@ def releasing_memory[T](batches: Iterable[T]) -> Iterator[T]:
 
     def release() -> None:
         pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        # NumPy uses the C library's heap, and only glibc can be asked to shrink that.
+        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+            trim(ctypes.c_size_t(0))
 
     release()
     for batch in batches:
