@@ -8,8 +8,9 @@ counts cannot: comments, which change just as stories do; boxes within the story
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import compress
+from itertools import compress, takewhile
 
+from neurotab.llm.comment_threads import MIN_STORY_CHARS, unnamed_comments
 from neurotab.llm.html_outline import Block, Mark, Subtree
 
 # A subtree with this share of the weight is the story's core. One with a headline or marked as an article needs half.
@@ -20,7 +21,7 @@ TITLED_CORE_SHARE = 0.25
 STORY_SLOT_SHARE = 0.25
 # A box whose name only hints at furniture stays if it changes and has this share of the weight.
 SECTION_SHARE = 0.1
-# What prose in a place for stories still weighs inside furniture and inside comments.
+# What prose in a place for stories still weighs inside furniture, and inside comments that follow no story.
 FURNITURE_CREDIT, DISCUSSION_CREDIT = 1 / 4, 1 / 16
 # Without counts, unmarked prose has this weight against that of a marked article.
 UNMARKED_CREDIT = 1 / 4
@@ -44,7 +45,7 @@ def story_text(blocks: Sequence[Block], subtrees: Sequence[Subtree], site: Site)
     """The main text of an outlined page, and how many of its blocks lie in a recurring subtree."""
     if not blocks:
         return "", 0
-    page = _Page(subtrees, site)
+    page = _Page(blocks, subtrees, site)
     kept, keeps_links = page.story()
     stays = [kept[block.holder] and (keeps_links or not block.is_links) for block in blocks]
     # All stories of a host may have the same subheadings. Within a story, one stays with the text that it introduces.
@@ -60,7 +61,7 @@ def story_text(blocks: Sequence[Block], subtrees: Sequence[Subtree], site: Site)
 class _Page:
     """A value per subtree in each list. Children come before their parent, and the whole page, its own parent, last."""
 
-    def __init__(self, subtrees: Sequence[Subtree], site: Site):
+    def __init__(self, blocks: Sequence[Block], subtrees: Sequence[Subtree], site: Site):
         self._trees, self._site = subtrees, site
         least = STORY_SLOT_SHARE * sum(site.changing.values())
         self._story_slots = {slot for slot, chars in site.changing.items() if chars >= least}
@@ -74,7 +75,13 @@ class _Page:
             for no, tree in enumerate(subtrees)
         ]
         self._within = self._inherited(self._marks)
-        totals = self._summed(self._weights())
+        story_chars = self._story_chars(blocks)
+        if comments := {no for no in unnamed_comments(blocks, subtrees, story_chars) if not self._headlines[no]}:
+            self._marks = [marks | Mark.DISCUSSION * (no in comments) for no, marks in enumerate(self._marks)]
+            self._within = self._inherited(self._marks)
+        opening = takewhile(lambda no: not self._within[blocks[no].holder] & Mark.DISCUSSION, range(len(blocks)))
+        has_story = self._headlines[-1] and sum(story_chars[no] for no in opening) >= MIN_STORY_CHARS
+        totals = self._summed(self._weights(0 if has_story else DISCUSSION_CREDIT))
         self._shares = [total / (totals[-1] or 1) for total in totals]
 
     def story(self) -> tuple[list[bool], bool]:
@@ -100,7 +107,16 @@ class _Page:
         is_delimited = self._trees[root].n_chars < self._trees[-1].n_chars
         return kept, in_article or (bool(self._site.changing) and is_delimited and root == core)
 
-    def _weights(self) -> list[float]:
+    def _story_chars(self, blocks: Sequence[Block]) -> list[int]:
+        """The length of each block of changing prose outside boxes, after the first headline if there is one; else 0."""
+        titles = {no for no, marks in enumerate(self._marks) if marks == Mark.HEADLINE and self._headlines[no]}
+        title = next((no for no, block in enumerate(blocks) if block.holder in titles), -1)
+        return [
+            0 if no <= title or is_links or self.recurs[holder] or self._within[holder] & Mark.ASIDE else len(text)
+            for no, (text, is_links, holder) in enumerate(blocks)
+        ]
+
+    def _weights(self, discussion_credit: float) -> list[float]:
         own = [0 if recurs else tree.prose for tree, recurs in zip(self._trees, self.recurs)]
         on_page, instances = Counter(), Counter(tree.slot for tree in self._trees)
         for tree, chars in zip(self._trees, own):
@@ -110,7 +126,7 @@ class _Page:
         def weight(tree: Subtree, chars: int, marks: int) -> float:
             usual = chars + max(0, self._site.changing.get(tree.slot, 0) - on_page[tree.slot]) / instances[tree.slot]
             if marks & Mark.ASIDE or (marks & Mark.HEADER and not marks & Mark.STORY):
-                credit = DISCUSSION_CREDIT if marks & Mark.DISCUSSION else FURNITURE_CREDIT
+                credit = discussion_credit if marks & Mark.DISCUSSION else FURNITURE_CREDIT
                 return usual * credit * (tree.slot in self._story_slots)
             if marked and not self._site.changing and not marks & Mark.STORY:
                 return 0 if marks & (Mark.HINT | Mark.FORM) else usual * UNMARKED_CREDIT

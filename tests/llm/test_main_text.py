@@ -13,6 +13,7 @@ import pytest
 from neurotab.llm import queries
 from neurotab.llm.html_outline import outline
 from neurotab.llm.site_templates import Recurrence, extract_main_text
+from neurotab.llm.story import Site, story_text
 from neurotab.sources.tables import small_table
 from tests.building import tuples
 from tests.llm.building import by_id, sentence
@@ -126,6 +127,51 @@ def test_comments_and_sidebars_go_even_if_they_outweigh_the_story(spark, pages_p
     assert_stories(spark, [(layout, "title first second") for layout in layouts], pages_per_host)
 
 
+def thread(entry, repeats=1):
+    """Three made-up readers' entries in one layout."""
+    readers = [("anna", "{one}"), ("Bo Li", "{two}"), ("cy_9", "{three}")] * repeats
+    return "".join(entry.replace("NAME", name).replace("SAYING", saying) for name, saying in readers)
+
+
+@pytest.mark.parametrize("pages_per_host", [1, 20])
+def test_comments_that_nothing_names_are_known_by_their_form(spark, pages_per_host):
+    story, reply = "<h1>{title}</h1><p>{first}</p><p>{second}</p>", '<div><a href="#">Reply</a></div>'
+    aged, answerable = "<div><div>NAME, 3 days ago</div><p>SAYING</p></div>", f"<div><b>NAME</b><p>SAYING{reply}</div>"
+    layouts = [
+        f"<div>{story}</div><div>{thread(aged)}</div>",
+        f"<div>{story}</div><ol>{thread('<li><div>NAME says:</div><p>SAYING</p></li>')}</ol>",
+        f"<main><div>{story}</div>{thread('<div><div><p>NAME<p>March 3, 2021</div><p>SAYING</div>')}</main>",
+        f"<div>{story}</div><table>{thread('<tr><td>SAYING<td>Posted by NAME on 2021-03-03')}</table>",
+        f"<article>{story}{thread(answerable)}</article>",
+        f"<div>{story}<div><div>anna, an hour ago</div><p>{{one}}</p>{reply}</div></div>",
+        f"<div>{story}<h3>3 Comments</h3>{thread('<p>SAYING</p>')}</div>",
+        f"<div>{story}</div><div><h3>Leave a reply</h3></div><div>{thread('<p>SAYING</p>')}</div>",
+        f"<div>{story}</div><div>{thread(aged, 60)}</div>",
+        f'<div>{story}</div><div id="comments">{thread("<p>SAYING</p>", 60)}</div>',
+    ]
+    assert_stories(spark, [(layout, "title first second") for layout in layouts], pages_per_host)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<h1>{title}</h1><div>" + thread("<div><div>NAME, 3 days ago</div><p>SAYING</p></div>") + "</div>",
+        "<article><h1>{title}</h1><div><p>{first}<p>{second}</div>" + thread("<div><p>2 hours ago<p>SAYING</div>"),
+        "<div><h1>{title}</h1><p>{first}</div><div>" + thread("<div><div>2021-03-03</div><p>SAYING</div>"),
+        "<div><h1>{title}</h1><p>{first}</div><div>" + thread("<div><h2>NAME, March 3, 2021</h2><p>SAYING</div>"),
+        "<div><h1>{title}</h1><p>{first}</p>" + thread("<section><p>NAME wrote:<blockquote>SAYING</section>"),
+        "<div><h1>{title}</h1><h4>3 comments</h4><p>{first}</p>" + thread("<p>SAYING"),
+        '<div><h1>{title}</h1><p>{first}<h4><a href="#">3 comments</a></h4>' + thread("<p>SAYING"),
+        "<div><h1>{title}</h1><p>{first}</div><div><p>By Anna, March 3, 2021" + thread("<p>SAYING"),
+    ],
+    ids=["forum", "live report", "diary", "dated sections", "quotations", "counter", "link to comments", "byline"],
+)
+def test_stories_that_resemble_comments_stay_whole(layout):
+    prose = {name: sentence(40, no) for no, name in enumerate(["title", "first", "second", "one", "two", "three"])}
+    kept = story_text(*outline(layout.format(**prose)), Site())[0].split("\n")
+    assert all(text in kept for name, text in prose.items() if f"{{{name}}}" in layout)
+
+
 def test_only_counts_tell_a_section_about_comments_from_comments(spark):
     layout = "<article><h1>{title}</h1><p>{first}</p><section><h2>Comments</h2><p>{one}</p></section></article>"
     assert_stories(spark, [(layout, "title first")])
