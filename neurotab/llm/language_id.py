@@ -1,8 +1,10 @@
 """Language identification word by word, so that a text may change its language, even within a sentence."""
 
+import string
+import sys
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,9 @@ from neurotab.session import cached
 from neurotab.sources.tables import collect_small, small_table
 
 UNDETERMINED = "und"
+# Scripts that put no space between words: Thai and Lao, Myanmar, Khmer, kana, and Han in two planes.
+UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3041, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x2FFFF))
+UNSPACED_RUN = "[" + "".join(f"{chr(first)}-{chr(last)}" for first, last in UNSPACED) + "]+"
 IDENTIFIED = "language string, score double, language_spans array<struct<language: string, start: long, end: long>>"
 
 
@@ -76,10 +81,11 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Return every row with `language`, `score` and `language_spans` in place of its text, without a shuffle.
 
-    A word is a run between ASCII white space that holds a letter, and a whole text is one chain. Forward-backward
-    gives each word its chance of each language. `language` has the largest expected share of the words' characters,
-    and `score` is that share. `language_spans` are the runs of words with one likeliest language, by `start` and
-    exclusive `end` in code points. Ties go to the first language in the alphabet.
+    A word holds a letter, and ends at ASCII white space or where a script without spaces, such as Han or Thai, meets
+    anything else. A whole text is one chain, and forward-backward gives each word its chance of each language.
+    `language` has the largest expected share of the words' characters, and `score` is that share. `language_spans`
+    are the runs of words with one likeliest language, by `start` and exclusive `end` in code points. Ties go to the
+    first language in the alphabet.
 
     A text without a letter, such as a null one, is "und" with a score of 0 and no spans; so is every text if the model
     knows no language. Only the text is read, so equal texts get equal results.
@@ -106,7 +112,7 @@ def _lowest_tickets(tickets: DataFrame, sample: Sample) -> DataFrame:
 
 def _lettered_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words with a letter, in lower case and trimmed to their outer letters; also their places among all words."""
-    words = split_words(texts)
+    words = split_words(pc.replace_substring_regex(texts, UNSPACED_RUN, r" \0 "))
     trimmed = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"^\PL+|[^\pL\pM]+$", "")
     spellings = pc.if_else(pc.equal(trimmed, ""), None, trimmed).dictionary_encode()
     codes = words.each(spellings.indices.fill_null(-1))
@@ -152,7 +158,18 @@ def _identify(texts: pa.Array, model: LanguageModel) -> dict:
 def _extents(texts: pa.Array, text_no: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
     """Where the words numbered `first` start and those numbered `last` end, in code points of their texts."""
     points = np.frombuffer(" ".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
-    in_word = (points != ord(" ")) & ((points < ord("\t")) | (points > ord("\r")))
-    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    kinds = np.pad(_kinds_of_characters()[points], 1)
+    edges = np.flatnonzero(np.diff(kinds))
+    starts, ends = edges[kinds[edges + 1] > 0], edges[kinds[edges] > 0]
     origins = np.append(0, np.cumsum(np.asarray(pc.utf8_length(texts)) + 1))[text_no]
-    return edges[2 * first] - origins, edges[2 * last + 1] - origins
+    return starts[first] - origins, ends[last] - origins
+
+
+@cache
+def _kinds_of_characters() -> np.ndarray:
+    """By code point: 0 for ASCII white space, 2 for the scripts without spaces, and else 1."""
+    kinds = np.ones(sys.maxunicode + 1, np.int8)
+    kinds[list(string.whitespace.encode())] = 0
+    for first, last in UNSPACED:
+        kinds[first : last + 1] = 2
+    return kinds
