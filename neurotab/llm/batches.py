@@ -7,12 +7,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 # Working arrays take tens of times the bytes of their text, so a task handles this much at a time, or one longer row.
 SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends just after this size, and its buffers grow by doubling, so this is a little under a power of two.
+BATCH_BYTES = 7 << 20
 
 
 def map_column(
@@ -27,6 +30,7 @@ def map_column(
 
     `compute` returns a value per row under each name of the schema `added`. These replace kept columns of their name.
     """
+    bound_batches(rows.sparkSession)
     made = StructType.fromDDL(added)
     types = to_arrow_schema(made)
     kept = [at for at, name in enumerate(rows.columns) if name in keep and name.lower() not in made.names]
@@ -46,6 +50,16 @@ def map_column(
     return mapped.toDF(*(field.name for field in fields))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python batches of about `BATCH_BYTES`, unless it has a bound of its own.
+
+    Spark's default of 10,000 rows is tens of megabytes of text. Each task holds its batch twice outside the JVM's heap
+    and again in Python, where no memory manager counts it.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def releasing_memory[T](batches: Iterable[T]) -> Iterator[T]:
     """The batches of a task. Before the first and after each, what Arrow and NumPy have freed goes back to the system.
 

@@ -2,9 +2,10 @@
 
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
-from neurotab.llm.batches import SLICE_BYTES, map_column
+from neurotab.llm.batches import BATCH_BYTES, BATCH_SETTING, SLICE_BYTES, map_column
 from neurotab.llm.columns import chunks, running, text_of
 from neurotab.sources.tables import small_table
 from tests.building import tuples
@@ -35,3 +36,15 @@ def test_mapping_slices_its_input_and_hands_on_awkward_columns(spark):
     mapped = map_column(rows, F.col("text"), lambda texts: {"size": [len(texts)] * len(texts)}, "size long", keep)
     assert mapped.columns == ["a.b", "source", "size"]
     assert [(n, source, size <= 3) for n, source, size in mapped.collect()] == [(n, {"k": n}, True) for n in range(12)]
+
+
+@pytest.mark.parametrize("own_bound", [None, 1 << 20])
+def test_batches_are_bounded_by_bytes_and_a_bound_of_the_session_stays(spark, request, own_bound):
+    request.addfinalizer(lambda: spark.conf.unset(BATCH_SETTING))
+    spark.conf.unset(BATCH_SETTING)
+    if own_bound:
+        spark.conf.set(BATCH_SETTING, own_bound)
+    rows = spark.range(300, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    sizes = map_column(rows, F.col("text"), lambda texts: {"n": [texts.nbytes] * len(texts)}, "n long", [], 1 << 30)
+    n_rows, largest = sizes.agg(F.count("*"), F.max("n")).first()
+    assert n_rows == 300 and largest == pytest.approx(own_bound or BATCH_BYTES, abs=101_000)
