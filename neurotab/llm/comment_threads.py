@@ -8,11 +8,15 @@ is the content of its page, as in a forum.
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import accumulate
 
 from neurotab.llm.html_outline import COMMENTS_HEADING, Block, Mark, Subtree
 
 # This much changing prose makes a story that readers can comment on.
 MIN_STORY_CHARS = 150
+# A signed text that is this many times as long as all before it is rather the story, under its lead and byline.
+MAX_COMMENT_RATIO = 2
 SIGNATURE_CHARS = 80
 # An entry is signed within this many blocks of its start or end.
 EDGE_BLOCKS = 3
@@ -21,7 +25,8 @@ MONTH = r"(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]*\.?"
 DATE = rf"\d{{4}}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{{4}}|{MONTH} \d\d?(?:st|nd|rd|th)?,? \d{{4}}|\d\d? {MONTH},? \d{{4}}"
 AGE = r"(?:\d+|an?) (?:second|minute|hour|day|week|month|year)s? ago"
 SIGNATURE = re.compile(rf"\b{AGE}\b|\b(?:says|said|wrote):$|[^\W\d].*\b(?:{DATE})\b", re.IGNORECASE)
-REPLY = re.compile(r"\b(?:reply|antworten|répondre|responder)\b", re.IGNORECASE)
+# "Leave a reply" and "1 reply" are links of the story itself.
+REPLY = re.compile(r"(?<!\ba )(?<!\d )\b(?:reply|antworten|répondre|responder)\b", re.IGNORECASE)
 SENTENCE_ENDS = (".", "!", "?")
 
 
@@ -29,25 +34,35 @@ def unnamed_comments(blocks: Sequence[Block], subtrees: Sequence[Subtree], story
     """The numbers of the subtrees that are comments. `story_chars` is what each block can add to a story.
 
     Entries that offer a reply go wherever they follow a story, as does all that follows a heading like "3 comments"
-    in its element. Entries that are only signed stay if they lie within the story's element, as those of a live report.
+    in its element. Entries that are only signed stay if they lie within the story's element, as in a live report.
     """
     short = [no for no, block in enumerate(blocks) if _is_label(block)]
     replies = {no for no in short if blocks[no].is_links and REPLY.search(blocks[no].text)}
     headings = {no for no in short if subtrees[blocks[no].holder].marks & (Mark.HEADLINE | Mark.SUBHEADING)}
     signatures = {no for no in short if no not in headings and _is_signature(blocks, no, no - 1 not in headings)}
-    openers = [no for no in headings if _opens_comments(blocks[no])]
+    openers = sorted(no for no in headings if _opens_comments(blocks[no]))
     if not (replies or signatures or openers):
         return set()
 
     page, found = _Layout(blocks, subtrees), set()
+    chars_before = [0, *accumulate(story_chars)]
+    signed_before = [0, *accumulate(no in signatures for no in range(len(blocks)))]
+    longest_up_to = list(accumulate(range(len(blocks)), partial(max, key=story_chars.__getitem__)))
+
+    def chars_per_writer(span: range) -> float:
+        writers = signed_before[span.stop] - signed_before[span.start]
+        return (chars_before[span.stop] - chars_before[span.start]) / max(writers, 1)
+
     for no in openers:
-        if sum(story_chars[:no]) >= MIN_STORY_CHARS:
+        if chars_before[no] >= MIN_STORY_CHARS and blocks[no].holder not in found:
             found.update(page.from_block_on(no))
     for entries in page.series(signatures, replies):
-        before = story_chars[: page.spans[entries[0]].start]
-        if sum(before) >= MIN_STORY_CHARS:
-            story = page.spans[page.element_around(before.index(max(before)))]
-            found.update(no for no in entries if page.spans[no].start not in story or page.at_edge(no, replies))
+        start = page.spans[entries[0]].start
+        if chars_before[start] >= MIN_STORY_CHARS:
+            story = page.spans[page.element_around(longest_up_to[start - 1])]
+            most = MAX_COMMENT_RATIO * chars_before[start]
+            apart = (no for no in entries if page.spans[no].start not in story or page.at_edge(no, replies))
+            found.update(no for no in apart if chars_per_writer(page.spans[no]) <= most)
     return found
 
 

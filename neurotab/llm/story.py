@@ -108,7 +108,7 @@ class _Page:
         return kept, in_article or (bool(self._site.changing) and is_delimited and root == core)
 
     def _story_chars(self, blocks: Sequence[Block]) -> list[int]:
-        """The length of each block of changing prose outside boxes, after the first headline if there is one; else 0."""
+        """The length of each block that is changing prose, outside boxes and after any first headline; else 0."""
         titles = {no for no, marks in enumerate(self._marks) if marks == Mark.HEADLINE and self._headlines[no]}
         title = next((no for no, block in enumerate(blocks) if block.holder in titles), -1)
         return [

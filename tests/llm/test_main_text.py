@@ -172,6 +172,16 @@ def test_stories_that_resemble_comments_stay_whole(layout):
     assert all(text in kept for name, text in prose.items() if f"{{{name}}}" in layout)
 
 
+def test_a_signed_story_under_a_long_lead_is_no_comment():
+    prose = {name: sentence(40, no) for no, name in enumerate(["lead", "one", "two", "three"])}
+    body = [sentence(40, no) for no in range(10, 14)]
+    top = f"<div><h1>Title</h1><p>{{lead}}</div><div><p>By Anna, March 3, 2021<p>{'<p>'.join(body)}"
+    comments = f"</div><div>{thread('<div><p>NAME, 3 days ago<p>SAYING</div>')}</div>"
+    for rest in (comments, '<p><a href="#">Leave a reply</a></div>'):
+        kept = story_text(*outline((top + rest).format(**prose)), Site())[0].split("\n")
+        assert kept == ["Title", prose["lead"], "By Anna, March 3, 2021", *body]
+
+
 def test_only_counts_tell_a_section_about_comments_from_comments(spark):
     layout = "<article><h1>{title}</h1><p>{first}</p><section><h2>Comments</h2><p>{one}</p></section></article>"
     assert_stories(spark, [(layout, "title first")])
