@@ -64,23 +64,48 @@ def build_manifest(
     id are ordered by their leaves, and a repeated row is a leaf each time. An empty table has no rows and so no root.
     """
     carried = [name for name in dict.fromkeys([doc_id, source, *carry]) if name.lower() not in MANIFEST_COLUMNS]
-    # Inside a struct, the null source is a key like any other.
-    leaves = docs.select(
-        F.struct(named(source).alias("source")).alias("tree"),
-        named(doc_id).alias("key"),
-        leaf_hash([named(name) for name in fields]).alias("leaf"),
-        F.struct(*map(named, carried)).alias("row"),
-    )
-    partitions = _partitions(leaves, shape)
-    in_source = _butterfly(partitions, shape.fanout)
+    return _manifest_of(_hashed(docs, fields, carried), shape, doc_id, source)
 
-    subroots = in_source.where("part = 0").selectExpr("0 AS tree", "tree AS key", "node AS leaf", "tree AS row")
-    sources = _partitions(subroots, shape)
-    above = _proven(sources, _butterfly(sources, shape.fanout), shape)
-    above = store(above.selectExpr("row AS tree", "node AS root", "proof AS above"), "merkle-sources")
 
-    paths = look_up(in_source, above, ["tree"], "part").withColumn("path", F.concat("path", "above")).drop("above")
-    return _proven(partitions, paths, shape).withColumnRenamed("node", "subroot").select("row.*", *MANIFEST_COLUMNS)
+def update_manifest(
+    manifest: DataFrame,
+    upserts: DataFrame,
+    deleted_ids: DataFrame | None = None,
+    fields: Sequence[str] = DOCUMENT_FIELDS,
+    shape: TreeShape = TreeShape(),
+    doc_id: str = "doc_id",
+    source: str = "source",
+) -> DataFrame:
+    """The manifest of a dataset's next version. Only `upserts` are hashed; all other rows keep their stored leaves.
+
+    Every row whose id is in `upserts` or `deleted_ids` goes, and all rows of `upserts` come in, repeated ones too. The
+    null id is an id like any other, and deleting an unknown id does nothing. With the `fields` and `shape` of the
+    earlier version, the result equals `build_manifest` of the new dataset.
+    """
+    carried = [name for name in manifest.columns if name.lower() not in MANIFEST_COLUMNS]
+    incoming = store(_hashed(upserts, fields, carried), "merkle-upserts")
+    gone = incoming.select(named(doc_id))
+    gone = (gone if deleted_ids is None else gone.union(deleted_ids.select(named(doc_id)))).toDF("id").distinct()
+    gone = store(gone.select(F.struct("id").alias("key"), F.lit(True).alias("is_gone")), "merkle-gone")
+    key, row = F.struct(named(doc_id).alias("id")).alias("key"), F.struct(*map(named, incoming.columns)).alias("row")
+    staying = look_up(manifest.select(key, row, "position"), gone, ["key"], "position", "left").where("is_gone IS NULL")
+    return _manifest_of(staying.select("row.*").union(incoming), shape, doc_id, source)
+
+
+def is_complete(
+    manifest: DataFrame,
+    root: str | None,
+    shape: TreeShape = TreeShape(),
+    doc_id: str = "doc_id",
+    source: str = "source",
+) -> bool:
+    """Whether the listed leaves alone lead to `root`, so that none was left out or added. No rows lead to None.
+
+    Stored proofs, positions and roots are not believed. An inner node could pose as a leaf, so a copy is whole only if
+    `verify_copy` also finds every listed leaf among its rows.
+    """
+    rebuilt = _manifest_of(manifest.select(named(doc_id), named(source), "leaf"), shape, doc_id, source)
+    return next((row.root for row in rebuilt.select("root").take(1)), None) == root
 
 
 def verify_copy(
@@ -93,7 +118,7 @@ def verify_copy(
     row must be there as often as it is listed. Only hashes are shuffled, after equal ones are counted.
 
     Proofs show that rows belong to a root, so any part of a dataset can be checked with its part of the manifest. To
-    know that nothing was taken out of both, build the manifest of the copy and compare the roots.
+    know that nothing was taken out of both, ask `is_complete` as well.
     """
     found = docs.select(named(doc_id), leaf_hash([named(name) for name in fields]), F.lit(1), F.lit(0))
     proven = manifest.where(fold_proof(F.col("leaf"), F.col("proof")) == root)
@@ -113,6 +138,31 @@ def _digest(*texts: Column) -> Column:
     return F.sha2(F.concat(*texts), 256)
 
 
+def _hashed(docs: DataFrame, fields: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    return docs.select(*map(named, carried), leaf_hash([named(name) for name in fields]).alias("leaf"))
+
+
+def _manifest_of(hashed: DataFrame, shape: TreeShape, doc_id: str, source: str) -> DataFrame:
+    """The manifest of rows whose last column is their `leaf`."""
+    # Inside a struct, the null source is a key like any other.
+    leaves = hashed.select(
+        F.struct(named(source).alias("source")).alias("tree"),
+        named(doc_id).alias("key"),
+        "leaf",
+        F.struct(*map(named, hashed.columns[:-1])).alias("row"),
+    )
+    partitions = _partitions(leaves, shape)
+    in_source = _butterfly(partitions, shape.fanout)
+
+    subroots = in_source.where("part = 0").selectExpr("0 AS tree", "tree AS key", "node AS leaf", "tree AS row")
+    sources = _partitions(subroots, shape)
+    above = _proven(sources, _butterfly(sources, shape.fanout), shape)
+    above = store(above.selectExpr("row AS tree", "node AS root", "proof AS above"), "merkle-sources")
+
+    paths = look_up(in_source, above, ["tree"], "part").withColumn("path", F.concat("path", "above")).drop("above")
+    return _proven(partitions, paths, shape).withColumnRenamed("node", "subroot").select("row.*", *MANIFEST_COLUMNS)
+
+
 def _step(run: Column, place: Column) -> Column:
     """The step of a proof for the node at `place` in a run of siblings."""
     before, after = F.slice(run, 1, place), F.slice(run, place + 2, F.size(run))

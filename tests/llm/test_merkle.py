@@ -8,7 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from neurotab.llm import queries
-from neurotab.llm.merkle import DOCUMENT_FIELDS, TreeShape, build_manifest, fold_proof, verify_copy
+from neurotab.llm.merkle import (
+    DOCUMENT_FIELDS,
+    TreeShape,
+    build_manifest,
+    fold_proof,
+    is_complete,
+    update_manifest,
+    verify_copy,
+)
+from neurotab.session import materialize
 from neurotab.sources.tables import read_table, small_table
 from tests.building import tuples
 from tests.llm.building import by_id
@@ -118,3 +127,26 @@ def test_a_copy_is_verified_against_nothing_but_the_root(spark):
         (6, 0, 1, 0, "unlisted"),
     ]
     assert verify_copy(copy.limit(0), manifest.limit(0), "").collect() == []
+
+
+@pytest.mark.usefixtures("either_join")
+def test_an_updated_manifest_is_that_of_the_new_dataset(spark):
+    rows = [(no, f"s{no % 3}", "en", 3, "old") for no in range(300)] + [(7, "s1", "en", 3, "old")] * 20
+    rows += [(None, None, None, None, None), (500, "closed", "en", 3, "old")]
+    upserts = [(7, "moved", "en", 3, "new"), (8, "s2", None, 0, None), *[(900, None, "en", 3, "new")] * 2]
+    deleted = [None, 8, 9, 9, 500, 12345]
+    manifest = materialize(build_manifest(small_table(spark, rows, SCHEMA), carry=["lang"]), "manifest")
+    deleted_ids = small_table(spark, zip(deleted), "doc_id long")
+    updated = update_manifest(manifest, small_table(spark, upserts, SCHEMA).selectExpr("*", "1 AS leaf"), deleted_ids)
+    assert updated.columns == manifest.columns
+    assert_manifest(updated, [row for row in rows if row[0] not in (7, *deleted)] + upserts)
+
+
+def test_a_manifest_is_complete_only_with_exactly_its_leaves(spark):
+    rows = [(no, f"s{no % 2}", "en", 4, "text") for no in range(40)]
+    manifest = materialize(build_manifest(small_table(spark, rows, SCHEMA)), "manifest")
+    root = manifest.first().root
+    assert is_complete(manifest, root)
+    assert not is_complete(manifest.where("doc_id != 39"), root)
+    assert not is_complete(manifest.union(manifest.where("doc_id = 39")), root)
+    assert is_complete(manifest.limit(0), None)
