@@ -62,10 +62,16 @@ def _through_blocks(
 
 
 def _passed_on(current: np.ndarray, potentials: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Take messages, indexed by label, column and block, one place on. Sums go label by label, to round alike."""
+    """Take messages, indexed by label, column and block, one place on.
+
+    To round alike in any batch, sums go label by label, or with many labels in a matrix product for each block.
+    """
     weighed = current * potentials[:, None]
-    passed = transitions[0][:, None, None] * weighed[0]
-    for label in range(1, len(transitions)):
-        passed += transitions[label][:, None, None] * weighed[label]
+    if len(transitions) > MAX_BLOCKED_LABELS:
+        passed = (np.ascontiguousarray(weighed.T) @ transitions).T
+    else:
+        passed = transitions[0][:, None, None] * weighed[0]
+        for label in range(1, len(transitions)):
+            passed += transitions[label][:, None, None] * weighed[label]
     passed /= passed.max(axis=(0, 1))
     return passed

@@ -10,13 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from neurotab.functions.columns import named
 from neurotab.functions.draws import DEFAULT_SEED, draw
 from neurotab.llm import word_chain
-from neurotab.llm.batches import map_column
+from neurotab.llm.batches import SLICE_BYTES, map_column
 from neurotab.llm.columns import text_of
 from neurotab.llm.lookups import store
 from neurotab.llm.word_chain import LanguageModel, Stretch, Training
@@ -30,6 +30,8 @@ UNDETERMINED = "und"
 UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3041, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x2FFFF))
 UNSPACED_RUN = "[" + "".join(f"{chr(first)}-{chr(last)}" for first, last in UNSPACED) + "]+"
 IDENTIFIED = "language string, score double, language_spans array<struct<language: string, start: long, end: long>>"
+# Working arrays hold a number per word and language, so slices of texts shrink for models with more languages.
+LANGUAGES_PER_FULL_SLICE = 8
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,33 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     others = [name for name in docs.columns if name != text]
-    return map_column(docs, text_of(text), lambda texts: _identify(texts, shared.value), IDENTIFIED, others)
+    at_once = SLICE_BYTES * LANGUAGES_PER_FULL_SLICE // max(len(model.languages), LANGUAGES_PER_FULL_SLICE)
+    return map_column(docs, text_of(text), lambda texts: _identify(texts, shared.value), IDENTIFIED, others, at_once)
+
+
+def store_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write a model to a new Parquet folder, with a row per language, so that later jobs label texts alike."""
+    columns = {
+        "language": pa.array(model.languages, pa.string()),
+        "lexicon": pa.array([lexicon.to_pylist() for lexicon in model.lexicons], pa.list_(pa.string())),
+        "weights": pa.array(list(model.weights), pa.list_(pa.float64())),
+        "transitions": pa.array(list(model.transitions), pa.list_(pa.float64())),
+    }
+    spark.createDataFrame(pa.table(columns)).write.parquet(path)
+
+
+def load_language_model(spark: SparkSession, path: str, max_languages: int = Sample.max_languages) -> LanguageModel:
+    """The model that `store_language_model` wrote, to the last bit."""
+    table = spark.read.parquet(path).limit(max_languages + 1).toArrow().sort_by("language")
+    if (n_languages := len(table)) > max_languages:
+        raise ValueError(f"{path} holds more than {max_languages} languages.")
+    weights, transitions = (pc.list_flatten(table[name]).to_numpy() for name in ("weights", "transitions"))
+    return LanguageModel(
+        tuple(table["language"].to_pylist()),
+        tuple(pa.array(words, pa.string()) for words in table["lexicon"].to_pylist()),
+        weights.reshape(n_languages, word_chain.BIAS + 1 + n_languages),
+        transitions.reshape(n_languages, n_languages),
+    )
 
 
 def _lowest_tickets(tickets: DataFrame, sample: Sample) -> DataFrame:
