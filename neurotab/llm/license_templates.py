@@ -18,6 +18,7 @@ OPENINGS = (
     "Available under",
     "This work is licensed under",
     "This project is licensed under",
+    "under the terms of",
 )
 # The Creative Commons licences by their conditions, and how each version names its reach.
 CC_CONDITIONS = {
@@ -55,6 +56,20 @@ NAMES = {
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
     "Unlicense": ("the Unlicense",),
 }
+# Pages often state their licence only by linking to its published text.
+ADDRESSES = {
+    **{
+        f"CC-{code}-{no}": f"creativecommons.org/licenses/{code.lower()}/{no}"
+        for code in CC_CONDITIONS
+        for no in CC_VERSIONS
+    },
+    **{spdx: f"gnu.org/licenses/{spdx.lower()}" for spdx in NAMES if "GPL" in spdx},
+    **{spdx: f"opensource.org/licenses/{spdx}" for spdx in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")},
+    "Apache-2.0": "apache.org/licenses/LICENSE-2.0",
+    "CC0-1.0": "creativecommons.org/publicdomain/zero/1.0",
+    "MPL-1.1": "mozilla.org/MPL/1.1",
+    "MPL-2.0": "mozilla.org/MPL/2.0",
+}
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -114,6 +129,7 @@ TEMPLATES = (
     Template("MIT", _MIT_GRANT),
     Template("MPL-2.0", _MPL_HEADER),
     Template("Unlicense", _UNLICENSE_GRANT),
+    *(Template(spdx, address) for spdx, address in ADDRESSES.items()),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
     *(Template(spdx, f"{opening} {name}") for spdx, names in NAMES.items() for name in names for opening in OPENINGS),
 )

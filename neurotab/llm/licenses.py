@@ -23,6 +23,8 @@ QUOTATION_GAPS = (0, 6)
 COPYRIGHT = r"(?:copyright(?= *+(?:\(c\)|©|[0-9]{4}))|©)[^.\n]*+"
 # A version number is one word, without a leading "v" or a trailing ".0": "v2.0" is "2", and "2.1" is something else.
 WORD = r"(?:v(?=[0-9]))?+([\p{L}\p{N}]++(?:(?<=[0-9])\.0*+[1-9][0-9]*+)*+)(?:(?<=[0-9])\.0++)*+"
+# What tells a licence from others with the same notice: its version, or its whole name if that is one word.
+TELLING_PART = r"(?:-(?=[0-9.]+$)|^(?=[^-]+$))(.+)"
 MATCHES_TYPE = "array<struct<license: string, dice: double>>"
 
 
@@ -37,8 +39,8 @@ def scan_licenses(
 
     The whole text, each paragraph and each line is a passage. It is normalized to lower-case words of letters and
     digits, without copyright statements and with one spelling of "license". A passage names the licence whose template
-    is most like it, from `min_dice_percent` on; ties go to the first name in the alphabet. If a licence's name ends in
-    a version that its template states, the passage must state it too, so an unknown version matches nothing.
+    is most like it, from `min_dice_percent` on; ties go to the first name in the alphabet. If a template states its
+    licence's version or one-word name, the passage must state it too, so an unknown one matches nothing.
 
     A quotation, which is a run of bigrams from any templates, is a passage too. That finds a notice in the middle of a
     line or of a copyright statement, and a licence of several paragraphs in a longer text. Since it is trimmed to fit,
@@ -79,7 +81,7 @@ def _matches(texts: DataFrame, templates: Sequence[Template], percent: int) -> D
     candidates = plausible.withColumn("size_class", F.floor(F.log2("size"))).join(F.broadcast(by_size), "size_class")
     return (
         candidates.where("size BETWEEN min_size AND max_size")
-        .where("size(versioned) = 0 OR arrays_overlap(versioned, known)")
+        .where("size(telling) = 0 OR arrays_overlap(telling, known)")
         .withColumn("shared", once(F.size(F.array_intersect("bigrams", "known"))))
         .withColumn("sizes", F.expr("size(bigrams) + if(is_quotation, greatest(size, size(bigrams)), size)"))
         .where(f"200L * shared >= {percent}L * sizes")
@@ -94,8 +96,8 @@ def _template_index(spark: SparkSession, templates: Sequence[Template], percent:
     listed = F.lit(json.dumps([template._asdict() for template in templates]))
     given = spark.tvf.inline(F.from_json(listed, "array<struct<license: string, text: string>>"))
     wording = _bigrams(F.regexp_replace(_folded(F.col("text")), COPYRIGHT, ""))
-    version = _words(F.regexp_extract("license", r"-([0-9.]+)$", 1))
-    versioned = F.filter("bigrams", lambda bigram: F.arrays_overlap(F.split(bigram, " "), version))
+    telling_words = _words(F.lower(F.regexp_extract("license", TELLING_PART, 1)))
+    telling = F.filter("bigrams", lambda bigram: F.arrays_overlap(F.split(bigram, " "), telling_words))
     prepared = given.select("license", wording.alias("bigrams")).where("size(bigrams) > 0")
     vocabulary = sorted({bigram for row in prepared.collect() for bigram in row.bigrams})
     bounds = {
@@ -103,7 +105,7 @@ def _template_index(spark: SparkSession, templates: Sequence[Template], percent:
         "max_size": F.floor(F.size("bigrams") * (200 - percent) / percent),
     }
     size_classes = F.explode(F.sequence(F.floor(F.log2("min_size")), F.floor(F.log2("max_size"))))
-    index = prepared.withColumns(bounds | {"versioned": versioned}).withColumn("size_class", size_classes)
+    index = prepared.withColumns(bounds | {"telling": telling}).withColumn("size_class", size_classes)
     return index, lambda bigram: bigram.isin(vocabulary)
 
 

@@ -105,16 +105,17 @@ def quotations(text, templates):
 def licenses(text, templates, least):
     """Each licence that is the closest to some passage, with its best Dice coefficient, against all `templates`."""
 
-    def states_version(own, name, its):
-        version = set(license_words(name.rpartition("-")[2])) if re.search(r"-[0-9.]+$", name) else set()
-        stating = {pair for pair in its if version & set(pair)}
+    def states_which(own, name, its):
+        tells = "-" not in name or re.search(r"-[0-9.]+$", name)
+        telling = set(license_words(name.rpartition("-")[2])) if tells else set()
+        stating = {pair for pair in its if telling & set(pair)}
         return not stating or stating & own
 
     text, found = text or "", {}
     rest = re.sub(r"(?i)(copyright *(\(c\)|©|[0-9]{4})|©)[^.\n]*", "", text)
     laid_out = {(frozenset(bigrams(passage)), False) for passage in {rest, *rest.split("\n\n"), *rest.split("\n")}}
     for own, quoted in laid_out | {(frozenset(own), True) for own in quotations(text, templates)}:
-        fitting = ((name, its) for name, its in templates if own & its and states_version(own, name, its))
+        fitting = ((name, its) for name, its in templates if own & its and states_which(own, name, its))
         shared = ((name, len(own & its), max(len(own), quoted * len(its)) + len(its)) for name, its in fitting)
         distance, name = min(((-Fraction(2 * both, sizes), name) for name, both, sizes in shared), default=(0, ""))
         if -distance >= least:

@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 
 from neurotab.llm import queries
-from neurotab.llm.license_templates import TEMPLATES, Template
+from neurotab.llm.license_templates import ADDRESSES, TEMPLATES, Template
 from neurotab.llm.licenses import scan_licenses
 from tests.building import tuples
 from tests.llm import brute_force
@@ -100,9 +100,33 @@ def test_versions_must_agree_and_notices_survive_their_copyright_line(spark):
         "This project is licensed under the GNU Lesser General Public License, version 2.5": [],
         "This work is licensed under a Creative Commons Attribution-ShareAlike 5.0 International License": [],
         "This project is licensed under the GNU General Public License": [],
+        "This project is licensed under the Zlib License": [],
+        "This project is licensed under the Unlicense": ["Unlicense"],
         TEMPLATES[0].text.replace("version 3", "version 4"): [],
     }
     rows = by_id(scan_licenses(documents(spark, list(cases))))
     assert [[match.license for match in rows[no].licenses] for no in range(len(cases))] == list(cases.values())
     for no, text in enumerate(cases):
         assert list(map(tuple, rows[no].licenses)) == brute_force.licenses(text, prepared(TEMPLATES), Fraction(4, 5))
+
+
+def test_a_licence_is_known_by_its_address_and_by_a_mention_of_its_terms(spark):
+    before, after = sentence(30, 6), sentence(30, 7)
+    cases = {f"{before} See <https://www.{address}/>. {after}": [spdx] for spdx, address in ADDRESSES.items()}
+    cases |= {
+        "https://creativecommons.org/licenses/by-nc-sa/3.0/deed.de": ["CC-BY-NC-SA-3.0"],
+        "https://creativecommons.org/licenses/by-nc-sa/1.0/": [],
+        "If not, see <https://www.gnu.org/licenses/>.": [],
+        "https://opensource.org/licenses/Zlib": [],
+        "This project is licensed under the terms of the MIT license.": ["MIT"],
+        f"{before} Distributed under the terms of the BSD 3-Clause License. {after}": ["BSD-3-Clause"],
+        "Shared under the terms of CC BY-ND 4.0": ["CC-BY-ND-4.0"],
+        "You may use it under the terms of the license.": [],
+        "Distributed under the terms of the Zlib License.": [],
+        "Distributed under the terms of the BSD License.": [],
+        "It was sold under the terms of the contract.": [],
+    }
+    rows, templates = by_id(scan_licenses(documents(spark, list(cases)))), prepared(TEMPLATES)
+    assert {text: [match.license for match in rows[no].licenses] for no, text in enumerate(cases)} == cases
+    for no, text in enumerate(cases):
+        assert list(map(tuple, rows[no].licenses)) == brute_force.licenses(text, templates, Fraction(4, 5))
