@@ -17,17 +17,25 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never read as text.
-SILENT_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
+SILENT_TAGS = frozenset(
+    "annotation audio button canvas datalist iframe noembed noscript object script select style svg template textarea "
+    "title video".split()
+)
+ROW_GROUPS = frozenset("tbody tfoot thead".split())
+TABLE_PARTS = ROW_GROUPS | {"td", "th", "tr"}
 # An element that may leave out its end tag ends where one of these starts.
 ENDED_BY = {
     "p": BLOCK_TAGS - {"br"},
     "li": {"li"},
     "dd": {"dd", "dt"},
     "dt": {"dd", "dt"},
-    "td": {"td", "th", "tr"},
-    "th": {"td", "th", "tr"},
-    "tr": {"tr"},
+    "caption": TABLE_PARTS,
+    "td": TABLE_PARTS,
+    "th": TABLE_PARTS,
+    "tr": ROW_GROUPS | {"tr"},
+    **dict.fromkeys(ROW_GROUPS, ROW_GROUPS),
 }
+NOT_DISPLAYED = re.compile(r"(?<![\w-])display\s*:\s*none", re.IGNORECASE)
 # What markup calls the furniture of a site: by element, by ARIA role, and by a word of its class or id.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
@@ -119,6 +127,7 @@ class _Element:
     marks: int = 0
     silent: bool = False
     first_block: int = 0
+    ended_by: frozenset[str] = frozenset()
     n_chars: int = 0
     prose: int = 0
     nameless_children: int = 0
@@ -141,15 +150,18 @@ class _Outliner(HTMLParser):
         attributes, is_block = dict(attrs), _is_block(tag)
         if is_block:
             self._end_block()
-            while tag in ENDED_BY.get(self._path[-1].tag, ()):
+            while tag in self._path[-1].ended_by:
                 self._end_element()
         elif tag == "a":
             self._in_link = "href" in attributes
-        silent = tag in SILENT_TAGS or _is_hidden(attributes)
+        elif tag == "button":
+            self.handle_endtag(tag)
+        silent = tag in SILENT_TAGS or _is_hidden(tag, attributes)
         if tag not in VOID_TAGS and (silent or is_block or self._open_tags[tag]):
             parent = self._path[-1]
             place, marks = _place(tag, attributes, parent), _marks(tag, attributes, parent)
-            self._path.append(_Element(tag, *place, marks, silent or parent.silent, len(self.blocks)))
+            ended_by = _ended_by(tag, parent.ended_by)
+            self._path.append(_Element(tag, *place, marks, silent or parent.silent, len(self.blocks), ended_by))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -157,6 +169,9 @@ class _Outliner(HTMLParser):
             self._end_block()
         elif tag == "a":
             self._in_link = False
+        # The end tag of any heading ends the open one.
+        if tag in HEADING_TAGS and self._path[-1].tag in HEADING_TAGS:
+            tag = self._path[-1].tag
         remaining = self._open_tags[tag] - 1
         while 0 <= remaining < self._open_tags[tag]:
             self._end_element()
@@ -220,8 +235,21 @@ def _is_block(tag: str) -> bool:
     return tag in BLOCK_TAGS or ("-" in tag and bool(_name_marks(tag, tag)))
 
 
-def _is_hidden(attributes: dict) -> bool:
-    return "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+def _is_hidden(tag: str, attributes: dict) -> bool:
+    """A whole page is hidden only until its scripts have run, and a folded section only until it is opened."""
+    if not attributes or tag in ("html", "body"):
+        return False
+    is_marked = "hidden" in attributes and attributes["hidden"] != "until-found"
+    return is_marked or bool(NOT_DISPLAYED.search(attributes.get("style") or ""))
+
+
+@lru_cache(4096)
+def _ended_by(tag: str, ending_parent: frozenset[str]) -> frozenset[str]:
+    """The start tags that end an element. A new cell ends all that the last left open, and a new item its divisions."""
+    if tag in ("table", "template"):
+        return frozenset()
+    passed_down = TABLE_PARTS | {"dd", "dt", "li"} if tag in ("address", "div") else TABLE_PARTS
+    return (ending_parent & passed_down).union(ENDED_BY.get(tag, ()))
 
 
 def _place(tag: str, attributes: dict, parent: _Element) -> tuple[int, int]:

@@ -225,6 +225,25 @@ def test_blocks_of_untidy_markup(page, blocks):
     assert [block[0] for block in outline(page)[0]] == blocks
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body style="display:none"><article><h1>Title</h1><p>{}',
+        '<table><tr><td class="menu"><div><ul><li>Home<td><h1>Title</h1><p>{}</table>',
+        '<table><tr><td class="menu"><table><tr><td>Home<td>News</table><td><h1>Title</h1><p>{}</table>',
+        '<article><h1>Title</h1><ul><li class="ad"><div>Buy<ul><li>Now</ul><li>{}</ul>',
+        "<article><h1>Title</h1><table><thead hidden><tr><th>Key<tbody><tr><td>{}</table>",
+        "<article><h1>Title</h1><button>Print<button>Save</button><p>{}",
+        '<article><h1>Title</h1><h2 class="share">Share</h3><p>{}',
+        '<article><h1>Title</h1><section hidden="until-found">{}</section><p style="DISPLAY:\tNONE">Unseen',
+        "<article><h1>Title</h1><video><source>Cannot play this.</video><audio>Nor this.</audio><p>{}",
+    ],
+)
+def test_unclosed_and_hidden_elements_take_no_story_with_them(page):
+    story = sentence(30, 0)
+    assert story_text(*outline(page.format(story)), Site())[0] == f"Title\n{story}"
+
+
 def test_recurrence_alone_removes_an_unmarked_template(spark, either_join):
     frame = "<div><div>Welcome to us</div><div>{}</div><div><p>Our imprint<p>Page {}</div></div>"
     stories = [sentence(20, no) for no in range(6)]
