@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neurotab.functions.arrays import to_matrix
+from neurotab.functions.coding import CodedMatrix
 from neurotab.functions.columns import as_vectors
 from neurotab.operators.folding import fold
 from neurotab.session import cached
 from neurotab.sources.tables import core_count, task_count
 
-BLOCK_SCHEMA = "part long, values binary"
+BLOCK_SCHEMA = "part long, levels binary, cells binary"
 MIN_TASK_VALUES = 1 << 17
-MAX_TASK_VALUES = 1 << 27
+# Spark builds and reads the cached blocks of a task as one buffer, which several tasks must find room for at once.
+MAX_TASK_VALUES = 1 << 24
 MAX_SHARD_VALUES = 1 << 20
 
 
@@ -70,16 +72,16 @@ class Blocks:
     def total(self, summarize: Callable[[np.ndarray], Any], parts: Iterable[int] | None = None) -> Any:
         """The sum of `summarize` over all matrices, or over those of some `parts`; None without rows."""
         table = self.table if parts is None else self.table.where(F.col("part").isin(list(parts)))
-        return replace(self, table=table).total_by_task(lambda blocks: (summarize(matrix) for _, matrix in blocks))
+        return replace(self, table=table).total_by_task(lambda blocks: (summarize(own.values()) for _, own in blocks))
 
-    def total_by_task(self, summarize: Callable[[Iterator[tuple[int, np.ndarray]]], Iterable]) -> Any:
+    def total_by_task(self, summarize: Callable[[Iterator[tuple[int, CodedMatrix]]], Iterable]) -> Any:
         """The sum of what `summarize` yields when given each task's part numbers and matrices."""
         width = self.width
 
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, CodedMatrix]]:
             for batch in batches:
-                for part, values in zip(batch["part"], batch["values"], strict=True):
-                    yield part.as_py(), np.frombuffer(values.as_buffer()).reshape(-1, width)
+                for part, levels, cells in zip(*batch.columns, strict=True):
+                    yield part.as_py(), CodedMatrix.from_buffers(levels.as_buffer(), cells.as_buffer(), width)
 
         return fold(self.table, lambda batches: summarize(unpack(batches)), tasks=self.tasks)
 
@@ -98,7 +100,7 @@ def packed(
         for batch in batches:
             matrix = to_matrix(batch[0])
             for part in np.unique(matrix[:, :1]).astype(int).tolist():
-                yield pa.record_batch({"part": [part], "values": [matrix[matrix[:, 0] == part, 1:].tobytes()]})
+                yield _block(part, CodedMatrix(np.empty(0), matrix[matrix[:, 0] == part, 1:]))
 
     numbered = rows.withColumn("_part", F.lit(0) if ticket is None else F.pmod(ticket, F.lit(n_parts)))
     vectors = as_vectors(numbered, ["_part", *columns])
@@ -126,7 +128,7 @@ def sharded(
 
     def pack(shard: pa.Table) -> pa.Table:
         matrix = to_matrix(shard["values"].combine_chunks())[np.argsort(shard["id"].to_numpy())]
-        return pa.table({"part": shard["part"][:1], "values": [matrix.tobytes()]})
+        return pa.Table.from_batches([_block(shard["part"][0].as_py(), CodedMatrix.of(matrix))])
 
     table = (
         as_vectors(rows, columns, keep=[row_id])
@@ -141,6 +143,10 @@ def sharded(
         yield _counted(Blocks(table, len(columns), tasks, n_shards), columns)
 
 
+def _block(part: int, matrix: CodedMatrix) -> pa.RecordBatch:
+    return pa.record_batch({"part": [part], "levels": [matrix.levels.tobytes()], "cells": [matrix.cells.tobytes()]})
+
+
 def _counted(blocks: Blocks, columns: Sequence[str]) -> Blocks:
     """Fill the cache, and on the way count and check the rows."""
 

@@ -15,6 +15,7 @@ from itertools import batched
 import numpy as np
 from pyspark.sql import DataFrame
 
+from neurotab.functions.coding import CodedMatrix
 from neurotab.functions.draws import DEFAULT_SEED
 from neurotab.operators.backpropagation import Gradient, inputs_and_targets
 from neurotab.operators.blocks import Blocks, Sharding, packed, sharded
@@ -194,7 +195,7 @@ def _averaged(
     return TrainingState(Network(before.network.sizes, parameters / n_rows), velocity / n_rows, float(loss / n_batches))
 
 
-def _local_training(work: _Work, seed: int, epoch: int, shards: Iterator[tuple[int, np.ndarray]]) -> Iterator[dict]:
+def _local_training(work: _Work, seed: int, epoch: int, shards: Iterator[tuple[int, CodedMatrix]]) -> Iterator[dict]:
     """Train a copy of each network for one epoch on each of a task's shards, and yield what `_averaged` needs.
 
     Only one stack of shards is in memory at a time, however many the task has.
@@ -202,7 +203,7 @@ def _local_training(work: _Work, seed: int, epoch: int, shards: Iterator[tuple[i
     for stack in batched(shards, SHARDS_PER_STACK):
         counts = np.array([len(matrix) for _, matrix in stack])
         seeds = [[seed, epoch, shard] for shard, _ in stack]
-        inputs, targets = inputs_and_targets(_shuffled([matrix for _, matrix in stack], seeds))
+        inputs, targets = inputs_and_targets(_shuffled([matrix.values() for _, matrix in stack], seeds))
         sums = {}
         for name, (rule, state) in work.items():
             copies = _Copies(rule, state, len(stack))

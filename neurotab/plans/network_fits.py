@@ -94,7 +94,8 @@ def mlp_fit_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_exact(labelled(archive, columns), ROW_ID)
     scaler = fit_scaler(split.part("train"), columns)
     settings = load_settings(spark, data_dir, [DEFAULT_NETWORK])
-    history = train_networks(scaler.apply(split.part("train")), ROW_ID, columns, "label", settings)[DEFAULT_NETWORK]
+    train = scaler.apply(split.part("train"))
+    history = train_networks(train, ROW_ID, columns, "label", settings, n_rows=split.sizes["train"])[DEFAULT_NETWORK]
     scored = predict(split.rows, history[-1].network, scaler.vector())
     return scored.select(ROW_ID, "label", SPLIT, "probability", "predicted")
 

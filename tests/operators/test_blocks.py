@@ -59,3 +59,24 @@ def test_the_number_of_shards_is_a_setting_until_they_grow_too_large():
 def test_incomplete_rows_are_counted_and_refused(spark):
     with pytest.raises(ValueError, match="1 rows hold"), packed(*matrix_table(spark, [[1.0], [INF]])):
         pass
+
+
+def cached_bytes(cache):
+    return sum(len(value) for row in cache.table.drop("part").collect() for value in row)
+
+
+def test_shards_of_counts_and_amounts_are_cached_in_a_fraction_of_their_size(spark):
+    values = np.random.default_rng(0).integers(0, 500, (4000, 20)) / 7
+    rows, columns = matrix_table(spark, values)
+    with sharded(rows, "id", columns) as cache:
+        assert cache.n_rows == 4000 and cached_bytes(cache) < 0.3 * values.nbytes
+
+
+@pytest.mark.parametrize("distinct", [3, 256, 257, 65_537, 160_000])
+def test_cached_values_keep_every_bit_and_never_take_more_room(spark, distinct):
+    levels = np.append([0.0, -0.0, 5e-324], np.random.default_rng(0).normal(size=distinct - 3))
+    values = np.resize(levels, (20_000, 8))
+    rows, columns = matrix_table(spark, values)
+    with sharded(rows, "id", columns, Sharding(shards=1)) as cache:
+        assert cache.total(np.ndarray.tobytes) == values.tobytes()
+        assert cached_bytes(cache) <= values.nbytes
