@@ -31,7 +31,11 @@ class Gradient:
         self._backward = [layer[..., :-1].mT for layer in self._layers[1:]]
         self._signals = [space(size + 1) for size in sizes[1:-1]]
         self._outputs = [signal[..., :-1, :] for signal in self._signals]
-        self._zeros = [np.zeros_like(signal) for signal in self._signals]
+        self._zeros = [np.zeros(signal.shape[-2:], parameters.dtype) for signal in self._signals]
+        self._one_wide_layer = len(sizes) == 3 and sizes[0] < sizes[1]
+        self._deltas = [] if self._one_wide_layer else [space(size) for size in sizes[1:-1]]
+        self._scaled = np.empty((*parameters.shape[:-1], count, sizes[0] + 1), parameters.dtype)
+        self._summed = np.empty(self._layers[0].shape, parameters.dtype)
         self._gate_rows = [slice(*ends) for ends in pairwise(accumulate(sizes[1:-1], initial=0))]
         self._count = count
         self._half, self._weight = np.array(0.5, parameters.dtype), np.array(0.25 / count, parameters.dtype)
@@ -49,17 +53,27 @@ class Gradient:
         squashed = np.tanh(self._layers[-1] @ signals[-1] * self._half)
         miss = squashed - targets
         delta = (miss - miss * squashed * squashed) * self._weight
+        error = float(np.vdot(miss, miss)) / (4 * self._count)
 
         for depth in reversed(range(len(self._outputs))):
             np.matmul(delta, signals[depth + 1].mT, out=self._slopes[depth + 1])
-            delta = _product(self._backward[depth], delta)
-            delta *= (self._outputs[depth] > 0).astype(delta.dtype)
+            # The outputs have served, and using their space again keeps a stack within the processor's cache.
+            passed = np.greater(self._outputs[depth], 0, out=self._outputs[depth])
             if gates is not None:
-                delta *= gates[..., self._gate_rows[depth], :]
+                passed *= gates[..., self._gate_rows[depth], :]
+            if self._one_wide_layer:
+                # Its deltas are a factor per neuron times one per example, which are cheaper to apply one at a time.
+                np.matmul(passed, np.multiply(inputs.mT, delta.mT, out=self._scaled), out=self._summed)
+                np.multiply(self._summed, self._backward[0], out=self._slopes[0])
+                return error
+            delta = _product(self._backward[depth], delta, self._deltas[depth])
+            delta *= passed
         np.matmul(delta, inputs.mT, out=self._slopes[0])
-        return float(np.vdot(miss, miss)) / (4 * self._count)
+        return error
 
 
-def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _product(left: np.ndarray, right: np.ndarray, out: np.ndarray) -> np.ndarray:
     """The matrix product. NumPy has no fast path for a column times a row, where `einsum` is several times quicker."""
-    return np.einsum("...ik,...kj->...ij", left, right) if left.shape[-1] == 1 else left @ right
+    if left.shape[-1] == 1:
+        return np.einsum("...ik,...kj->...ij", left, right, out=out)
+    return np.matmul(left, right, out=out)

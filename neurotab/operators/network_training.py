@@ -275,8 +275,9 @@ def _gradient_sums(networks: Mapping[str, Network], examples: np.ndarray) -> dic
 
 
 def _update(rule: NetworkSettings, parameters: np.ndarray, velocity: np.ndarray, gradient: np.ndarray) -> None:
+    """Take one step in place. The `gradient` serves as working space and is lost."""
     velocity *= rule.momentum
     velocity += gradient
     if rule.weight_decay:
-        velocity += rule.weight_decay * parameters
-    parameters -= rule.learning_rate * velocity
+        velocity += np.multiply(parameters, rule.weight_decay, out=gradient)
+    parameters -= np.multiply(velocity, rule.learning_rate, out=gradient)

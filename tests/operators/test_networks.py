@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -6,6 +7,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
 from neurotab.operators import blocks, network_training
+from neurotab.operators.backpropagation import Gradient, inputs_and_targets
 from neurotab.operators.network import Network, losses, predict
 from neurotab.operators.network_training import NetworkSettings, train_full_batch, train_networks
 from neurotab.sources.tables import small_table
@@ -151,3 +153,25 @@ def test_without_rows_the_weights_stay(spark):
 def test_impossible_settings_are_refused(fault):
     with pytest.raises(ValueError, match="must"):
         NetworkSettings(**fault)
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_an_update_allocates_nothing_of_the_size_of_a_layer():
+    network = Network.random(8, [256])
+    parameters = np.tile(network.parameters, (32, 1))
+    velocity, gradient = np.zeros_like(parameters), Gradient(network.sizes, parameters, 32)
+    inputs, targets = inputs_and_targets(np.ones((32, 32, 9)))
+
+    def update():
+        gradient.compute(inputs, targets)
+        network_training._update(NetworkSettings(), parameters, velocity, gradient.values)
+
+    assert peak_bytes(update) < parameters.nbytes / 2
