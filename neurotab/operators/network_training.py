@@ -26,6 +26,8 @@ from neurotab.sources.progress import ProgressLog
 log = logging.getLogger(__name__)
 
 SHARDS_PER_STACK = 32
+# The values of one shard that are decoded at a time.
+STRETCH_VALUES = 1 << 14
 GRADIENT_CHUNK_ROWS = 512
 
 
@@ -198,59 +200,70 @@ def _averaged(
 def _local_training(work: _Work, seed: int, epoch: int, shards: Iterator[tuple[int, CodedMatrix]]) -> Iterator[dict]:
     """Train a copy of each network for one epoch on each of a task's shards, and yield what `_averaged` needs.
 
-    Only one stack of shards is in memory at a time, however many the task has.
+    Only one stack of shards is in memory at a time, however many the task has, and only a stretch of its rows is
+    decoded. Networks of one batch size share each stretch.
     """
     for stack in batched(shards, SHARDS_PER_STACK):
-        counts = np.array([len(matrix) for _, matrix in stack])
+        matrices = [matrix for _, matrix in stack]
         seeds = [[seed, epoch, shard] for shard, _ in stack]
-        inputs, targets = inputs_and_targets(_shuffled([matrix.values() for _, matrix in stack], seeds))
-        sums = {}
-        for name, (rule, state) in work.items():
-            copies = _Copies(rule, state, len(stack))
-            loss = copies.run_epoch(inputs, targets, counts, seeds)
-            n_batches = np.ceil(counts / rule.batch_size).sum()
-            sums[name] = counts.sum(), counts @ copies.parameters, counts @ copies.velocity, n_batches, loss
-        yield sums
+        copies = {name: _Copies(rule, state, seeds) for name, (rule, state) in work.items()}
+        for size in {rule.batch_size for rule, _ in work.values()}:
+            alike = [own for own in copies.values() if own.rule.batch_size == size]
+            for first, examples in _stretches(matrices, seeds, size):
+                inputs, targets = inputs_and_targets(examples)
+                for own in alike:
+                    own.train(first, inputs, targets)
+        yield {name: own.sums(np.array(list(map(len, matrices)))) for name, own in copies.items()}
+
+
+def _stretches(
+    matrices: Sequence[CodedMatrix], seeds: Sequence[list], batch_size: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each matrix's rows in a random order, as short stacks that come with the place of their first matrix.
+
+    The matrices move in lockstep for as long as all have full batches. Each then finishes its own last rows.
+    """
+    orders = [np.random.default_rng(seed).permutation(len(own)) for own, seed in zip(matrices, seeds, strict=True)]
+    width = matrices[0].cells.shape[1]
+    step = batch_size * max(1, STRETCH_VALUES // (batch_size * width))
 
+    def stacks(first: int, last: int, start: int, end: int) -> Iterator[tuple[int, np.ndarray]]:
+        for begin in range(start, end, step):
+            stack = np.empty((last - first, min(step, end - begin), width))
+            for no, own in enumerate(stack, first):
+                own[:] = matrices[no].values(orders[no][begin : begin + len(own)])
+            yield first, stack
 
-def _shuffled(matrices: Sequence[np.ndarray], seeds: Sequence[list]) -> np.ndarray:
-    """The matrices as one stack, each in a random row order and padded to the length of the longest."""
-    stack = np.zeros((len(matrices), max(map(len, matrices)), matrices[0].shape[1]))
-    for own, matrix, seed in zip(stack, matrices, seeds, strict=True):
-        own[: len(matrix)] = matrix.take(np.random.default_rng(seed).permutation(len(matrix)), axis=0)
-    return stack
+    together = min(map(len, matrices)) // batch_size * batch_size
+    yield from stacks(0, len(matrices), 0, together)
+    for no, matrix in enumerate(matrices):
+        yield from stacks(no, no + 1, together, len(matrix))
 
 
 class _Copies:
-    """Copies of one network, one for each shard of a stack."""
-
-    def __init__(self, rule: NetworkSettings, state: TrainingState, count: int):
-        self.rule, self.sizes = rule, state.network.sizes
-        self.parameters = np.tile(state.network.parameters, (count, 1))
-        self.velocity = np.tile(state.velocity, (count, 1))
-
-    def run_epoch(self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, seeds: Sequence[list]) -> float:
-        """Update each copy batch by batch, and return the sum of the batches' mean squared errors.
-
-        The copies move in lockstep for as long as all have full batches. Each then finishes its own last rows.
-        """
-        size, noise = self.rule.batch_size, [np.random.default_rng([*seed, 1]) for seed in seeds]
-        together = int(counts.min()) // size * size
-        loss = self._run(slice(None), inputs[..., :together], targets[..., :together], noise)
-        for no, count in enumerate(counts.tolist()):
-            own = slice(no, no + 1)
-            loss += self._run(own, inputs[own, :, together:count], targets[own, :, together:count], noise[own])
-        return loss
-
-    def _run(self, own: slice, inputs: np.ndarray, targets: np.ndarray, noise: Sequence[np.random.Generator]) -> float:
-        parameters, velocity, loss = self.parameters[own], self.velocity[own], 0.0
+    """Copies of one network, one for each shard of a stack, and the sum of their batches' mean squared errors."""
+
+    def __init__(self, rule: NetworkSettings, state: TrainingState, seeds: Sequence[list]):
+        self.rule, self.sizes, self.loss = rule, state.network.sizes, 0.0
+        self.parameters = np.tile(state.network.parameters, (len(seeds), 1))
+        self.velocity = np.tile(state.velocity, (len(seeds), 1))
+        self._noise = [np.random.default_rng([*seed, 1]) for seed in seeds]
+
+    def train(self, first: int, inputs: np.ndarray, targets: np.ndarray) -> None:
+        """Update the copies from `first` on batch by batch, each on its own examples."""
+        own = slice(first, first + len(inputs))
+        parameters, velocity, noise = self.parameters[own], self.velocity[own], self._noise[own]
         gradient_of = cache(partial(Gradient, self.sizes, parameters))
         for start in range(0, inputs.shape[-1], self.rule.batch_size):
             end = min(start + self.rule.batch_size, inputs.shape[-1])
             gradient, gates = gradient_of(end - start), self._gates(end - start, noise) if self.rule.dropout else None
-            loss += gradient.compute(inputs[..., start:end], targets[..., start:end], gates)
+            self.loss += gradient.compute(inputs[..., start:end], targets[..., start:end], gates)
             _update(self.rule, parameters, velocity, gradient.values)
-        return loss
+
+    def sums(self, counts: np.ndarray) -> tuple:
+        """What `_averaged` needs, given the row count of each copy's shard."""
+        n_batches = np.ceil(counts / self.rule.batch_size).sum()
+        return counts.sum(), counts @ self.parameters, counts @ self.velocity, n_batches, self.loss
 
     def _gates(self, count: int, noise: Sequence[np.random.Generator]) -> np.ndarray:
         """Zero for each dropped hidden output, and for the others the factor that keeps their expected sum."""

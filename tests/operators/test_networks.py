@@ -6,10 +6,11 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
+from neurotab.functions.coding import CodedMatrix
 from neurotab.operators import blocks, network_training
 from neurotab.operators.backpropagation import Gradient, inputs_and_targets
 from neurotab.operators.network import Network, losses, predict
-from neurotab.operators.network_training import NetworkSettings, train_full_batch, train_networks
+from neurotab.operators.network_training import NetworkSettings, TrainingState, train_full_batch, train_networks
 from neurotab.sources.tables import small_table
 from tests.brute_force import network_output, network_updates
 from tests.building import NAN, matrix_table, noisy_examples
@@ -175,3 +176,22 @@ def test_an_update_allocates_nothing_of_the_size_of_a_layer():
         network_training._update(NetworkSettings(), parameters, velocity, gradient.values)
 
     assert peak_bytes(update) < parameters.nbytes / 2
+
+
+def one_epoch(rule, shard_sizes):
+    generator = np.random.default_rng(0)
+    shards = [(no, CodedMatrix.of(generator.random((size, 9)).round())) for no, size in enumerate(shard_sizes)]
+    work = {"net": (rule, TrainingState.at_rest(Network.random(8, rule.hidden_sizes)))}
+    return shards, lambda some: [sums["net"] for sums in network_training._local_training(work, 42, 0, iter(some))]
+
+
+def test_a_task_never_decodes_its_shards_whole():
+    shards, run = one_epoch(SMALL, [20_000] * 32)
+    assert peak_bytes(lambda: run(shards)) < 0.4 * 32 * 20_000 * 9 * 8
+
+
+def test_the_length_of_a_stretch_changes_no_weight(monkeypatch):
+    shards, run = one_epoch(replace(SMALL, dropout=0.25), [300, 417, 20, 320])
+    (whole,) = run(shards)
+    monkeypatch.setattr(network_training, "STRETCH_VALUES", 1)
+    assert_array_equal(run(shards)[0][1:3], whole[1:3])
