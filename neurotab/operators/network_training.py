@@ -6,6 +6,7 @@ the gradient of all rows for each update. Both advance any number of networks in
 """
 
 import logging
+import math
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 SHARDS_PER_STACK = 32
 # The values of one shard that are decoded at a time.
 STRETCH_VALUES = 1 << 14
+GROUP_VALUES = 90_000
 GRADIENT_CHUNK_ROWS = 512
 
 
@@ -204,8 +206,8 @@ def _local_training(work: _Work, seed: int, epoch: int, shards: Iterator[tuple[i
     decoded. Networks of one batch size share each stretch.
     """
     for stack in batched(shards, SHARDS_PER_STACK):
-        matrices = [matrix for _, matrix in stack]
-        seeds = [[seed, epoch, shard] for shard, _ in stack]
+        numbers, matrices = zip(*sorted(stack, key=lambda shard: -len(shard[1])), strict=True)
+        seeds = [[seed, epoch, number] for number in numbers]
         copies = {name: _Copies(rule, state, seeds) for name, (rule, state) in work.items()}
         for size in {rule.batch_size for rule, _ in work.values()}:
             alike = [own for own in copies.values() if own.rule.batch_size == size]
@@ -221,7 +223,8 @@ def _stretches(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each matrix's rows in a random order, as short stacks that come with the place of their first matrix.
 
-    The matrices move in lockstep for as long as all have full batches. Each then finishes its own last rows.
+    The longest matrix must come first. All that still have a full batch move in lockstep, so only a short last batch
+    is taken alone.
     """
     orders = [np.random.default_rng(seed).permutation(len(own)) for own, seed in zip(matrices, seeds, strict=True)]
     width = matrices[0].cells.shape[1]
@@ -234,10 +237,12 @@ def _stretches(
                 own[:] = matrices[no].values(orders[no][begin : begin + len(own)])
             yield first, stack
 
-    together = min(map(len, matrices)) // batch_size * batch_size
-    yield from stacks(0, len(matrices), 0, together)
-    for no, matrix in enumerate(matrices):
-        yield from stacks(no, no + 1, together, len(matrix))
+    done = 0
+    for no in reversed(range(len(matrices))):
+        full = len(matrices[no]) // batch_size * batch_size
+        yield from stacks(0, no + 1, done, full)
+        yield from stacks(no, no + 1, full, len(matrices[no]))
+        done = full
 
 
 class _Copies:
@@ -250,14 +255,22 @@ class _Copies:
         self._noise = [np.random.default_rng([*seed, 1]) for seed in seeds]
 
     def train(self, first: int, inputs: np.ndarray, targets: np.ndarray) -> None:
-        """Update the copies from `first` on batch by batch, each on its own examples."""
-        own = slice(first, first + len(inputs))
-        parameters, velocity, noise = self.parameters[own], self.velocity[own], self._noise[own]
-        gradient_of = cache(partial(Gradient, self.sizes, parameters))
-        for start in range(0, inputs.shape[-1], self.rule.batch_size):
-            end = min(start + self.rule.batch_size, inputs.shape[-1])
-            gradient, gates = gradient_of(end - start), self._gates(end - start, noise) if self.rule.dropout else None
-            self.loss += gradient.compute(inputs[..., start:end], targets[..., start:end], gates)
+        """Update the copies from `first` on, each on its own examples: some full batches, or one short batch.
+
+        They take turns in groups that fit into the processor's cache.
+        """
+        values = 3 * self.parameters.shape[1] + self.rule.batch_size * sum(self.sizes)
+        step = math.ceil(len(inputs) / math.ceil(len(inputs) * values / GROUP_VALUES))
+        for start in range(0, len(inputs), step):
+            self._run(first + start, inputs[start : start + step], targets[start : start + step])
+
+    def _run(self, first: int, inputs: np.ndarray, targets: np.ndarray) -> None:
+        own, size = slice(first, first + len(inputs)), min(self.rule.batch_size, inputs.shape[-1])
+        parameters, velocity, starts = self.parameters[own], self.velocity[own], range(0, inputs.shape[-1], size)
+        gradient = Gradient(self.sizes, parameters, size)
+        all_gates = self._gates(self._noise[own], len(starts), size) if self.rule.dropout else [None] * len(starts)
+        for start, gates in zip(starts, all_gates, strict=True):
+            self.loss += gradient.compute(inputs[..., start : start + size], targets[..., start : start + size], gates)
             _update(self.rule, parameters, velocity, gradient.values)
 
     def sums(self, counts: np.ndarray) -> tuple:
@@ -265,10 +278,12 @@ class _Copies:
         n_batches = np.ceil(counts / self.rule.batch_size).sum()
         return counts.sum(), counts @ self.parameters, counts @ self.velocity, n_batches, self.loss
 
-    def _gates(self, count: int, noise: Sequence[np.random.Generator]) -> np.ndarray:
-        """Zero for each dropped hidden output, and for the others the factor that keeps their expected sum."""
-        keep, shape = 1 - self.rule.dropout, (sum(self.sizes[1:-1]), count)
-        return (np.array([generator.random(shape) for generator in noise]) < keep) / keep
+    def _gates(self, noise: Sequence[np.random.Generator], n_batches: int, size: int) -> Iterator[np.ndarray]:
+        """Per batch, zero for each dropped hidden output, and for the others the factor that keeps their mean."""
+        keep, height = 1 - self.rule.dropout, sum(self.sizes[1:-1])
+        for some in batched(range(n_batches), max(1, STRETCH_VALUES // (height * size))):
+            for kept in np.stack([generator.random((len(some), height, size)) < keep for generator in noise], axis=1):
+                yield kept * (1 / keep)
 
 
 def _gradient_sums(networks: Mapping[str, Network], examples: np.ndarray) -> dict[str, tuple[float, np.ndarray]]:
@@ -289,8 +304,11 @@ def _gradient_sums(networks: Mapping[str, Network], examples: np.ndarray) -> dic
 
 def _update(rule: NetworkSettings, parameters: np.ndarray, velocity: np.ndarray, gradient: np.ndarray) -> None:
     """Take one step in place. The `gradient` serves as working space and is lost."""
-    velocity *= rule.momentum
-    velocity += gradient
+    if rule.momentum:
+        velocity *= rule.momentum
+        velocity += gradient
+    else:
+        velocity[:] = gradient
     if rule.weight_decay:
         velocity += np.multiply(parameters, rule.weight_decay, out=gradient)
     parameters -= np.multiply(velocity, rule.learning_rate, out=gradient)

@@ -195,3 +195,19 @@ def test_the_length_of_a_stretch_changes_no_weight(monkeypatch):
     (whole,) = run(shards)
     monkeypatch.setattr(network_training, "STRETCH_VALUES", 1)
     assert_array_equal(run(shards)[0][1:3], whole[1:3])
+
+
+def test_uneven_shards_take_all_their_full_batches_together(monkeypatch):
+    shards, run = one_epoch(replace(SMALL, dropout=0.25, momentum=0.0), [5, 330, 320, 300, 64])
+    alone = [run([shard])[0] for shard in shards]
+    update, stacked = network_training._update, []
+
+    def counted_update(rule, parameters, *others):
+        stacked.append(len(parameters))
+        update(rule, parameters, *others)
+
+    monkeypatch.setattr(network_training, "_update", counted_update)
+    for together, *parts in zip(*run(shards), *alone, strict=True):
+        assert_allclose(together, sum(parts), rtol=0, atol=1e-10)
+    # The longest shard has ten full batches, and three shards end in a short one.
+    assert (len(stacked), sum(stacked)) == (13, 34)
