@@ -100,7 +100,7 @@ def packed(
         for batch in batches:
             matrix = to_matrix(batch[0])
             for part in np.unique(matrix[:, :1]).astype(int).tolist():
-                yield _block(part, CodedMatrix(np.empty(0), matrix[matrix[:, 0] == part, 1:]))
+                yield _block(part, CodedMatrix.of(matrix[matrix[:, 0] == part, 1:]))
 
     numbered = rows.withColumn("_part", F.lit(0) if ticket is None else F.pmod(ticket, F.lit(n_parts)))
     vectors = as_vectors(numbered, ["_part", *columns])

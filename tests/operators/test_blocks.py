@@ -80,3 +80,9 @@ def test_cached_values_keep_every_bit_and_never_take_more_room(spark, distinct):
     with sharded(rows, "id", columns, Sharding(shards=1)) as cache:
         assert cache.total(np.ndarray.tobytes) == values.tobytes()
         assert cached_bytes(cache) <= values.nbytes
+
+
+def test_a_pass_over_counts_and_amounts_reads_a_fraction_of_their_size(spark):
+    values = np.random.default_rng(0).integers(0, 500, (4000, 20)) / 8
+    with packed(*matrix_table(spark, values)) as cache:
+        assert cache.total(np.sum) == values.sum() and cached_bytes(cache) < 0.3 * values.nbytes
