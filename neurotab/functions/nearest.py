@@ -13,6 +13,12 @@ SCORES_PER_CHUNK = 200_000
 # A multiple of the rows that matrix kernels take at once.
 CHUNK_MULTIPLE = 192
 SLACK = 1.1**2
+# Units are ruled out by those nearest to the middle of a box: as many as are looked for, and this many more.
+SPARE_RIVALS = 4
+# A share of a distance that is far beyond its rounding error in double precision.
+SAFE_LEAD = 1e-6
+# `_lowest_products` costs less per point than `_lowest` but more per unit.
+MAX_KEYED_UNITS = 160
 
 
 def nearest_units(points: np.ndarray, weights: np.ndarray, count: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +49,35 @@ def nearest_units(points: np.ndarray, weights: np.ndarray, count: int = 1) -> tu
     return units, squares
 
 
+def ranked_units(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """The same units as `nearest_units` gives, found the faster the closer together the points lie.
+
+    Units that are too far from the points' bounding box are not scored, and close calls go to `nearest_units`.
+    """
+    if not len(points):
+        return np.empty((count, 0), np.intp)
+    single, width = np.finfo(np.float32), points.shape[1]
+    with np.errstate(over="ignore", invalid="ignore"):
+        # With a last row for |x|^2 the scores are whole squared distances.
+        lifted = np.empty((width + 2, len(points)), np.float32)
+        lifted[:width], lifted[width] = points.T, 1
+        lifted[-1] = squared_lengths(lifted[:width].T)
+        box = np.nextafter(lifted[:width].min(axis=1), -np.inf), np.nextafter(lifted[:width].max(axis=1), np.inf)
+        near = _contenders(*np.array(box, float), weights, count)
+        if len(near) > MAX_KEYED_UNITS:
+            return near[nearest_units(points, weights[near], count)[0]]
+        basis = np.column_stack([-2 * weights[near], squared_lengths(weights[near]), np.ones(len(near))])
+        places, scores = _lowest_products(basis.astype(np.float32), lifted, count + 1)
+
+        last = scores[count - 1]
+        rounding = (12 * (width + 2) * (lifted[-1] + last) + 4 * len(near) * last) * single.eps + single.tiny
+        unsure = np.flatnonzero(~(np.diff(scores, axis=0).min(axis=0) > rounding))
+    units = near.take(places[:count])
+    if len(unsure):
+        units[:, unsure] = near[nearest_units(points[unsure], weights[near], count)[0]]
+    return units
+
+
 def nearly_nearest_unit(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The unit with the best score and its squared distance, which is at most `SLACK` times that of the nearest.
 
@@ -61,6 +96,41 @@ def nearly_nearest_unit(points: np.ndarray, weights: np.ndarray) -> tuple[np.nda
     return units, squares
 
 
+def _contenders(low: np.ndarray, high: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """The units, in order, but for those that `count` others beat everywhere between the corners `low` and `high`.
+
+    The difference of two squared distances is linear in the point, so it is least at a corner of the box.
+    """
+    offsets, half = weights - (low + high) / 2, (high - low) / 2
+    squares = squared_lengths(offsets)
+    rivals = np.argsort(squares)[: count + SPARE_RIVALS]
+    lead = squares - squares[rivals, None] - 2 * (np.abs(offsets - offsets[rivals, None]) @ half)
+    beaten = lead > SAFE_LEAD * (squares + half @ half)
+    return np.flatnonzero(beaten.sum(axis=0) < count)
+
+
+def _lowest_products(basis: np.ndarray, lifted: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and values of the lowest magnitudes in each column of a product; infinite beyond its last row.
+
+    A magnitude gives up its last bits to its row number. Read as integers, these keys are distinct and still in order,
+    so a plain minimum finds value and row at once. Subtracting one more than it wraps it round to the far end.
+    """
+    row_bits, rows = (1 << (len(basis) - 1).bit_length()) - 1, np.arange(len(basis), dtype=np.uint32)[:, None]
+    value_bits, step = 0x7FFFFFFF ^ row_bits, max(64, SCORES_PER_CHUNK // len(basis))
+    lowest = np.full((count, lifted.shape[1]), np.inf, np.float32).view(np.uint32)
+    for start in range(0, lifted.shape[1], step):
+        keys = (basis @ lifted[:, start : start + step]).view(np.uint32)
+        keys &= value_bits
+        keys |= rows
+        found = lowest[:, start : start + step]
+        found[0] = gap = keys.min(axis=0)
+        for rank in range(1, min(count, len(basis))):
+            keys -= gap + 1
+            gap = keys.min(axis=0)
+            found[rank] = found[rank - 1] + gap + 1
+    return lowest & row_bits, (lowest & value_bits).view(np.float32)
+
+
 def _factors(points: np.ndarray, weights: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Two single-precision matrices whose product holds the scores; the first is padded to `n_rows`."""
     lifted = np.ones((n_rows, points.shape[1] + 1), np.float32)

@@ -7,6 +7,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -26,6 +27,8 @@ MIN_TASK_VALUES = 1 << 17
 # Spark builds and reads the cached blocks of a task as one buffer, which several tasks must find room for at once.
 MAX_TASK_VALUES = 1 << 24
 MAX_SHARD_VALUES = 1 << 20
+GATHERED_VALUES = 1 << 22
+CLUSTER_ROWS = 12_000
 
 
 @dataclass(frozen=True)
@@ -88,17 +91,23 @@ class Blocks:
 
 @contextmanager
 def packed(
-    rows: DataFrame, columns: Sequence[str], ticket: Column | None = None, n_parts: int = 1, spread: bool = True
+    rows: DataFrame,
+    columns: Sequence[str],
+    ticket: Column | None = None,
+    n_parts: int = 1,
+    spread: bool = True,
+    clustered: bool = False,
 ) -> Iterator[Blocks]:
     """Cache the finite `columns` for a fit that only adds up over rows, and so needs no shuffle.
 
     A row's part is its integer `ticket` modulo `n_parts`. With `spread`, which pays off for fits of many passes, a
-    table that is stored in too few pieces to occupy the cluster is first dealt out to more tasks.
+    table that is stored in too few pieces to occupy the cluster is first dealt out to more tasks. With `clustered`,
+    each task puts rows that lie close together into the same matrix.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = to_matrix(batch[0])
+        matrices = (to_matrix(batch[0]) for batch in batches)
+        for matrix in chain.from_iterable(map(_clusters, _gathered(matrices))) if clustered else matrices:
             for part in np.unique(matrix[:, :1]).astype(int).tolist():
                 yield _block(part, CodedMatrix.of(matrix[matrix[:, 0] == part, 1:]))
 
@@ -143,6 +152,32 @@ def sharded(
         yield _counted(Blocks(table, len(columns), tasks, n_shards), columns)
 
 
+def _gathered(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same rows in matrices of about `GATHERED_VALUES`."""
+    held = []
+    for matrix in matrices:
+        held.append(matrix)
+        if sum(own.size for own in held) >= GATHERED_VALUES:
+            held = [np.vstack(held)]
+            yield held.pop()
+    if held:
+        yield np.vstack(held)
+
+
+def _clusters(matrix: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut the rows at the mean of their most varied column, again and again, until no piece exceeds `CLUSTER_ROWS`."""
+    waiting = [np.arange(len(matrix))]
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) <= CLUSTER_ROWS:
+            yield matrix[rows]
+            continue
+        with np.errstate(over="ignore", invalid="ignore"):
+            column = matrix[rows, matrix[rows[:: len(rows) // CLUSTER_ROWS]].var(axis=0).argmax()]
+            low = column <= column.mean()
+        waiting += (rows[low], rows[~low]) if 0 < low.sum() < len(rows) else np.array_split(rows, 2)
+
+
 def _block(part: int, matrix: CodedMatrix) -> pa.RecordBatch:
     return pa.record_batch({"part": [part], "levels": [matrix.levels.tobytes()], "cells": [matrix.cells.tobytes()]})
 

@@ -18,9 +18,10 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from neurotab.functions.arrays import squared_lengths
 from neurotab.functions.columns import named
 from neurotab.functions.draws import DEFAULT_SEED, draw
-from neurotab.functions.nearest import nearest_units
+from neurotab.functions.nearest import ranked_units
 from neurotab.operators.blocks import Blocks, packed
 from neurotab.operators.folding import fold_columns
 from neurotab.operators.som import Codebook
@@ -125,7 +126,7 @@ def train_maps(
     stored and a later call carries on from there; `stop_after` ends the work once that many epochs are finished.
     """
     goal = schedule.epochs if stop_after is None else min(stop_after, schedule.epochs)
-    with packed(rows, columns) as blocks:
+    with packed(rows, columns, clustered=True) as blocks:
         run = _Run(blocks, starts, schedule, progress_dir)
         maps, tallies = run.codebooks(), None
         for epoch in range(run.finished, goal):
@@ -235,9 +236,21 @@ def _tally_maps(maps: Mapping[str, Codebook], points: np.ndarray) -> dict[str, t
 
 
 def _tally(codebook: Codebook, points: np.ndarray) -> tuple:
-    units, squares = nearest_units(points, codebook.weights, 2)
+    return _tally_matched(codebook, points, ranked_units(points, codebook.weights, 2))
+
+
+def _tally_matched(codebook: Codebook, points: np.ndarray, units: np.ndarray) -> tuple:
+    """The tally of points whose two nearest `units` are known."""
     grid_y, grid_x = np.divmod(np.arange(codebook.n_units), codebook.width)
-    grid_steps = sum(np.abs(axis[units[0]] - axis[units[1]]) for axis in (grid_x, grid_y))
+    grid_steps = sum(np.abs(axis.take(units[0]) - axis.take(units[1])) for axis in (grid_x, grid_y))
     hits = np.bincount(units[0], minlength=codebook.n_units)
     sums = np.column_stack([np.bincount(units[0], column, codebook.n_units) for column in points.T])
-    return hits, sums, np.sqrt(squares[0]).sum(), squares[0].sum(), np.count_nonzero(grid_steps > 1)
+    squares = _squares(codebook, points, units[0])
+    return hits, sums, np.sqrt(squares).sum(), squares.sum(), np.count_nonzero(grid_steps > 1)
+
+
+def _squares(codebook: Codebook, points: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """The squared distance from each point to its unit."""
+    offsets = np.asarray(codebook.weights, float).take(units, axis=0)
+    with np.errstate(over="ignore", invalid="ignore"):
+        return squared_lengths(np.subtract(offsets, points, out=offsets))

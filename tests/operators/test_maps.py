@@ -7,9 +7,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from numpy.testing import assert_allclose, assert_array_equal
 
+from neurotab.functions import nearest
 from neurotab.functions.columns import vector
-from neurotab.functions.nearest import nearest_units, nearly_nearest_unit
-from neurotab.operators import som_maps, som_training
+from neurotab.functions.nearest import nearest_units, nearly_nearest_unit, ranked_units
+from neurotab.operators import blocks, som_maps, som_training
 from neurotab.operators.som import Codebook, assign, assign_two, random_codebooks, unit_distances
 from neurotab.operators.som_training import MINI_BATCH, MapSchedule, map_errors, train_maps, train_one_epoch
 from tests import brute_force
@@ -161,3 +162,34 @@ def test_stopped_training_resumes_to_the_same_map(spark, tmp_path):
 def test_a_map_needs_two_units():
     with pytest.raises(ValueError, match="two units"):
         Codebook(1, np.zeros((1, 2)))
+
+
+@settings(deadline=None)
+@given(
+    arrays(int, (20, 3), elements=st.integers(-2, 2)),
+    arrays(int, st.tuples(st.integers(2, 70), st.just(3)), elements=st.integers(-9, 9)),
+    st.sampled_from([2.0**-80, 2.0**-66, 1.0, 2.0**58, 2.0**62, 2.0**200]),
+    st.sampled_from([0, 1000, 2**30]),
+)
+def test_ruling_out_far_units_is_exact_with_ties_and_at_any_scale(points, weights, scale, offset):
+    points, weights = (points + offset) * scale, (weights + offset) * scale
+    assert_array_equal(ranked_units(points, weights, 2), brute_force.two_nearest(points, weights)[:2])
+
+
+def test_clustered_rows_meet_only_the_units_around_them(monkeypatch):
+    points, weights = noisy_examples(5000, 2)[0], noisy_examples(400, 2, seed=1)[0]
+    points[:1000] = points[0]
+    lowest, scored = nearest._lowest_products, []
+
+    def counted(basis, lifted, count):
+        scored.append(len(basis) * lifted.shape[1])
+        return lowest(basis, lifted, count)
+
+    monkeypatch.setattr(nearest, "_lowest_products", counted)
+    monkeypatch.setattr(blocks, "CLUSTER_ROWS", 100)
+    monkeypatch.setattr(blocks, "GATHERED_VALUES", 6000)
+    clusters = [own for matrix in blocks._gathered(np.split(points, 10)) for own in blocks._clusters(matrix)]
+    assert sorted(np.vstack(clusters).tolist()) == sorted(points.tolist()) and max(map(len, clusters)) <= 100
+    for cluster in clusters:
+        assert_array_equal(ranked_units(cluster, weights, 2), brute_force.two_nearest(cluster, weights)[:2])
+    assert sum(scored) < 0.15 * len(points) * len(weights)
