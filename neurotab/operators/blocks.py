@@ -4,6 +4,7 @@ The cache keeps its lineage, so the blocks of a lost executor are simply made ag
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -75,18 +76,12 @@ class Blocks:
     def total(self, summarize: Callable[[np.ndarray], Any], parts: Iterable[int] | None = None) -> Any:
         """The sum of `summarize` over all matrices, or over those of some `parts`; None without rows."""
         table = self.table if parts is None else self.table.where(F.col("part").isin(list(parts)))
-        return replace(self, table=table).total_by_task(lambda blocks: (summarize(own.values()) for _, own in blocks))
+        return replace(self, table=table).total_by_task(lambda blocks: (summarize(own[1].values()) for own in blocks))
 
-    def total_by_task(self, summarize: Callable[[Iterator[tuple[int, CodedMatrix]]], Iterable]) -> Any:
-        """The sum of what `summarize` yields when given each task's part numbers and matrices."""
+    def total_by_task(self, summarize: Callable[[Iterator[tuple]], Iterable]) -> Any:
+        """The sum of what `summarize` yields when given each task's part numbers, matrices and any notes."""
         width = self.width
-
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, CodedMatrix]]:
-            for batch in batches:
-                for part, levels, cells in zip(*batch.columns, strict=True):
-                    yield part.as_py(), CodedMatrix.from_buffers(levels.as_buffer(), cells.as_buffer(), width)
-
-        return fold(self.table, lambda batches: summarize(unpack(batches)), tasks=self.tasks)
+        return fold(self.table, lambda batches: summarize(_unpacked(batches, width)), tasks=self.tasks)
 
 
 @contextmanager
@@ -152,6 +147,19 @@ def sharded(
         yield _counted(Blocks(table, len(columns), tasks, n_shards), columns)
 
 
+@contextmanager
+def annotated(blocks: Blocks, describe: Callable[[np.ndarray], Any]) -> Iterator[Blocks]:
+    """Cache the blocks once more, each with the note that `describe` makes of its matrix, for `total_by_task`."""
+    width = blocks.width
+
+    def annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, matrix in _unpacked(batches, width):
+            yield _block(part, matrix, note=[pickle.dumps(describe(matrix.values()))])
+
+    with cached(blocks.table.mapInArrow(annotate, f"{BLOCK_SCHEMA}, note binary")) as table:
+        yield replace(blocks, table=table)
+
+
 def _gathered(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """The same rows in matrices of about `GATHERED_VALUES`."""
     held = []
@@ -178,8 +186,17 @@ def _clusters(matrix: np.ndarray) -> Iterator[np.ndarray]:
         waiting += (rows[low], rows[~low]) if 0 < low.sum() < len(rows) else np.array_split(rows, 2)
 
 
-def _block(part: int, matrix: CodedMatrix) -> pa.RecordBatch:
-    return pa.record_batch({"part": [part], "levels": [matrix.levels.tobytes()], "cells": [matrix.cells.tobytes()]})
+def _block(part: int, matrix: CodedMatrix, **more: list) -> pa.RecordBatch:
+    stored = {"part": [part], "levels": [matrix.levels.tobytes()], "cells": [matrix.cells.tobytes()]}
+    return pa.record_batch(stored | more)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
+    """Each block's part number, its matrix, and its note if it has one."""
+    for batch in batches:
+        for part, levels, cells, *notes in zip(*batch.columns, strict=True):
+            matrix = CodedMatrix.from_buffers(levels.as_buffer(), cells.as_buffer(), width)
+            yield part.as_py(), matrix, *(pickle.loads(note.as_buffer()) for note in notes)
 
 
 def _counted(blocks: Blocks, columns: Sequence[str]) -> Blocks:

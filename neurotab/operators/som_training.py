@@ -10,9 +10,11 @@ it, however many executors take part.
 import logging
 import math
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +23,9 @@ from pyspark.sql import DataFrame
 from neurotab.functions.arrays import squared_lengths
 from neurotab.functions.columns import named
 from neurotab.functions.draws import DEFAULT_SEED, draw
-from neurotab.functions.nearest import ranked_units
-from neurotab.operators.blocks import Blocks, packed
-from neurotab.operators.folding import fold_columns
+from neurotab.functions.nearest import SAFE_LEAD, ranked_units
+from neurotab.operators.blocks import Blocks, annotated, packed
+from neurotab.operators.folding import add, fold_columns
 from neurotab.operators.som import Codebook
 from neurotab.sources.progress import ProgressLog
 
@@ -31,6 +33,11 @@ log = logging.getLogger(__name__)
 
 # Keeps the Gaussian defined when the radius has shrunk to nothing.
 RADIUS_GUARD = 1e-9
+# Matches are noted when an epoch's longest move first falls below each of these shares of the quantization error.
+CALM_MOVES = (2e-3, 1e-4, 1e-7)
+# They hold while no unit strays farther than this many such moves.
+REACH_IN_MOVES = 6
+BLOCKS_PER_SEARCH = 16
 ERRORS_SCHEMA = (
     "n_rows long, empty_units int, quantization_error double, squared_quantization_error double, "
     "topographic_error double"
@@ -122,17 +129,19 @@ def train_maps(
 ) -> dict[str, list[MapEpoch]]:
     """Train maps in shared passes, and return each one's epochs.
 
-    Every epoch matches every row anew, in a pass that also measures the epoch before. With `progress_dir` each epoch is
-    stored and a later call carries on from there; `stop_after` ends the work once that many epochs are finished.
+    Every epoch has every row's exact nearest units, from a pass that also measures the epoch before. With
+    `progress_dir` each epoch is stored and a later call carries on from there; `stop_after` ends the work once that
+    many epochs are finished.
     """
     goal = schedule.epochs if stop_after is None else min(stop_after, schedule.epochs)
-    with packed(rows, columns, clustered=True) as blocks:
+    with packed(rows, columns, clustered=True) as blocks, _Matcher(blocks) as matcher:
         run = _Run(blocks, starts, schedule, progress_dir)
         maps, tallies = run.codebooks(), None
         for epoch in range(run.finished, goal):
-            tallies = tallies or _scan(blocks, maps)
+            before, tallies = maps, tallies or _scan(matcher, maps)
             maps = {name: _moved(maps[name], tallies[name], schedule, epoch, blocks.n_rows) for name in maps}
-            tallies = _scan(blocks, maps)
+            matcher.follow(before, maps, tallies)
+            tallies = _scan(matcher, maps)
             run.advance(maps, tallies)
     return run.histories
 
@@ -153,9 +162,9 @@ def train_one_epoch(
     each meeting the map as the part before left it. More slices follow the sequential rule more closely, at a job each.
     """
     ticket = draw(seed, f"slices {epoch}", named(row_id))
-    with packed(rows, columns, ticket, slices, spread=False) as blocks:
+    with packed(rows, columns, ticket, slices, spread=False) as blocks, _Matcher(blocks) as matcher:
         for part in range(slices):
-            tally = _scan(blocks, {"map": codebook}, [part])["map"]
+            tally = _scan(matcher, {"map": codebook}, [part])["map"]
             codebook = _moved(codebook, tally, schedule, epoch, blocks.n_rows)
     return codebook
 
@@ -199,6 +208,75 @@ class _Run:
         self.finished += 1
 
 
+class _Anchor(NamedTuple):
+    """A map at the time when its matches were noted, and how far its units may move while those hold."""
+
+    codebook: Codebook
+    reach: float
+
+
+class _Matcher(ExitStack):
+    """Tallies cached rows. Once the maps have calmed down, it searches only for rows whose units could have changed.
+
+    If no unit moves farther than r, no distance changes by more than r. A row whose three nearest units are each more
+    than 2r farther than the one before therefore keeps the first two (after Hamerly, 2010).
+    """
+
+    def __init__(self, blocks: Blocks):
+        super().__init__()
+        self._blocks, self._noted, self._anchors, self._calm = blocks, None, {}, 0
+
+    def follow(self, before: Mapping[str, Codebook], maps: Mapping[str, Codebook], fit: Mapping[str, Tally]) -> None:
+        """Note the matches with `maps` if their move from `before` is the first below one of the `CALM_MOVES`."""
+        moves = {name: _longest_move(before[name], own) for name, own in maps.items()}
+        n_rows = self._blocks.n_rows
+        calm = sum(all(moves[name] * n_rows < share * fit[name].distance for name in maps) for share in CALM_MOVES)
+        if calm > self._calm:
+            self.close()
+            anchors = {name: _Anchor(own, REACH_IN_MOVES * moves[name]) for name, own in maps.items()}
+            self._noted = self.enter_context(annotated(self._blocks, partial(_note_matches, anchors)))
+            self._anchors, self._calm = anchors, calm
+
+    def total(self, maps: Mapping[str, Codebook], parts: Sequence[int] | None) -> Mapping[str, Sequence] | None:
+        """The tallies of one pass; None if it met no rows."""
+        held = (_longest_move(at.codebook, maps[name]) <= at.reach for name, at in self._anchors.items())
+        if self._noted and parts is None and all(held):
+            return self._noted.total_by_task(partial(_tally_noted, maps))
+        return self._blocks.total(partial(_tally_maps, maps), parts)
+
+
+def _longest_move(before: Codebook, after: Codebook) -> float:
+    return math.sqrt(squared_lengths(after.weights - before.weights).max())
+
+
+def _note_matches(anchors: Mapping[str, _Anchor], points: np.ndarray) -> dict[str, tuple]:
+    """Per map, each row's nearest unit, the rows whose two nearest could change, and the tally of the others."""
+    matches = {}
+    for name, (codebook, reach) in anchors.items():
+        units = ranked_units(points, codebook.weights, min(3, codebook.n_units))
+        distances = np.sqrt(_squares(codebook, points, units))
+        settled = np.all(distances[1:] > (distances[:-1] + 2 * reach) * (1 + SAFE_LEAD), axis=0)
+        best = units[0].astype(np.min_scalar_type(codebook.n_units - 1))
+        contested = np.flatnonzero(~settled).astype(np.min_scalar_type(len(points)))
+        matches[name] = best, contested, _tally_matched(codebook, points[settled], units[:, settled])
+    return matches
+
+
+def _tally_noted(maps: Mapping[str, Codebook], blocks: Iterator[tuple]) -> Iterator[dict[str, tuple]]:
+    """The tallies of a task's settled rows, whose distances are measured anew, and those of its contested rows."""
+    for some in batched(blocks, BLOCKS_PER_SEARCH):
+        searched = {name: [] for name in maps}
+        for _, matrix, matches in some:
+            points, tallies = matrix.values(), {}
+            for name, (best, contested, (hits, sums, *_, torn)) in matches.items():
+                squares = _squares(maps[name], points, best)
+                squares[contested] = 0
+                tallies[name] = hits, sums, np.sqrt(squares).sum(), squares.sum(), torn
+                searched[name].append(points[contested])
+            yield tallies
+        yield {name: _tally(maps[name], np.vstack(own)) for name, own in searched.items()}
+
+
 def _moved(codebook: Codebook, tally: Tally, schedule: MapSchedule, epoch: int, epoch_rows: int) -> Codebook:
     """Apply the pull of the tallied rows, which are some or all of an epoch's `epoch_rows`."""
     count = tally.hits.sum()
@@ -221,9 +299,9 @@ def _moved(codebook: Codebook, tally: Tally, schedule: MapSchedule, epoch: int,
     return Codebook(codebook.width, codebook.weights + share * (target - codebook.weights))
 
 
-def _scan(blocks: Blocks, maps: Mapping[str, Codebook], parts: Sequence[int] | None = None) -> dict[str, Tally]:
+def _scan(matcher: _Matcher, maps: Mapping[str, Codebook], parts: Sequence[int] | None = None) -> dict[str, Tally]:
     """One pass that tallies every map."""
-    return _completed(maps, blocks.total(partial(_tally_maps, maps), parts))
+    return _completed(maps, matcher.total(maps, parts))
 
 
 def _completed(maps: Mapping[str, Codebook], sums: Mapping[str, Sequence] | None) -> dict[str, Tally]:

@@ -193,3 +193,28 @@ def test_clustered_rows_meet_only_the_units_around_them(monkeypatch):
     for cluster in clusters:
         assert_array_equal(ranked_units(cluster, weights, 2), brute_force.two_nearest(cluster, weights)[:2])
     assert sum(scored) < 0.15 * len(points) * len(weights)
+
+
+@pytest.mark.parametrize("move", [0.0, 0.02, 0.5])
+def test_noted_matches_give_the_tally_of_a_full_search_however_far_the_map_moves(spark, move):
+    points, start = noisy_examples(3000)[0], Codebook(4, noisy_examples(12, seed=1)[0])
+    ways = noisy_examples(12, seed=2)[0]
+    ways /= np.linalg.norm(ways, axis=1, keepdims=True)
+    before, after = (Codebook(4, start.weights + length * ways) for length in (-0.004, move))
+    far_from_its_rows = som_training.Tally(*som_training._tally(start, points))._replace(distance=1e4)
+    with blocks.packed(*matrix_table(spark, points)) as cache, som_training._Matcher(cache) as matcher:
+        matcher.follow({"map": before}, {"map": start}, {"map": far_from_its_rows})
+        tally = som_training._scan(matcher, {"map": after})["map"]
+        assert matcher._noted.table.is_cached
+    assert not matcher._noted.table.is_cached
+    members = brute_force.two_nearest(points, after.weights)[0] == np.arange(12)[:, None]
+    assert_array_equal(tally.hits, members.sum(axis=1))
+    assert_allclose(tally.sums, members @ points, rtol=0, atol=1e-10)
+    assert_allclose(tally.errors()[2:], brute_force.map_errors(points, after.weights, 4), rtol=1e-12)
+
+
+def test_a_calm_map_is_searched_only_for_rows_near_a_boundary():
+    points, codebook = noisy_examples(3000)[0], Codebook(4, noisy_examples(12, seed=1)[0])
+    matches = som_training._note_matches({"map": som_training._Anchor(codebook, 1e-3)}, points)
+    _, contested, (settled_hits, *_) = matches["map"]
+    assert 0 < len(contested) < 100 and len(contested) + settled_hits.sum() == 3000
