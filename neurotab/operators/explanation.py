Score feature sets with less work in network_explain_predictions

Symptom: network_explain_predictions took 1,666 CPU seconds per input GB on 2 million snapshots, 1,550 of them in Python.
Evidence: A profile puts four fifths of the Shapley time in the 256 forward passes per row; each got its own copy of the features, and adding the first layer's biases cost more than its matrix product.
Fix: All sets share one copy of the inputs and mask the first layer's weights, the product adds the biases, and the outputs go into one array that is read through views.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1264 -> 1140 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 107 -> 99 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6339 -> 4159 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 197 -> 131 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1280 -> 856 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 111 -> 74 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neurotab.functions.arrays import by_tile, complete_matrix, to_lists
+from neurotab.functions.arrays import by_tile, complete_matrix, sigmoid, to_lists
 from neurotab.operators.network import Network
 from neurotab.operators.scaling import Scaler
 
@@ -47,15 +47,33 @@ def explain_predictions(rows: DataFrame, scaler: Scaler, network: Network) -> Da
 
 def _explain_tile(network: Network, tile: np.ndarray) -> np.ndarray:
     """For a column of scaled features per example: a row of contributions per feature, and then one of outputs."""
-    width = len(tile)
-    # A set is numbered by the bits of its members.
-    sets, bits = np.arange(1 << width), 1 << np.arange(width)
-    worth = np.vstack([network.output(np.where(members & bits[:, None], tile, 0.0)) for members in sets])
-    # The share of all orders in which a feature follows exactly one given set, by the size of that set.
-    share = np.array([1 / (width * math.comb(width - 1, size)) for size in range(width)])
-
-    def contribution(bit: int) -> np.ndarray:
-        before = sets[sets & bit == 0]
-        return share[np.bitwise_count(before)] @ (worth[before | bit] - worth[before])
-
-    return np.vstack([*map(contribution, bits), worth[-1]])
+    width, count = tile.shape
+    worth = _worths(network, tile)
+    # The share of all orders in which a feature follows exactly one given set of the others, for each such set.
+    by_size = np.array([1 / (width * math.comb(width - 1, size)) for size in range(width)])
+    share = by_size[np.bitwise_count(np.arange(len(worth) // 2))]
+
+    def contribution(place: int) -> np.ndarray:
+        # Stretches of sets without the feature alternate with stretches of the same sets with it.
+        before, after = worth.reshape(-1, 2, 1 << place, count).swapaxes(0, 1)
+        return share @ (after - before).reshape(-1, count)
+
+    return np.vstack([*map(contribution, range(width)), worth[-1]])
+
+
+def _worths(network: Network, tile: np.ndarray) -> np.ndarray:
+    """A row of outputs for each set of features. A set is numbered by the bits of its members.
+
+    The sets differ only in which weights of the first layer count, so they share one copy of the inputs. A last input
+    of 1 lets the product add that layer's biases, which as a step of its own would cost more than the product.
+    """
+    width, count = tile.shape
+    first, *later = network.layers
+    above_first = Network(network.sizes[1:], network.parameters[first.size :])
+    inputs = np.vstack([tile, np.ones(count)])
+    members = (np.arange(1 << width)[:, None] >> np.arange(width)) & 1
+    worth, sums = np.empty((len(members), count)), np.empty((len(first), count))
+    for number, counted in enumerate(np.column_stack([members, np.ones(len(members))])):
+        np.matmul(first * counted, inputs, out=sums)
+        worth[number] = above_first.output(np.maximum(sums, 0.0, out=sums)) if later else sigmoid(sums)
+    return worth

@@ -1,14 +1,18 @@
 """Contributions are the mean change over all orders of the features."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from neurotab.operators.explanation import MAX_EXPLAINED_FEATURES, explain_predictions
+from neurotab.functions.arrays import TILE_ROWS
+from neurotab.operators.explanation import MAX_EXPLAINED_FEATURES, _explain_tile, explain_predictions
 from neurotab.operators.network import Network
 from neurotab.operators.scaling import Scaler
+from neurotab.sources.tables import small_table
 from tests.brute_force import network_output, shapley_values
-from tests.building import INF, NAN, matrix_table
+from tests.building import INF, NAN, matrix_table, tuples
 
 
 def explained(spark, inputs, hidden_sizes=(6, 4)):
@@ -41,6 +45,41 @@ def test_centered_features_equal_rows_and_odd_values(spark):
     assert copies.x1_contribution == 0 != copies.x0_contribution
 
 
+def test_nulls_repeated_ids_and_no_rows(spark):
+    values = [(None, 1.0, 2.0), (1, 1.0, 2.0), (1, 1.0, 2.0), (2, None, 2.0)]
+    rows = small_table(spark, values, "id long, a double, b double")
+    model = Scaler(("a", "b"), (0, 0), (1, 1)), Network.random(2, [5])
+    no_id, first, repeated, incomplete = (row[3:] for row in tuples(explain_predictions(rows, *model)))
+    assert no_id == first == repeated and None not in first
+    assert incomplete == (None, first[1], None, None)
+    assert explain_predictions(rows.limit(0), *model).collect() == []
+
+
+def test_a_huge_value_that_switches_its_neurons_off_costs_no_precision():
+    network = Network((3, 2, 1), np.array([0.3, 0.2, -0.7, 0.1, 0.9, -0.4, 0.0, 0.2, 1.1, -0.6, 0.3]))
+    scaled = np.array([[0.5, -1.5, 1e12], [1.5, 0.5, 1e200]])
+    expected = shapley_values([(layer[:, :-1], layer[:, -1]) for layer in network.layers], scaled)
+    assert_allclose(_explain_tile(network, scaled.T)[:-1].T, expected, rtol=0, atol=1e-15)
+
+
+def test_the_features_are_not_copied_and_fed_in_again_for_every_set(monkeypatch):
+    width, fed, output = 5, [], Network.output
+    monkeypatch.setattr(Network, "output", lambda network, signal: fed.append(len(signal)) or output(network, signal))
+    _explain_tile(Network.random(width, [16]), np.ones((width, TILE_ROWS)))
+    assert fed.count(width) <= 1
+
+
+def test_a_task_holds_the_worths_of_a_tile_only_once():
+    network, tile = Network.random(10, [16]), np.ones((10, TILE_ROWS))
+    tracemalloc.start()
+    try:
+        _explain_tile(network, tile)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * 2 ** len(tile) * tile[0].nbytes
+
+
 def test_too_many_features_are_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         explained(spark, np.zeros((1, MAX_EXPLAINED_FEATURES + 1)))
