Shuffle scores by network and without row ids in network_roc_auc

Symptom: network_roc_auc wrote and read 193 MB of shuffle for 50 MB of snapshots.
Evidence: One range exchange made nearly all of it: 12.5 million scores each carried a row id that only spread ties, and every block mixed all nine networks, so the rows compressed poorly.
Fix: Ranges are cut by network and score, ties are spread by the task they come from, and ranges are not merged, so no task's sort grows; null scores sort last with NaN, so that their count no longer depends on the cuts.
Effect: at 1 GB of input CPU 579 -> 500 s, shuffle 1.97 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.28 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 436 -> 67 MB; at 6 GB of input CPU 2425 -> 1936 s, shuffle 11.73 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.71 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 637 -> 585 s, shuffle 1.97 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.28 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 67 MB.

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from neurotab.functions.arrays import to_matrix
 from neurotab.functions.columns import text_array, vector
-from neurotab.sources.tables import small_table
+from neurotab.session import shuffle_partitions
+from neurotab.sources.tables import core_count, small_table, task_count
 
 
 def accuracy() -> Column:
@@ -84,13 +85,22 @@ def calibration(scored: DataFrame, by: str, bins: int = 10) -> DataFrame:
 def roc_auc(scored: DataFrame, row_id: str, by: str, models: Sequence[str]) -> DataFrame:
     """Each model's exact `auc`: the share of positive-negative pairs that it orders rightly, ties counting half.
 
-    No pair is formed. The scores are sorted across the cluster, with `row_id` spreading a mass of equal ones, and each
-    task counts the pairs of its own range. Pairs from different ranges follow from the ranges' totals.
+    No pair is formed. The scores are sorted across the cluster, one model after the other, and each task counts the
+    pairs of its own range. Pairs from different ranges follow from the ranges' totals.
+
+    A mass of equal scores is spread by the tasks that it comes from, or by `row_id` if those are too few to occupy the
+    cluster. Without ids, the rows that one task sends to another differ only in score and label, and compress well.
     """
+    model = F.array_position(text_array(models), F.col(by))
+    # A task sees a null score as NaN, which is sorted last.
+    score = F.col("probability").asc_nulls_last()
+    origin = F.spark_partition_id() if task_count(scored) * len(models) >= core_count(scored) else F.col(row_id)
+    # Without a given number, Spark would merge ranges by their compressed size and so give a task more rows to sort.
+    ranges = shuffle_partitions(scored.sparkSession)
     runs = (
-        scored.select(F.array_position(text_array(models), F.col(by)).alias("model"), "probability", "label", row_id)
-        .repartitionByRange("probability", row_id)
-        .sortWithinPartitions("probability")
+        scored.select(model.alias("model"), "probability", "label", origin.alias("origin"))
+        .repartitionByRange(ranges, "model", score, "origin")
+        .sortWithinPartitions(score)
         .select(vector(["model", "probability", "label"]))
         .mapInArrow(_runs, "model int, lowest double, positives double, negatives double, lead double")
         .groupBy("model", "lowest")

@@ -54,6 +54,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles have before Spark merges small ones."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:
     """Write `rows` to the shared folder and read them back, which cuts their lineage and fixes their values."""
     folder = run_folder(rows.sparkSession, purpose)

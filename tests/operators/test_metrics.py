@@ -1,9 +1,11 @@
+import re
+
 import numpy as np
 import pytest
 
-from neurotab.operators.metrics import accuracy_ranking, calibration, confusion_matrix, roc_auc
-from neurotab.sources.tables import small_table
-from tests.building import tuples
+from neurotab.operators.metrics import _runs, accuracy_ranking, calibration, confusion_matrix, roc_auc
+from neurotab.sources.tables import core_count, small_table
+from tests.building import NAN, tuples
 
 
 def scored(spark, rows):
@@ -50,3 +52,43 @@ def test_auc_equals_the_count_over_all_pairs(spark, unmerged_partitions):
         ("one_label", 1, 0, None),
         ("unused", 0, 0, None),
     ]
+
+
+@pytest.mark.parametrize("pieces", [1, 40])
+def test_auc_of_odd_ids_and_scores_does_not_depend_on_the_pieces(spark, pieces):
+    ordinary = [(None, "a", 0.3, 0), (None, "a", 0.3, 1), (7, "a", 0.8, 1), (7, "a", 0.8, 1), (7, "a", 0.0, 0)]
+    odd = [(1, "a", -0.0, 1), (2, "a", NAN, 0), (3, "a", None, 1), (4, "b", None, 1), (5, "b", None, 0)]
+    table = small_table(spark, ordinary + odd, "id long, model string, probability double, label int")
+    assert tuples(roc_auc(table.repartition(pieces), "id", "model", ["a", "b"])) == [
+        ("a", 5, 3, pytest.approx(8.5 / 15)),
+        ("b", 1, 1, 0.5),
+    ]
+    assert tuples(roc_auc(table.limit(0).repartition(pieces), "id", "model", ["a"])) == [("a", 0, 0, None)]
+
+
+def equal_scores(spark, pieces):
+    """6,000 rows of one model, a third of them positive."""
+    columns = "id AS row_no", "'a' AS model", "0.5D AS probability", "int(id % 3 = 0) AS label"
+    return spark.range(6000, numPartitions=pieces).selectExpr(*columns)
+
+
+def test_auc_shuffles_scores_by_model_without_their_ids_and_merges_no_ranges(spark, capsys):
+    # Stored, so that Spark does not put constants in place of the columns.
+    table = equal_scores(spark, core_count(spark.range(1))).localCheckpoint()
+    roc_auc(table, "row_no", "model", ["a", "b"]).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Scan" not in line]
+    assert not any("row_no" in step for step in steps)
+    assert any(re.search(r"rangepartitioning\(model#.*probability#.*REPARTITION_BY_NUM", step) for step in steps)
+
+
+@pytest.mark.parametrize("pieces", [1, 40])
+def test_auc_spreads_equal_scores_over_the_tasks(spark, monkeypatch, pieces):
+    def runs_of_a_small_range(batches):
+        batches = list(batches)
+        if sum(map(len, batches)) > 2000:
+            raise ValueError("One task got more than a third of the rows.")
+        return _runs(batches)
+
+    monkeypatch.setattr("neurotab.operators.metrics._runs", runs_of_a_small_range)
+    monkeypatch.setattr("neurotab.operators.metrics.core_count", lambda rows: 8)
+    assert tuples(roc_auc(equal_scores(spark, pieces), "row_no", "model", ["a"])) == [("a", 2000, 4000, 0.5)]
